@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.delimited import has_fields, pick_field, split_fields
 from feedmill.functions.values import parse_digits
 from feedmill.layouts import (
     CATALOGUE_ARRAYS,
@@ -14,23 +15,33 @@ from feedmill.layouts import (
     SOURCE_FIELDS,
 )
 from feedmill.operators.json_records import parse_json_lines
-from feedmill.operators.records import accepted, field_at, name_fields, parse_lines
+from feedmill.operators.records import accepted, name_fields, parse_lines, split_lines
 from feedmill.sources.lines import LINE_COLUMNS
 
 # An impression can be looked up only if its line reaches the later of its two keys.
 FIELDS_UP_TO_KEYS = IMPRESSION_FIELDS.index("countryid") + 1
 
 
+def split_source(lines: DataFrame, kind: str, at_least: int = 0) -> DataFrame:
+    """Impression, advertiser or country lines split at every comma, each with its ``reason``."""
+    return split_lines(lines, at_least, at_most=len(SOURCE_FIELDS[kind]))
+
+
 def raw_records(lines: DataFrame, kind: str, at_least: int = 0) -> DataFrame:
     """The lines of a source that are neither too short nor too long, with their named fields."""
     names = SOURCE_FIELDS[kind]
-    parsed = parse_lines(lines, at_least=at_least, at_most=len(names))
+    parsed = parse_lines(lines, split_fields, at_least, len(names))
     return accepted(parsed).select(*LINE_COLUMNS, *name_fields(names))
 
 
 def keyed_impressions(lines: DataFrame) -> DataFrame:
-    """The impression lines that hold both an advertiser id and a country id."""
-    return raw_records(lines, "impression", at_least=FIELDS_UP_TO_KEYS)
+    """The impression lines that hold an ``advertiserid`` and a ``countryid``, with those two."""
+    fitting = accepted(split_source(lines, "impression", FIELDS_UP_TO_KEYS))
+    keys = [
+        pick_field("line", IMPRESSION_FIELDS.index(name)).alias(name)
+        for name in ("advertiserid", "countryid")
+    ]
+    return fitting.select(*LINE_COLUMNS, *keys)
 
 
 def complete_impressions(lines: DataFrame) -> DataFrame:
@@ -44,12 +55,12 @@ def feed_ids(small_lines: DataFrame) -> DataFrame:
     The id is the last field and the version comes before the user agent, so both can be read
     even from a line whose quotes are damaged.
     """
-    parsed = accepted(parse_lines(small_lines, at_least=len(SMALL_IMPRESSION_FIELDS)))
-    version = field_at(SMALL_IMPRESSION_FIELDS.index("creativeversion"))
-    return parsed.select(
+    long_enough = small_lines.where(has_fields("line", len(SMALL_IMPRESSION_FIELDS)))
+    version = pick_field("line", SMALL_IMPRESSION_FIELDS.index("creativeversion"))
+    return long_enough.select(
         "line_id",
         "landed_at",
-        F.try_element_at("fields", F.lit(-1)).alias("impression_id"),
+        F.substring_index("line", ",", -1).alias("impression_id"),
         parse_digits(version).alias("creative_version"),
     ).where(F.col("impression_id") != "")
 

@@ -15,8 +15,9 @@ from feedmill.functions.text import full_match
 WORD_FIELD = "[0-9A-Za-z_']+"
 PHRASE_FIELD = "[0-9A-Za-z #_']+"
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_CSV_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+# One line in which quotes stand only around whole fields, or doubled inside those. Possessive
+# quantifiers keep matching linear and off the stack, however long the line is.
+_QUOTED_CSV = r'[^"\n]*+(?:(?<![^,])(?:"[^"\n]*+")++(?![^,])[^"\n]*+)*+'
 
 
 def split_fields(line: Column | str, separator: str = ",") -> Column:
@@ -26,7 +27,20 @@ def split_fields(line: Column | str, separator: str = ",") -> Column:
 
 def count_fields(line: Column | str) -> Column:
     """The number of fields that splitting at every comma gives."""
-    return F.size(split_fields(line))
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+
+
+def has_fields(line: Column | str, count: int) -> Column:
+    """Whether the line has at least ``count`` comma-separated fields; cheaper than counting."""
+    if count <= 1:
+        return F.lit(True)
+    return F.octet_length(F.substring_index(line, ",", count - 1)) < F.octet_length(line)
+
+
+def pick_field(line: Column | str, position: int) -> Column:
+    """The field at a zero-based position, or null, without splitting the rest of the line."""
+    field = F.substring_index(F.substring_index(line, ",", position + 1), ",", -1)
+    return F.when(has_fields(line, position + 1), field)
 
 
 def extract_fields(line: Column | str, pattern: str = PHRASE_FIELD) -> Column:
@@ -34,31 +48,34 @@ def extract_fields(line: Column | str, pattern: str = PHRASE_FIELD) -> Column:
     return F.regexp_extract_all(line, F.lit(pattern), 0)
 
 
-def split_quoted(line: Column | str) -> Column:
+def split_quoted(line: Column) -> Column:
     """Split a line of quoted CSV and undo the quoting; null if the line is not such CSV.
 
     Spark's ``from_csv`` guesses at stray quotes and hides the number of fields, so it cannot
-    tell a damaged line from a good one.
+    tell a damaged line from a good one. Here the commas between fields are turned into line
+    breaks, which no line holds, and the text is split at those.
     """
-    well_formed = full_match(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+")
-    wrapped = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    return F.when(~F.contains(line, F.lit('"')), split_fields(line)).when(
-        well_formed, F.transform(wrapped, _unquote)
+    unclosed = F.when(line.endswith('"'), F.left(line, F.length(line) - 1)).otherwise(line)
+    marked = F.array_join(F.transform(F.split(unclosed, '"', -1), _mark_separators), "")
+    return F.when(~line.contains('"'), split_fields(line)).when(
+        full_match(line, _QUOTED_CSV), F.split(marked, "\n", -1)
     )
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _mark_separators(piece: Column, place: Column) -> Column:
+    """The pieces between a line's quotes lie in turn outside and inside a quoted field."""
+    is_doubled_quote = (piece == "") & (place > 0)
+    return (
+        F.when(place % 2 == 1, piece)
+        .when(is_doubled_quote, '"')
+        .otherwise(F.replace(piece, F.lit(","), F.lit("\n")))
+    )
 
 
-def quote_field(value: Column, quote_empty: bool = False) -> Column:
-    """Quote a value for CSV if it needs it. ``quote_empty`` keeps '' apart from null."""
-    needs_quotes = value.rlike('[,"\\r\\n]')
-    if quote_empty:
-        needs_quotes = (value == "") | needs_quotes
+def quote_field(value: Column) -> Column:
+    """Quote a value for CSV if it holds a comma, a quote or a line break."""
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(needs_quotes, quoted).otherwise(value)
+    return F.when(value.rlike(r'[,"\r\n]'), quoted).otherwise(value)
 
 
 def join_items(items: Column | str, separator: str = ",") -> Column:

@@ -27,8 +27,12 @@ def duration(seconds: int) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970-01-01 00:00."""
-    seconds = (time - time_literal(_EPOCH)).cast("decimal(18,6)")
-    return (seconds * MICROS_PER_SECOND).cast("bigint")
+    return micros_between(time_literal(_EPOCH), time)
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one time to another; negative if ``end`` is the earlier."""
+    return F.call_function("div", end - start, _micros(F.lit(1)))
 
 
 def floor_time(time: Column, seconds: int, offset_seconds: int = 0) -> Column:

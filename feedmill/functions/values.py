@@ -5,6 +5,8 @@ A bare cast is too forgiving for a feed: it takes ' 7' as a number and '2025' as
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,3 +58,9 @@ def format_time(time: Column, pattern: str = TIME_FORMAT) -> Column:
 def format_value(value: Column, data_type: T.DataType) -> Column:
     """The text that ``parse_value`` turns back into the value."""
     return format_time(value) if data_type == T.TimestampNTZType() else value.cast("string")
+
+
+def constant_array(items: Iterable[object], item_type: T.DataType) -> Column:
+    """An array of numbers or times, sent to Spark as one literal instead of thousands."""
+    text = ",".join(map(str, items))
+    return (F.split(F.lit(text), ",") if text else F.array()).cast(T.ArrayType(item_type))

@@ -9,11 +9,10 @@ from pyspark.sql import types as T
 from feedmill.functions.delimited import split_quoted
 from feedmill.layouts import ADVERTISER_ATTRIBUTES
 from feedmill.operators.lookups import unique_by_key
-from feedmill.operators.ordering import order_blocks, running_total, with_next, with_previous
 from feedmill.operators.records import field_at, parse_lines, reject, string_schema, type_fields
+from feedmill.operators.sequences import OrderedGroups, in_ordered_groups
 from feedmill.sources.quarantine import Quarantine
 from feedmill.sources.versioned import VersionedTable
-from feedmill.workspace import materialize
 
 _KEY = ["advertiser_id"]
 _LINE_SCHEMA = T.StructType(
@@ -68,18 +67,20 @@ def advertiser_versions(advertisers: DataFrame) -> DataFrame:
     ``valid_to`` is exclusive, and null for the current version. Reloading an unchanged row adds
     no version, and only an id's last row in a load counts.
     """
-    identified = advertisers.dropna(subset=_KEY)
-    block = order_blocks(identified, "loaded_at", _KEY)
-    loads = unique_by_key(identified, [*_KEY, "loaded_at"], latest_by="row_id").select(
+    return in_ordered_groups(advertisers.dropna(subset=_KEY), _KEY, "loaded_at", _versions)
+
+
+def _versions(rows: DataFrame, advertisers: OrderedGroups) -> DataFrame:
+    loads = unique_by_key(rows, [*_KEY, "loaded_at"], latest_by="row_id").select(
         *_KEY, "loaded_at", F.struct(*ADVERTISER_ATTRIBUTES).alias("values")
     )
     changes = (
-        with_previous(loads, ["loaded_at"], ["values"], _KEY, block)
+        advertisers.with_previous(loads, ["loaded_at"], ["values"])
         .where(~F.col("values").eqNullSafe(F.col("previous.values")))
         .drop("previous")
     )
-    numbered = running_total(materialize(changes), ["loaded_at"], F.lit(1), "version_no", _KEY, block)
-    return with_next(numbered, ["loaded_at"], _KEY, block).select(
+    numbered = advertisers.running_total(changes, ["loaded_at"], F.lit(1), "version_no")
+    return advertisers.with_next(numbered, ["loaded_at"]).select(
         *_KEY,
         F.col("version_no").cast("int"),
         "values.*",

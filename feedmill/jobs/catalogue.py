@@ -1,4 +1,4 @@
-"""Flattening the country catalogue, whose JSON lines hold arrays, for tools that need flat rows."""
+"""Flattening the country catalogue, whose JSON lines hold arrays, into plain rows."""
 
 from __future__ import annotations
 

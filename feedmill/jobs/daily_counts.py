@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def merge_loads(table: VersionedTable, impressions: DataFrame) -> None:
     a repeated or restarted load counts once.
     """
     applied = table.notes().get("loads", [])
-    is_applied = F.to_date("landed_at").cast("string").isin(applied)
+    is_applied = F.to_date("landed_at").isin([dt.date.fromisoformat(load) for load in applied])
     counts = materialize(_counts_per_load(impressions.where(~is_applied)))
     days_per_load = counts.groupBy(F.col("last_load").cast("string")).agg(
         F.collect_set(F.col("event_day").cast("string"))

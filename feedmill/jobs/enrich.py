@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.feeds import FIELDS_UP_TO_KEYS, raw_records
+from feedmill.feeds import FIELDS_UP_TO_KEYS, raw_records, split_source
 from feedmill.layouts import ADVERTISER_ATTRIBUTES, COUNTRY_FIELDS, SOURCE_FIELDS
 from feedmill.operators.lookups import OnMiss, lookup, lookup_as_of, unique_by_key
-from feedmill.operators.records import key_by, name_fields, parse_lines
+from feedmill.operators.records import accepted, key_by, name_fields
 from feedmill.sources.lines import read_lines
 from feedmill.sources.quarantine import Quarantine
 from feedmill.sources.sinks import Outputs, write_stages
 from feedmill.sources.versioned import VersionedTable
 
+INPUT_KINDS = ("impression", "country", "advertiser")
 STAGES = ("impressions", "countries", "advertisers", "with_country", "with_advertiser")
 
 _IMPRESSION_KEYS = ("impression_id", "event_time", "advertiser_id")
@@ -37,17 +38,15 @@ def enrich_impressions(
     With a ``stage_folder``, the three keyed inputs and the result of each lookup are written
     there too, for tracing a record through the job.
     """
-
-    def records(kind: str, source: str, at_least: int = 0) -> DataFrame:
-        names = SOURCE_FIELDS[kind]
-        parsed = parse_lines(read_lines(spark, source), at_least=at_least, at_most=len(names))
-        return quarantine.screen(parsed).select("line_id", *name_fields(names, f"{kind}_"))
-
-    impressions = records("impression", impression_source, FIELDS_UP_TO_KEYS).drop("line_id")
-    countries = records("country", country_source)
-    advertisers = records("advertiser", advertiser_source)
-
-    with_country = join_countries(impressions, countries)
+    parsed = [
+        split_source(read_lines(spark, impression_source), "impression", FIELDS_UP_TO_KEYS),
+        split_source(read_lines(spark, country_source), "country"),
+        split_source(read_lines(spark, advertiser_source), "advertiser"),
+    ]
+    quarantine.set_aside(*parsed)
+    impressions, countries, advertisers = map(prefixed_records, parsed, INPUT_KINDS)
+
+    with_country = join_countries(impressions.drop("line_id"), countries)
     enriched = join_advertisers(with_country, advertisers)
     if stage_folder:
         stages = (
@@ -57,10 +56,15 @@ def enrich_impressions(
             key_by(with_country, "impression_advertiserid"),
             enriched,
         )
-        write_stages(dict(zip(STAGES, stages)), stage_folder)
+        write_stages(spark, dict(zip(STAGES, stages)), stage_folder)
     outputs.write(enriched)
 
 
+def prefixed_records(parsed: DataFrame, kind: str) -> DataFrame:
+    """The ``line_id`` and the fields of a source's good lines, named ``<kind>_<field>``."""
+    return accepted(parsed).select("line_id", *name_fields(SOURCE_FIELDS[kind], f"{kind}_"))
+
+
 def join_countries(impressions: DataFrame, countries: DataFrame) -> DataFrame:
     """Add the last country line with the same id, as raw text. A miss leaves its fields null."""
     return lookup(
@@ -101,7 +105,9 @@ def enrich_star(
     """
     countries = raw_records(country_lines, "country", at_least=len(COUNTRY_FIELDS))
     names = countries.select(
-        "line_id", F.col("countryid").alias("country_id"), F.col("countryname").alias("served_country")
+        "line_id",
+        F.col("countryid").alias("country_id"),
+        F.col("countryname").alias("served_country"),
     )
     currencies = countries.select(
         "line_id", "countryabbrev", F.col("countrycurrency").alias("billing_currency")
@@ -128,9 +134,8 @@ def enrich_as_of(impressions: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Each impression with the advertiser row that had been loaded when the ad was shown."""
     identified = advertisers.where(F.col("advertiser_id").isNotNull())
     versions = unique_by_key(identified, ["advertiser_id", "loaded_at"], latest_by="row_id")
-    matched = lookup_as_of(
-        impressions.select(*_IMPRESSION_KEYS), versions, ["advertiser_id"], "event_time", "loaded_at"
-    )
+    facts = impressions.select(*_IMPRESSION_KEYS)
+    matched = lookup_as_of(facts, versions, ["advertiser_id"], "event_time", "loaded_at")
     version = F.col("version")
 
     def or_blank(name: str) -> Column:

@@ -12,7 +12,7 @@ from feedmill.functions.delimited import count_fields, redelimit
 from feedmill.sources.files import create_file, read_file
 from feedmill.sources.lines import read_lines
 from feedmill.sources.schemas import parse_schema, schema_to_json
-from feedmill.sources.sinks import csv_lines, write_text
+from feedmill.sources.sinks import CSV_OPTIONS, csv_lines, write_text
 
 SCHEMA_FILE = "_schema.json"
 
@@ -28,13 +28,14 @@ def export_csv(records: DataFrame, schema: T.StructType, folder: str) -> DataFra
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The records of an ``export_csv`` folder, exactly as they were."""
     schema = parse_schema(read_file(spark, f"{folder}/{SCHEMA_FILE}"))
+    reader = spark.read.options(**CSV_OPTIONS)
     # By default the reader takes '' for null even in quotes; a value that never occurs stops it.
-    return spark.read.csv(
-        folder, schema, multiLine=True, lineSep="\n", escape='"', nullValue=uuid.uuid4().hex
-    )
+    return reader.csv(folder, schema, multiLine=True, lineSep="\n", nullValue=uuid.uuid4().hex)
 
 
-def redelimit_files(spark: SparkSession, source: str, folder: str, separator: str = "|") -> DataFrame:
+def redelimit_files(
+    spark: SparkSession, source: str, folder: str, separator: str = "|"
+) -> DataFrame:
     """Write the lines with another separator in place of every comma, and return them.
 
     A line is ``reversible`` if it did not already hold the new separator.

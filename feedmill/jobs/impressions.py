@@ -18,7 +18,7 @@ from feedmill.sources.quarantine import Quarantine
 from feedmill.sources.schemas import impression_feed_schema
 from feedmill.sources.versioned import VersionedTable
 from feedmill.sources.warehouse import impression_table_schema
-from feedmill.workspace import materialize, materialize_table
+from feedmill.workspace import materialize
 
 _ID = ["impression_id"]
 
@@ -77,20 +77,24 @@ def restate_day(table: VersionedTable, day: dt.date) -> None:
 
 
 def merge_feed(table: VersionedTable, lines: DataFrame, quarantine: Quarantine) -> DataFrame:
-    """Merge feed lines into the table by impression id, and return each merged id's ``action``.
+    """Merge feed lines into the table by impression id, and return its rows with their ``action``.
 
     An id's last good line replaces all stored rows with that id ('updated') or is added
-    ('inserted'). Only the days that lose a row are rewritten.
+    ('inserted'); all other rows are 'kept'. Only the days that lose a row are rewritten.
     """
-    winners = materialize_table(_last_lines(lines, quarantine))
-    ids = JoinSide(winners.select(*_ID))
-    replaced = materialize(ids.join_to(table.read().select(*_ID, "event_time"), _ID, "semi"))
-    days = table.partitions_of(replaced)
-    kept = ids.join_to(table.read(days), _ID, "anti")
-    table.commit(kept.unionByName(winners), replacing=days)
+    winners = table.stage(_last_lines(lines, quarantine))
+    ids = JoinSide(winners.rows.select(*_ID))
+    stored = table.read().select(*_ID, F.to_date("event_time").alias("day"))
+    replaced = materialize(ids.join_to(stored, _ID, "semi").distinct())
+    days = {day for (day,) in replaced.select(F.col("day").cast("string")).distinct().collect()}
+
+    other_days = table.read(table.partitions().keys() - days)
+    survivors = table.stage(ids.join_to(table.read(days), _ID, "anti"))
+    table.publish([survivors, winners], replacing=days)
 
     updated = replaced.select(*_ID).distinct().withColumn("action", F.lit("updated"))
-    return ids.rows.join(updated, _ID, "left").fillna("inserted", ["action"])
+    merged = winners.rows.join(updated, _ID, "left").fillna("inserted", ["action"])
+    return other_days.union(survivors.rows).withColumn("action", F.lit("kept")).unionByName(merged)
 
 
 def _last_lines(lines: DataFrame, quarantine: Quarantine) -> DataFrame:

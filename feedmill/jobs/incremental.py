@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.jobs.ingest import parse_impressions
+from feedmill.feeds import split_source
+from feedmill.functions.times import time_literal
 from feedmill.layouts import IMPRESSION_FIELDS, IMPRESSION_FILE_PATTERN
-from feedmill.operators.joins import join_unique
-from feedmill.operators.records import accepted, name_fields, rejected, string_schema
-from feedmill.sources.lines import read_lines
-from feedmill.sources.quarantine import QUARANTINE_SCHEMA
+from feedmill.operators.records import accepted, name_fields, string_schema
+from feedmill.sources.lines import list_files, read_listed_files
+from feedmill.sources.quarantine import QUARANTINE_SCHEMA, rejected_lines
 from feedmill.sources.versioned import VersionedTable
 
 
@@ -19,10 +21,13 @@ class FileLoader:
 
     A run first claims its files in the ledger and then commits their rows to each table under
     its number. A run that was stopped is finished from that claim, so files that land in the
-    meantime cannot change what it loads.
+    meantime cannot change what it loads. Files are known by their names.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, source: str, folder: str, pattern: str = IMPRESSION_FILE_PATTERN
+    ):
+        self._spark, self._source, self._pattern = spark, source, pattern
         record_schema = string_schema([*IMPRESSION_FIELDS, "file_name"])
         self.records = VersionedTable(spark, f"{folder}/records", record_schema)
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
@@ -30,37 +35,42 @@ class FileLoader:
             spark, f"{folder}/ledger", "file_name string, run_no int", partition_by=F.col("run_no")
         )
 
-    def run(self, lines: DataFrame) -> None:
+    def run(self, landed_before: dt.datetime | None = None) -> None:
         """Finish the stopped run if there is one; otherwise load the files that are new."""
         if self.is_idle():
-            self.claim(lines)
-        self.load_records(lines)
-        self.load_rejects(lines)
+            self.claim(landed_before)
+        parsed = self.parse_claimed()
+        self.load_records(parsed)
+        self.load_rejects(parsed)
 
     def is_idle(self) -> bool:
         """Whether every claimed file is loaded."""
         return _last_run(self.records) == _last_run(self.quarantine) == _last_run(self.ledger)
 
-    def claim(self, lines: DataFrame) -> None:
+    def claim(self, landed_before: dt.datetime | None = None) -> None:
         """Start the next run by entering the files that are not yet in the ledger."""
         if not self.is_idle():
             raise RuntimeError(f"run {_last_run(self.ledger)} must be finished first")
+        files = list_files(self._spark, self._source, self._pattern)
+        if landed_before:
+            files = files.where(F.col("landed_at") < time_literal(landed_before))
         run_no = _last_run(self.ledger) + 1
-        new_files = lines.select("file_name").distinct().join(self.ledger.read(), "file_name", "anti")
+        new_files = files.join(self.ledger.read(), "file_name", "anti")
         self.ledger.commit(new_files.withColumn("run_no", F.lit(run_no)), notes={"run_no": run_no})
 
-    def load_records(self, lines: DataFrame) -> None:
+    def parse_claimed(self) -> DataFrame:
+        """The split lines of the files that the latest run has claimed."""
+        files = self.ledger.read([str(_last_run(self.ledger))])
+        return split_source(read_listed_files(self._spark, self._source, files), "impression")
+
+    def load_records(self, parsed: DataFrame) -> None:
         """Append the accepted lines of the claimed files, unless that is already done."""
-        if _last_run(self.records) < _last_run(self.ledger):
-            good = accepted(parse_impressions(self._claimed(lines)))
-            records = good.select(*name_fields(IMPRESSION_FIELDS), "file_name")
-            self.records.commit(records, notes=self.ledger.notes())
+        records = accepted(parsed).select(*name_fields(IMPRESSION_FIELDS), "file_name")
+        self._commit_once(self.records, records)
 
-    def load_rejects(self, lines: DataFrame) -> None:
+    def load_rejects(self, parsed: DataFrame) -> None:
         """Quarantine the rejected lines of the claimed files, unless that is already done."""
-        if _last_run(self.quarantine) < _last_run(self.ledger):
-            bad = rejected(parse_impressions(self._claimed(lines)))
-            self.quarantine.commit(bad, notes=self.ledger.notes())
+        self._commit_once(self.quarantine, rejected_lines(parsed).hint("rebalance"))
 
     def report(self) -> DataFrame:
         """Each file of the ledger with its run and the rows that the two tables hold of it."""
@@ -70,9 +80,10 @@ class FileLoader:
             report = report.join(counts, "file_name", "left").fillna(0, [name])
         return report
 
-    def _claimed(self, lines: DataFrame) -> DataFrame:
-        files = self.ledger.read([str(_last_run(self.ledger))])
-        return join_unique(lines, files, ["file_name"], "semi")
+    def _commit_once(self, table: VersionedTable, rows: DataFrame) -> None:
+        run_no = _last_run(self.ledger)
+        if _last_run(table) < run_no:
+            table.commit(rows, notes={"run_no": run_no})
 
 
 def _last_run(table: VersionedTable) -> int:
@@ -80,7 +91,14 @@ def _last_run(table: VersionedTable) -> int:
 
 
 def load_new_files(
-    spark: SparkSession, source: str, folder: str, pattern: str = IMPRESSION_FILE_PATTERN
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    pattern: str = IMPRESSION_FILE_PATTERN,
+    landed_before: dt.datetime | None = None,
 ) -> None:
-    """Load the matching impression files that no earlier run has loaded. Safe to rerun."""
-    FileLoader(spark, folder).run(read_lines(spark, source, pattern))
+    """Load the matching impression files that no earlier run has loaded. Safe to rerun.
+
+    Files that landed at or after ``landed_before`` are left for a later run.
+    """
+    FileLoader(spark, source, folder, pattern).run(landed_before)

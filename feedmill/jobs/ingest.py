@@ -12,7 +12,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from feedmill.feeds import split_source
 from feedmill.functions.delimited import WORD_FIELD, extract_fields, split_quoted
 from feedmill.functions.values import parse_time
 from feedmill.layouts import (
@@ -25,6 +27,7 @@ from feedmill.layouts import (
     WINDOW_SECONDS,
 )
 from feedmill.operators.records import (
+    accepted,
     conform_columns,
     name_fields,
     parse_lines,
@@ -46,15 +49,10 @@ def ingest_impressions(
     pattern: str = IMPRESSION_FILE_PATTERN,
 ) -> None:
     """Load the impression files whose names match the pattern, each record with its window."""
-    parsed = parse_impressions(read_lines(spark, source, pattern))
+    parsed = split_source(read_lines(spark, source, pattern), "impression")
     outputs.write(windowed_impressions(quarantine.screen(parsed)))
 
 
-def parse_impressions(lines: DataFrame) -> DataFrame:
-    """Split impression lines at every comma. Only lines with too many fields are rejected."""
-    return parse_lines(lines, at_most=len(IMPRESSION_FIELDS))
-
-
 def windowed_impressions(parsed: DataFrame) -> DataFrame:
     """The named fields and the bounds of their 15-second window, null if the time is unusable."""
     records = parsed.select(*name_fields(IMPRESSION_FIELDS))
@@ -67,23 +65,8 @@ def ingest_by_source(
     """Load impression, advertiser or country lines as they are, into named text columns."""
     if kind not in SOURCE_FIELDS:
         raise ValueError(f"unknown source {kind!r}; expected one of {', '.join(SOURCE_FIELDS)}")
-    names = SOURCE_FIELDS[kind]
-    parsed = parse_lines(read_lines(spark, source), at_most=len(names))
-    outputs.write(quarantine.screen(parsed).select(*name_fields(names)))
-
-
-def control_totals(records: DataFrame) -> DataFrame:
-    """Per field, numbered from 1: all records, and those in which it is null or ''."""
-    totals = [
-        F.struct(
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.count_if(F.col(name) == "").alias("empty_count"),
-        )
-        for name in records.columns
-    ]
-    per_field = records.agg(F.array(*totals).alias("totals")).select(F.posexplode("totals"))
-    return per_field.select((F.col("pos") + 1).alias("field_no"), "col.*")
+    parsed = split_source(read_lines(spark, source), kind)
+    outputs.write(quarantine.screen(parsed).select(*name_fields(SOURCE_FIELDS[kind])))
 
 
 def load_countries(
@@ -132,8 +115,13 @@ def apply_schema(
     Without a schema, that of the 29-field impression feed is used.
     """
     declared = load_schema(spark, schema) if schema else impression_feed_schema()
-    parsed = parse_lines(read_lines(spark, source), split_quoted, at_most=len(declared))
-    outputs.write(quarantine.screen(type_fields(parsed, declared)).select("record.*"))
+    typed = parse_typed(read_lines(spark, source), declared)
+    outputs.write(quarantine.screen(typed).select("record.*"))
+
+
+def parse_typed(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Quoted CSV lines with their typed ``record``, or the ``reason`` why they do not fit."""
+    return type_fields(parse_lines(lines, split_quoted, at_most=len(schema)), schema)
 
 
 def conform_feeds(
@@ -145,18 +133,21 @@ def conform_feeds(
 ) -> None:
     """Load the 53-field and the 29-field feed into one set of ``impression_`` text columns."""
     prefix = "impression_"
-    schema = string_schema(["feed"]).add("line_id", "long")
-    for spec in string_schema(IMPRESSION_FIELDS, prefix):
-        schema.add(spec)
+    origin = T.StructType().add("feed", T.StringType()).add("line_id", T.LongType())
+    schema = T.StructType([*origin, *string_schema(IMPRESSION_FIELDS, prefix)])
+
+    def parse(source: str, names: Sequence[str]) -> DataFrame:
+        return parse_lines(read_lines(spark, source), split_quoted, len(names), len(names))
 
-    def conformed(feed: str, source: str, names: Sequence[str]) -> DataFrame:
-        parsed = parse_lines(read_lines(spark, source), split_quoted, len(names), len(names))
+    def conform(feed: str, parsed: DataFrame, names: Sequence[str]) -> DataFrame:
         columns = [F.lit(feed).alias("feed"), "line_id", *name_fields(names, prefix)]
-        return conform_columns(quarantine.screen(parsed).select(*columns), schema)
+        return conform_columns(accepted(parsed).select(*columns), schema)
 
-    full = conformed("full", full_source, IMPRESSION_FIELDS)
-    small = conformed("small", small_source, SMALL_IMPRESSION_FIELDS)
-    outputs.write(full.unionByName(small))
+    full = parse(full_source, IMPRESSION_FIELDS)
+    small = parse(small_source, SMALL_IMPRESSION_FIELDS)
+    quarantine.set_aside(full, small)
+    records = conform("full", full, IMPRESSION_FIELDS)
+    outputs.write(records.union(conform("small", small, SMALL_IMPRESSION_FIELDS)))
 
 
 def replay_quarantine(

@@ -61,7 +61,7 @@ def enrich_employees(
         "employees": key_by(accepted(employees).select(*employee_columns), "emp_emp_dept"),
         "joined": joined,
     }
-    write_stages(stages, folder)
+    write_stages(spark, stages, folder)
     return joined
 
 

@@ -13,9 +13,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.delimited import split_fields
+from feedmill.functions.delimited import pick_field
 from feedmill.functions.draws import guid, integer, letters, one_of
 from feedmill.functions.times import time_literal
+from feedmill.layouts import ADVERTISER_ATTRIBUTES
 from feedmill.operators.json_records import parse_json_lines
 from feedmill.operators.records import accepted
 from feedmill.operators.sampling import generate_table, sample_from
@@ -61,7 +62,10 @@ IMPRESSION_RULES = {
     "bandwidth": one_of(BANDWIDTHS),
     "impression_id": guid,
 }
-ADVERTISER_RULES = {"advertiser_id": integer(1, 10_000), "advertiser_type": one_of(ADVERTISER_TYPES)}
+ADVERTISER_RULES = {
+    "advertiser_id": integer(1, 10_000),
+    "advertiser_type": one_of(ADVERTISER_TYPES),
+}
 COUNTRY_RULES = {
     "country_id": integer(1, 10_000),
     "country_code": letters(2),
@@ -112,7 +116,7 @@ def generate_advertisers(
         .transform(
             _draw_line, countries, {"advertiser_region": F.col("record.alpha3")}, seed, "region"
         )
-        .select("row_id", "advertiser_id", "advertiser_name", "advertiser_type", "advertiser_region")
+        .select("row_id", "advertiser_id", *ADVERTISER_ATTRIBUTES)
     )
     return _written(advertisers, folder)
 
@@ -123,7 +127,7 @@ def generate_countries(spark: SparkSession, row_count: int, seed: int, folder: s
 
 
 def _pool_field(number: int) -> Column:
-    return F.get(split_fields("line"), number - 1)
+    return pick_field("line", number - 1)
 
 
 def _draw_line(

@@ -39,7 +39,7 @@ def train_device_model(impressions: DataFrame, folder: str) -> None:
 
 
 def predict_devices(impressions: DataFrame, folder: str) -> DataFrame:
-    """Each line's ``actual`` category, null if empty, and the one ``predicted`` by a saved model."""
+    """Each line's ``actual`` category, null if empty, and what a saved model ``predicted``."""
     labels = json.loads(read_file(impressions.sparkSession, f"{folder}/labels.json"))
     rows = impressions.select("line_id", LABEL, *FEATURES)
     if len(labels) > 1:

@@ -15,7 +15,7 @@ _SATURDAY = 5
 
 
 def forecast_traffic(impressions: DataFrame, day: dt.date, history_days: int = 6) -> DataFrame:
-    """The ``forecast`` and the ``actual`` count for each hour of a day and each country seen before.
+    """The ``forecast`` and ``actual`` count for each hour of a day and each country seen before.
 
     A country's forecast is its mean daily volume, spread over the hours and scaled for weekends.
     A small country's own hourly pattern is mostly noise, so it leans on that of all countries.

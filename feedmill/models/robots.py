@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.times import MICROS_PER_SECOND, epoch_micros
+from feedmill.functions.times import MICROS_PER_SECOND, micros_between
 from feedmill.operators.joins import join_unique
-from feedmill.operators.ordering import order_blocks, with_previous
+from feedmill.operators.sequences import OrderedGroups, in_ordered_groups
 from feedmill.workspace import materialize
 
 # Everyone who refuses tracking shares this id, so it is busy without being a robot.
@@ -29,7 +29,8 @@ def flag_robot_users(impressions: DataFrame, threshold: float = 0.7) -> DataFram
     the median user. ``timing`` rises for a user who never sleeps, or whose pauses are as even as
     a clock's. ``is_robot`` needs a score of ``threshold`` and enough views to tell.
     """
-    activity = materialize(_activity(impressions))
+    visits = impressions.select("user_id", "event_time", "site_domain").dropna(subset=["user_id"])
+    activity = materialize(in_ordered_groups(visits, ["user_id"], "event_time", _activity))
     typical = activity.agg(*(F.percentile_approx(name, 0.5) for name in ("views", "sites"))).first()
     usual_views, usual_sites = (max(value or 0, 1) for value in typical)
 
@@ -46,17 +47,15 @@ def flag_robot_users(impressions: DataFrame, threshold: float = 0.7) -> DataFram
 
 
 def without_robots(impressions: DataFrame, scores: DataFrame) -> DataFrame:
-    """The impressions of everyone whom ``flag_robot_users`` did not flag, unknown users included."""
+    """The impressions of all whom ``flag_robot_users`` did not flag, unknown users included."""
     robots = scores.where("is_robot").select("user_id")
     return join_unique(impressions, robots, ["user_id"], "anti").select(*impressions.columns)
 
 
-def _activity(impressions: DataFrame) -> DataFrame:
+def _activity(visits: DataFrame, users: OrderedGroups) -> DataFrame:
     """Per user: distinct views, sites, hours of the day in use, and how much pauses vary."""
-    visits = impressions.select("user_id", "event_time", "site_domain").dropna(subset=["user_id"])
-    block = order_blocks(visits, "event_time", ["user_id"])
-    ordered = with_previous(visits.distinct(), ["event_time", "site_domain"], [], ["user_id"], block)
-    since_previous = epoch_micros(F.col("event_time")) - epoch_micros(F.col("previous.event_time"))
+    ordered = users.with_previous(visits.distinct(), ["event_time", "site_domain"])
+    since_previous = micros_between(F.col("previous.event_time"), F.col("event_time"))
     hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("event_time"))
     return (
         ordered.withColumn("pause", since_previous / MICROS_PER_SECOND)

@@ -12,7 +12,7 @@ _STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component``, the smallest node linked to it, and that one's ``size``.
+    """Each ``node`` with its ``component``, named by the smallest node in it, and its ``size``.
 
     ``edges`` has the integer columns ``a`` and ``b``. In each pass every node joins the
     neighbour, or itself, with the smallest hash, and the graph is contracted. Hashing makes even

@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.joins import join_unique
-from feedmill.operators.ordering import order_blocks
-from feedmill.workspace import materialize
+from feedmill.operators.sequences import OrderedGroups, in_ordered_groups
 
 
 def sum_by_key(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -25,28 +23,39 @@ def group_values(
     A hot key's values are sorted and joined block by block in many tasks; the last step only
     strings the finished pieces together.
     """
-    pieces = rows.groupBy(*keys, order_blocks(rows, order, keys).alias("_block")).agg(
-        F.count("*").alias("row_count"),
-        F.count(value).alias("value_count"),
-        F.when(F.count(value) > 0, _join_in_order(value, order, separator)).alias("_piece"),
-    )
-    return pieces.groupBy(*keys).agg(
-        F.sum("row_count").alias("row_count"),
-        F.sum("value_count").alias("value_count"),
-        _join_in_order("_piece", "_block", separator).alias("values"),
-    )
 
+    def joined(text: str, place: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(place, text)))[text], separator)
+
+    def gather(part: DataFrame, groups: OrderedGroups) -> DataFrame:
+        blocked = part.withColumn("_block", F.lit(0) if groups.block is None else groups.block)
+        pieces = blocked.groupBy(*keys, "_block").agg(
+            F.count("*").alias("row_count"),
+            F.count(value).alias("value_count"),
+            F.when(F.count(value) > 0, joined(value, order)).alias("_piece"),
+        )
+        return pieces.groupBy(*keys).agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("value_count").alias("value_count"),
+            joined("_piece", "_block").alias("values"),
+        )
+
+    return in_ordered_groups(rows, keys, order, gather)
+
+
+def with_share(
+    counts: DataFrame,
+    keys: Sequence[str],
+    amount: str,
+    name: str = "share",
+    among: DataFrame | None = None,
+) -> DataFrame:
+    """Add each aggregated row's share of its group's amount; a null key is a group of its own.
 
-def _join_in_order(value: str, order: str, separator: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, value)))[value], separator)
-
-
-def with_share(rows: DataFrame, keys: Sequence[str], amount: str, name: str = "share") -> DataFrame:
-    """Add each row's share of its group's total amount; a null key is a group of its own.
-
-    The totals are joined on, because a window would gather each group in one task.
+    ``among`` gives the whole groups if ``counts`` holds only some of their rows. The totals are
+    joined on, because a window would gather each group in one task.
     """
-    grouped = materialize(rows).withColumn("_group", F.struct(*keys))
-    totals = grouped.groupBy("_group").agg(F.sum(amount).alias("_total"))
-    share = F.col(amount) / F.col("_total")
-    return join_unique(grouped, totals, ["_group"]).select(*rows.columns, share.alias(name))
+    group = F.struct(*keys).alias("_group")
+    totals = (counts if among is None else among).groupBy(group).agg(F.sum(amount).alias("_total"))
+    share = (F.col(amount) / F.col("_total")).alias(name)
+    return counts.select("*", group).join(totals, "_group").select(*counts.columns, share)

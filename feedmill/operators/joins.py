@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from feedmill.operators.skew import find_hot_keys, is_hot, shuffle_partitions
 from feedmill.workspace import materialize
 
+# Spark's own default is lower because it is meant for estimates from compressed files.
+DEFAULT_BROADCAST_LIMIT = "64m"
+
 _BYTES_PER_CELL = 16
 _MAX_COPIES_OF_HOT_KEY = 2048
 _UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    """The bytes that may be broadcast: ``spark.sql.autoBroadcastJoinThreshold`` if it is set."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_BROADCAST_LIMIT)
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** _UNITS.index(unit)
 
@@ -43,7 +46,7 @@ class JoinSide:
             return facts.join(F.broadcast(self.rows), list(keys), how)
 
         hot = is_hot(keys, find_hot_keys(facts, keys))
-        copies = min(shuffle_partitions(facts), _MAX_COPIES_OF_HOT_KEY)
+        copies = min(4 * shuffle_partitions(facts), _MAX_COPIES_OF_HOT_KEY)
         # The partition number spreads even identical rows, and a retried task gets it again.
         salt = F.when(hot, F.spark_partition_id() % copies).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, copies - 1).otherwise(0)))

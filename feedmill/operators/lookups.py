@@ -29,13 +29,15 @@ def unique_by_key(rows: DataFrame, keys: Sequence[str], latest_by: str | None =
 
     This is an aggregate rather than a window, so a hot key is reduced before the shuffle.
     """
-    others = [column(name) for name in rows.columns if name not in keys]
+    others = [name for name in rows.columns if name not in keys]
     if not others:
         return rows.distinct()
-    record = F.struct(*others)
-    winner = F.max_by(record, column(latest_by)) if latest_by else F.max(record)
-    winners = rows.groupBy(*map(column, keys)).agg(winner.alias("_winner"))
-    return winners.select(*map(column, keys), "_winner.*").select(*map(column, rows.columns))
+    if latest_by:
+        values = [F.max_by(column(name), column(latest_by)).alias(name) for name in others]
+    else:
+        greatest = F.max(F.struct(*map(column, others)))
+        values = [greatest[name].alias(name) for name in others]
+    return rows.groupBy(*map(column, keys)).agg(*values).select(*map(column, rows.columns))
 
 
 def lookup(
@@ -47,6 +49,7 @@ def lookup(
     latest_by: str | None = None,
     on_miss: OnMiss = OnMiss.NULL,
     found: str | None = None,
+    aggregated: bool = False,
 ) -> DataFrame:
     """Add a dimension's columns to each fact.
 
@@ -55,6 +58,10 @@ def lookup(
     if it has a name of its own, and its other columns replace fact columns of the same name.
     ``OnMiss.BLANK`` gives '' on a miss but keeps the nulls of a hit. ``found`` names a boolean
     column that tells hits from misses.
+
+    The dimension is measured and joined as a ``JoinSide``. Set ``aggregated`` for facts that have
+    just been grouped by their keys: those are shuffled anyway and their hot keys are already
+    reduced, so adaptive execution picks the join from the sizes that it sees.
     """
     dimension_key = dimension_key or fact_key
     withheld = {latest_by, fact_key if dimension_key == fact_key else None}
@@ -63,7 +70,11 @@ def lookup(
     side = unique_by_key(keyed, [dimension_key], latest_by).select(
         column(dimension_key).alias("_key"), F.lit(True).alias("_hit"), *map(column, added)
     )
-    joined = join_unique(facts.withColumn("_key", column(fact_key)).drop(*added), side, ["_key"])
+    probes = facts.withColumn("_key", column(fact_key)).drop(*added)
+    if aggregated:
+        joined = probes.join(side, "_key", "left")
+    else:
+        joined = join_unique(probes, side, ["_key"])
 
     hit = F.col("_hit").isNotNull()
     if on_miss is OnMiss.BLANK:

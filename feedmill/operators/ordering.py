@@ -1,158 +1,44 @@
-"""Work that depends on row order, without sorting a whole table or a hot key in one task.
-
-A plain window sends all rows of a key to one task. Here large groups are cut into *blocks* of
-neighbouring rows. Each block is summed up in one row, the summaries tell each block what came
-before it, and the blocks are then sorted independently.
-"""
+"""Positions, leaders and order statistics, without sorting a table or a hot key in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedmill.functions.values import constant_array
 from feedmill.operators.joins import join_unique
-from feedmill.operators.skew import find_hot_keys, is_hot, shuffle_partitions
+from feedmill.operators.sequences import OrderedGroups, in_ordered_groups
 from feedmill.workspace import materialize
 
-_BLOCKS_PER_PARTITION = 4
-_MAX_BLOCKS = 16_384
-_QUANTILE_TYPES = (T.IntegralType, T.DateType, T.TimestampNTZType)
-
-
-def range_number(rows: DataFrame, name: str, ranges: int) -> Column:
-    """Number ranges of an integer or time column that hold about equally many of the rows.
-
-    The number is below ``ranges`` and never falls as the value rises. The bounds are constants
-    of the expression, so it gives the same answer on every frame and in every retry.
-    """
-    if ranges == 1:
-        return F.lit(0)
-    fractions = _array_of(",".join(str(cut / ranges) for cut in range(1, ranges)), T.DoubleType())
-    quantiles = F.percentile_approx(name, fractions, max(100, 4 * ranges))
-    cuts = rows.agg(F.array_join(quantiles.cast("array<string>"), ",")).first()[0]
-    bounds = _array_of(cuts, rows.schema[name].dataType)
-
-    def halve(passed: Column, stride: Column) -> Column:
-        beyond = F.get(bounds, passed + stride - 1) < F.col(name)
-        return F.when(beyond, passed + stride).otherwise(passed)
-
-    strides = [2**power for power in reversed(range((ranges - 1).bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), halve)
-
-
-def _array_of(items: str | None, item_type: T.DataType) -> Column:
-    """A constant array from comma-separated text: one literal instead of thousands."""
-    return F.split(F.lit(items), ",").cast(T.ArrayType(item_type))
-
+# The low bits of ``monotonically_increasing_id`` count the rows of a task.
+TASK_ROW_BITS = 33
 
-def order_blocks(rows: DataFrame, name: str, keys: Sequence[str] = ()) -> Column:
-    """The block of each row when groups are ordered by an integer or time column.
-
-    Only hot keys are cut up; the others get null. The expression may be fitted on a cheap scan
-    and then used on any frame that is derived from it and has the same columns.
-    """
-    if not keys:
-        return range_number(rows, name, _block_count(rows))
-    hot_keys = find_hot_keys(rows, keys)
-    if not hot_keys:
-        return F.lit(None).cast("int")
-    hot = is_hot(keys, hot_keys)
-    return F.when(hot, range_number(rows.where(hot), name, _block_count(rows)))
+# Bands about 1.6% wide, which makes fewer than 6,000 over all 64-bit integers.
+_BANDS_PER_LOG_UNIT = 64
 
 
-def _block_count(rows: DataFrame) -> int:
-    return min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows), _MAX_BLOCKS)
-
-
-def _with_block(
-    rows: DataFrame, order: Sequence[str], keys: Sequence[str], block: Column | None
-) -> DataFrame:
-    if block is not None:
-        return rows.withColumn("_block", block)
-    if len(order) == 1 and isinstance(rows.schema[order[0]].dataType, _QUANTILE_TYPES):
-        return rows.withColumn("_block", order_blocks(rows, order[0], keys))
-    # Range partitioning samples anew each time it runs, so its outcome has to be frozen.
-    ranged = rows.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn("_block", F.spark_partition_id()))
-
-
-def _accumulate(
-    blocked: DataFrame,
-    order: Sequence[str],
-    keys: Sequence[str],
-    name: str,
-    combine: Callable[[str], Column],
-    include_own: bool,
-    direction: Callable[[str], Column] = F.asc,
-) -> DataFrame:
-    """Replace ``name`` by an associative aggregate of it over the group's rows so far."""
-    earlier_blocks = (
-        Window.partitionBy(*keys)
-        .orderBy(direction("_block"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        blocked.where(F.col("_block").isNotNull())
-        .groupBy(*keys, "_block")
-        .agg(combine(name).alias(name))
-        .withColumns({name: combine(name).over(earlier_blocks), "_carried": F.lit(True)})
-    )
-    so_far = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy(F.desc_nulls_last("_carried"), *map(direction, order))
-        .rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
-    )
-    return (
-        blocked.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, combine(name).over(so_far))
-        .where(F.col("_carried").isNull())
-        .drop("_block", "_carried")
-    )
-
-
-def running_total(
-    rows: DataFrame,
-    order: Sequence[str],
-    amount: Column,
-    name: str,
-    keys: Sequence[str] = (),
-    block: Column | None = None,
-) -> DataFrame:
-    """Add the sum of ``amount`` over the group's rows up to and including each row.
-
-    ``order`` must not tie within a group. ``block`` is an ``order_blocks`` expression for its
-    first column; without one, blocks are fitted on ``rows``.
-    """
-    blocked = _with_block(rows, order, keys, block).withColumn(name, amount.cast("bigint"))
-    return _accumulate(blocked, order, keys, name, F.sum, include_own=True)
+def row_in_task() -> Column:
+    """The zero-based place of a row among those that its task has produced."""
+    return F.monotonically_increasing_id() % 2**TASK_ROW_BITS
 
 
 def row_index(rows: DataFrame, order: Sequence[str], name: str = "row_index") -> DataFrame:
-    """Add each row's zero-based, gap-free position in an order without ties."""
-    return running_total(rows, order, F.lit(1), name).withColumn(name, F.col(name) - 1)
-
+    """Add each row's zero-based, gap-free position in an order without ties.
 
-def with_previous(
-    rows: DataFrame,
-    order: Sequence[str],
-    values: Sequence[str] = (),
-    keys: Sequence[str] = (),
-    block: Column | None = None,
-) -> DataFrame:
-    """Add ``previous``: a struct of the order columns and ``values`` of the row before, or null."""
-    blocked = _with_block(rows, order, keys, block).withColumn("previous", F.struct(*order, *values))
-    return _accumulate(blocked, order, keys, "previous", F.max, include_own=False)
-
-
-def with_next(
-    rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (), block: Column | None = None
-) -> DataFrame:
-    """Add ``next``: a struct of the order columns of the row after, or null."""
-    blocked = _with_block(rows, order, keys, block).withColumn("next", F.struct(*order))
-    return _accumulate(blocked, order, keys, "next", F.min, include_own=False, direction=F.desc)
+    A distributed sort puts the rows into ranges, and a row's position is its place in its range
+    plus the sizes of the ranges before. The sort draws new ranges each time it runs, so its
+    outcome is checkpointed.
+    """
+    places = {"_range": F.spark_partition_id(), name: row_in_task()}
+    ranged = materialize(rows.orderBy(*order).withColumns(places))
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    earlier = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=0)
+    offset = F.get(constant_array(earlier, T.LongType()), "_range")
+    return ranged.withColumn(name, offset + F.col(name)).drop("_range")
 
 
 def head_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
@@ -188,15 +74,31 @@ def values_at_ranks(
     """Exact order statistics of an integer column, per non-null key. Null values are skipped.
 
     Each of ``ranks`` maps the number of a group's values to a position among them, counted from
-    1 in ascending order. A fractional position stands for the next whole one.
+    1 in ascending order. A fractional position stands for the next whole one. A histogram first
+    finds the narrow band in which each position falls, and only those bands are sorted.
     """
-    values = rows.select(*keys, name).dropna()
-    tallies = values.groupBy(*keys, name).count()
-    block = order_blocks(values, name, keys)
-    ranked = running_total(tallies, [name], F.col("count"), "_last_rank", keys, block)
-    sizes = values.groupBy(*keys).agg(F.count("*").alias("_size"))
+    value, size, below = F.col(name), F.col("_size"), F.col("_below")
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * _BANDS_PER_LOG_UNIT)
+    values = rows.select(*keys, name).dropna().withColumn("_band", band)
+    band_keys = [*keys, "_band"]
+
+    group = Window.partitionBy(*keys)
+    reached = F.sum("count").over(group.orderBy("_band"))
+    positions = F.array(*(rank(size) for rank in ranks.values()))
+    wanted = (
+        values.groupBy(*band_keys)
+        .count()
+        .withColumns({"_size": F.sum("count").over(group), "_below": reached - F.col("count")})
+        .where(F.exists(positions, lambda at: (below < at) & (at <= below + F.col("count"))))
+    )
+    candidates = join_unique(values, wanted.drop("count"), band_keys, "inner")
+    tallies = materialize(candidates.groupBy(*candidates.columns).count())
+
+    def rank_in_band(part: DataFrame, bands: OrderedGroups) -> DataFrame:
+        return bands.running_total(part, [name], F.col("count"), "_in_band")
+
     picks = [
-        F.min(F.when(F.col("_last_rank") >= rank(F.col("_size")), F.col(name))).alias(label)
+        F.min(F.when(below + F.col("_in_band") >= rank(size), value)).alias(label)
         for label, rank in ranks.items()
     ]
-    return join_unique(ranked, sizes, keys).groupBy(*keys).agg(*picks)
+    return in_ordered_groups(tallies, band_keys, name, rank_in_band).groupBy(*keys).agg(*picks)

@@ -13,13 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmill.functions.delimited import split_fields
+from feedmill.functions.delimited import has_fields, split_fields
 from feedmill.functions.values import parse_value
 
 
 def column(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_identifier(name))
+
+
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -49,7 +53,7 @@ def rejected(rows: DataFrame) -> DataFrame:
 
 def parse_lines(
     lines: DataFrame,
-    splitter: Callable[[Column], Column] = split_fields,
+    splitter: Callable[[Column], Column],
     at_least: int = 0,
     at_most: int | None = None,
 ) -> DataFrame:
@@ -61,6 +65,16 @@ def parse_lines(
     return compute_once(lines, "fields", splitter(F.col("line"))).withColumn("reason", reason)
 
 
+def split_lines(lines: DataFrame, at_least: int, at_most: int) -> DataFrame:
+    """``parse_lines`` for a split at every comma, where the ``reason`` needs no splitting.
+
+    A pass that does not read ``fields``, such as that for the quarantine, then only scans.
+    """
+    too_short, too_long = ~has_fields("line", at_least), has_fields("line", at_most + 1)
+    reason = F.when(too_short, "too_short").when(too_long, "too_long")
+    return lines.withColumns({"fields": split_fields("line"), "reason": reason})
+
+
 def field_at(position: int) -> Column:
     """The field at a zero-based position; null if the line is too short."""
     return F.get("fields", position)
@@ -70,7 +84,10 @@ def name_fields(names: Sequence[str], prefix: str = "") -> list[Column]:
     """The fields as columns, named by position. Missing trailing fields are null."""
     if not names:
         raise ValueError("a record needs at least one field name")
-    return [field_at(position).alias(prefix + name) for position, name in enumerate(names)]
+    return [
+        F.expr(f"get(fields, {position}) AS {_identifier(prefix + name)}")
+        for position, name in enumerate(names)
+    ]
 
 
 def type_fields(parsed: DataFrame, schema: T.StructType, trim_values: bool = False) -> DataFrame:
@@ -104,14 +121,13 @@ def string_schema(names: Sequence[str], prefix: str = "") -> T.StructType:
 def conform_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Project onto a schema by name, ignoring case. Columns that the rows lack are null."""
     present = {name.lower() for name in rows.columns}
-    return rows.select(
-        *(
-            (column(spec.name) if spec.name.lower() in present else F.lit(None))
-            .cast(spec.dataType)
-            .alias(spec.name)
-            for spec in schema
-        )
-    )
+
+    def conformed(spec: T.StructField) -> str:
+        name = _identifier(spec.name)
+        value = name if spec.name.lower() in present else "NULL"
+        return f"CAST({value} AS {spec.dataType.simpleString()}) AS {name}"
+
+    return rows.selectExpr(*map(conformed, schema))
 
 
 def key_by(rows: DataFrame, name: str) -> DataFrame:

@@ -49,6 +49,6 @@ def stratified_sample(
     Adds ``stratum_rows`` and the ``weight`` with which a kept row stands for its stratum.
     """
     sizes = rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows"))
-    weights = sizes.withColumn("weight", F.greatest(F.col("stratum_rows") / per_stratum, F.lit(1.0)))
+    weight = F.greatest(F.col("stratum_rows") / per_stratum, F.lit(1.0))
     kept = fraction(draw(seed, "sample", row_id)) * F.col("weight") < 1
-    return join_unique(rows, weights, [stratum], "inner").where(kept)
+    return join_unique(rows, sizes.withColumn("weight", weight), [stratum], "inner").where(kept)

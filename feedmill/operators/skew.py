@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.02
 
+# A key with fewer rows than this is no burden, whatever its share.
+MIN_HOT_ROWS = 500
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session spreads a shuffle over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys, null included, that each fill over half of a shuffle partition.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash and estimated size of each key, null included, that fills half a shuffle partition.
 
     There are at most twice as many as partitions. They come from a sample and only ever steer
     how rows are spread over tasks, never which rows come out.
@@ -27,15 +32,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
         .sample(SAMPLE_FRACTION, seed=0)
         .select(F.xxhash64(*keys).alias("key"))
         .rollup("key")
-        .count()
-        .orderBy(F.desc("count"))
-        .limit(most + 1)
+        .agg(F.ceil(F.count("*") / SAMPLE_FRACTION).alias("size"))
+        .orderBy(F.desc("size"))
     )
-    counts = dict(busiest.collect())
-    sampled = counts.pop(None, 0)
-    return sorted(key for key, count in counts.items() if count * most > sampled)
+    sizes = dict(busiest.take(most + 1))
+    threshold = max(sizes.pop(None, 0) / most, MIN_HOT_ROWS)
+    return {key: size for key, size in sizes.items() if size >= threshold}
 
 
-def is_hot(keys: Sequence[str], hot_keys: Sequence[int]) -> Column:
+def is_hot(keys: Sequence[str], hot_keys: Iterable[int]) -> Column:
     """Whether a row's key is among those that ``find_hot_keys`` returned."""
-    return F.xxhash64(*keys).isin(list(hot_keys))
+    return F.xxhash64(*keys).isin(sorted(hot_keys))

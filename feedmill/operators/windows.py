@@ -17,35 +17,31 @@ def with_window(rows: DataFrame, time: Column, seconds: int, offset_seconds: int
     return started.withColumn("window_end", F.col("window_start") + duration(seconds))
 
 
-def with_slot(rows: DataFrame, time: str, gap_seconds: int) -> DataFrame:
-    """Add ``slot``, a stretch of time so short that a key's rows in it share a session."""
-    return rows.withColumn("slot", floor_time(F.col(time), gap_seconds))
+def session_pieces(rows: DataFrame, key: str, time: str, gap_seconds: int, size: str) -> DataFrame:
+    """Reduce rows to pieces of sessions: ``session_start``, ``session_end`` and a ``size``.
 
-
-def session_pieces(slotted: DataFrame, key: str, time: str, *measures: Column) -> DataFrame:
-    """Reduce rows to one piece of a session per key and slot.
-
-    However busy a key is, it is left with no more pieces than the calendar has slots, which is
-    what makes the window in ``number_sessions`` safe.
+    A piece is a key's rows in one slot of time as long as the gap, which cannot hold two sessions.
+    However busy a key is, it is left with no more pieces than the calendar has slots, and that is
+    what makes the window in ``merge_sessions`` safe.
     """
-    return slotted.groupBy(key, "slot").agg(
-        F.min(time).alias("session_start"), F.max(time).alias("session_end"), *measures
-    )
+    slots = rows.groupBy(key, floor_time(F.col(time), gap_seconds).alias("_slot"))
+    bounds = [F.min(time).alias("session_start"), F.max(time).alias("session_end")]
+    return slots.agg(*bounds, F.count("*").alias(size)).drop("_slot")
 
 
-def number_sessions(pieces: DataFrame, key: str, gap_seconds: int) -> DataFrame:
-    """Add ``session_no``, from 1 per key. Pieces that overlap or lie within the gap share it."""
+def merge_sessions(pieces: DataFrame, key: str, gap_seconds: int, size: str) -> DataFrame:
+    """Join a key's pieces, or earlier sessions, that overlap or lie within the gap."""
     in_order = Window.partitionBy(key).orderBy("session_start", "session_end")
     busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("session_start") <= busy_until + duration(gap_seconds)
-    marked = pieces.withColumn("session_no", F.when(continues, 0).otherwise(1))
-    return marked.withColumn("session_no", F.sum("session_no").over(in_order).cast("int"))
-
-
-def merge_sessions(numbered: DataFrame, key: str, *measures: Column) -> DataFrame:
-    """One row per session from its numbered pieces."""
-    return numbered.groupBy(key, "session_no").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        *measures,
+    return (
+        pieces.withColumn("_starts", F.when(continues, 0).otherwise(1))
+        .withColumn("_session", F.sum("_starts").over(in_order))
+        .groupBy(key, "_session")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum(size).alias(size),
+        )
+        .drop("_session")
     )

@@ -139,7 +139,8 @@ def catalogue(
     strings: Sequence[str] = (),
 ) -> str:
     """The catalogue lines that have those arrays and strings, with the arrays as lists."""
-    checks = [*map(is_string_array, arrays), *(f"json_type(j, '$.{key}') = 'VARCHAR'" for key in strings)]
+    checks = [is_string_array(key) for key in arrays]
+    checks += [f"json_type(j, '$.{key}') = 'VARCHAR'" for key in strings]
     lists = "".join(f", j ->> '$.{key}[*]' AS {key}" for key in arrays)
     return f"(SELECT *{lists} FROM {json_lines(lines)} WHERE {' AND '.join(checks)})"
 

@@ -19,8 +19,7 @@ FIRST_PASS = dt.datetime(2025, 2, 5)
 def enrich_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the raw impression, country and advertiser files into a table of 62 text columns."""
     run = Scratch(spark, "enrich_impressions")
-    kinds = ("impression", "country", "advertiser")
-    sources = [table_path(data_dir, f"{kind}_lines") for kind in kinds]
+    sources = [table_path(data_dir, f"{kind}_lines") for kind in enrich.INPUT_KINDS]
     outputs = run.outputs()
     enrich.enrich_impressions(spark, *sources, outputs, run.quarantine)
     return spark.table(outputs.table)
@@ -52,14 +51,14 @@ def backfill_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees with their departments; orphans are quarantined."""
-    run = Scratch(spark, "enrich_employees")
-    return staff.enrich_employees(spark, *_staff_sources(data_dir), run.path("out"), run.quarantine)
+    run, sources = Scratch(spark, "enrich_employees"), _staff_sources(data_dir)
+    return staff.enrich_employees(spark, *sources, run.path("out"), run.quarantine)
 
 
 def lookup_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's fields followed by those of the department; orphans are quarantined."""
-    run = Scratch(spark, "lookup_positional")
-    return staff.lookup_positional(spark, *_staff_sources(data_dir), run.path("out"), run.quarantine)
+    run, sources = Scratch(spark, "lookup_positional"), _staff_sources(data_dir)
+    return staff.lookup_positional(spark, *sources, run.path("out"), run.quarantine)
 
 
 def _staff_sources(data_dir: str) -> tuple[str, str]:

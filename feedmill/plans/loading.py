@@ -8,13 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.times import time_literal
+from feedmill.feeds import split_source
 from feedmill.jobs import archive, ingest
 from feedmill.jobs.incremental import FileLoader
-from feedmill.layouts import IMPRESSION_FILE_PATTERN, SOURCE_FIELDS
-from feedmill.operators.joins import join_unique
+from feedmill.layouts import SOURCE_FIELDS
 from feedmill.plans.scratch import Scratch
-from feedmill.sources.lines import read_lines
+from feedmill.reports.feed_quality import control_totals
 from feedmill.sources.sinks import read_jsonl
 from feedmill.sources.warehouse import read_raw, table_path
 
@@ -41,7 +40,7 @@ def ingest_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
         written = {"table": table, "file": read_jsonl(spark, outputs.folder, table.schema)}
         for destination, records in written.items():
             labels = [F.lit(kind).alias("source"), F.lit(destination).alias("destination")]
-            totals.append(ingest.control_totals(records).select(*labels, "*"))
+            totals.append(control_totals(records).select(*labels, "*"))
     return reduce(DataFrame.unionByName, totals)
 
 
@@ -83,28 +82,24 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the impression lines that the plain split rejects, then try to recover them."""
     run = Scratch(spark, "replay_quarantine")
     first_load = Scratch(spark, "first_load").quarantine
-    first_load.screen(ingest.parse_impressions(read_raw(spark, data_dir, "impression_lines")))
+    first_load.screen(split_source(read_raw(spark, data_dir, "impression_lines"), "impression"))
     return ingest.replay_quarantine(spark, first_load.folder, run.outputs(), run.quarantine)
 
 
 def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the impression files in three scheduled runs, the second of which has to be restarted."""
-    lines = read_lines(spark, table_path(data_dir, "impression_lines"), IMPRESSION_FILE_PATTERN)
-    completion = lines.groupBy("file_name").agg(F.max("landed_at").alias("complete_at"))
-    timed = join_unique(lines, completion, ["file_name"])
-    first, second = (timed.where(F.col("complete_at") < time_literal(at)) for at in SCHEDULED_RUNS)
-
-    folder = Scratch(spark, "load_new_files").folder
-    FileLoader(spark, folder).run(first)
-
-    stopped = FileLoader(spark, folder)
-    stopped.claim(second)
-    stopped.load_records(second)
-    FileLoader(spark, folder).run(second)
-
-    last = FileLoader(spark, folder)
-    last.run(lines)
-    return last.report()
+    """Load the impression files in three scheduled runs, the second of which is restarted."""
+    source, folder = table_path(data_dir, "impression_lines"), Scratch(spark, "load_files").folder
+    first_run, second_run = SCHEDULED_RUNS
+
+    stopped = FileLoader(spark, source, folder)
+    stopped.run(landed_before=first_run)
+    stopped.claim(landed_before=second_run)
+    stopped.load_records(stopped.parse_claimed())
+
+    restarted = FileLoader(spark, source, folder)
+    restarted.run(landed_before=second_run)
+    restarted.run()
+    return restarted.report()
 
 
 def archive_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from feedmill.jobs import advertisers, daily_counts, impressions
 from feedmill.operators import grouping
-from feedmill.operators.joins import join_unique
 from feedmill.plans.scratch import Scratch
 from feedmill.sources.warehouse import read_advertisers, read_impressions, read_raw
 
@@ -48,15 +47,13 @@ def merge_impression_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     table = impressions.impression_table(spark, run.path("impressions"))
     table.commit(read_impressions(spark, data_dir))
     feed = read_raw(spark, data_dir, "small_impression_lines")
-    actions = impressions.merge_feed(table, feed, run.quarantine)
-    merged = join_unique(table.read(), actions, ["impression_id"]).fillna("kept", ["action"])
-    return merged.select(*table.schema.names, "action")
+    return impressions.merge_feed(table, feed, run.quarantine)
 
 
 def merge_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts per advertiser, built load by load; the last load is offered twice."""
     rows = read_impressions(spark, data_dir)
-    table = daily_counts.daily_count_table(spark, Scratch(spark, "merge_daily_counts").path("counts"))
+    table = daily_counts.daily_count_table(spark, Scratch(spark, "merge_daily_counts").folder)
     daily_counts.merge_loads(table, rows)
     load = F.to_date("landed_at")
     daily_counts.merge_loads(table, rows.where(load == rows.agg(F.max(load)).scalar()))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.feeds import keyed_impressions, parse_catalogue, raw_records
+from feedmill.feeds import keyed_impressions, parse_catalogue, raw_records, split_source
 from feedmill.functions import delimited, text
 from feedmill.functions.values import parse_digits
 from feedmill.jobs import enrich, ingest, staff
@@ -19,6 +19,7 @@ from feedmill.layouts import (
     CATALOGUE_ARRAYS,
     CATALOGUE_VALUES,
     EMPLOYEE_FIELDS,
+    IMPRESSION_FIELDS,
     SOURCE_FIELDS,
 )
 from feedmill.operators import grouping, ordering, records, sampling
@@ -60,7 +61,8 @@ def write_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advertiser table, written as JSON lines and read back."""
-    advertisers, folder = read_advertisers(spark, data_dir), Scratch(spark, "write_jsonl").path("out")
+    advertisers = read_advertisers(spark, data_dir)
+    folder = Scratch(spark, "write_jsonl").path("out")
     sinks.write_jsonl(advertisers, folder)
     return sinks.read_jsonl(spark, folder, advertisers.schema)
 
@@ -75,7 +77,7 @@ def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records and distinct keys in each stage that the impression enrichment writes."""
     run = Scratch(spark, "write_stages")
-    sources = [table_path(data_dir, f"{kind}_lines") for kind in ("impression", "country", "advertiser")]
+    sources = [table_path(data_dir, f"{kind}_lines") for kind in enrich.INPUT_KINDS]
     enrich.enrich_impressions(spark, *sources, run.outputs(), run.quarantine, run.path("stages"))
     stages = (
         sinks.read_jsonl(spark, run.path(f"stages/{stage}"), "key string").select(
@@ -91,17 +93,17 @@ def write_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advertiser table after its load has run twice: appending does not merge."""
     run = Scratch(spark, "append_table")
-    outputs = run.outputs()
+    source, outputs = table_path(data_dir, "advertiser_lines"), run.outputs()
     for _ in range(2):
-        ingest.load_advertisers(spark, table_path(data_dir, "advertiser_lines"), outputs, run.quarantine)
+        ingest.load_advertisers(spark, source, outputs, run.quarantine)
     return spark.table(outputs.table)
 
 
 def route_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the folder and the table hold after one advertiser load to both."""
     run = Scratch(spark, "route_output")
-    outputs = run.outputs("both")
-    ingest.load_advertisers(spark, table_path(data_dir, "advertiser_lines"), outputs, run.quarantine)
+    source, outputs = table_path(data_dir, "advertiser_lines"), run.outputs("both")
+    ingest.load_advertisers(spark, source, outputs, run.quarantine)
     table = spark.table(outputs.table)
     files = sinks.read_jsonl(spark, outputs.folder, table.schema)
     return table.withColumn("destination", F.lit("table")).unionByName(
@@ -111,12 +113,14 @@ def route_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field of each advertiser line when it is split at every comma."""
-    return _each_field(read_raw(spark, data_dir, "advertiser_lines"), delimited.split_fields("line"))
+    advertisers = read_raw(spark, data_dir, "advertiser_lines")
+    return _each_field(advertisers, delimited.split_fields("line"))
 
 
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of field characters in each employee line."""
-    return _each_field(read_raw(spark, data_dir, "employee_lines"), delimited.extract_fields("line"))
+    employees = read_raw(spark, data_dir, "employee_lines")
+    return _each_field(employees, delimited.extract_fields("line"))
 
 
 def _each_field(rows: DataFrame, fields: Column) -> DataFrame:
@@ -127,7 +131,7 @@ def _each_field(rows: DataFrame, fields: Column) -> DataFrame:
 def name_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advertiser lines that are not too long, with their fields under prefixed names."""
     advertisers = read_raw(spark, data_dir, "advertiser_lines")
-    parsed = records.accepted(records.parse_lines(advertisers, at_most=len(ADVERTISER_FIELDS)))
+    parsed = records.accepted(split_source(advertisers, "advertiser"))
     return parsed.select("line_id", *records.name_fields(ADVERTISER_FIELDS, "advertiser_"))
 
 
@@ -142,7 +146,9 @@ def typed_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw impressions' ids, keyed by country."""
     impressions = keyed_impressions(read_raw(spark, data_dir, "impression_lines"))
-    ids = impressions.select("line_id", "advertiserid", "countryid", "impressionid")
+    last_field = delimited.pick_field("line", IMPRESSION_FIELDS.index("impressionid"))
+    keys = ["advertiserid", "countryid"]
+    ids = impressions.select("line_id", *keys, last_field.alias("impressionid"))
     return records.key_by(ids, "countryid")
 
 
@@ -199,12 +205,13 @@ def _look_up(spark: SparkSession, data_dir: str, kind: str, on_miss: OnMiss) ->
     fields = SOURCE_FIELDS[kind]
     impressions = keyed_impressions(read_raw(spark, data_dir, "impression_lines"))
     facts = impressions.select("line_id", F.col(fields[0]).alias("raw_key"))
-    dimension = raw_records(read_raw(spark, data_dir, f"{kind}_lines"), kind).select("line_id", *fields)
+    named = raw_records(read_raw(spark, data_dir, f"{kind}_lines"), kind)
+    dimension = named.select("line_id", *fields)
     return lookup(facts, dimension, "raw_key", fields[0], latest_by="line_id", on_miss=on_miss)
 
 
 def lookup_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loaded advertiser row with its id's current name; an id without one would be an error."""
+    """Each loaded advertiser row with its id's current name; a miss would be an error."""
     loads = read_advertisers(spark, data_dir).dropna(subset=["advertiser_id"])
     names = loads.select("row_id", "advertiser_id", "advertiser_name")
     current = names.withColumnRenamed("advertiser_name", "current_name")

@@ -57,7 +57,8 @@ FROM advertisers
 """
 
 ENRICHMENT_STAGE_SIZES = f"""
-SELECT 'impressions' AS stage, count(*) AS records, count(DISTINCT f[12]) AS keys FROM {_IMPRESSIONS}
+SELECT 'impressions' AS stage, count(*) AS records, count(DISTINCT f[12]) AS keys
+FROM {_IMPRESSIONS}
 UNION ALL SELECT 'countries', count(*), count(DISTINCT f[1]) FROM {_COUNTRIES}
 UNION ALL SELECT 'advertisers', count(*), count(DISTINCT f[1]) FROM {_ADVERTISERS}
 UNION ALL SELECT 'with_country', count(*), count(DISTINCT f[3]) FROM {_IMPRESSIONS}

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.reports import dimensions, feed_quality
+from feedmill.jobs.ingest import parse_typed
+from feedmill.plans.scratch import Scratch
+from feedmill.reports import dimensions, feed_quality, schemas
+from feedmill.sources.schemas import impression_feed_schema
 from feedmill.sources.warehouse import read_advertisers, read_impressions, read_raw
 
 
@@ -13,6 +16,20 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.feed_quality_report(read_raw(spark, data_dir, "impression_lines"))
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the typed load rejects lines of the small feed, per file and reason, with examples."""
+    quarantine = Scratch(spark, "quarantine_report").quarantine
+    feed = read_raw(spark, data_dir, "small_impression_lines")
+    quarantine.set_aside(parse_typed(feed, impression_feed_schema()))
+    return feed_quality.quarantine_report(quarantine.read(spark))
+
+
+def propose_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type and mode that the small feed's own lines suggest for each of its fields."""
+    feed = read_raw(spark, data_dir, "small_impression_lines")
+    return schemas.propose_schema(feed, impression_feed_schema().names)
+
+
 def reconcile_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impressions on which the small feed and the loaded table disagree."""
     feed = read_raw(spark, data_dir, "small_impression_lines")

@@ -4,13 +4,16 @@ from feedmill.layouts import CATALOGUE_ARRAYS
 from feedmill.plans.common_sql import (
     CURRENT_ADVERTISERS,
     FEED_IDS,
+    QUOTED_FIELDS,
     catalogue,
     fields_of,
+    integer_of,
     last_lines,
     normalized,
     time_of,
     window_start,
 )
+from feedmill.sources.schemas import impression_feed_schema
 
 _DIMENSION_LINES = f"""(
     SELECT 'country' AS dimension, f[1] AS raw_key, line_id, line
@@ -32,6 +35,46 @@ FROM (SELECT *, {time_of("f[1]")} AS event_time,
 GROUP BY file_name
 """
 
+_BAD_INTEGERS = " ".join(
+    f"WHEN f[{no}] <> '' AND {integer_of(f'f[{no}]', '-?[0-9]+')} IS NULL THEN 'bad_{spec.name}'"
+    for no, spec in enumerate(impression_feed_schema(), 1)
+    if spec.dataType.typeName() == "long"
+)
+
+REJECTION_REASONS = f"""
+SELECT file_name,
+       CASE WHEN f IS NULL THEN 'malformed' WHEN len(f) > 29 THEN 'too_long'
+            WHEN f[1] = '' THEN 'missing_event_time'
+            WHEN {time_of("f[1]")} IS NULL THEN 'bad_event_time' {_BAD_INTEGERS} END AS reason,
+       count(*) AS lines, min(line_id) AS first_line_id, arg_min(line, line_id) AS first_line
+FROM {fields_of("small_impression_lines", splitter=QUOTED_FIELDS)}
+WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+PROPOSED_SCHEMA = f"""
+WITH cells AS (
+    SELECT generate_subscripts(f, 1)::INTEGER AS field_no, unnest(f) AS v
+    FROM {fields_of("small_impression_lines", "len(f) = 29", QUOTED_FIELDS)}
+), counts AS (
+    SELECT field_no, count(*) AS n, count(*) FILTER (v <> '') AS filled, [
+        count({integer_of("v", "-?(0|[1-9][0-9]*)")}),
+        count(*) FILTER (regexp_full_match(v, '-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][-+]?[0-9]+)?')),
+        count(*) FILTER (lower(v) IN ('true', 'false')),
+        count({time_of("(v || 'T00:00:00.000000')")}),
+        count({time_of("v")})] AS fits
+    FROM cells GROUP BY field_no
+), chosen AS (
+    SELECT *, list_position(
+        list_transform(fits, lambda x: filled > 0 AND 50 * (filled - x) <= filled), true) AS best
+    FROM counts
+)
+SELECT field_no, {impression_feed_schema().names}[field_no] AS name,
+       coalesce(['INTEGER', 'FLOAT', 'BOOLEAN', 'DATE', 'TIMESTAMP'][best], 'STRING') AS type,
+       if(filled = n, 'REQUIRED', 'NULLABLE') AS mode, filled,
+       coalesce(filled - fits[best], 0) AS misfits
+FROM chosen
+"""
+
 FEED_DIFFERENCES = f"""
 SELECT impression_id,
        CASE WHEN t.n IS NULL THEN 'feed_only' WHEN f.n IS NULL THEN 'table_only'
@@ -45,12 +88,13 @@ FULL JOIN (SELECT impression_id, count(*) AS n, max(creative_version) AS v
 WHERE status IS NOT NULL
 """
 
-COLUMN_PROFILES = """
+COLUMN_PROFILES = f"""
 WITH texts AS (
     SELECT COLUMNS(* EXCLUDE (event_time, landed_at))::VARCHAR FROM impressions
 ), tallies AS (
     SELECT column_name, v, count(*) AS n
     FROM texts UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))) GROUP BY ALL
+    UNION ALL SELECT unnest({impression_feed_schema().names[1:]}), NULL, 0
 )
 SELECT column_name,
        coalesce(max(n) FILTER (v IS NULL), 0) AS null_count,

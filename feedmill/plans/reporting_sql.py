@@ -50,7 +50,8 @@ WITH active AS (
     FROM impressions WHERE order_id IS NOT NULL GROUP BY ALL
 ), calendar AS (
     SELECT order_id,
-           unnest(generate_series(min(event_day), max(event_day), INTERVAL 1 DAY))::DATE AS event_day
+           unnest(generate_series(min(event_day), max(event_day), INTERVAL 1 DAY))::DATE
+               AS event_day
     FROM active GROUP BY order_id
 ), filled AS (
     SELECT order_id, event_day, coalesce(n, 0) AS n

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.feeds import feed_ids
 from feedmill.layouts import ADVERTISER_ATTRIBUTES, IMPRESSION_FILE_PATTERN
 from feedmill.operators.skew import find_hot_keys
 from feedmill.plans.scratch import Scratch
-from feedmill.sources.warehouse import read_advertisers, read_impressions, read_raw
+from feedmill.sources.warehouse import read_advertisers, read_impressions, read_raw, table_path
 from feedmill.streaming import advertisers, deliveries, ingest, windows
 from feedmill.streaming.replay import replay_files, replay_tables
 
@@ -19,17 +21,29 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs, rejects, checkpoint = run.outputs("both"), run.path("rejects"), run.path("checkpoint")
     replay_files(
         read_raw(spark, data_dir, "impression_lines"),
-        lambda glob: ingest.start_ingest(spark, glob, outputs, rejects, checkpoint),
+        lambda lines: ingest.start_ingest(lines, outputs, rejects, checkpoint),
         IMPRESSION_FILE_PATTERN,
     )
     return spark.table(outputs.table)
 
 
+def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of 62 text columns that the continuous enrichment of impression files fills."""
+    run = Scratch(spark, "stream_enrich")
+    table = ingest.enriched_line_table(spark, run.path("enriched"))
+    dimensions = table_path(data_dir, "country_lines"), table_path(data_dir, "advertiser_lines")
+    replay_files(
+        read_raw(spark, data_dir, "impression_lines"),
+        lambda lines: ingest.start_enrich(lines, *dimensions, table, run.path("rejects")),
+    )
+    return table.read()
+
+
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """One running count per word, kept as text files land."""
     table = ingest.word_table(spark, Scratch(spark, "stream_word_count").path("counts"))
     lines = read_raw(spark, data_dir, "text_lines")
-    replay_files(lines, lambda glob: ingest.start_word_count(spark, glob, table))
+    replay_files(lines, lambda stream: ingest.start_word_count(stream, table))
     return table.read()
 
 
@@ -47,7 +61,8 @@ def stream_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, late = run.path("counts"), run.path("late")
     rows = read_impressions(spark, data_dir)
     replay_tables([rows], lambda stream: windows.start_late_split(stream, counts, late))
-    return windows.read_sliding_counts(spark, counts)
+    closed = windows.read_closed_windows(spark, counts)
+    return closed.unionByName(windows.read_open_windows(spark, counts))
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +83,10 @@ def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as orders reach each power of ten."""
-    job = deliveries.DeliveryAlerts(spark, Scratch(spark, "stream_delivery_alerts").folder)
-    replay_tables([read_impressions(spark, data_dir).select("order_id", "landed_at")], job.start)
-    return job.alerts.read()
+    table = deliveries.alert_table(spark, Scratch(spark, "stream_delivery_alerts").path("alerts"))
+    rows = read_impressions(spark, data_dir).select("order_id", "landed_at")
+    replay_tables([rows], lambda stream: deliveries.start_delivery_alerts(stream, table))
+    return table.read()
 
 
 def stream_match_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +94,13 @@ def stream_match_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = Scratch(spark, "stream_match_feeds").path("matches")
     lines = read_raw(spark, data_dir, "small_impression_lines")
     rows = read_impressions(spark, data_dir).select("impression_id", "advertiser_id", "landed_at")
-    hot = {
-        "hot_in_feed": find_hot_keys(feed_ids(lines), ["impression_id"]),
-        "hot_in_table": find_hot_keys(rows, ["impression_id"]),
-    }
-    replay_tables(
-        [lines, rows], lambda feed, loaded: deliveries.start_match_feeds(feed, loaded, folder, **hot)
+    start = partial(
+        deliveries.start_match_feeds,
+        folder=folder,
+        hot_in_feed=find_hot_keys(feed_ids(lines), ["impression_id"]),
+        hot_in_table=find_hot_keys(rows, ["impression_id"]),
     )
+    replay_tables([lines, rows], start)
     return spark.read.parquet(folder)
 
 

@@ -12,8 +12,7 @@ from feedmill.functions.times import DAY, duration
 from feedmill.layouts import SESSION_GAP_SECONDS
 from feedmill.operators.graphs import page_rank
 from feedmill.operators.itemsets import frequent_sets
-from feedmill.operators.ordering import order_blocks, running_total, with_previous
-from feedmill.operators.windows import merge_sessions, number_sessions, session_pieces, with_slot
+from feedmill.operators.sequences import OrderedGroups, in_ordered_groups
 from feedmill.workspace import materialize
 
 
@@ -43,25 +42,23 @@ def frequency_cap_breaches(impressions: DataFrame, cap: int = 3, seconds: int =
     load a running total. A sliding window frame would count the whole period again for each view.
     """
     pair = ["user_id", "advertiser_id"]
-    shown = impressions.select(*pair, "event_time").dropna()
     time, step, load = F.col("event_time"), F.col("step"), F.col("load")
-    changes = shown.distinct().withColumn("step", F.explode(F.lit([1, -1])))
-    timed = changes.withColumn(
-        "event_time", F.when(step == 1, time).otherwise(time + duration(seconds))
-    )
-    block = order_blocks(shown, "event_time", pair)
-    return (
-        running_total(timed, ["event_time", "step"], step, "load", pair, block)
-        .where(step == 1)
-        .groupBy(*pair)
-        .agg(
+
+    def tally(shown: DataFrame, pairs: OrderedGroups) -> DataFrame:
+        changes = shown.distinct().withColumn("step", F.explode(F.lit([1, -1])))
+        timed = changes.withColumn(
+            "event_time", F.when(step == 1, time).otherwise(time + duration(seconds))
+        )
+        views = pairs.running_total(timed, ["event_time", "step"], step, "load").where(step == 1)
+        return views.groupBy(*pair).agg(
             F.count("*").alias("views"),
             F.count_if(load > cap).alias("breaches"),
             F.max(load).alias("peak_load"),
             F.min(F.when(load > cap, time)).alias("first_breach_at"),
         )
-        .where(F.col("breaches") > 0)
-    )
+
+    rows = impressions.select(*pair, "event_time").dropna()
+    return in_ordered_groups(rows, pair, "event_time", tally).where(F.col("breaches") > 0)
 
 
 def user_sessions(impressions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -69,34 +66,24 @@ def user_sessions(impressions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
 
     A pause of more than ``gap_seconds`` starts a new visit.
     """
-    slotted = with_slot(impressions.dropna(subset=["user_id"]), "event_time", gap_seconds)
+    order = ["event_time", "site_domain", "advertiser_id"]
+    continues = F.col("event_time") <= F.col("previous.event_time") + duration(gap_seconds)
     entry = F.when(F.col("site_domain").isNotNull(), F.struct("event_time", "site_domain"))
-    pieces = session_pieces(
-        slotted, "user_id", "event_time", F.count("*").alias("count"), F.min(entry).alias("entry")
-    )
-    numbered = materialize(number_sessions(pieces, "user_id", gap_seconds))
-    sessions = merge_sessions(
-        numbered,
-        "user_id",
-        F.sum("count").alias("impressions"),
-        F.min("entry")["site_domain"].alias("entry_site"),
-    )
-    advertisers = (
-        slotted.select("user_id", "slot", "advertiser_id")
-        .distinct()
-        .join(numbered, ["user_id", "slot"])
-        .groupBy("user_id", "session_no")
-        .agg(F.count_distinct("advertiser_id").alias("advertisers"))
-    )
-    return sessions.join(advertisers, ["user_id", "session_no"]).select(
-        "user_id",
-        "session_no",
-        "session_start",
-        "session_end",
-        "impressions",
-        "advertisers",
-        "entry_site",
-    )
+
+    def sessions(rows: DataFrame, users: OrderedGroups) -> DataFrame:
+        views = users.with_previous(rows.groupBy("user_id", *order).count(), order)
+        marked = views.withColumn("starts", F.when(continues, 0).otherwise(1)).drop("previous")
+        numbered = users.running_total(marked, order, F.col("starts"), "session_no")
+        return numbered.groupBy("user_id", F.col("session_no").cast("int").alias("session_no")).agg(
+            F.min("event_time").alias("session_start"),
+            F.max("event_time").alias("session_end"),
+            F.sum("count").alias("impressions"),
+            F.count_distinct("advertiser_id").alias("advertisers"),
+            F.min(entry)["site_domain"].alias("entry_site"),
+        )
+
+    known = impressions.select("user_id", *order).dropna(subset=["user_id"])
+    return in_ordered_groups(known, ["user_id"], "event_time", sessions)
 
 
 def targeting_pair_counts(impressions: DataFrame) -> DataFrame:
@@ -114,9 +101,12 @@ def targeting_pair_counts(impressions: DataFrame) -> DataFrame:
 
 def site_rank(impressions: DataFrame) -> DataFrame:
     """Sites scored by PageRank over the moves that users make from one site to the next."""
+
+    def with_last_site(rows: DataFrame, users: OrderedGroups) -> DataFrame:
+        return users.with_previous(rows.distinct(), ["event_time", "site_domain"])
+
     visits = impressions.select("user_id", "event_time", "site_domain").dropna()
-    block = order_blocks(visits, "event_time", ["user_id"])
-    ordered = with_previous(visits.distinct(), ["event_time", "site_domain"], [], ["user_id"], block)
+    ordered = in_ordered_groups(visits, ["user_id"], "event_time", with_last_site)
     arrivals = materialize(
         ordered.groupBy(
             F.col("previous.site_domain").alias("source"), F.col("site_domain").alias("target")

@@ -15,8 +15,8 @@ from feedmill.operators.grouping import with_share
 from feedmill.operators.joins import join_unique
 from feedmill.operators.json_records import parse_json_lines
 from feedmill.operators.lookups import lookup
-from feedmill.operators.ordering import order_blocks, with_previous
 from feedmill.operators.records import accepted
+from feedmill.operators.sequences import OrderedGroups, in_ordered_groups
 from feedmill.workspace import materialize
 
 _DIMENSION_KEY = ["dimension", "raw_key"]
@@ -80,7 +80,9 @@ def dimension_key_conflicts(country_lines: DataFrame, advertiser_lines: DataFram
 def country_name_mismatches(impressions: DataFrame, country_lines: DataFrame) -> DataFrame:
     """Country names on impressions that differ, beyond case and outer spaces, from their id's."""
     countries = raw_records(country_lines, "country", at_least=3).select(
-        "line_id", F.col("countryid").alias("country_id"), F.col("countryname").alias("dimension_name")
+        "line_id",
+        F.col("countryid").alias("country_id"),
+        F.col("countryname").alias("dimension_name"),
     )
     names = (
         impressions.dropna(subset=["country_id", "country_name"])
@@ -89,7 +91,7 @@ def country_name_mismatches(impressions: DataFrame, country_lines: DataFrame) ->
         .transform(with_share, ["country_id"], "impressions")
     )
     return (
-        lookup(names, countries, "country_id", latest_by="line_id")
+        lookup(names, countries, "country_id", latest_by="line_id", aggregated=True)
         .where(F.lower(F.trim("country_name")) != F.lower(F.trim("dimension_name")))
         .select("country_id", "country_name", "dimension_name", "impressions", "share")
     )
@@ -130,12 +132,11 @@ def advertiser_identity_groups(advertisers: DataFrame) -> DataFrame:
 
 
 def catalogue_changes(catalogue_lines: DataFrame) -> DataFrame:
-    """The calling codes, currencies and languages that an entry gained or lost since its last line."""
+    """The codes, currencies and languages that an entry gained or lost since its last line."""
     entry = ["alpha2", "name"]
-    parsed = parse_json_lines(catalogue_lines, entry, CATALOGUE_ARRAYS, required_strings=entry)
-    lines = materialize(accepted(parsed).select("line_id", "record.*"))
-    block = order_blocks(lines, "line_id", entry)
-    pairs = with_previous(lines, ["line_id"], CATALOGUE_ARRAYS, entry, block)
+
+    def with_last_line(rows: DataFrame, entries: OrderedGroups) -> DataFrame:
+        return entries.with_previous(rows, ["line_id"], CATALOGUE_ARRAYS)
 
     def difference(attribute: str, change: str, has: str, lacks: str) -> Column:
         return F.struct(
@@ -144,12 +145,17 @@ def catalogue_changes(catalogue_lines: DataFrame) -> DataFrame:
             F.array_except(has, lacks).alias("items"),
         )
 
+    parsed = parse_json_lines(catalogue_lines, entry, CATALOGUE_ARRAYS, required_strings=entry)
+    lines = materialize(accepted(parsed).select("line_id", "record.*"))
     differences = [
         *(difference(key, "added", key, f"previous.{key}") for key in CATALOGUE_ARRAYS),
         *(difference(key, "removed", f"previous.{key}", key) for key in CATALOGUE_ARRAYS),
     ]
-    previous_line_id = F.col("previous.line_id").alias("previous_line_id")
-    changed = pairs.select("line_id", *entry, previous_line_id, F.inline(F.array(*differences)))
-    return changed.select(
-        "line_id", "attribute", F.explode("items").alias("item"), "change", *entry, "previous_line_id"
+    changed = in_ordered_groups(lines, entry, "line_id", with_last_line).select(
+        "line_id",
+        *entry,
+        F.col("previous.line_id").alias("previous_line_id"),
+        F.inline(F.array(*differences)),
     )
+    item = F.explode("items").alias("item")
+    return changed.select("line_id", "attribute", item, "change", *entry, "previous_line_id")

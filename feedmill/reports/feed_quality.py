@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.feeds import feed_ids
-from feedmill.functions.delimited import count_fields
-from feedmill.functions.times import HOUR, MICROS_PER_SECOND, duration, epoch_micros, floor_time
+from feedmill.functions.delimited import has_fields, pick_field
+from feedmill.functions.times import HOUR, MICROS_PER_SECOND, duration, floor_time, micros_between
 from feedmill.functions.values import parse_time
 from feedmill.layouts import IMPRESSION_FIELDS, WINDOW_SECONDS
-from feedmill.operators.ordering import values_at_ranks, with_previous
+from feedmill.operators.ordering import values_at_ranks
 from feedmill.operators.records import column
+from feedmill.operators.sequences import OrderedGroups
 
 LINE_CLASSES = ("blank", "short", "long", "bad_time", "good")
 LAG_PERCENTILES = (50, 95, 99)
@@ -19,17 +20,16 @@ LAG_PERCENTILES = (50, 95, 99)
 
 def feed_quality_report(impression_lines: DataFrame) -> DataFrame:
     """Per file, its lines by the first fault that they have, and those sent before in any file."""
-    line, fields = F.col("line"), F.col("fields")
+    line = F.col("line")
     line_class = (
         F.when(line == "", "blank")
-        .when(fields < len(IMPRESSION_FIELDS), "short")
-        .when(fields > len(IMPRESSION_FIELDS), "long")
-        .when(parse_time(F.substring_index(line, ",", 1)).isNull(), "bad_time")
+        .when(~has_fields(line, len(IMPRESSION_FIELDS)), "short")
+        .when(has_fields(line, len(IMPRESSION_FIELDS) + 1), "long")
+        .when(parse_time(pick_field(line, 0)).isNull(), "bad_time")
         .otherwise("good")
     )
     classes = (
-        impression_lines.withColumn("fields", count_fields(line))
-        .withColumn("class", line_class)
+        impression_lines.withColumn("class", line_class)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("total_lines"),
@@ -49,6 +49,31 @@ def feed_quality_report(impression_lines: DataFrame) -> DataFrame:
     return both.withColumn("resent_lines", resent).drop("originals")
 
 
+def quarantine_report(quarantined: DataFrame) -> DataFrame:
+    """Per file and reason, how many lines were rejected, with the first of them as an example."""
+    first = F.min(F.struct("line_id", "line"))
+    return quarantined.groupBy("file_name", "reason").agg(
+        F.count("*").alias("lines"),
+        first["line_id"].alias("first_line_id"),
+        first["line"].alias("first_line"),
+    )
+
+
+def control_totals(records: DataFrame) -> DataFrame:
+    """Per text field, numbered from 1: all records, and those in which it is null or ''."""
+    cells = records.select(F.posexplode(F.array("*")).alias("place", "value"), F.lit(1))
+    # A field is reported even if there are no records.
+    every_field = records.sparkSession.range(0, len(records.columns), numPartitions=1).select(
+        F.col("id").cast("int"), F.lit(None), F.lit(0)
+    )
+    weighted = cells.union(every_field).toDF("place", "value", "rows")
+    return weighted.groupBy((F.col("place") + 1).alias("field_no")).agg(
+        F.sum("rows").alias("row_count"),
+        (F.sum("rows") - F.count("value")).alias("null_count"),
+        F.count_if(F.col("value") == "").alias("empty_count"),
+    )
+
+
 def reconcile_feed(small_lines: DataFrame, impressions: DataFrame) -> DataFrame:
     """The impression ids on which the landed feed and the loaded table disagree, and how."""
 
@@ -77,8 +102,9 @@ def reconcile_feed(small_lines: DataFrame, impressions: DataFrame) -> DataFrame:
 def column_profile(rows: DataFrame) -> DataFrame:
     """Missing, distinct, longest and commonest values of every text and integer column."""
     names = [name for name, kind in rows.dtypes if kind in ("string", "bigint")]
-    cells = rows.select(*(column(name).cast("string") for name in names))
-    tallies = cells.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
+    texts = rows.select(*(column(name).cast("string") for name in names))
+    cells = texts.unpivot([], None, "column_name", "value")
+    tallies = cells.groupBy("column_name", "value").count()
     # A column is reported even if the table has no rows.
     every_column = rows.sparkSession.range(0, 1, numPartitions=1).select(
         F.explode(F.lit(names)).alias("column_name"), F.lit(0).alias("count")
@@ -104,9 +130,10 @@ def traffic_gaps(impressions: DataFrame, window_seconds: int = WINDOW_SECONDS) -
     windows = impressions.groupBy(
         floor_time(F.col("event_time"), window_seconds).alias("window_start")
     ).count()
-    steps = (epoch_micros(start) - epoch_micros(before)) / (window_seconds * MICROS_PER_SECOND)
+    steps = micros_between(before, start) / (window_seconds * MICROS_PER_SECOND)
+    day_by_day = OrderedGroups(keys=[], block=F.to_date(start))
     return (
-        with_previous(windows, ["window_start"], ["count"], block=F.to_date(start))
+        day_by_day.with_previous(windows, ["window_start"], ["count"])
         .where(start > before + duration(window_seconds))
         .select(
             (before + duration(window_seconds)).alias("gap_start"),
@@ -123,13 +150,15 @@ def arrival_lag_report(impressions: DataFrame, late_after_seconds: int = HOUR) -
     event_time, lag = F.col("event_time"), F.col("lag")
     lags = impressions.select(
         floor_time(event_time, HOUR).alias("event_hour"),
-        (epoch_micros(F.col("landed_at")) - epoch_micros(event_time)).alias("lag"),
+        micros_between(event_time, F.col("landed_at")).alias("lag"),
     )
     totals = lags.groupBy("event_hour").agg(
         F.count("*").alias("impressions"),
         F.count_if(lag < 0).alias("early_rows"),
         F.count_if(lag > late_after_seconds * MICROS_PER_SECOND).alias("late_rows"),
+        F.max(lag).alias("max_lag_us"),
     )
     ranks = {f"p{p}_lag_us": lambda size, p=p: size * p / 100 for p in LAG_PERCENTILES}
-    ranks["max_lag_us"] = lambda size: size
-    return totals.join(values_at_ranks(lags, ["event_hour"], "lag", ranks), "event_hour")
+    hours = totals.join(values_at_ranks(lags, ["event_hour"], "lag", ranks), "event_hour")
+    counts = ["impressions", "early_rows", "late_rows"]
+    return hours.select("event_hour", *counts, *ranks, "max_lag_us")

@@ -5,6 +5,8 @@ Reports that need a dimension count by its key first and look up only the counts
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from feedmill.operators.windows import with_window
 _PLACE = ("country_id", "region_name", "city")
 _BROWSER = r"\A([A-Za-z]++)/([0-9]++)"
 
+_look_up_last_line = partial(lookup, latest_by="line_id", aggregated=True)
+
 
 def impressions_by_country_advertiser(
     impression_lines: DataFrame, country_lines: DataFrame, advertiser_lines: DataFrame
@@ -34,14 +38,14 @@ def impressions_by_country_advertiser(
     advertisers = raw_records(advertiser_lines, "advertiser").select(
         "line_id", "advertiserid", F.col("advertisername").alias("advertiser_advertisername")
     )
-    return (
+    named = (
         keyed_impressions(impression_lines)
         .groupBy("countryid", "advertiserid")
         .agg(F.count("*").alias("impressions"))
-        .transform(lookup, countries, "countryid", latest_by="line_id")
-        .transform(lookup, advertisers, "advertiserid", latest_by="line_id", on_miss=OnMiss.BLANK)
-        .transform(sum_by_key, ["country_countryname", "advertiser_advertisername"], ["impressions"])
+        .transform(_look_up_last_line, countries, "countryid")
+        .transform(_look_up_last_line, advertisers, "advertiserid", on_miss=OnMiss.BLANK)
     )
+    return sum_by_key(named, ["country_countryname", "advertiser_advertisername"], ["impressions"])
 
 
 def window_summary(impressions: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -64,27 +68,36 @@ def geo_rollup(impressions: DataFrame) -> DataFrame:
     )
     # A rollup makes four copies of its input, so it gets one row per user and place.
     visitors = impressions.groupBy(*_PLACE, "user_id").count()
-    groups = visitors.rollup(*_PLACE).agg(
+    # The grand total is reported even if the table has no rows.
+    nobody = impressions.sparkSession.range(0, 1, numPartitions=1).toDF("count")
+    rolled_up = visitors.unionByName(nobody, allowMissingColumns=True).rollup(*_PLACE)
+    groups = rolled_up.agg(
         level.alias("level"),
         F.sum("count").alias("impressions"),
         F.count_distinct("user_id").alias("users"),
     )
-    return groups.select("level", *_PLACE, "impressions", "users")
+    occurs = (F.col("impressions") > 0) | (F.col("level") == "total")
+    return groups.where(occurs).select("level", *_PLACE, "impressions", "users")
 
 
 def top_advertisers_per_country(
     impressions: DataFrame, advertisers: DataFrame, count: int = 5
 ) -> DataFrame:
     """Each country's biggest advertisers, with their current names and shares of its traffic."""
-    leaders = (
+    counts = (
         impressions.dropna(subset=["country_id", "advertiser_id"])
         .groupBy("country_id", "advertiser_id")
         .agg(F.count("*").alias("impressions"))
-        .transform(with_share, ["country_id"], "impressions")
-        .transform(top_per_group, ["country_id"], [F.desc("impressions"), "advertiser_id"], count)
     )
-    names = advertisers.select("row_id", "advertiser_id", "advertiser_name")
-    named = lookup(leaders, names, "advertiser_id", latest_by="row_id", on_miss=OnMiss.BLANK)
+    leaders = top_per_group(counts, ["country_id"], [F.desc("impressions"), "advertiser_id"], count)
+    named = lookup(
+        with_share(leaders, ["country_id"], "impressions", among=counts),
+        advertisers.select("row_id", "advertiser_id", "advertiser_name"),
+        "advertiser_id",
+        latest_by="row_id",
+        on_miss=OnMiss.BLANK,
+        aggregated=True,
+    )
     return named.select(
         "country_id", "rank_no", "advertiser_id", "advertiser_name", "impressions", "share"
     )
@@ -132,7 +145,7 @@ def browser_os_mix(impressions: DataFrame) -> DataFrame:
 
 
 def traffic_profile(impressions: DataFrame) -> DataFrame:
-    """Traffic in each hour of the day and on each weekday (0 is Sunday), relative to the busiest."""
+    """Traffic per hour of the day and per weekday (0 is Sunday), relative to the busiest."""
     seen = impressions.groupBy(
         F.hour("event_time").alias("hour"), (F.dayofweek("event_time") - 1).alias("weekday")
     ).agg(F.count("*").alias("impressions"))
@@ -168,8 +181,8 @@ def impressions_by_language(
     return (
         impressions.groupBy("country_id")
         .count()
-        .transform(lookup, countries, "country_id", latest_by="line_id")
-        .transform(lookup, entries, "alpha2", latest_by="line_id")
+        .transform(_look_up_last_line, countries, "country_id")
+        .transform(_look_up_last_line, entries, "alpha2")
         .select(
             F.explode(languages).alias("language"),
             F.col("count").alias("impressions"),

@@ -58,7 +58,5 @@ def approx_frequent_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
         F.sum("total_words").alias("total_words"),
     )
     commonest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
-    return (
-        merged.select(F.inline(commonest).alias("word", "estimated_count"), "total_words")
-        .where(4 * one_in * F.col("estimated_count") >= 3 * F.col("total_words"))
-    )
+    estimates = merged.select(F.inline(commonest).alias("word", "estimated_count"), "total_words")
+    return estimates.where(4 * one_in * F.col("estimated_count") >= 3 * F.col("total_words"))

@@ -6,24 +6,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Used only where neither the caller nor the cluster has chosen a value.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM never compiles a longer method, and code for wide records can exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# Lets Spark remove a checkpoint that this run made once no DataFrame refers to it.
+_START_UP_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def build_session(
     app_name: str = "feedmill", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. The library also works on any other session that it is given."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
-    spark = builder.getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**_START_UP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_defaults(spark, SQL_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply the settings for which neither the caller nor the cluster has chosen a value."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark

@@ -1,37 +1,57 @@
 """Raw text as rows of ``(line_id, file_name, landed_at, line)``.
 
 ``line_id`` is unique and orders the lines by file and then by their place in it, with gaps.
-Text files and *line tables*, which hold the same four columns in Parquet, are interchangeable.
+Text files and *line tables*, which hold the same four columns in Parquet, are interchangeable: a
+``source`` is a line table if it ends in ``.parquet``, and otherwise a text file, a folder of them
+or a glob.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import matches_glob
-from feedmill.operators.joins import join_unique
-from feedmill.operators.ordering import running_total
+from feedmill.functions.times import from_instant
+from feedmill.operators.joins import JoinSide, join_unique
+from feedmill.operators.ordering import TASK_ROW_BITS, row_in_task
 
 LINE_SCHEMA = "line_id bigint, file_name string, landed_at timestamp_ntz, line string"
 LINE_COLUMNS = ("line_id", "file_name", "landed_at", "line")
 
-# A text line's id has the place of its split in the high bits and its row in the task below.
-_ROW_BITS = 33
+# A text line's id has the slot of its split in the high bits and its row in the task below.
 _SLOTS = 2**29
 
+_NameFilter = Callable[[Column], Column]
+
 
 def read_lines(spark: SparkSession, source: str, pattern: str = "*") -> DataFrame:
-    """The lines of the files whose names match ``pattern``. No header is skipped.
+    """The lines of the files whose names match ``pattern``. No header is skipped."""
+    return _read(spark, source, lambda name: matches_glob(name, pattern))
+
 
-    ``source`` is a line table if it ends in ``.parquet``, and otherwise a text file, a folder of
-    them or a glob.
+def read_listed_files(spark: SparkSession, source: str, files: DataFrame) -> DataFrame:
+    """The lines of the files that have a ``file_name`` in ``files``.
+
+    Nothing outside the range of those names is read. Where names carry a time stamp, the cost of
+    reading the latest files therefore does not grow with the source.
     """
-    if source.rstrip("/").endswith(".parquet"):
-        return read_line_table(spark, source).where(matches_glob("file_name", pattern))
-    return read_text_files(spark, source, pattern)
+    listed = JoinSide(files.select("file_name"))
+    first, last = listed.rows.agg(F.min("file_name"), F.max("file_name")).first()
+    nearby = _read(spark, source, lambda name: name.between(first, last))
+    return listed.join_to(nearby, ["file_name"], "semi").select(*LINE_COLUMNS)
+
+
+def list_files(spark: SparkSession, source: str, pattern: str = "*") -> DataFrame:
+    """Each matching ``file_name`` and when its last line landed. No line's text is read."""
+    if _is_line_table(source):
+        arrivals = read_line_table(spark, source)
+    else:
+        arrivals = spark.read.format("binaryFile").load(source).select(*_origin())
+    matching = arrivals.where(matches_glob("file_name", pattern))
+    return matching.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
@@ -39,37 +59,65 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
-def read_text_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+def stream_lines(spark: SparkSession, source: str, pattern: str = "*") -> DataFrame:
+    """The lines of the matching files as they land, each file once. Streamed text has no ids."""
+    if _is_line_table(source):
+        lines = spark.readStream.schema(LINE_SCHEMA).parquet(source)
+    else:
+        line_id = F.lit(None).cast("bigint")
+        lines = spark.readStream.text(source).select(line_id, *_origin(), "value")
+    return lines.toDF(*LINE_COLUMNS).where(matches_glob("file_name", pattern))
+
+
+def from_rows(spark: SparkSession, rows: Sequence[Sequence[str]]) -> DataFrame:
+    """A few records given in memory, such as a header, as rows of ``fields``."""
+    records = F.lit([list(row) for row in rows]).cast("array<array<string>>")
+    return spark.range(0, 1, numPartitions=1).select(F.explode(records).alias("fields"))
+
+
+def _is_line_table(source: str) -> bool:
+    return source.rstrip("/").endswith(".parquet")
+
+
+def _origin() -> list[Column]:
+    """The name of the file that a row is read from, and when that was written, in UTC."""
+    # Spark gives the name as part of a URI, in which a plus sign is not an encoded space.
+    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    written_at = from_instant(F.col("_metadata.file_modification_time"))
+    return [F.url_decode(encoded).alias("file_name"), written_at.alias("landed_at")]
+
+
+def _read(spark: SparkSession, source: str, is_wanted: _NameFilter) -> DataFrame:
+    if _is_line_table(source):
+        return read_line_table(spark, source).where(is_wanted(F.col("file_name")))
+    file_name, _ = _origin()
+    return _read_text(spark, source, is_wanted(file_name))
+
+
+def _read_text(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
     """Read text files in parallel splits and give the lines ordered ids without a shuffle.
 
-    The files are laid end to end in path order, from their listing alone, and that stretch is
-    cut into slots far smaller than a split. The slot in which a split starts orders it among the
-    others, and a task reads a split's lines in order.
+    The files are laid end to end in path order, and that stretch is cut into slots far smaller
+    than a split. The slot in which a split starts orders it among the others, and a task reads a
+    split's lines in order. The windows see only the listing, which has one row per file.
     """
-    wanted = matches_glob("_metadata.file_name", pattern)
     listing = spark.read.format("binaryFile").load(path).where(wanted)
-    files = listing.select("_metadata.file_path", "length")
-    slot_bytes = (files.agg(F.sum("length")).first()[0] or 0) // _SLOTS + 1
-    slots = F.floor(F.col("length") / slot_bytes) + 1
-    first_slots = running_total(files, ["file_path"], slots, "end_slot").select(
-        "file_path", (F.col("end_slot") - slots).alias("first_slot")
+    slot_bytes = F.floor(F.sum("length").over(Window.partitionBy()) / _SLOTS) + 1
+    slots = F.floor(F.col("length") / F.col("slot_bytes")) + 1
+    files = (
+        listing.select("_metadata.file_path", "length", *_origin())
+        .withColumn("slot_bytes", slot_bytes)
+        .withColumn("first_slot", F.sum(slots).over(Window.orderBy("file_path")) - slots)
     )
 
     text = spark.read.text(path).where(wanted)
     lines = text.select(
         "_metadata.file_path",
-        "_metadata.file_name",
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.floor(F.col("_metadata.file_block_start") / slot_bytes).alias("slot"),
-        (F.monotonically_increasing_id() % 2**_ROW_BITS).alias("row"),
+        "_metadata.file_block_start",
+        row_in_task().alias("row"),
         F.col("value").alias("line"),
     )
-    line_id = F.shiftleft(F.col("first_slot") + F.col("slot"), _ROW_BITS) + F.col("row")
-    placed = join_unique(lines, first_slots, ["file_path"], "inner")
+    slot = F.col("first_slot") + F.floor(F.col("file_block_start") / F.col("slot_bytes"))
+    line_id = F.shiftleft(slot, TASK_ROW_BITS) + F.col("row")
+    placed = join_unique(lines, files, ["file_path"], "inner")
     return placed.withColumn("line_id", line_id).select(*LINE_COLUMNS)
-
-
-def from_rows(spark: SparkSession, rows: Sequence[Sequence[str]]) -> DataFrame:
-    """A few records given in memory, such as a header, as rows of ``fields``."""
-    records = F.lit([list(row) for row in rows]).cast("array<array<string>>")
-    return spark.range(0, 1, numPartitions=1).select(F.explode(records).alias("fields"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,11 @@ class RejectedLineError(ValueError):
     """A strict job met a line that it cannot load."""
 
 
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The lines that broke a rule, in the form in which a quarantine keeps them."""
+    return rejected(checked).select(*LINE_COLUMNS, "reason")
+
+
 @dataclass(frozen=True)
 class Quarantine:
     """A line table of rejected lines and their reasons, which can be loaded again later."""
@@ -24,17 +30,22 @@ class Quarantine:
     strict: bool = False
 
     def screen(self, checked: DataFrame) -> DataFrame:
-        """Append the rejected lines to the quarantine and return the others.
+        """Set the rejected lines aside and return the others."""
+        self.set_aside(checked)
+        return accepted(checked)
+
+    def set_aside(self, *checked: DataFrame) -> None:
+        """Append the rejected lines of a job's inputs to the quarantine.
 
         In strict mode any rejected line then fails the job, before it has written a record.
         """
-        rejects = rejected(checked).select(*LINE_COLUMNS, "reason")
-        rejects.write.mode("append").parquet(self.folder)
+        rejects = reduce(DataFrame.union, map(rejected_lines, checked))
+        # Otherwise every split of the input would leave a tiny file of its own.
+        rejects.hint("rebalance").write.mode("append").parquet(self.folder)
         if self.strict and (example := rejects.first()):
             raise RejectedLineError(
                 f"{example.reason} in {example.file_name}; all rejected lines are in {self.folder}"
             )
-        return accepted(checked)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that has been quarantined here."""

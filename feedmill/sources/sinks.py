@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmill.functions.delimited import join_fields, quote_field
+from feedmill.functions.delimited import join_fields
 from feedmill.functions.values import TIME_FORMAT, format_value
 from feedmill.operators.records import column
 
@@ -17,6 +21,14 @@ DESTINATIONS = ("file", "table", "both")
 # Null values are left out and '' is written, so the two stay apart.
 JSON_OPTIONS = {"timestampNTZFormat": TIME_FORMAT, "ignoreNullFields": "true"}
 
+# Quotes are doubled rather than escaped with a backslash, and nothing is trimmed.
+CSV_OPTIONS = {
+    "timestampNTZFormat": TIME_FORMAT,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def write_text(lines: DataFrame, folder: str) -> None:
     """Write the ``line`` column to a new folder of UTF-8 text files."""
@@ -39,12 +51,9 @@ def csv_lines(records: DataFrame, quoted: bool = True) -> DataFrame:
     Quoted lines lose nothing: a null is an empty field and '' is a pair of quotes. Without
     quoting, text is written as it is.
     """
-    fields = [
-        quote_field(column(spec.name), quote_empty=True)
-        if quoted and spec.dataType == T.StringType()
-        else format_value(column(spec.name), spec.dataType)
-        for spec in records.schema
-    ]
+    if quoted:
+        return records.select(F.to_csv(F.struct("*"), CSV_OPTIONS).alias("line"))
+    fields = (format_value(column(spec.name), spec.dataType) for spec in records.schema)
     return records.select(join_fields(fields).alias("line"))
 
 
@@ -53,25 +62,40 @@ def write_csv(records: DataFrame, folder: str, quoted: bool = True) -> None:
     write_text(csv_lines(records, quoted), folder)
 
 
-def write_stages(stages: Mapping[str, DataFrame], folder: str) -> None:
+def write_stages(spark: SparkSession, stages: Mapping[str, DataFrame], folder: str) -> None:
     """Write a job's intermediate results as JSON lines, each to a subfolder of its name."""
-    for name, records in stages.items():
-        write_jsonl(records, f"{folder}/{name}")
+    writes = [partial(write_jsonl, rows, f"{folder}/{name}") for name, rows in stages.items()]
+    _write_together(spark, writes)
+
+
+def _write_together(spark: SparkSession, writes: Sequence[Callable[[], None]]) -> None:
+    """Submit independent writes at once, so that the last tasks of one leave no executor idle."""
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        for running in [pool.submit(in_callers_job_group(write)) for write in writes]:
+            running.result()
 
 
 def append_table(records: DataFrame, table: str, location: str | None = None) -> None:
-    """Create the catalog table if it is missing, then append by column name.
+    """Create the catalog table if it is missing, then append by column name."""
+    _arranged_for_table(records, table, location).write.insertInto(table)
+
+
+def _arranged_for_table(records: DataFrame, table: str, location: str | None) -> DataFrame:
+    """The records in the column order of the table, which is created if it is missing.
 
     Creating is a step of its own because ``saveAsTable`` would empty a location that already
     holds rows which this catalog does not know about.
     """
-    catalog = records.sparkSession.catalog
-    if not catalog.tableExists(table):
-        catalog.createTable(table, path=location, source="parquet", schema=records.schema)
-    stored = records.sparkSession.table(table).columns
+    spark = records.sparkSession
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=location, source="parquet", schema=records.schema)
+    stored = spark.table(table).columns
+    if stored == records.columns:
+        return records
     if sorted(map(str.lower, stored)) != sorted(map(str.lower, records.columns)):
         raise ValueError(f"table {table} has the columns {stored}, not {records.columns}")
-    records.select(*map(column, stored)).write.insertInto(table)
+    return records.select(*map(column, stored))
 
 
 @dataclass(frozen=True)
@@ -104,7 +128,10 @@ class Outputs:
 
     def write(self, records: DataFrame) -> None:
         """Append the records to each chosen destination."""
+        writes = []
         if self.to_table:
-            append_table(records, self.table, self.table_location)
+            arranged = _arranged_for_table(records, self.table, self.table_location)
+            writes.append(partial(arranged.write.insertInto, self.table))
         if self.to_files:
-            write_jsonl(records, self.folder, append=True)
+            writes.append(partial(write_jsonl, records, self.folder, append=True))
+        _write_together(records.sparkSession, writes)

@@ -5,11 +5,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmill.sources.files import create_file, file_exists, list_names, read_file
@@ -18,6 +18,14 @@ _PARTITION = "part"
 _WHOLE_TABLE = "all"
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Rows that are written, one folder per partition, but are not yet part of their table."""
+
+    folders: Mapping[str, str]
+    rows: DataFrame
+
+
 class VersionedTable:
     """A folder of Parquet data with a small manifest per version that names the live subfolders.
 
@@ -40,7 +48,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._partition = F.lit(_WHOLE_TABLE) if partition_by is None else partition_by
+        self._partition_by = partition_by
         self._version: int | None = None
 
     @property
@@ -56,48 +64,66 @@ class VersionedTable:
 
     def notes(self) -> dict[str, Any]:
         """What writers have recorded with their commits, such as the loads applied."""
-        return self._manifest()["notes"]
+        return self._manifest(self.version)["notes"]
 
-    def partitions(self) -> list[str]:
-        """The names of the partitions that hold rows."""
-        return sorted(self._manifest()["folders"])
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names of the partitions that the rows belong in."""
-        names = rows.select(self._partition.cast("string")).distinct()
-        return sorted(name for (name,) in names.collect())
+    def partitions(self) -> dict[str, list[str]]:
+        """Each partition's name with its live subfolders. Other data folders are superseded."""
+        return self._manifest(self.version)["folders"]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The present rows of the table or of some partitions. Later commits do not alter them."""
-        folders = self._manifest()["folders"]
-        wanted = folders if partitions is None else set(partitions)
-        paths = [f"{self.path}/{folder}" for name in wanted for folder in folders.get(name, [])]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        live = self.partitions()
+        wanted = live if partitions is None else set(partitions)
+        return self._read(folder for name in wanted for folder in live.get(name, []))
 
     def commit(
         self, rows: DataFrame, replacing: Iterable[str] = (), notes: Mapping[str, Any] | None = None
     ) -> None:
         """In one step, drop the partitions in ``replacing``, add the rows and record the notes."""
-        version, manifest = self.version, self._manifest()
-        data = f"data-{version + 1:08d}-{uuid.uuid4().hex}"
-        labelled = rows.select(*self.schema.names, self._partition.cast("string").alias(_PARTITION))
-        labelled.write.partitionBy(_PARTITION).parquet(f"{self.path}/{data}")
+        self.publish([self.stage(rows)], replacing, notes)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the whole content of the table."""
+        self.commit(rows, self.partitions())
+
+    def stage(self, rows: DataFrame) -> Staged:
+        """The first half of a commit: write the rows where no reader of the table looks yet."""
+        data, records = f"data-{uuid.uuid4().hex}", rows.select(*self.schema.names)
+        if self._partition_by is None:
+            records.write.parquet(f"{self.path}/{data}")
+            folders = {_WHOLE_TABLE: data}
+        else:
+            labelled = records.withColumn(_PARTITION, self._partition_by)
+            labelled.write.partitionBy(_PARTITION).parquet(f"{self.path}/{data}")
+            folders = {
+                unquote(name.removeprefix(f"{_PARTITION}=")): f"{data}/{name}"
+                for name in list_names(self.spark, f"{self.path}/{data}")
+                if name.startswith(f"{_PARTITION}=")
+            }
+        return Staged(folders, self._read(folders.values()))
+
+    def publish(
+        self,
+        additions: Iterable[Staged],
+        replacing: Iterable[str] = (),
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """The second half of a commit: write the manifest that makes the change take effect."""
+        version = self.version
+        manifest = self._manifest(version)
         for name in replacing:
             manifest["folders"].pop(name, None)
-        for folder in list_names(self.spark, f"{self.path}/{data}"):
-            label, _, name = folder.partition("=")
-            if label == _PARTITION:
-                manifest["folders"].setdefault(unquote(name), []).append(f"{data}/{folder}")
+        for staged in additions:
+            for name, folder in staged.folders.items():
+                manifest["folders"].setdefault(name, []).append(folder)
         manifest["notes"].update(notes or {})
         create_file(self.spark, self._manifest_path(version + 1), json.dumps(manifest))
 
-    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Make the rows the whole content of the table."""
-        self.commit(rows, self.partitions(), notes)
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _manifest(self) -> dict[str, Any]:
-        version = self.version
+    def _manifest(self, version: int) -> dict[str, Any]:
         if version == 0:
             return {"folders": {}, "notes": {}}
         return json.loads(read_file(self.spark, self._manifest_path(version)))

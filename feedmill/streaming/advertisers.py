@@ -12,7 +12,8 @@ from feedmill.streaming.sinks import KeyedTable, start_append
 
 def advertiser_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each advertiser's last loaded row, with the number of rows seen for it."""
-    return KeyedTable(spark, path, f"{ADVERTISER_TABLE_SCHEMA}, rows_seen bigint", ["advertiser_id"])
+    schema = f"{ADVERTISER_TABLE_SCHEMA}, rows_seen bigint"
+    return KeyedTable(spark, path, schema, ["advertiser_id"])
 
 
 def start_upsert_advertisers(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from feedmill.feeds import feed_ids
 from feedmill.functions.times import HOUR, duration, to_instant
 from feedmill.jobs.impressions import one_delivery
-from feedmill.operators.grouping import sum_by_key
-from feedmill.operators.joins import join_unique
-from feedmill.operators.ordering import order_blocks, running_total
+from feedmill.operators.sequences import OrderedGroups, in_ordered_groups
 from feedmill.operators.skew import is_hot
 from feedmill.sources.versioned import VersionedTable
 from feedmill.sources.warehouse import impression_table_schema
-from feedmill.streaming.sinks import Change, commit_once, scheduled, start_append, start_changes
+from feedmill.streaming.sinks import start_append, start_counted
 
 MILESTONES = tuple(10**power for power in range(1, 19))
 
-_ID = ["impression_id"]
-_LANES_PER_HOT_ID = 64
+_ID = "impression_id"
+_LANES_PER_HOT_ID = 256
 
 
 def first_delivery_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -35,17 +33,15 @@ def start_dedupe(
 ) -> list[StreamingQuery]:
     """Pass on only the first delivery of each impression id, and every row without an id.
 
-    The table's id column is the memory, so a repeat is known however long after it comes.
+    Every id stays in the state store, so a repeat is known however long after it comes.
     ``dropDuplicates`` would keep an arbitrary row of those in a batch, not the first.
     """
 
-    def pass_new(batch: DataFrame) -> Change:
-        arriving = batch.select(*_ID).dropna().distinct()
-        seen = join_unique(table.read().select(*_ID).dropna(), arriving, _ID, "semi")
-        firsts = one_delivery(batch, F.min).drop("deliveries").join(seen, _ID, "anti")
-        return firsts.unionByName(batch.where(F.col("impression_id").isNull())), ()
+    def first_deliveries(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+        firsts = one_delivery(batch, F.min).drop("deliveries").join(earlier, _ID, "anti")
+        return firsts.unionByName(batch.where(F.col(_ID).isNull()))
 
-    return [start_changes(impressions, table, pass_new, every)]
+    return [start_counted(impressions, _ID, table, first_deliveries, every)]
 
 
 def start_match_feeds(
@@ -53,28 +49,29 @@ def start_match_feeds(
     impressions: DataFrame,
     folder: str,
     within_seconds: int = 6 * HOUR,
-    hot_in_feed: Sequence[int] = (),
-    hot_in_table: Sequence[int] = (),
+    hot_in_feed: Collection[int] = (),
+    hot_in_table: Collection[int] = (),
     every: str | None = None,
 ) -> list[StreamingQuery]:
     """Append each pair of a feed line and a loaded row that share an id and landed close together.
 
     Both streams must arrive in the order of ``landed_at``; a row is then kept in state only for
     as long as it can still find a partner. Ids that ``find_hot_keys`` found on one side are dealt
-    out over several tasks there. Those lists must stay the same for the life of the folder.
+    out over several tasks there. Those ids must stay the same for the life of the folder.
     """
     hot_in_feed = [key for key in hot_in_feed if key not in hot_in_table]
 
-    def side(rows: DataFrame, name: str, dealt: Sequence[int], copied: Sequence[int]) -> DataFrame:
+    def side(rows: DataFrame, dealt: Collection[int], copied: Collection[int]) -> DataFrame:
         timed = rows.withColumns(
             {"lane": _lanes(dealt, copied), "time": to_instant(F.col("landed_at"))}
         )
         # Rows that landed together may still be split over two batches.
-        return timed.withWatermark("time", "1 second").alias(name)
+        return timed.withWatermark("time", "1 second")
 
-    feed = side(feed_ids(small_lines).drop("creative_version"), "feed", hot_in_feed, hot_in_table)
-    loaded = impressions.select(*_ID, "advertiser_id", "landed_at").dropna(subset=_ID)
-    table = side(loaded, "table", hot_in_table, hot_in_feed)
+    lines = feed_ids(small_lines).drop("creative_version")
+    loaded = impressions.select(_ID, "advertiser_id", "landed_at").dropna(subset=[_ID])
+    feed = side(lines, hot_in_feed, hot_in_table).alias("feed")
+    table = side(loaded, hot_in_table, hot_in_feed).alias("table")
     feed_time, reach = F.col("feed.time"), duration(within_seconds)
     matches = feed.join(
         table,
@@ -92,53 +89,47 @@ def start_match_feeds(
     return [start_append(matches, folder, every)]
 
 
-def _lanes(dealt: Sequence[int], copied: Sequence[int]) -> Column:
+def _lanes(dealt: Collection[int], copied: Collection[int]) -> Column:
     """One lane for a row whose id is hot on its own side, and all if it is hot on the other."""
     return F.explode(
-        F.when(is_hot(_ID, dealt), F.array(F.spark_partition_id() % _LANES_PER_HOT_ID))
-        .when(is_hot(_ID, copied), F.sequence(F.lit(0), F.lit(_LANES_PER_HOT_ID - 1)))
+        F.when(is_hot([_ID], dealt), F.array(F.spark_partition_id() % _LANES_PER_HOT_ID))
+        .when(is_hot([_ID], copied), F.sequence(F.lit(0), F.lit(_LANES_PER_HOT_ID - 1)))
         .otherwise(F.array(F.lit(0)))
     )
 
 
-class DeliveryAlerts:
-    """The ``alerts`` raised as orders reach 10, 100, 1000, ... impressions, and their ``totals``."""
+def alert_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The alerts raised by ``start_delivery_alerts``. It only ever grows."""
+    schema = "order_id bigint, milestone bigint, reached_at timestamp_ntz, delivered bigint"
+    return VersionedTable(spark, path, schema)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
-        self.totals = VersionedTable(spark, f"{folder}/totals", "order_id bigint, total bigint")
-        self.alerts = VersionedTable(
-            spark,
-            f"{folder}/alerts",
-            "order_id bigint, milestone bigint, reached_at timestamp_ntz, delivered bigint",
-        )
 
-    def start(self, impressions: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Follow a stream that arrives in the order of ``landed_at``."""
-        arrivals = impressions.select("order_id", "landed_at").dropna()
-        writer = scheduled(arrivals, f"{self.folder}/_checkpoint", every)
-        return [writer.foreachBatch(self.apply).start()]
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Commit a batch's alerts and then its totals, so a retry still sees the earlier totals."""
-        commit_once(self.alerts, batch_id, lambda: (self._new_alerts(batch), ()))
-        commit_once(self.totals, batch_id, lambda: (self._new_totals(batch), self.totals.partitions()))
-
-    def _new_totals(self, batch: DataFrame) -> DataFrame:
-        ones = batch.select("order_id", F.lit(1).alias("total"))
-        return sum_by_key(ones.unionByName(self.totals.read()), ["order_id"], ["total"])
-
-    def _new_alerts(self, batch: DataFrame) -> DataFrame:
-        count, delivered, milestone = F.col("count"), F.col("delivered"), F.col("milestone")
-        arrivals = batch.groupBy("order_id", "landed_at").count()
-        # An order's earlier total goes first, as an arrival without a time.
-        earlier = self.totals.read().withColumnRenamed("total", "count")
-        history = arrivals.unionByName(earlier, allowMissingColumns=True)
-        block = order_blocks(batch, "landed_at", ["order_id"])
-        return (
-            running_total(history, ["landed_at"], count, "delivered", ["order_id"], block)
-            .dropna(subset=["landed_at"])
-            .withColumn("milestone", F.explode(F.lit(list(MILESTONES))))
-            .where((delivered - count < milestone) & (milestone <= delivered))
-            .withColumnRenamed("landed_at", "reached_at")
-        )
+def start_delivery_alerts(
+    impressions: DataFrame, table: VersionedTable, every: str | None = None
+) -> list[StreamingQuery]:
+    """Raise an alert as each order reaches 10, 100, 1000, ... delivered impressions.
+
+    The stream must arrive in the order of ``landed_at``.
+    """
+    deliveries = impressions.select("order_id", "landed_at").dropna()
+    return [start_counted(deliveries, "order_id", table, _new_alerts, every)]
+
+
+def _new_alerts(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    count, delivered = F.col("count"), F.col("delivered")
+
+    def with_total(rows: DataFrame, orders: OrderedGroups) -> DataFrame:
+        arrivals = rows.groupBy("order_id", "landed_at").agg(F.sum(count).alias("count"))
+        return orders.running_total(arrivals, ["landed_at"], count, "delivered")
+
+    def is_passed(milestone: Column) -> Column:
+        return (delivered - count < milestone) & (milestone <= delivered)
+
+    # An order's earlier total goes first, as an arrival without a time.
+    history = batch.withColumn("count", F.lit(1)).unionByName(earlier, allowMissingColumns=True)
+    return (
+        in_ordered_groups(history, ["order_id"], "landed_at", with_total)
+        .dropna(subset=["landed_at"])
+        .withColumn("milestone", F.explode(F.filter(F.lit(list(MILESTONES)), is_passed)))
+        .withColumnRenamed("landed_at", "reached_at")
+    )

@@ -1,40 +1,38 @@
-"""Loading text files continuously, as they land."""
+"""Loading, enriching and counting lines continuously, as ``stream_lines`` picks their files up."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmill.jobs.ingest import parse_impressions, windowed_impressions
+from feedmill.feeds import FIELDS_UP_TO_KEYS, split_source
+from feedmill.jobs.enrich import INPUT_KINDS, join_advertisers, join_countries, prefixed_records
+from feedmill.jobs.ingest import windowed_impressions
 from feedmill.jobs.words import count_words
-from feedmill.operators.records import accepted, rejected
+from feedmill.layouts import SOURCE_FIELDS
+from feedmill.operators.records import accepted, string_schema
+from feedmill.sources.lines import read_lines
+from feedmill.sources.quarantine import rejected_lines
 from feedmill.sources.sinks import JSON_OPTIONS, Outputs
-from feedmill.streaming.sinks import KeyedTable, scheduled
-
-
-def stream_lines(spark: SparkSession, glob: str) -> DataFrame:
-    """The ``file_path`` and ``line`` of each line of the matching files, each file once."""
-    return spark.readStream.text(glob).select("_metadata.file_path", F.col("value").alias("line"))
+from feedmill.sources.versioned import VersionedTable
+from feedmill.streaming.sinks import Change, KeyedTable, scheduled, start_append, start_changes
 
 
 def start_ingest(
-    spark: SparkSession,
-    glob: str,
+    lines: DataFrame,
     outputs: Outputs,
     quarantine_folder: str,
     checkpoint: str,
     every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Run the impression ingest on the files that match the glob. No line is ever too late.
+    """Run the impression ingest on a stream of lines. No line is ever too late.
 
     Each output is a file sink with its own checkpoint, so each gets every line exactly once even
     if the job stops when only some of them have a batch. They must have no other writer.
     """
-    parsed = parse_impressions(stream_lines(spark, glob))
+    parsed = split_source(lines, "impression")
     records = windowed_impressions(accepted(parsed))
-    rejects = scheduled(rejected(parsed).drop("fields"), f"{checkpoint}/quarantine", every)
-    queries = [rejects.format("parquet").start(quarantine_folder)]
+    queries = [start_append(rejected_lines(parsed), quarantine_folder, every)]
     if outputs.to_files:
         writer = scheduled(records, f"{checkpoint}/files", every)
         queries.append(writer.format("json").options(**JSON_OPTIONS).start(outputs.folder))
@@ -45,13 +43,50 @@ def start_ingest(
     return queries
 
 
+def enriched_line_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The 62 text columns of enriched impression lines. The table only ever grows."""
+    names = [f"{kind}_{name}" for kind in INPUT_KINDS for name in SOURCE_FIELDS[kind]]
+    return VersionedTable(spark, path, string_schema(names))
+
+
+def start_enrich(
+    lines: DataFrame,
+    country_source: str,
+    advertiser_source: str,
+    table: VersionedTable,
+    quarantine_folder: str,
+    every: str | None = None,
+) -> list[StreamingQuery]:
+    """Run the impression enrichment on a stream of lines.
+
+    The dimension sources are listed anew for each batch, so a country or advertiser file that
+    lands applies from the next batch on. Only rejected impression lines are quarantined.
+    """
+
+    def dimension(source: str, kind: str) -> DataFrame:
+        return prefixed_records(split_source(read_lines(table.spark, source), kind), kind)
+
+    def parse(rows: DataFrame) -> DataFrame:
+        return split_source(rows, "impression", FIELDS_UP_TO_KEYS)
+
+    def enrich(batch: DataFrame) -> Change:
+        impressions = prefixed_records(parse(batch), "impression").drop("line_id")
+        with_country = join_countries(impressions, dimension(country_source, "country"))
+        return join_advertisers(with_country, dimension(advertiser_source, "advertiser")), ()
+
+    return [
+        start_changes(lines, table, enrich, every),
+        start_append(rejected_lines(parse(lines)), quarantine_folder, every),
+    ]
+
+
 def word_table(spark: SparkSession, path: str) -> KeyedTable:
     """One running count per word."""
     return KeyedTable(spark, path, "word string, count bigint", ["word"])
 
 
 def start_word_count(
-    spark: SparkSession, glob: str, table: KeyedTable, every: str | None = None
+    lines: DataFrame, table: KeyedTable, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Add the words of each text file that lands to the running counts."""
-    return [table.start(count_words(stream_lines(spark, glob)), every)]
+    """Add the words of each line that lands to the running counts."""
+    return [table.start(count_words(lines), every)]

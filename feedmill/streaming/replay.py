@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedmill.functions.text import matches_glob
+from feedmill.sources.lines import stream_lines
 from feedmill.streaming.sinks import await_all
 from feedmill.workspace import new_folder
 
@@ -38,20 +40,20 @@ def replay_tables(
 
 def replay_files(
     lines: DataFrame,
-    start: Callable[[str], Sequence[StreamingQuery]],
+    start: Callable[[DataFrame], Sequence[StreamingQuery]],
     pattern: str = "*",
     batches: int = BATCHES,
 ) -> None:
-    """Land a line table as text again, for the job that ``start`` begins when given a glob.
+    """Land a line table as text again, for the job that ``start`` begins when given its lines.
 
-    Every file lands, as a folder of parts so that a large one is written in parallel. The glob
-    picks those whose names match the pattern.
+    Each batch of the matching files lands as text files of Spark's own cutting, so that a large
+    file is written and read in parallel.
     """
     folder = new_folder(lines.sparkSession, "landing")
-    for in_batch in _batches([lines], "landed_at", batches):
-        files = lines.where(in_batch).select("file_name", "line")
-        files.write.mode("append").partitionBy("file_name").text(folder)
-        await_all(start(f"{folder}/file_name={pattern}"))
+    matching = lines.where(matches_glob("file_name", pattern))
+    for in_batch in _batches([matching], "landed_at", batches):
+        matching.where(in_batch).select("line").write.mode("append").text(folder)
+        await_all(start(stream_lines(lines.sparkSession, folder)))
 
 
 def _batches(tables: Sequence[DataFrame], arrival: str, batches: int) -> Iterator[Column]:

@@ -1,26 +1,38 @@
 """Starting streams, and sinks that apply each micro-batch exactly once.
 
 Every ``start_*`` function takes ``every``: a trigger interval such as ``"1 minute"`` to keep
-running, or None to process what has arrived and stop.
+running, or None to process what has arrived and stop. A stream's checkpoint lies inside its
+output, so that the two cannot get out of step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedmill.operators.lookups import unique_by_key
+from feedmill.session import set_defaults
 from feedmill.sources.versioned import VersionedTable
 
+# State belongs on disk: Spark's default store keeps all of it on the executors' heaps.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # What a batch does to a table: the rows to add, and the partitions that they replace.
 Change = tuple[DataFrame, Sequence[str]]
 
 
 def scheduled(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """A writer for the stream with its checkpoint and trigger set."""
+    """A writer for the stream with its checkpoint, trigger and state store set."""
+    set_defaults(stream.sparkSession, STATE_DEFAULTS)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
@@ -54,10 +66,7 @@ def start_changes(
     change: Callable[[DataFrame], Change],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Apply ``change`` of each batch to a table, which is the stream's only state.
-
-    The checkpoint lies inside the table, so that their batch ids cannot get out of step.
-    """
+    """Apply ``change`` of each batch to a table, which is the stream's only state."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         commit_once(table, batch_id, lambda: change(batch))
@@ -65,39 +74,76 @@ def start_changes(
     return scheduled(stream, f"{table.path}/_checkpoint", every).foreachBatch(apply).start()
 
 
+def start_counted(
+    stream: DataFrame,
+    key: str,
+    table: VersionedTable,
+    new_rows: Callable[[DataFrame, DataFrame], DataFrame],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append ``new_rows(batch, earlier)`` of each batch to a table.
+
+    ``earlier`` has the ``count`` of rows in all earlier batches for each of the batch's keys that
+    had any. The counts are a streaming aggregate whose updates travel along with the batch, so a
+    batch costs the same however long the history is, and a hot key is reduced before the shuffle.
+    """
+    totals = stream.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("_total"))
+
+    def apply(both: DataFrame, batch_id: int) -> None:
+        batch = both.where(F.col("_total").isNull()).drop("_total")
+        before_batch = F.sum(F.coalesce("_total", F.lit(-1))).alias("count")
+        earlier = both.groupBy(key).agg(before_batch).where(F.col("count") > 0)
+        try:
+            # Running the batch is what saves the counts, so even a replayed one must run.
+            both.persist().count()
+            commit_once(table, batch_id, lambda: (new_rows(batch, earlier), ()))
+        finally:
+            both.unpersist()
+
+    with_totals = stream.unionByName(totals, allowMissingColumns=True)
+    writer = scheduled(with_totals, f"{table.path}/_checkpoint", every)
+    return writer.outputMode("update").foreachBatch(apply).start()
+
+
 class KeyedTable:
     """The rows of a streaming aggregate, one per key, upserted at the cost of the changes alone.
 
-    A batch appends the rows that it changed and readers take each key's latest. Every
-    ``compact_every`` batches the table is rewritten with just those.
+    A batch appends the rows that it changed and readers take each key's latest. A partition that
+    has gathered ``compact_after`` appends is rewritten with just those. ``partition_by`` must
+    depend on the keys only.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        partition_by: Column | None = None,
+        compact_after: int = 32,
     ):
-        self._log = VersionedTable(spark, path, f"{schema}, batch_id bigint")
+        self.log = VersionedTable(spark, path, f"{schema}, batch_id bigint", partition_by)
         self._keys = keys
-        self._compact_every = compact_every
+        self._compact_after = compact_after
 
-    def read(self) -> DataFrame:
-        """The latest row of each key."""
-        return self._latest(self._log.read()).drop("batch_id")
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The latest row of each key, in the whole table or in some partitions."""
+        return self._latest(partitions).drop("batch_id")
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Store a batch's changed rows. A replayed batch stores the same rows again, harmlessly.
 
         It must not be skipped: running the batch is what saves the aggregate's state.
         """
-        rows = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if (batch_id + 1) % self._compact_every:
-            self._log.commit(rows)
-        else:
-            self._log.replace(self._latest(rows.unionByName(self._log.read())))
+        self.log.commit(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        appends = self.log.partitions()
+        if crowded := [name for name in appends if len(appends[name]) >= self._compact_after]:
+            self.log.commit(self._latest(crowded), replacing=crowded)
 
     def start(self, aggregate: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep the table equal to the streaming aggregate."""
-        writer = scheduled(aggregate, f"{self._log.path}/_checkpoint", every)
+        writer = scheduled(aggregate, f"{self.log.path}/_checkpoint", every)
         return writer.outputMode("update").foreachBatch(self.upsert).start()
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return unique_by_key(rows, self._keys, latest_by="batch_id")
+    def _latest(self, partitions: Iterable[str] | None) -> DataFrame:
+        return unique_by_key(self.log.read(partitions), self._keys, latest_by="batch_id")

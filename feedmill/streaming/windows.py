@@ -8,47 +8,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.functions.times import HOUR, MINUTE, duration, from_instant, to_instant
 from feedmill.layouts import SESSION_GAP_SECONDS, WINDOW_SECONDS
-from feedmill.operators.grouping import sum_by_key
-from feedmill.operators.windows import (
-    merge_sessions,
-    number_sessions,
-    session_pieces,
-    with_slot,
-    with_window,
-)
+from feedmill.operators.windows import merge_sessions, session_pieces
 from feedmill.sources.versioned import VersionedTable
-from feedmill.streaming.sinks import Change, start_append, start_changes
+from feedmill.streaming.sinks import Change, KeyedTable, start_append, start_changes
 
+_BOUNDS = "window_start timestamp_ntz, window_end timestamp_ntz"
 
-def window_count_table(spark: SparkSession, path: str) -> VersionedTable:
+
+def window_count_table(spark: SparkSession, path: str) -> KeyedTable:
     """Impressions per window and advertiser, stored by day."""
-    schema = (
-        "window_start timestamp_ntz, window_end timestamp_ntz, advertiser_id bigint, "
-        "impressions bigint"
+    return KeyedTable(
+        spark,
+        path,
+        f"{_BOUNDS}, advertiser_id bigint, impressions bigint",
+        keys=["window_start", "advertiser_id"],
+        partition_by=F.to_date("window_start"),
     )
-    return VersionedTable(spark, path, schema, partition_by=F.to_date("window_start"))
 
 
 def start_window_counts(
     impressions: DataFrame,
-    table: VersionedTable,
+    table: KeyedTable,
     seconds: int = WINDOW_SECONDS,
+    max_lateness: str | None = None,
     every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Keep the counts of tumbling windows, correcting them however late a row is.
+    """Keep the counts of tumbling windows, correcting them when late rows arrive.
 
-    With no limit on lateness, streaming state could never be dropped. So the counts live in the
-    table alone, and a batch rewrites only the days that it has rows for.
+    By default no row is too late, so every window stays in the state store. With a
+    ``max_lateness`` such as ``"7 days"``, older windows leave it and later rows are not counted.
     """
-    keys = ["window_start", "window_end", "advertiser_id"]
-
-    def add_counts(batch: DataFrame) -> Change:
-        windowed = with_window(batch, F.col("event_time"), seconds)
-        days = table.partitions_of(windowed)
-        ones = windowed.select(*keys, F.lit(1).alias("impressions"))
-        return sum_by_key(ones.unionByName(table.read(days)), keys, ["impressions"]), days
-
-    return [start_changes(impressions, table, add_counts, every)]
+    events = impressions.select(to_instant(F.col("event_time")).alias("time"), "advertiser_id")
+    if max_lateness:
+        events = events.withWatermark("time", max_lateness)
+    counts = events.groupBy(F.window("time", f"{seconds} seconds"), "advertiser_id").count()
+    return [table.start(_window_rows(counts, "advertiser_id"), every)]
 
 
 def session_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -77,11 +71,9 @@ def start_sessions(
         first_day = rows.agg(reach_back).first()[0]
         days = [day for day in table.partitions() if first_day and day >= first_day]
 
-        slotted = with_slot(rows, "event_time", gap_seconds)
-        pieces = session_pieces(slotted, "user_id", "event_time", F.count("*").alias("impressions"))
-        together = pieces.drop("slot").unionByName(table.read(days))
-        numbered = number_sessions(together, "user_id", gap_seconds)
-        return merge_sessions(numbered, "user_id", F.sum("impressions").alias("impressions")), days
+        pieces = session_pieces(rows, "user_id", "event_time", gap_seconds, size="impressions")
+        together = pieces.unionByName(table.read(days))
+        return merge_sessions(together, "user_id", gap_seconds, size="impressions"), days
 
     return [start_changes(impressions, table, extend_sessions, every)]
 
@@ -102,39 +94,39 @@ def start_late_split(
     """
     is_late = F.col("landed_at") > F.col("event_time") + duration(lateness_seconds)
 
-    def watermarked(rows: DataFrame, time: str, weight: int) -> DataFrame:
-        instant = to_instant(F.col(time)).alias("time")
-        weighted = rows.select(instant, "country_id", F.lit(weight).alias("weight"))
-        return weighted.withWatermark("time", f"{lateness_seconds} seconds")
+    def watermarked(rows: DataFrame, time: str) -> DataFrame:
+        timed = rows.select(to_instant(F.col(time)).alias("time"), "country_id")
+        return timed.withWatermark("time", f"{lateness_seconds} seconds")
 
     # An event time in the future would move its watermark past rows that are still on time. Spark
-    # goes by the slower of two watermarks, so a weightless copy at landing time holds it back.
-    events = watermarked(impressions.where(~is_late), "event_time", weight=1)
-    clock = watermarked(impressions, "landed_at", weight=0)
+    # goes by the slower of two watermarks, so a second one on the landing time holds it back.
+    # That branch drops all its rows again, with a test on the time so that it does so afterwards.
+    events = watermarked(impressions.where(~is_late), "event_time")
+    clock = watermarked(impressions, "landed_at").where(F.hour("time") < 0)
     window = F.window("time", f"{length_seconds} seconds", f"{slide_seconds} seconds")
-    counts = events.union(clock).groupBy(window, "country_id").agg(F.sum("weight").alias("sum"))
+    counts = events.union(clock).groupBy(window, "country_id").count()
     return [
-        start_append(_window_rows(counts), count_folder, every),
+        start_append(_window_rows(counts, "country_id"), count_folder, every),
         start_append(impressions.where(is_late), late_folder, every),
     ]
 
 
-def read_sliding_counts(spark: SparkSession, count_folder: str, with_open: bool = True) -> DataFrame:
-    """The closed windows and, from the stream's state, the counts so far of those still open."""
-    schema = (
-        "window_start timestamp_ntz, window_end timestamp_ntz, country_id string, impressions bigint"
-    )
-    closed = spark.read.schema(schema).parquet(count_folder)
-    if not with_open:
-        return closed
+def read_closed_windows(spark: SparkSession, count_folder: str) -> DataFrame:
+    """The final counts that ``start_late_split`` has written."""
+    schema = f"{_BOUNDS}, country_id string, impressions bigint"
+    return spark.read.schema(schema).parquet(count_folder)
+
+
+def read_open_windows(spark: SparkSession, count_folder: str) -> DataFrame:
+    """The counts so far of the windows that are still open, from the stream's saved state."""
     state = spark.read.format("statestore").load(f"{count_folder}/_checkpoint")
-    return closed.unionByName(_window_rows(state.select("key.*", "value.sum")))
+    return _window_rows(state.select("key.*", "value.count"), "country_id")
 
 
-def _window_rows(counts: DataFrame) -> DataFrame:
-    return counts.where(F.col("sum") > 0).select(
+def _window_rows(counts: DataFrame, key: str) -> DataFrame:
+    return counts.select(
         from_instant(F.col("window.start")).alias("window_start"),
         from_instant(F.col("window.end")).alias("window_end"),
-        "country_id",
-        F.col("sum").alias("impressions"),
+        key,
+        F.col("count").alias("impressions"),
     )

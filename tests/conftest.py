@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from feedmill.session import build_session
+from tests.odd_tables import odd_tables
+from tests.support import as_if_large, write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -14,9 +16,11 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A zone with clock changes, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
@@ -33,5 +37,30 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root):
+def sample_dir(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_warehouse(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_warehouse(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_tables(), ()))
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request, spark):
+    """Run a test once as it is, and once down the paths that large, skewed data takes."""
+    if request.param == "small":
+        yield
+    else:
+        with as_if_large(spark):
+            yield

@@ -58,6 +58,8 @@ STATEMENTS = {
     maintenance.advertiser_history: maintenance_sql.ADVERTISER_VERSIONS,
     maintenance.group_values: maintenance_sql.NAMES_PER_ADVERTISER,
     quality.feed_quality_report: quality_sql.FILE_QUALITY,
+    quality.quarantine_report: quality_sql.REJECTION_REASONS,
+    quality.propose_schema: quality_sql.PROPOSED_SCHEMA,
     quality.reconcile_feed: quality_sql.FEED_DIFFERENCES,
     quality.column_profile: quality_sql.COLUMN_PROFILES,
     quality.traffic_gaps: quality_sql.TRAFFIC_GAPS,
@@ -84,6 +86,7 @@ STATEMENTS = {
     reporting.reserve_price_by_buyer: reporting_sql.RESERVE_PRICE_BY_BUYER,
     reporting.department_payroll: reporting_sql.DEPARTMENT_PAYROLL,
     streams.stream_ingest: loading_sql.WINDOWED_IMPRESSIONS,
+    streams.stream_enrich: enrichment_sql.ENRICHED_IMPRESSIONS,
     streams.stream_word_count: words_sql.WORD_COUNTS,
     streams.stream_window_counts: streams_sql.ADVERTISER_WINDOW_COUNTS,
     streams.stream_late_split: streams_sql.ON_TIME_SLIDING_COUNTS,

@@ -1,21 +1,32 @@
 """Helpers for building small inputs and comparing results."""
 
 import datetime as dt
+import math
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from feedmill.operators import skew
 from feedmill.sources.lines import LINE_SCHEMA
-from feedmill.sources.warehouse import impression_table_schema
+from feedmill.sources.sinks import Outputs
+from feedmill.sources.warehouse import ADVERTISER_TABLE_SCHEMA, impression_table_schema
 
 START = dt.datetime(2025, 2, 3)
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed halfway."""
+
+
 def at(**offset):
     """A time relative to ``START``."""
     return START + dt.timedelta(**offset)
@@ -33,7 +44,8 @@ def frame(spark, rows, schema):
 
 
 def line_frame(spark, texts, file_name="feed.csv"):
-    return frame(spark, [(7 * no, file_name, START, text) for no, text in enumerate(texts)], LINE_SCHEMA)
+    rows = [(7 * no, file_name, START, text) for no, text in enumerate(texts)]
+    return frame(spark, rows, LINE_SCHEMA)
 
 
 def impression(event_time=START, **columns):
@@ -45,12 +57,36 @@ def impression_frame(spark, rows):
     return frame(spark, rows, impression_table_schema())
 
 
+def delimited(names, **fields):
+    """A comma-separated line in which all but the given fields are empty."""
+    return ",".join(str(fields.get(name, "")) for name in names)
+
+
 def write_lines(path, texts):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{text}\n" for text in texts), encoding="utf-8")
     return str(path)
 
 
+def read_text(folder):
+    """The sorted lines of all part files in a folder."""
+    parts = Path(folder).glob("part-*")
+    return sorted(line for part in parts for line in part.read_text("utf-8").split("\n")[:-1])
+
+
+def write_warehouse(folder, tables):
+    schemas = {"impressions": impression_table_schema(), "advertisers": ADVERTISER_TABLE_SCHEMA}
+    for name, rows in tables.items():
+        table, _ = arrow_table(rows, schemas.get(name, LINE_SCHEMA))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def new_outputs(folder, destination="table"):
+    table = f"test_{uuid.uuid4().hex}"
+    return Outputs(destination, str(folder / "files"), table, str(folder / "table"))
+
+
 def in_order(rows):
     """Tuples in a fixed order, with nulls first and floats only breaking ties."""
 
@@ -67,10 +103,9 @@ def rows_of(result, *columns):
 
 def connect(data_dir):
     """An in-process DuckDB connection with a view for each table of the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for path in Path(data_dir).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return connection
 
 
@@ -85,28 +120,64 @@ def assert_matches_sql(result, data_dir, statement):
         columns, expected = stated.columns, in_order(stated.fetchall())
     actual = rows_of(result)
     assert result.columns == columns
-    assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
             close = [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted]
             assert list(got) == close
+    assert len(actual) == len(expected)
+
+
+def assert_near_expected(counts, expected):
+    """Random counts lie within seven standard deviations of their expectations."""
+    assert set(counts) <= set(expected)
+    for value, mean in expected.items():
+        assert abs(counts.get(value, 0) - mean) <= 7 * math.sqrt(mean) + 7
 
 
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def as_if_large(spark):
+    """Within the block nothing fits a broadcast, and a key is hot by its share alone."""
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch.multiple(skew, SAMPLE_FRACTION=1.0, MIN_HOT_ROWS=2),
+    ):
+        yield
 
 
-def without_broadcasts(spark):
-    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+@contextmanager
+def started_together(request, parameter, check):
+    """Start ``check`` for each value that the module's selected tests give a parameter.
+
+    Whole plans spend their time waiting for tiny Spark jobs, so they are run side by side. Each
+    test then takes the outcome of its own value from the futures.
+    """
+    specs = (
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and parameter in item.fixturenames
+    )
+    values = dict.fromkeys(params[parameter] for params in specs)
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {value: pool.submit(check, value) for value in values}
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def plan_of(result):

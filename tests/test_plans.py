@@ -1,13 +1,34 @@
 """Every plan with a SQL statement returns what DuckDB computes from the same tables."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from tests.stated_plans import STATEMENTS
-from tests.support import assert_matches_sql
+from tests.support import as_if_large, assert_matches_sql, started_together
+
+# Each case names a warehouse, and says whether to treat it as too large to broadcast.
+CASES = {
+    "sample": ("sample_dir", False),
+    "odd": ("odd_dir", False),
+    "odd_as_if_large": ("odd_dir", True),
+    "empty": ("empty_dir", False),
+}
+
+
+@pytest.fixture(scope="module", params=CASES)
+def comparisons(request, spark):
+    warehouse, large = CASES[request.param]
+    data_dir = request.getfixturevalue(warehouse)
+
+    def compare(plan):
+        assert_matches_sql(plan(spark, data_dir), data_dir, STATEMENTS[plan])
 
-each_plan = pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
+    with as_if_large(spark) if large else nullcontext():
+        with started_together(request, "plan", compare) as futures:
+            yield futures
 
 
-@each_plan
-def test_plan_matches_sql_on_the_sample_warehouse(spark, data_dir, plan):
-    assert_matches_sql(plan(spark, data_dir), data_dir, STATEMENTS[plan])
+@pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
+def test_plan_matches_its_sql(comparisons, plan):
+    comparisons[plan].result()

@@ -1,4 +1,4 @@
-"""Many-to-one joins that broadcast only what has been measured and salt what is hot."""
+"""Joins that broadcast only what has been measured and salt what is hot."""
 
 from __future__ import annotations
 
@@ -61,3 +61,17 @@ def join_unique(
 ) -> DataFrame:
     """Join ``facts`` to a side that has at most one row per key; see ``JoinSide``."""
     return JoinSide(side).join_to(facts, keys, how)
+
+
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which keys repeat, and may be hot, on either side.
+
+    A hot key's rows stay spread over tasks, and their partners are copied to them. ``right``
+    should be the smaller side.
+    """
+    hot_keys = find_hot_keys(right, keys)
+    hot = is_hot(keys, hot_keys)
+    pairs = JoinSide(right.where(~hot)).join_to(left.where(~hot), keys, "inner")
+    if not hot_keys:
+        return pairs
+    return pairs.unionByName(JoinSide(left.where(hot)).join_to(right.where(hot), keys, "inner"))

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.feeds import feed_ids
 from feedmill.layouts import ADVERTISER_ATTRIBUTES, IMPRESSION_FILE_PATTERN
-from feedmill.operators.skew import find_hot_keys
 from feedmill.plans.scratch import Scratch
 from feedmill.sources.warehouse import read_advertisers, read_impressions, read_raw, table_path
 from feedmill.streaming import advertisers, deliveries, ingest, windows
+from feedmill.streaming.matching import FeedMatcher
 from feedmill.streaming.replay import replay_files, replay_tables
 
 
@@ -91,17 +88,11 @@ def stream_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_match_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed lines and loaded rows that share an impression id and landed within six hours."""
-    folder = Scratch(spark, "stream_match_feeds").path("matches")
+    matcher = FeedMatcher(spark, Scratch(spark, "stream_match_feeds").folder)
     lines = read_raw(spark, data_dir, "small_impression_lines")
     rows = read_impressions(spark, data_dir).select("impression_id", "advertiser_id", "landed_at")
-    start = partial(
-        deliveries.start_match_feeds,
-        folder=folder,
-        hot_in_feed=find_hot_keys(feed_ids(lines), ["impression_id"]),
-        hot_in_table=find_hot_keys(rows, ["impression_id"]),
-    )
-    replay_tables([lines, rows], start)
-    return spark.read.parquet(folder)
+    replay_tables([lines, rows], matcher.start)
+    return matcher.matches.read()
 
 
 def stream_upsert_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:

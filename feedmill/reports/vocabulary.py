@@ -53,7 +53,8 @@ def approx_frequent_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
             F.count("*").alias("total_words"),
         )
     )
-    merged = partial.agg(
+    # Without a grouping key Spark would emit a sketch for an empty partition too, and fail on it.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("total_words").alias("total_words"),
     )

@@ -40,9 +40,16 @@ def create_file(spark: SparkSession, path: str, content: str) -> None:
     """Make a new file appear with all its content at once. An existing file is an error."""
     if file_exists(spark, path):
         raise FileExistsError(path)
-    file_system, target = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}")
+    draft_path = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
+    file_system, draft = _resolve(spark, draft_path)
     with closing(file_system.create(draft, False)) as stream:
         stream.write(content.encode())
-    if not file_system.rename(draft, target):
+    reveal(spark, draft_path, path)
+
+
+def reveal(spark: SparkSession, draft_path: str, path: str) -> None:
+    """Give a finished draft, a file or a folder, the name under which readers look for it."""
+    file_system, draft = _resolve(spark, draft_path)
+    _, target = _resolve(spark, path)
+    if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(path)

@@ -65,10 +65,10 @@ def write_csv(records: DataFrame, folder: str, quoted: bool = True) -> None:
 def write_stages(spark: SparkSession, stages: Mapping[str, DataFrame], folder: str) -> None:
     """Write a job's intermediate results as JSON lines, each to a subfolder of its name."""
     writes = [partial(write_jsonl, rows, f"{folder}/{name}") for name, rows in stages.items()]
-    _write_together(spark, writes)
+    write_together(spark, writes)
 
 
-def _write_together(spark: SparkSession, writes: Sequence[Callable[[], None]]) -> None:
+def write_together(spark: SparkSession, writes: Sequence[Callable[[], None]]) -> None:
     """Submit independent writes at once, so that the last tasks of one leave no executor idle."""
     in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
@@ -134,4 +134,4 @@ class Outputs:
             writes.append(partial(arranged.write.insertInto, self.table))
         if self.to_files:
             writes.append(partial(write_jsonl, records, self.folder, append=True))
-        _write_together(records.sparkSession, writes)
+        write_together(records.sparkSession, writes)

@@ -55,10 +55,8 @@ class VersionedTable:
     def version(self) -> int:
         """The number of changes committed so far."""
         if self._version is None:
-            names = list_names(self.spark, f"{self.path}/_versions")
-            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            self._version = max(numbers, default=0)
-        while file_exists(self.spark, self._manifest_path(self._version + 1)):
+            self._version = _latest_version(self.spark, self.path)
+        while file_exists(self.spark, _manifest_path(self.path, self._version + 1)):
             self._version += 1
         return self._version
 
@@ -117,7 +115,8 @@ class VersionedTable:
             for name, folder in staged.folders.items():
                 manifest["folders"].setdefault(name, []).append(folder)
         manifest["notes"].update(notes or {})
-        create_file(self.spark, self._manifest_path(version + 1), json.dumps(manifest))
+        manifest["schema"] = self.schema.jsonValue()
+        create_file(self.spark, _manifest_path(self.path, version + 1), json.dumps(manifest))
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
@@ -126,7 +125,22 @@ class VersionedTable:
     def _manifest(self, version: int) -> dict[str, Any]:
         if version == 0:
             return {"folders": {}, "notes": {}}
-        return json.loads(read_file(self.spark, self._manifest_path(version)))
+        return json.loads(read_file(self.spark, _manifest_path(self.path, version)))
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/_versions/{version:08d}.json"
+
+def open_table(spark: SparkSession, path: str) -> VersionedTable:
+    """An existing table with the schema that it was last written with, for reading."""
+    version = _latest_version(spark, path)
+    if version == 0:
+        raise FileNotFoundError(f"no table has been committed at {path}")
+    manifest = json.loads(read_file(spark, _manifest_path(path, version)))
+    return VersionedTable(spark, path, T.StructType.fromJson(manifest["schema"]))
+
+
+def _latest_version(spark: SparkSession, path: str) -> int:
+    names = [name for name in list_names(spark, f"{path}/_versions") if name.endswith(".json")]
+    return max((int(name.removesuffix(".json")) for name in names), default=0)
+
+
+def _manifest_path(path: str, version: int) -> str:
+    return f"{path}/_versions/{version:08d}.json"

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from feedmill.sources.lines import read_line_table
 from feedmill.sources.schemas import impression_feed_schema
@@ -24,14 +25,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def impressions_at(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Typed impressions from a Parquet path, as a table or as a stream."""
+    return reader.schema(impression_table_schema()).parquet(path)
+
+
+def advertisers_at(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Advertiser loads from a Parquet path, as a table or as a stream."""
+    return reader.schema(ADVERTISER_TABLE_SCHEMA).parquet(path)
+
+
 def read_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only table of served ads. It has no key: a resent impression is there twice."""
-    return spark.read.schema(impression_table_schema()).parquet(table_path(data_dir, "impressions"))
+    return impressions_at(spark.read, table_path(data_dir, "impressions"))
 
 
 def read_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only advertiser table. ``row_id`` is unique and in load order."""
-    return spark.read.schema(ADVERTISER_TABLE_SCHEMA).parquet(table_path(data_dir, "advertisers"))
+    return advertisers_at(spark.read, table_path(data_dir, "advertisers"))
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

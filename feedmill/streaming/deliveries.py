@@ -1,26 +1,21 @@
-"""Following deliveries live: dropping repeats, confirming the feed and reporting milestones."""
+"""Following deliveries live: dropping repeats and reporting milestones."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmill.feeds import feed_ids
-from feedmill.functions.times import HOUR, duration, to_instant
 from feedmill.jobs.impressions import one_delivery
+from feedmill.operators.joins import JoinSide
 from feedmill.operators.sequences import OrderedGroups, in_ordered_groups
-from feedmill.operators.skew import is_hot
 from feedmill.sources.versioned import VersionedTable
 from feedmill.sources.warehouse import impression_table_schema
-from feedmill.streaming.sinks import start_append, start_counted
+from feedmill.streaming.sinks import start_counted
 
 MILESTONES = tuple(10**power for power in range(1, 19))
 
 _ID = "impression_id"
-_LANES_PER_HOT_ID = 256
 
 
 def first_delivery_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -37,67 +32,15 @@ def start_dedupe(
     ``dropDuplicates`` would keep an arbitrary row of those in a batch, not the first.
     """
 
-    def first_deliveries(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-        firsts = one_delivery(batch, F.min).drop("deliveries").join(earlier, _ID, "anti")
-        return firsts.unionByName(batch.where(F.col(_ID).isNull()))
+    def first_deliveries(batch: DataFrame, totals: DataFrame) -> DataFrame:
+        repeated = JoinSide(totals.where(F.col("total") > 1))
+        earliest = one_delivery(repeated.join_to(batch, [_ID], "inner"), F.min)
+        unseen = earliest.where(F.col("deliveries") == F.col("total")).drop("deliveries", "total")
+        return repeated.join_to(batch, [_ID], "anti").unionByName(unseen)
 
     return [start_counted(impressions, _ID, table, first_deliveries, every)]
 
 
-def start_match_feeds(
-    small_lines: DataFrame,
-    impressions: DataFrame,
-    folder: str,
-    within_seconds: int = 6 * HOUR,
-    hot_in_feed: Collection[int] = (),
-    hot_in_table: Collection[int] = (),
-    every: str | None = None,
-) -> list[StreamingQuery]:
-    """Append each pair of a feed line and a loaded row that share an id and landed close together.
-
-    Both streams must arrive in the order of ``landed_at``; a row is then kept in state only for
-    as long as it can still find a partner. Ids that ``find_hot_keys`` found on one side are dealt
-    out over several tasks there. Those ids must stay the same for the life of the folder.
-    """
-    hot_in_feed = [key for key in hot_in_feed if key not in hot_in_table]
-
-    def side(rows: DataFrame, dealt: Collection[int], copied: Collection[int]) -> DataFrame:
-        timed = rows.withColumns(
-            {"lane": _lanes(dealt, copied), "time": to_instant(F.col("landed_at"))}
-        )
-        # Rows that landed together may still be split over two batches.
-        return timed.withWatermark("time", "1 second")
-
-    lines = feed_ids(small_lines).drop("creative_version")
-    loaded = impressions.select(_ID, "advertiser_id", "landed_at").dropna(subset=[_ID])
-    feed = side(lines, hot_in_feed, hot_in_table).alias("feed")
-    table = side(loaded, hot_in_table, hot_in_feed).alias("table")
-    feed_time, reach = F.col("feed.time"), duration(within_seconds)
-    matches = feed.join(
-        table,
-        (F.col("feed.impression_id") == F.col("table.impression_id"))
-        & (F.col("feed.lane") == F.col("table.lane"))
-        & (F.col("table.time") >= feed_time - reach)
-        & (F.col("table.time") <= feed_time + reach),
-    ).select(
-        "line_id",
-        "table.impression_id",
-        "advertiser_id",
-        F.col("feed.landed_at").alias("feed_landed_at"),
-        F.col("table.landed_at").alias("table_landed_at"),
-    )
-    return [start_append(matches, folder, every)]
-
-
-def _lanes(dealt: Collection[int], copied: Collection[int]) -> Column:
-    """One lane for a row whose id is hot on its own side, and all if it is hot on the other."""
-    return F.explode(
-        F.when(is_hot([_ID], dealt), F.array(F.spark_partition_id() % _LANES_PER_HOT_ID))
-        .when(is_hot([_ID], copied), F.sequence(F.lit(0), F.lit(_LANES_PER_HOT_ID - 1)))
-        .otherwise(F.array(F.lit(0)))
-    )
-
-
 def alert_table(spark: SparkSession, path: str) -> VersionedTable:
     """The alerts raised by ``start_delivery_alerts``. It only ever grows."""
     schema = "order_id bigint, milestone bigint, reached_at timestamp_ntz, delivered bigint"
@@ -115,7 +58,7 @@ def start_delivery_alerts(
     return [start_counted(deliveries, "order_id", table, _new_alerts, every)]
 
 
-def _new_alerts(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+def _new_alerts(batch: DataFrame, totals: DataFrame) -> DataFrame:
     count, delivered = F.col("count"), F.col("delivered")
 
     def with_total(rows: DataFrame, orders: OrderedGroups) -> DataFrame:
@@ -125,7 +68,8 @@ def _new_alerts(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     def is_passed(milestone: Column) -> Column:
         return (delivered - count < milestone) & (milestone <= delivered)
 
-    # An order's earlier total goes first, as an arrival without a time.
+    # What an order had before, its total less this batch, goes first as an arrival without a time.
+    earlier = totals.toDF("order_id", "count").union(batch.select("order_id", F.lit(-1)))
     history = batch.withColumn("count", F.lit(1)).unionByName(earlier, allowMissingColumns=True)
     return (
         in_ordered_groups(history, ["order_id"], "landed_at", with_total)

@@ -6,15 +6,17 @@ The job is started anew for each batch, so it also has to recover from its check
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.functions.text import matches_glob
+from feedmill.sources.files import reveal
 from feedmill.sources.lines import stream_lines
+from feedmill.sources.sinks import write_together
 from feedmill.streaming.sinks import await_all
 from feedmill.workspace import new_folder
 
@@ -29,12 +31,14 @@ def replay_tables(
 ) -> None:
     """Feed the tables to the job that ``start`` begins when given one stream for each."""
     spark = tables[0].sparkSession
-    folders = [new_folder(spark, "landing") for _ in tables]
-    for in_batch in _batches(tables, arrival, batches):
-        streams = []
-        for table, folder in zip(tables, folders):
-            table.where(in_batch).write.mode("append").parquet(folder)
-            streams.append(spark.readStream.schema(table.schema).parquet(folder))
+    folders = {new_folder(spark, "landing"): table for table in tables}
+    conditions = list(_batches(tables, arrival, batches))
+    parts = {folder: list(map(table.where, conditions)) for folder, table in folders.items()}
+    for _ in _land_in_turn(spark, parts, "parquet"):
+        streams = [
+            spark.readStream.schema(table.schema).parquet(f"{folder}/landed-*")
+            for folder, table in folders.items()
+        ]
         await_all(start(*streams))
 
 
@@ -44,16 +48,33 @@ def replay_files(
     pattern: str = "*",
     batches: int = BATCHES,
 ) -> None:
-    """Land a line table as text again, for the job that ``start`` begins when given its lines.
+    """Land the matching files of a line table as text again, for the job that ``start`` begins.
 
-    Each batch of the matching files lands as text files of Spark's own cutting, so that a large
-    file is written and read in parallel.
+    The text is cut into files of Spark's own choosing, so that a large one is written in parallel.
     """
-    folder = new_folder(lines.sparkSession, "landing")
+    spark = lines.sparkSession
+    folder = new_folder(spark, "landing")
     matching = lines.where(matches_glob("file_name", pattern))
-    for in_batch in _batches([matching], "landed_at", batches):
-        matching.where(in_batch).select("line").write.mode("append").text(folder)
-        await_all(start(stream_lines(lines.sparkSession, folder)))
+    conditions = _batches([matching], "landed_at", batches)
+    parts = [matching.where(in_batch).select("line") for in_batch in conditions]
+    for _ in _land_in_turn(spark, {folder: parts}, "text"):
+        await_all(start(stream_lines(spark, f"{folder}/landed-*")))
+
+
+def _land_in_turn(
+    spark: SparkSession, parts: Mapping[str, Sequence[DataFrame]], file_format: str
+) -> Iterator[int]:
+    """Write each folder's batches as drafts, then let one more of them land at every step."""
+    writes = [
+        partial(batch.write.save, f"{folder}/draft-{number}", file_format)
+        for folder, batches in parts.items()
+        for number, batch in enumerate(batches)
+    ]
+    write_together(spark, writes)
+    for number in range(max(map(len, parts.values()))):
+        for folder in parts:
+            reveal(spark, f"{folder}/draft-{number}", f"{folder}/landed-{number}")
+        yield number
 
 
 def _batches(tables: Sequence[DataFrame], arrival: str, batches: int) -> Iterator[Column]:

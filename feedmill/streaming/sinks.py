@@ -15,7 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedmill.operators.lookups import unique_by_key
 from feedmill.session import set_defaults
-from feedmill.sources.versioned import VersionedTable
+from feedmill.sources.versioned import VersionedTable, open_table
+from feedmill.workspace import materialize
 
 # State belongs on disk: Spark's default store keeps all of it on the executors' heaps.
 STATE_DEFAULTS = {
@@ -53,9 +54,14 @@ def start_append(stream: DataFrame, folder: str, every: str | None = None) -> St
     return scheduled(stream, f"{folder}/_checkpoint", every).format("parquet").start(folder)
 
 
+def has_batch(table: VersionedTable, batch_id: int) -> bool:
+    """Whether the table's notes say that the batch has been applied to it."""
+    return batch_id <= table.notes().get("batch_id", -1)
+
+
 def commit_once(table: VersionedTable, batch_id: int, change: Callable[[], Change]) -> None:
     """Apply a batch's change together with its id, unless the table already has that batch."""
-    if batch_id > table.notes().get("batch_id", -1):
+    if not has_batch(table, batch_id):
         rows, replacing = change()
         table.commit(rows, replacing, notes={"batch_id": batch_id})
 
@@ -81,24 +87,21 @@ def start_counted(
     new_rows: Callable[[DataFrame, DataFrame], DataFrame],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append ``new_rows(batch, earlier)`` of each batch to a table.
+    """Append ``new_rows(batch, totals)`` of each batch to a table.
 
-    ``earlier`` has the ``count`` of rows in all earlier batches for each of the batch's keys that
-    had any. The counts are a streaming aggregate whose updates travel along with the batch, so a
-    batch costs the same however long the history is, and a hot key is reduced before the shuffle.
+    ``totals`` has each non-null key of the batch with its ``total`` of rows in the stream so far.
+    It is a streaming aggregate whose updates travel along with the batch, so a batch costs the
+    same however long the history is, and a hot key is reduced before the shuffle.
     """
-    totals = stream.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("_total"))
-
-    def apply(both: DataFrame, batch_id: int) -> None:
-        batch = both.where(F.col("_total").isNull()).drop("_total")
-        before_batch = F.sum(F.coalesce("_total", F.lit(-1))).alias("count")
-        earlier = both.groupBy(key).agg(before_batch).where(F.col("count") > 0)
-        try:
-            # Running the batch is what saves the counts, so even a replayed one must run.
-            both.persist().count()
-            commit_once(table, batch_id, lambda: (new_rows(batch, earlier), ()))
-        finally:
-            both.unpersist()
+    total = F.col("total")
+    totals = stream.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("total"))
+
+    def apply(rows_and_totals: DataFrame, batch_id: int) -> None:
+        # Running the batch is what saves the totals, so even a replayed one must run.
+        both = materialize(rows_and_totals)
+        batch = both.where(total.isNull()).drop("total")
+        updated = both.where(total.isNotNull()).select(key, "total")
+        commit_once(table, batch_id, lambda: (new_rows(batch, updated), ()))
 
     with_totals = stream.unionByName(totals, allowMissingColumns=True)
     writer = scheduled(with_totals, f"{table.path}/_checkpoint", every)
@@ -135,7 +138,8 @@ class KeyedTable:
 
         It must not be skipped: running the batch is what saves the aggregate's state.
         """
-        self.log.commit(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        stamped = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self.log.commit(stamped, notes={"keys": list(self._keys)})
         appends = self.log.partitions()
         if crowded := [name for name in appends if len(appends[name]) >= self._compact_after]:
             self.log.commit(self._latest(crowded), replacing=crowded)
@@ -147,3 +151,11 @@ class KeyedTable:
 
     def _latest(self, partitions: Iterable[str] | None) -> DataFrame:
         return unique_by_key(self.log.read(partitions), self._keys, latest_by="batch_id")
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The present rows of any versioned or keyed table, whichever job keeps it."""
+    table = open_table(spark, path)
+    if keys := table.notes().get("keys"):
+        return unique_by_key(table.read(), keys, latest_by="batch_id").drop("batch_id")
+    return table.read()

@@ -56,6 +56,12 @@ def empty_dir(spark, tmp_path_factory):
     return write_warehouse(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_tables(), ()))
 
 
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request):
+    """Run a test on each of the three kinds of warehouse."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture(params=["small", "large"])
 def either_size(request, spark):
     """Run a test once as it is, and once down the paths that large, skewed data takes."""

@@ -1,8 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
 import datetime as dt
+import itertools
 import math
 import uuid
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -12,12 +14,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedmill.operators import skew
 from feedmill.sources.lines import LINE_SCHEMA
 from feedmill.sources.sinks import Outputs
+from feedmill.sources.versioned import VersionedTable
 from feedmill.sources.warehouse import ADVERTISER_TABLE_SCHEMA, impression_table_schema
 
 START = dt.datetime(2025, 2, 3)
@@ -32,6 +36,12 @@ def at(**offset):
     return START + dt.timedelta(**offset)
 
 
+def all_texts(characters, longest):
+    """Every text made of the characters, from the empty one up to the longest."""
+    sizes = range(longest + 1)
+    return ["".join(text) for size in sizes for text in itertools.product(characters, repeat=size)]
+
+
 def arrow_table(rows, schema):
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
@@ -101,6 +111,13 @@ def rows_of(result, *columns):
     return in_order((result.select(*columns) if columns else result).collect())
 
 
+def evaluate(spark, expression, values, data_type="string"):
+    """What a column function gives for each of the values, in their order."""
+    rows = frame(spark, list(enumerate(values)), f"no int, value {data_type}")
+    results = dict(rows.select("no", expression(rows.value)).collect())
+    return [results[no] for no in range(len(values))]
+
+
 def connect(data_dir):
     """An in-process DuckDB connection with a view for each table of the folder."""
     connection = duckdb.connect(config={"threads": 2})
@@ -160,6 +177,20 @@ def as_if_large(spark):
         yield
 
 
+@contextmanager
+def stopping_at_commit(number=1):
+    """Within the block, a job is killed when its data is written but that commit is not made."""
+    publish, calls = VersionedTable.publish, itertools.count(1)
+
+    def stop_or_publish(table, *arguments, **options):
+        if next(calls) == number:
+            raise Stopped
+        publish(table, *arguments, **options)
+
+    with patch.object(VersionedTable, "publish", stop_or_publish), pytest.raises(Stopped):
+        yield
+
+
 @contextmanager
 def started_together(request, parameter, check):
     """Start ``check`` for each value that the module's selected tests give a parameter.
@@ -182,3 +213,14 @@ def started_together(request, parameter, check):
 
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(spark, build):
+    """The share of a result's rows that its busiest final task produces, out of 32 tasks."""
+    uncoalesced = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, uncoalesced):
+        tasks = build().withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    return max(Counter(tasks).values()) / len(tasks)

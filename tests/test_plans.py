@@ -1,11 +1,12 @@
 """Every plan with a SQL statement returns what DuckDB computes from the same tables."""
 
+import re
 from contextlib import nullcontext
 
 import pytest
 
 from tests.stated_plans import STATEMENTS
-from tests.support import as_if_large, assert_matches_sql, started_together
+from tests.support import as_if_large, assert_matches_sql, plan_of, started_together
 
 # Each case names a warehouse, and says whether to treat it as too large to broadcast.
 CASES = {
@@ -22,7 +23,9 @@ def comparisons(request, spark):
     data_dir = request.getfixturevalue(warehouse)
 
     def compare(plan):
-        assert_matches_sql(plan(spark, data_dir), data_dir, STATEMENTS[plan])
+        result = plan(spark, data_dir)
+        assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", plan_of(result))
+        assert_matches_sql(result, data_dir, STATEMENTS[plan])
 
     with as_if_large(spark) if large else nullcontext():
         with started_together(request, "plan", compare) as futures:

@@ -1,4 +1,4 @@
-"""Commands for looking at plans, stored tables and schemas."""
+"""Commands for looking at plans, stored tables, quarantines and schemas."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.plans.registry import Plan, all_plans
 from feedmill.reports import schemas
+from feedmill.reports.feed_quality import quarantine_report
 from feedmill.sources.lines import read_lines
+from feedmill.sources.quarantine import Quarantine
 from feedmill.sources.schemas import load_schema, schema_to_json
 from feedmill.streaming.sinks import read_stored
 
@@ -30,6 +32,11 @@ def read_table(spark: SparkSession, table_folder: str, folder: str | None = None
     _deliver(read_stored(spark, table_folder), folder)
 
 
+def show_quarantine(spark: SparkSession, quarantine_folder: str, folder: str | None = None) -> None:
+    """Show why lines were rejected, per file and reason, or write all of that to a new folder."""
+    _deliver(quarantine_report(Quarantine(quarantine_folder).read(spark)), folder)
+
+
 def show_schema(spark: SparkSession, schema: str) -> None:
     """Check a schema, and print each field's name, type and mode as a schema file."""
     print(schema_to_json(load_schema(spark, schema)))

@@ -25,9 +25,8 @@ def archive_batch(spark: SparkSession, source: str, folder: str, stem: str = ARC
     name = F.concat(F.lit(f"{stem}."), format_time(F.max("landed_at"), STAMP_FORMAT))
     names = lines.groupBy("file_name").agg(name.alias("archive_name"))
     stamped = join_unique(lines, names, ["file_name"]).select(*_COLUMNS)
-    # Rebalancing gathers a stamp's lines into few files, yet splits a stamp that is very large.
-    balanced = stamped.hint("rebalance", "archive_name")
-    balanced.write.mode("append").partitionBy("archive_name").parquet(folder)
+    # A file's lines lie together, so each task meets only a few stamps and needs no shuffle.
+    stamped.write.mode("append").partitionBy("archive_name").parquet(folder)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.feeds import FIELDS_UP_TO_KEYS, raw_records, split_source
-from feedmill.layouts import ADVERTISER_ATTRIBUTES, COUNTRY_FIELDS, SOURCE_FIELDS
+from feedmill.feeds import FIELDS_UP_TO_KEYS, keyed_impressions, raw_records, split_source
+from feedmill.functions.delimited import split_fields
+from feedmill.layouts import ADVERTISER_ATTRIBUTES, COUNTRY_FIELDS, IMPRESSION_FIELDS, SOURCE_FIELDS
 from feedmill.operators.lookups import OnMiss, lookup, lookup_as_of, unique_by_key
 from feedmill.operators.records import accepted, key_by, name_fields
 from feedmill.sources.lines import read_lines
@@ -38,50 +39,76 @@ def enrich_impressions(
     With a ``stage_folder``, the three keyed inputs and the result of each lookup are written
     there too, for tracing a record through the job.
     """
-    parsed = [
-        split_source(read_lines(spark, impression_source), "impression", FIELDS_UP_TO_KEYS),
-        split_source(read_lines(spark, country_source), "country"),
-        split_source(read_lines(spark, advertiser_source), "advertiser"),
-    ]
-    quarantine.set_aside(*parsed)
-    impressions, countries, advertisers = map(prefixed_records, parsed, INPUT_KINDS)
-
-    with_country = join_countries(impressions.drop("line_id"), countries)
-    enriched = join_advertisers(with_country, advertisers)
+    impression_lines = read_lines(spark, impression_source)
+    country_lines = read_lines(spark, country_source)
+    advertiser_lines = read_lines(spark, advertiser_source)
+    quarantine.set_aside(
+        split_source(impression_lines, "impression", FIELDS_UP_TO_KEYS),
+        split_source(country_lines, "country"),
+        split_source(advertiser_lines, "advertiser"),
+    )
+    enrichment = LineEnrichment(impression_lines, country_lines, advertiser_lines)
     if stage_folder:
-        stages = (
-            key_by(impressions, "impression_countryid"),
-            key_by(countries, "country_countryid"),
-            key_by(advertisers, "advertiser_advertiserid"),
-            key_by(with_country, "impression_advertiserid"),
-            enriched,
+        write_stages(spark, enrichment.stages(), stage_folder)
+    outputs.write(enrichment.records())
+
+
+class LineEnrichment:
+    """Raw impression lines, looked up by the raw text of their country id and advertiser id.
+
+    The last dimension line with the id is used. A missing country leaves its fields null, and a
+    missing advertiser makes them ''. An impression stays one line of text until the lookups are
+    done: if the advertisers are too many to broadcast, that halves what has to be shuffled.
+    """
+
+    def __init__(
+        self, impression_lines: DataFrame, country_lines: DataFrame, advertiser_lines: DataFrame
+    ):
+        self._impressions = keyed_impressions(impression_lines)
+        self._countries = _prefixed_records(country_lines, "country")
+        self._advertisers = _prefixed_records(advertiser_lines, "advertiser")
+        self._with_country = lookup(
+            self._impressions,
+            self._countries,
+            "countryid",
+            "country_countryid",
+            latest_by="line_id",
+        )
+        self._with_advertiser = lookup(
+            self._with_country,
+            self._advertisers,
+            "advertiserid",
+            "advertiser_advertiserid",
+            latest_by="line_id",
+            on_miss=OnMiss.BLANK,
         )
-        write_stages(spark, dict(zip(STAGES, stages)), stage_folder)
-    outputs.write(enriched)
 
+    def records(self) -> DataFrame:
+        """The fields of each impression, its country and its advertiser, as ``<kind>_<field>``."""
+        return _with_named_fields(self._with_advertiser)
 
-def prefixed_records(parsed: DataFrame, kind: str) -> DataFrame:
-    """The ``line_id`` and the fields of a source's good lines, named ``<kind>_<field>``."""
-    return accepted(parsed).select("line_id", *name_fields(SOURCE_FIELDS[kind], f"{kind}_"))
+    def stages(self) -> dict[str, DataFrame]:
+        """The inputs and the result of each lookup, each keyed as the next lookup needs it."""
+        stages = (
+            key_by(_with_named_fields(self._impressions), "impression_countryid"),
+            key_by(self._countries, "country_countryid"),
+            key_by(self._advertisers, "advertiser_advertiserid"),
+            key_by(_with_named_fields(self._with_country), "impression_advertiserid"),
+            self.records(),
+        )
+        return dict(zip(STAGES, stages))
 
 
-def join_countries(impressions: DataFrame, countries: DataFrame) -> DataFrame:
-    """Add the last country line with the same id, as raw text. A miss leaves its fields null."""
-    return lookup(
-        impressions, countries, "impression_countryid", "country_countryid", latest_by="line_id"
-    )
+def _prefixed_records(lines: DataFrame, kind: str) -> DataFrame:
+    fields = name_fields(SOURCE_FIELDS[kind], f"{kind}_")
+    return accepted(split_source(lines, kind)).select("line_id", *fields)
 
 
-def join_advertisers(impressions: DataFrame, advertisers: DataFrame) -> DataFrame:
-    """Add the last advertiser line with the same id, as raw text. A miss makes its fields ''."""
-    return lookup(
-        impressions,
-        advertisers,
-        "impression_advertiserid",
-        "advertiser_advertiserid",
-        latest_by="line_id",
-        on_miss=OnMiss.BLANK,
-    )
+def _with_named_fields(impressions: DataFrame) -> DataFrame:
+    """The impression's own fields in place of its line, followed by what was looked up."""
+    found = [name for name in impressions.columns if name.startswith(("country_", "advertiser_"))]
+    split = impressions.withColumn("fields", split_fields("line"))
+    return split.select(*name_fields(IMPRESSION_FIELDS, "impression_"), *found)
 
 
 def with_current_advertiser(facts: DataFrame, advertisers: DataFrame) -> DataFrame:

@@ -32,16 +32,19 @@ def train_audiences(
     Users start out grouped by the commonest segment that they have. Unlike random seeds, that is
     repeatable and works on nearly orthogonal vectors, and each iteration can only improve on it.
     """
-    by_size = memberships.groupBy("segment").count().orderBy(F.desc("count"), "segment")
+    # Every iteration groups and joins by user, which is cheapest for short ids that lie together.
+    hashed = memberships.withColumn("user_id", F.xxhash64("user_id"))
+    examples = materialize(hashed.repartition("user_id"))
+    by_size = examples.groupBy("segment").count().orderBy(F.desc("count"), "segment")
     seeds = F.lit([row.segment for row in by_size.take(audiences - 1)]).cast("array<string>")
     seed_no = F.nullif(F.array_position(seeds, F.col("segment")), F.lit(0)) - 1
-    users = memberships.groupBy("user_id").agg(
+    users = examples.groupBy("user_id").agg(
         F.count("*").alias("segment_count"),
         F.coalesce(F.min(seed_no), F.lit(audiences - 1)).alias("cluster_id"),
     )
-    centres = _centres(memberships, users, audiences)
+    centres = _centres(examples, users, audiences)
     for _ in range(iterations):
-        centres = _centres(memberships, _nearest(memberships, centres), audiences)
+        centres = _centres(examples, _nearest(examples, centres), audiences)
     centres.write.parquet(folder)
 
 

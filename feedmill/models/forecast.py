@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import HOUR, duration, time_literal
+from feedmill.operators.grouping import sum_by_key
 from feedmill.operators.joins import join_unique
 from feedmill.workspace import materialize
 
 _SATURDAY = 5
+# A day that is further than this factor from the median day had a burst or an outage.
+_MAX_DAY_EFFECT = 1.25
 
 
 def forecast_traffic(impressions: DataFrame, day: dt.date, history_days: int = 6) -> DataFrame:
@@ -64,15 +67,22 @@ def _hourly_pattern(history: DataFrame, day: dt.date, history_days: int) -> Data
     is_weekend = day.weekday() >= _SATURDAY
     earlier = (day - dt.timedelta(back) for back in range(1, history_days + 1))
     alike = [other for other in earlier if (other.weekday() >= _SATURDAY) == is_weekend]
-    hours = history.groupBy("hour").agg(
-        F.sum("count").alias("all_days"),
-        F.sum(F.when(F.col("event_day").isin(alike), F.col("count"))).alias("alike_days"),
+    count, typical = F.col("count"), F.col("typical")
+    hours = (
+        sum_by_key(history, ["hour", "event_day"], ["count"])
+        .groupBy("hour")
+        .agg(
+            F.sum(count).alias("all_days"),
+            F.median(count).alias("typical"),
+            F.avg(F.when(F.col("event_day").isin(alike), count)).alias("alike"),
+        )
     )
-    alike_mean = F.col("alike_days") / max(len(alike), 1)
+    at_least = F.greatest(F.coalesce("alike", typical), typical / _MAX_DAY_EFFECT)
+    believable = F.least(at_least, typical * _MAX_DAY_EFFECT)
     return hours.select(
         "hour",
-        (F.col("all_days") / history.agg(F.sum("count")).scalar()).alias("share"),
-        (alike_mean / (F.col("all_days") / history_days)).alias("day_factor"),
+        (F.col("all_days") / history.agg(F.sum(count)).scalar()).alias("share"),
+        (believable / (F.col("all_days") / history_days)).alias("day_factor"),
     )
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.skew import shuffle_partitions
 from feedmill.workspace import materialize
 
 # How a name meets a candidate; a replaced character is marked by its position, from 1.
@@ -37,8 +36,8 @@ def match_within_one_edit(names: DataFrame, candidates: DataFrame) -> DataFrame:
 def _ways(rows: DataFrame, when_longer: int, when_shorter: int) -> DataFrame:
     """One row for each ``way``: a digest of the edit and of the text that both names share."""
     name, position = F.col("name"), F.col("_position")
-    # Each name turns into dozens of rows, so even a table that looks small needs every task.
-    spread = rows.repartition(shuffle_partitions(rows), "name")
+    # Each name turns into dozens of rows, so even a table that looks small needs every core.
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "name")
     cut = spread.withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(name))))
     shared = F.concat(F.left(name, position - 1), F.substr(name, position + 1))
     # Deleting any character of a run gives the same text, which must count only once.

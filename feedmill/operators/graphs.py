@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.joins import JoinSide, join_unique
+from feedmill.operators.skew import shuffle_partitions
 from feedmill.workspace import materialize, materialize_table
 
-_STEPS_PER_CHECKPOINT = 5
+# After six steps, loops of two and of three nodes are both back where they started.
+_STEPS_PER_CHECKPOINT = 6
+_LINKS_PER_TASK = 50_000
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -67,39 +72,53 @@ def page_rank(
     """
     out_weights = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("out"))
     measured = JoinSide(nodes.select("node").join(out_weights, "node", "left"))
-    count = max(measured.count, 1)
     links = materialize_table(_links(measured, edges))
-    teleport = (1 - damping) / count
+    if measured.fits_broadcast:
+        # No target has more links than there are nodes, and with them together no step shuffles.
+        tasks = min(links.count() // _LINKS_PER_TASK + 1, shuffle_partitions(links))
+        links = links.repartition(tasks, "target")
+    try:
+        links.persist().count()
+        scores = _settle(links, measured, damping, tolerance).where(F.col("node").isNotNull())
+    finally:
+        links.unpersist()
+    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+
+
+def _settle(links: DataFrame, nodes: JoinSide, damping: float, tolerance: float) -> DataFrame:
+    """Pass scores along the links until they stop moving."""
+    teleport = (1 - damping) / max(nodes.count, 1)
+    base = F.when(F.col("target").isNotNull(), teleport).otherwise(0.0)
+    new_score = (base + damping * F.sum(F.col("share") * F.col("score"))).alias("score")
+    from_node = F.col("source").eqNullSafe(F.col("node"))
 
     def step(scores: DataFrame) -> DataFrame:
-        known = F.broadcast(scores) if measured.fits_broadcast else scores
-        received = (
-            links.join(known, F.col("source").eqNullSafe(F.col("node")))
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("score")).alias("score"))
-        )
-        base = F.when(F.col("node").isNotNull(), teleport).otherwise(0.0)
-        return received.withColumn("score", base + damping * F.col("score"))
+        known = F.broadcast(scores) if nodes.fits_broadcast else scores
+        return links.join(known, from_node).groupBy("target").agg(new_score).toDF("node", "score")
 
     scores = links.where(F.col("source").isNull()).select("target", "share").toDF("node", "score")
-    # Every score is a positive mix of teleport shares. So once no score moves by more than a
-    # fraction of that share, each is within that same fraction of its limit.
-    change = 1.0
-    while change > teleport * tolerance / 2:
+    slowest_decay, last_change = damping**_STEPS_PER_CHECKPOINT, math.inf
+    while True:
         before = scores
         for _ in range(_STEPS_PER_CHECKPOINT):
             scores = step(scores)
         scores = materialize_table(scores)
-        change = _largest_change(before, scores)
-
-    real = scores.where(F.col("node").isNotNull())
-    return real.withColumn("score", F.col("score") / real.agg(F.sum("score")).scalar())
-
-
-def _largest_change(before: DataFrame, after: DataFrame) -> float:
-    signed = after.unionByName(before.withColumn("score", -F.col("score")))
-    changes = signed.groupBy("node").agg(F.abs(F.sum("score")).alias("change"))
-    return changes.agg(F.max("change")).first()[0]
+        change = _combine(scores, 1, before, -1).agg(F.max(F.abs("score"))).first()[0]
+        # Every score is a positive mix of teleport shares. So once no score moves by more than a
+        # fraction of that share, each is within that same fraction of its limit.
+        if change <= teleport * tolerance / 2:
+            return scores
+        # What circles in closed loops fades at just the damping rate, so jump ahead to its limit.
+        if change > 0.8 * slowest_decay * last_change:
+            ahead = slowest_decay / (1 - slowest_decay)
+            scores, change = _combine(scores, 1 + ahead, before, -ahead), math.inf
+        last_change = change
+
+
+def _combine(a: DataFrame, a_weight: float, b: DataFrame, b_weight: float) -> DataFrame:
+    """The weighted sum of two sets of scores."""
+    both = a.withColumn("weight", F.lit(a_weight)).union(b.withColumn("weight", F.lit(b_weight)))
+    return both.groupBy("node").agg(F.sum(F.col("weight") * F.col("score")).alias("score"))
 
 
 def _links(nodes: JoinSide, edges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from feedmill.operators.records import compute_once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_KEY = "_end"
+_END_KEY = "_end_of_line"
 
 
 def parse_json_lines(
@@ -26,38 +26,42 @@ def parse_json_lines(
     A key in ``values`` may be absent or hold anything, and is read as its string or else as
     compact JSON text, unless ``required_strings`` names it. Other keys are ignored.
 
-    Spark's typed reader turns numbers into strings without a word, so the line is checked in a
-    separate reading that keeps each value's JSON type.
+    Spark's typed reader turns numbers into strings without a word, so the keys that are checked
+    are read as variants, which keep their JSON types.
     """
-    shape = F.col("_shape")
-    reason = F.when(shape.isNull(), "not_a_json_object")
+    checked = {*required_strings, *arrays}
+    fields = [
+        T.StructField(key, T.VariantType() if key in checked else T.StringType())
+        for key in (*values, *arrays)
+    ]
+    parsed = F.col("_object")
+    reason = F.when(parsed.isNull(), "not_a_json_object")
     for key in required_strings:
-        reason = reason.when(~_is_string(shape[key]), f"bad_{key}")
+        reason = reason.when(~_is_string(parsed[key]), f"bad_{key}")
     for key in arrays:
-        all_strings = F.forall(shape[key].try_cast("array<variant>"), _is_string)
+        all_strings = F.forall(parsed[key].try_cast("array<variant>"), _is_string)
         reason = reason.when(~all_strings.eqNullSafe(True), f"bad_{key}")
 
-    schema = T.StructType(
-        [T.StructField(key, T.StringType()) for key in values]
-        + [T.StructField(key, T.ArrayType(T.StringType())) for key in arrays]
+    record = F.struct(
+        *(parsed[key].try_cast("string").alias(key) for key in values),
+        *(parsed[key].try_cast("array<string>").alias(key) for key in arrays),
     )
-    checked = _with_shape(lines, [*required_strings, *arrays]).withColumn("reason", reason)
-    record = F.from_json("line", schema, _STANDARD_JSON)
-    return compute_once(checked.drop("_shape"), "record", record)
+    with_object = _with_object(lines, fields)
+    return with_object.withColumns({"reason": reason, "record": record}).drop("_object")
 
 
-def _with_shape(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``_shape``: the keys' values as variants, or null unless the line is one object.
+def _with_object(lines: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
+    """Add ``_object``: a struct of the fields, or null unless the line is one JSON object.
 
     Spark's JSON parsers stop after the first value and overlook what follows it. So the line is
     parsed as the first item of an array, whose second item must turn out to be our end marker.
     """
     marker = F.xxhash64("line")
     wrapped = F.concat(F.lit("["), "line", F.lit(f',{{"{_END_KEY}":'), marker, F.lit("}]"))
-    item = T.StructType([T.StructField(key, T.VariantType()) for key in keys]).add(_END_KEY, "long")
-    parsed = compute_once(lines, "_items", F.from_json(wrapped, T.ArrayType(item), _STANDARD_JSON))
+    items = T.ArrayType(T.StructType([*fields, T.StructField(_END_KEY, T.LongType())]))
+    parsed = compute_once(lines, "_items", F.from_json(wrapped, items, _STANDARD_JSON))
     reaches_marker = F.get("_items", 1)[_END_KEY] == marker
-    return parsed.withColumn("_shape", F.when(reaches_marker, F.get("_items", 0))).drop("_items")
+    return parsed.withColumn("_object", F.when(reaches_marker, F.get("_items", 0))).drop("_items")
 
 
 def _is_string(value: Column) -> Column:

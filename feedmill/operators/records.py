@@ -132,8 +132,8 @@ def conform_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 def key_by(rows: DataFrame, name: str) -> DataFrame:
     """Put a copy of one column in front as ``key``, replacing any earlier key."""
-    others = [column(other) for other in rows.columns if other != "key"]
-    return rows.select(column(name).alias("key"), *others)
+    others = [_identifier(other) for other in rows.columns if other != "key"]
+    return rows.selectExpr(f"{_identifier(name)} AS key", *others)
 
 
 def explode_fields(rows: DataFrame, ids: Sequence[str]) -> DataFrame:

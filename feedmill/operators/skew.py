@@ -1,4 +1,4 @@
-"""Finding the keys that would overload one task."""
+"""Finding what would overload one task."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ SAMPLE_FRACTION = 0.02
 # A key with fewer rows than this is no burden, whatever its share.
 MIN_HOT_ROWS = 500
 
+_MERGE_GROUPS = 256
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session spreads a shuffle over."""
@@ -26,20 +28,25 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     There are at most twice as many as partitions. They come from a sample and only ever steer
     how rows are spread over tasks, never which rows come out.
     """
-    most = 2 * shuffle_partitions(rows)
-    busiest = (
+    sizes = (
         rows.select(*keys)
         .sample(SAMPLE_FRACTION, seed=0)
-        .select(F.xxhash64(*keys).alias("key"))
-        .rollup("key")
+        .groupBy(F.xxhash64(*keys).alias("key"))
         .agg(F.ceil(F.count("*") / SAMPLE_FRACTION).alias("size"))
-        .orderBy(F.desc("size"))
     )
-    sizes = dict(busiest.take(most + 1))
-    threshold = max(sizes.pop(None, 0) / most, MIN_HOT_ROWS)
-    return {key: size for key, size in sizes.items() if size >= threshold}
+    half_partition = sizes.agg(F.sum("size")).scalar() / (2 * shuffle_partitions(rows))
+    threshold = F.greatest(half_partition, F.lit(MIN_HOT_ROWS))
+    return dict(sizes.where(F.col("size") >= threshold).collect())
 
 
 def is_hot(keys: Sequence[str], hot_keys: Iterable[int]) -> Column:
     """Whether a row's key is among those that ``find_hot_keys`` returned."""
     return F.xxhash64(*keys).isin(sorted(hot_keys))
+
+
+def merge_group() -> Column:
+    """One of a few hundred groups of tasks, in which large sketches can be merged first.
+
+    Otherwise a single task would receive a sketch from every split of the input.
+    """
+    return F.spark_partition_id() % _MERGE_GROUPS

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedmill.feeds import feed_ids
 from feedmill.operators.bloom import build_filter, probe_filter
 from feedmill.operators.joins import join_unique
+from feedmill.operators.skew import merge_group
 
 # Base-2 logarithms of the sketch sizes, for standard errors of about 0.8% and 0.4%.
 _HLL_SIZE = 14
@@ -51,8 +52,11 @@ def approx_audience_overlap(impressions: DataFrame, sites: int = 20) -> DataFram
     by_size = visits.groupBy("site_domain").count().orderBy(F.desc("count"), "site_domain")
     sketches = (
         join_unique(visits, by_size.limit(sites), ["site_domain"], "semi")
-        .groupBy("site_domain")
+        .withColumn("group", merge_group())
+        .groupBy("site_domain", "group")
         .agg(F.theta_sketch_agg(F.xxhash64("user_id"), _THETA_SIZE).alias("users"))
+        .groupBy("site_domain")
+        .agg(F.theta_union_agg("users", _THETA_SIZE).alias("users"))
         .agg(F.sort_array(F.collect_list(F.struct("site_domain", "users"))).alias("sites"))
     )
     pairs = sketches.select("sites", F.posexplode("sites").alias("place", "b")).select(

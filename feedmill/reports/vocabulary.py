@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from feedmill.functions.text import explode_words
 from feedmill.jobs.words import count_words
 from feedmill.operators.ordering import top_per_group
+from feedmill.operators.skew import merge_group
 from feedmill.workspace import materialize
 
-# Sketches are merged in this many groups first, so that no task receives one from every split.
-_MERGE_GROUPS = 256
-
 
 def top_words_per_file(lines: DataFrame, count: int = 10) -> DataFrame:
     """Each file's commonest words. ``lift`` is a word's share there over its share everywhere."""
@@ -46,7 +44,7 @@ def approx_frequent_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     tracked = F.lit(12 * one_in)
     partial = (
         lines.select(explode_words("line").alias("word"))
-        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .withColumn("group", merge_group())
         .groupBy("group")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.feeds import FIELDS_UP_TO_KEYS, split_source
-from feedmill.jobs.enrich import INPUT_KINDS, join_advertisers, join_countries, prefixed_records
+from feedmill.jobs.enrich import INPUT_KINDS, LineEnrichment
 from feedmill.jobs.ingest import windowed_impressions
 from feedmill.jobs.words import count_words
 from feedmill.layouts import SOURCE_FIELDS
@@ -63,20 +63,15 @@ def start_enrich(
     lands applies from the next batch on. Only rejected impression lines are quarantined.
     """
 
-    def dimension(source: str, kind: str) -> DataFrame:
-        return prefixed_records(split_source(read_lines(table.spark, source), kind), kind)
-
-    def parse(rows: DataFrame) -> DataFrame:
-        return split_source(rows, "impression", FIELDS_UP_TO_KEYS)
-
     def enrich(batch: DataFrame) -> Change:
-        impressions = prefixed_records(parse(batch), "impression").drop("line_id")
-        with_country = join_countries(impressions, dimension(country_source, "country"))
-        return join_advertisers(with_country, dimension(advertiser_source, "advertiser")), ()
+        countries = read_lines(batch.sparkSession, country_source)
+        advertisers = read_lines(batch.sparkSession, advertiser_source)
+        return LineEnrichment(batch, countries, advertisers).records(), ()
 
+    rejects = rejected_lines(split_source(lines, "impression", FIELDS_UP_TO_KEYS))
     return [
         start_changes(lines, table, enrich, every),
-        start_append(rejected_lines(parse(lines)), quarantine_folder, every),
+        start_append(rejects, quarantine_folder, every),
     ]
 
 

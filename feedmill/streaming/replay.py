@@ -6,7 +6,7 @@ The job is started anew for each batch, so it also has to recover from its check
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.functions.text import matches_glob
+from feedmill.operators.skew import shuffle_partitions
 from feedmill.sources.files import reveal
 from feedmill.sources.lines import stream_lines
-from feedmill.sources.sinks import write_together
+from feedmill.sources.sinks import write_text, write_together
 from feedmill.streaming.sinks import await_all
 from feedmill.workspace import new_folder
 
 BATCHES = 3
 
+_ROWS_PER_STATE_STORE = 2_000_000
+
 
 def replay_tables(
     tables: Sequence[DataFrame],
@@ -30,16 +33,15 @@ def replay_tables(
     batches: int = BATCHES,
 ) -> None:
     """Feed the tables to the job that ``start`` begins when given one stream for each."""
-    spark = tables[0].sparkSession
-    folders = {new_folder(spark, "landing"): table for table in tables}
-    conditions = list(_batches(tables, arrival, batches))
-    parts = {folder: list(map(table.where, conditions)) for folder, table in folders.items()}
-    for _ in _land_in_turn(spark, parts, "parquet"):
-        streams = [
-            spark.readStream.schema(table.schema).parquet(f"{folder}/landed-*")
-            for folder, table in folders.items()
-        ]
-        await_all(start(*streams))
+
+    def write(rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def follow(spark: SparkSession, globs: Sequence[str]) -> Sequence[StreamingQuery]:
+        readers = (spark.readStream.schema(table.schema) for table in tables)
+        return start(*(reader.parquet(glob) for reader, glob in zip(readers, globs)))
+
+    _replay(tables, arrival, batches, write, follow)
 
 
 def replay_files(
@@ -52,41 +54,65 @@ def replay_files(
 
     The text is cut into files of Spark's own choosing, so that a large one is written in parallel.
     """
-    spark = lines.sparkSession
-    folder = new_folder(spark, "landing")
+
+    def follow(spark: SparkSession, globs: Sequence[str]) -> Sequence[StreamingQuery]:
+        return start(stream_lines(spark, globs[0]))
+
     matching = lines.where(matches_glob("file_name", pattern))
-    conditions = _batches([matching], "landed_at", batches)
-    parts = [matching.where(in_batch).select("line") for in_batch in conditions]
-    for _ in _land_in_turn(spark, {folder: parts}, "text"):
-        await_all(start(stream_lines(spark, f"{folder}/landed-*")))
-
-
-def _land_in_turn(
-    spark: SparkSession, parts: Mapping[str, Sequence[DataFrame]], file_format: str
-) -> Iterator[int]:
-    """Write each folder's batches as drafts, then let one more of them land at every step."""
-    writes = [
-        partial(batch.write.save, f"{folder}/draft-{number}", file_format)
-        for folder, batches in parts.items()
-        for number, batch in enumerate(batches)
+    _replay([matching], "landed_at", batches, write_text, follow)
+
+
+def _replay(
+    tables: Sequence[DataFrame],
+    arrival: str,
+    batches: int,
+    write: Callable[[DataFrame, str], None],
+    follow: Callable[[SparkSession, Sequence[str]], Sequence[StreamingQuery]],
+) -> None:
+    """Write all batches as drafts at once, then let them land one by one."""
+    spark = tables[0].sparkSession
+    times = reduce(DataFrame.union, (table.select(arrival) for table in tables))
+    row_count, conditions = _cut_into_batches(times, batches)
+    folders = [new_folder(spark, "landing") for _ in tables]
+    drafts = [
+        partial(write, table.where(in_batch), f"{folder}/draft-{number}")
+        for table, folder in zip(tables, folders)
+        for number, in_batch in enumerate(conditions)
     ]
-    write_together(spark, writes)
-    for number in range(max(map(len, parts.values()))):
-        for folder in parts:
+    write_together(spark, drafts)
+
+    needed = max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_STATE_STORE)
+    session = _stream_session(spark, min(needed, shuffle_partitions(times)))
+    for number in range(len(conditions)):
+        for folder in folders:
             reveal(spark, f"{folder}/draft-{number}", f"{folder}/landed-{number}")
-        yield number
+        await_all(follow(session, [f"{folder}/landed-*" for folder in folders]))
 
 
-def _batches(tables: Sequence[DataFrame], arrival: str, batches: int) -> Iterator[Column]:
-    """Conditions on the arrival time that cut the rows into about equally large batches."""
+def _cut_into_batches(times: DataFrame, batches: int) -> tuple[int, list[Column]]:
+    """The number of arrival times, and conditions that cut them into about equal batches."""
     if batches < 2:
         raise ValueError("a replay needs at least two batches")
-    times = reduce(DataFrame.union, (table.select(arrival) for table in tables))
+    [arrival] = times.schema
     fractions = [number / batches for number in range(1, batches)]
-    cuts = times.agg(F.percentile_approx(arrival, fractions, 100).cast("array<string>")).first()[0]
-    not_yet_sent = F.lit(True)
+    quantiles = F.percentile_approx(arrival.name, fractions, 100).cast("array<string>")
+    row_count, cuts = times.agg(F.count("*"), quantiles).first()
+
+    conditions, not_yet_sent = [], F.lit(True)
     for cut in cuts or []:
-        is_due = F.col(arrival) <= F.lit(cut).cast(times.schema[arrival].dataType)
-        yield not_yet_sent & is_due
+        is_due = F.col(arrival.name) <= F.lit(cut).cast(arrival.dataType)
+        conditions.append(not_yet_sent & is_due)
         not_yet_sent = ~is_due
-    yield not_yet_sent
+    return row_count, [*conditions, not_yet_sent]
+
+
+def _stream_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session like the caller's, but with shuffle partitions that suit the replay.
+
+    A stream opens one state store per partition at every start, however few rows there are.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session

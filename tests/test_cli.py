@@ -152,10 +152,12 @@ def test_a_plan_is_run_by_name(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), odd_dir, loading_sql.LOADED_COUNTRIES)
 
 
-def test_a_strict_failure_ends_with_a_message(spark, tmp_path):
+def test_a_strict_failure_ends_with_a_message(spark, tmp_path, capsys):
     source = write_lines(tmp_path / "countries.csv", ["1,AA"])
     with pytest.raises(SystemExit, match="too_short in countries.csv"):
         run(f"load-countries --source {source} --folder {{out}}/x {REJECTS} --strict", out=tmp_path)
+    run(f"show-quarantine {REJECTS}", out=tmp_path)
+    assert "|countries.csv|too_short|    1|" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(

@@ -124,6 +124,13 @@ def test_the_day_itself_does_not_influence_its_forecast(spark, odd_dir):
     assert all(0 <= value < math.inf for value in seen)
 
 
+def test_a_burst_on_saturday_is_not_taken_for_a_weekend_effect(spark):
+    hours = [at(days=day, hours=hour) for day in (0, 1, 2, 3, 4, *[5] * 9) for hour in range(24)]
+    rows = impression_frame(spark, [impression(hour, country_id="1") for hour in hours])
+    sunday = forecast.forecast_traffic(rows, estimates.FORECAST_DAY)
+    assert rows_of(sunday, "forecast") == [(pytest.approx(1, abs=0.3),)] * 24
+
+
 def segments_by_user(data_dir):
     pieces = "SELECT user_id, unnest(string_split(custom_targeting, ';')) AS piece FROM impressions"
     statement = f"""SELECT user_id, list(piece[5:]) FROM ({pieces})

@@ -5,10 +5,14 @@ from __future__ import annotations
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from feedmill.cli.commands import COMMANDS
 from feedmill.cli.options import build_parser, job_arguments
 from feedmill.session import build_session
-from feedmill.sources.quarantine import RejectedLineError
+
+# A wrong path, schema or line needs a message rather than a stack trace.
+_USER_ERRORS = (AnalysisException, FileExistsError, FileNotFoundError, ValueError)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -25,5 +29,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["spark"] = build_session(f"feedmill {options.command}", dict(options.conf))
     try:
         job(**arguments)
-    except RejectedLineError as error:
+    except _USER_ERRORS as error:
         sys.exit(f"feedmill: {error}")

@@ -12,6 +12,7 @@ from feedmill.jobs import impressions as impression_jobs
 from feedmill.sources.lines import read_lines
 from feedmill.sources.quarantine import Quarantine
 from feedmill.sources.schemas import impression_feed_schema
+from feedmill.sources.versioned import VersionedTable
 from feedmill.sources.warehouse import advertisers_at, impressions_at
 
 
@@ -28,7 +29,8 @@ def store_impressions(spark: SparkSession, impressions: str, table_folder: str)
 
 def restate_day(spark: SparkSession, table_folder: str, day: dt.date) -> None:
     """Rid one day of a stored impression table of its repeats."""
-    impression_jobs.restate_day(impression_jobs.impression_table(spark, table_folder), day)
+    table = _existing(impression_jobs.impression_table(spark, table_folder))
+    impression_jobs.restate_day(table, day)
 
 
 def merge_feed(spark: SparkSession, source: str, table_folder: str, quarantine: Quarantine) -> None:
@@ -76,5 +78,11 @@ def append_enriched(
 
 def backfill_advertisers(spark: SparkSession, advertisers: str, table_folder: str) -> None:
     """Repair the stored impressions whose advertiser was loaded only after them."""
-    table = enrich.enriched_table(spark, table_folder)
+    table = _existing(enrich.enriched_table(spark, table_folder))
     enrich.backfill_advertisers(table, advertisers_at(spark.read, advertisers))
+
+
+def _existing(table: VersionedTable) -> VersionedTable:
+    if table.version == 0:
+        raise FileNotFoundError(f"no table has been committed at {table.path}")
+    return table

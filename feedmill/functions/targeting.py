@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 def targeting_pairs(targeting: Column | str) -> Column:
     """The distinct ``key=value`` pieces that have a key."""
-    return F.array_distinct(F.regexp_extract_all(targeting, F.lit("(?:^|;)([^;=]++=[^;]*+)"), 1))
+    return _from_pieces(targeting, "([^;=]++=[^;]*+)")
 
 
 def audience_segments(targeting: Column | str) -> Column:
     """The distinct, non-empty values of the key ``aud``."""
-    return F.array_distinct(F.regexp_extract_all(targeting, F.lit("(?:^|;)aud=([^;]++)"), 1))
+    return _from_pieces(targeting, "aud=([^;]++)")
+
+
+def _from_pieces(targeting: Column | str, pattern: str) -> Column:
+    """The distinct texts that the pattern's group takes at the start of a piece."""
+    pieces = F.concat(F.lit(";"), targeting)
+    return F.array_distinct(F.regexp_extract_all(pieces, F.lit(f";{pattern}"), 1))

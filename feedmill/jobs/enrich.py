@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmill.feeds import FIELDS_UP_TO_KEYS, keyed_impressions, raw_records, split_source
 from feedmill.functions.delimited import split_fields
-from feedmill.layouts import ADVERTISER_ATTRIBUTES, COUNTRY_FIELDS, IMPRESSION_FIELDS, SOURCE_FIELDS
+from feedmill.layouts import ADVERTISER_ATTRIBUTES, COUNTRY_FIELDS, SOURCE_FIELDS
 from feedmill.operators.lookups import OnMiss, lookup, lookup_as_of, unique_by_key
 from feedmill.operators.records import accepted, key_by, name_fields
 from feedmill.sources.lines import read_lines
@@ -47,68 +47,58 @@ def enrich_impressions(
         split_source(country_lines, "country"),
         split_source(advertiser_lines, "advertiser"),
     )
-    enrichment = LineEnrichment(impression_lines, country_lines, advertiser_lines)
+    enriched = enrich_lines(impression_lines, country_lines, advertiser_lines)
     if stage_folder:
-        write_stages(spark, enrichment.stages(), stage_folder)
-    outputs.write(enrichment.records())
+        impressions = keyed_impressions(impression_lines)
+        with_country = _look_up(impressions, country_lines, "country", OnMiss.NULL)
+        stages = (
+            key_by(_named(impressions), "impression_countryid"),
+            key_by(_dimension(country_lines, "country"), "country_countryid"),
+            key_by(_dimension(advertiser_lines, "advertiser"), "advertiser_advertiserid"),
+            key_by(_named(with_country, "country"), "impression_advertiserid"),
+            enriched,
+        )
+        write_stages(spark, dict(zip(STAGES, stages)), stage_folder)
+    outputs.write(enriched)
 
 
-class LineEnrichment:
-    """Raw impression lines, looked up by the raw text of their country id and advertiser id.
+def enrich_lines(
+    impression_lines: DataFrame, country_lines: DataFrame, advertiser_lines: DataFrame
+) -> DataFrame:
+    """Each good impression line's fields, followed by those of its country and its advertiser.
 
-    The last dimension line with the id is used. A missing country leaves its fields null, and a
-    missing advertiser makes them ''. An impression stays one line of text until the lookups are
-    done: if the advertisers are too many to broadcast, that halves what has to be shuffled.
+    Ids match as raw text, and the last line with an id is used. A missing country leaves its
+    fields null, and a missing advertiser makes them ''.
+
+    The advertisers may be too many to broadcast. They are looked up first, while an impression is
+    still a single line of text, so that as little as possible would have to be shuffled.
     """
+    found = (
+        keyed_impressions(impression_lines)
+        .transform(_look_up, advertiser_lines, "advertiser", OnMiss.BLANK)
+        .transform(_look_up, country_lines, "country", OnMiss.NULL)
+    )
+    return _named(found, "country", "advertiser")
 
-    def __init__(
-        self, impression_lines: DataFrame, country_lines: DataFrame, advertiser_lines: DataFrame
-    ):
-        self._impressions = keyed_impressions(impression_lines)
-        self._countries = _prefixed_records(country_lines, "country")
-        self._advertisers = _prefixed_records(advertiser_lines, "advertiser")
-        self._with_country = lookup(
-            self._impressions,
-            self._countries,
-            "countryid",
-            "country_countryid",
-            latest_by="line_id",
-        )
-        self._with_advertiser = lookup(
-            self._with_country,
-            self._advertisers,
-            "advertiserid",
-            "advertiser_advertiserid",
-            latest_by="line_id",
-            on_miss=OnMiss.BLANK,
-        )
 
-    def records(self) -> DataFrame:
-        """The fields of each impression, its country and its advertiser, as ``<kind>_<field>``."""
-        return _with_named_fields(self._with_advertiser)
+def prefixed_names(*kinds: str) -> list[str]:
+    """The sources' fields as ``<kind>_<field>``, which keeps them apart in a joined record."""
+    return [f"{kind}_{name}" for kind in kinds for name in SOURCE_FIELDS[kind]]
 
-    def stages(self) -> dict[str, DataFrame]:
-        """The inputs and the result of each lookup, each keyed as the next lookup needs it."""
-        stages = (
-            key_by(_with_named_fields(self._impressions), "impression_countryid"),
-            key_by(self._countries, "country_countryid"),
-            key_by(self._advertisers, "advertiser_advertiserid"),
-            key_by(_with_named_fields(self._with_country), "impression_advertiserid"),
-            self.records(),
-        )
-        return dict(zip(STAGES, stages))
+
+def _dimension(lines: DataFrame, kind: str) -> DataFrame:
+    return accepted(split_source(lines, kind)).select("line_id", *name_fields(prefixed_names(kind)))
 
 
-def _prefixed_records(lines: DataFrame, kind: str) -> DataFrame:
-    fields = name_fields(SOURCE_FIELDS[kind], f"{kind}_")
-    return accepted(split_source(lines, kind)).select("line_id", *fields)
+def _look_up(impressions: DataFrame, lines: DataFrame, kind: str, on_miss: OnMiss) -> DataFrame:
+    keys = f"{kind}id", f"{kind}_{kind}id"
+    return lookup(impressions, _dimension(lines, kind), *keys, latest_by="line_id", on_miss=on_miss)
 
 
-def _with_named_fields(impressions: DataFrame) -> DataFrame:
-    """The impression's own fields in place of its line, followed by what was looked up."""
-    found = [name for name in impressions.columns if name.startswith(("country_", "advertiser_"))]
+def _named(impressions: DataFrame, *looked_up: str) -> DataFrame:
+    """The impression's own fields in place of its line, followed by those that were looked up."""
     split = impressions.withColumn("fields", split_fields("line"))
-    return split.select(*name_fields(IMPRESSION_FIELDS, "impression_"), *found)
+    return split.select(*name_fields(prefixed_names("impression")), *prefixed_names(*looked_up))
 
 
 def with_current_advertiser(facts: DataFrame, advertisers: DataFrame) -> DataFrame:

@@ -70,6 +70,8 @@ def impression_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def restate_day(table: VersionedTable, day: dt.date) -> None:
     """Replace one day by the first delivery of each of its records. Other days are not touched."""
+    if day.isoformat() not in table.partitions():
+        return
     rows = table.read([day.isoformat()])
     record = [name for name in rows.columns if name != "landed_at"]
     first_deliveries = rows.groupBy(*record).agg(F.min("landed_at").alias("landed_at"))

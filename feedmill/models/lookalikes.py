@@ -62,5 +62,5 @@ def _user_traits(impressions: DataFrame) -> DataFrame:
     segment = F.explode(audience_segments("custom_targeting")).alias("value")
     segments = impressions.select("user_id", F.lit("segment").alias("kind"), segment)
     sites = impressions.select("user_id", F.lit("site"), "site_domain").dropna()
-    trait = F.concat_ws(":", "kind", "value").alias("trait")
+    trait = F.xxhash64("kind", "value").alias("trait")
     return segments.union(sites).select("user_id", trait).distinct()

@@ -15,6 +15,7 @@ from feedmill.workspace import materialize
 DEFAULT_BROADCAST_LIMIT = "64m"
 
 _BYTES_PER_CELL = 16
+_HASHED_BYTES_PER_TASK = 32 * 2**20
 _MAX_COPIES_OF_HOT_KEY = 2048
 _UNITS = ("", "k", "m", "g", "t", "p")
 
@@ -37,8 +38,8 @@ class JoinSide:
         self.rows = materialize(rows)
         text_bytes = F.sum(F.octet_length(F.struct("*").cast("string")))
         self.count, measured = self.rows.agg(F.count("*"), text_bytes).first()
-        size = (measured or 0) + self.count * len(rows.columns) * _BYTES_PER_CELL
-        self.fits_broadcast = size <= broadcast_limit(rows.sparkSession)
+        self.size = (measured or 0) + self.count * len(rows.columns) * _BYTES_PER_CELL
+        self.fits_broadcast = self.size <= broadcast_limit(rows.sparkSession)
 
     def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """``facts`` joined to this side on equally named keys: left, inner, semi or anti."""
@@ -52,8 +53,15 @@ class JoinSide:
         every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, copies - 1).otherwise(0)))
         # Equal keys hash alike only if they have the same type.
         alike = {key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys}
-        copied = self.rows.withColumns(alike).withColumn("_salt", every_salt).hint("merge")
-        return facts.withColumn("_salt", salt).join(copied, [*keys, "_salt"], how).drop("_salt")
+        copied = self.rows.withColumns(alike).withColumn("_salt", every_salt)
+        salted = facts.withColumn("_salt", salt)
+        return salted.join(copied.hint(self._strategy()), [*keys, "_salt"], how).drop("_salt")
+
+    def _strategy(self) -> str:
+        """A hash join spares the facts a sort but cannot spill, so a task's share must be small."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        share = self.size / min(shuffle_partitions(self.rows), cores)
+        return "shuffle_hash" if share <= _HASHED_BYTES_PER_TASK else "merge"
 
 
 def join_unique(

@@ -8,13 +8,15 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.joins import join_unique
+from feedmill.operators.joins import JoinSide, join_unique
 from feedmill.operators.ordering import row_index
 from feedmill.operators.records import column
 from feedmill.workspace import materialize
 
 VERSIONS_PER_PAGE = 64
 
+_ONLY_PAGE = -1
+
 
 class OnMiss(Enum):
     """What a lookup does with a fact whose key is null or not in the dimension."""
@@ -97,19 +99,28 @@ def lookup_as_of(
 
     ``versions`` has one row per key and ``valid_from``. A short history travels as one sorted
     array, which makes this a many-to-one join in which facts are never sorted or multiplied.
-    Longer histories are cut into pages, and the same lookup first finds each fact's page.
+    A long history is cut into pages, and the same lookup first finds each fact's page among the
+    far fewer page starts.
     """
-    longest = versions.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if longest <= VERSIONS_PER_PAGE:
+    versions = materialize(versions)
+    long_histories = versions.groupBy(*keys).count().where(F.col("count") > VERSIONS_PER_PAGE)
+    longest = long_histories.agg(F.max("count")).first()[0]
+    if longest is None:
         return _search_page(facts, versions, keys, time, valid_from)
 
-    page = f"_page_of_{longest}"
-    numbered = row_index(versions, [*keys, valid_from], page)
-    paged = materialize(numbered.withColumn(page, F.floor(F.col(page) / VERSIONS_PER_PAGE)))
+    page, long_keys = f"_page_of_{longest}", JoinSide(long_histories.select(*keys))
+    numbered = row_index(long_keys.join_to(versions, keys, "semi"), [*keys, valid_from], page)
+    paged = numbered.withColumn(page, F.floor(F.col(page) / VERSIONS_PER_PAGE))
+    whole = long_keys.join_to(versions, keys, "anti").withColumn(page, F.lit(_ONLY_PAGE))
+
     page_starts = paged.groupBy(*keys, page).agg(F.min(valid_from).alias(valid_from))
-    located = lookup_as_of(facts, page_starts, keys, time, valid_from)
-    located = located.withColumn(page, F.col("version")[page]).drop("version")
-    return _search_page(located, paged, [*keys, page], time, valid_from).drop(page)
+    located = (
+        lookup_as_of(facts, page_starts, keys, time, valid_from)
+        .withColumn(page, F.coalesce(F.col("version")[page], F.lit(_ONLY_PAGE)))
+        .drop("version")
+    )
+    pages = paged.unionByName(whole)
+    return _search_page(located, pages, [*keys, page], time, valid_from).drop(page)
 
 
 def _search_page(

@@ -143,24 +143,32 @@ FROM (SELECT user_id, unnest(list_distinct(string_split(custom_targeting, ';')))
 WHERE strpos(piece, '=') > 1 GROUP BY ALL
 """
 
-FREQUENT_SEGMENT_SETS = """
-WITH RECURSIVE pieces AS (
+_IS_FREQUENT = """count(*) OVER (PARTITION BY items)
+    >= (SELECT greatest(5, count(DISTINCT user_id) / 500) FROM usual)"""
+
+_LARGER_SETS = ", ".join(
+    f"""sets_of_{size} AS (
+    SELECT user_id, list_append(fewer, segment) AS items
+    FROM sets_of_{size - 1} smaller(user_id, fewer) JOIN usual USING (user_id)
+    WHERE segment > fewer[-1] QUALIFY {_IS_FREQUENT})"""
+    for size in (2, 3, 4)
+)
+
+FREQUENT_SEGMENT_SETS = f"""
+WITH pieces AS (
     SELECT user_id, count(*) OVER (PARTITION BY user_id) AS user_rows,
            unnest(list_distinct(string_split(custom_targeting, ';'))) AS piece
     FROM impressions WHERE user_id IS NOT NULL
 ), usual AS (
     SELECT user_id, substr(piece, 5) AS segment FROM pieces WHERE piece LIKE 'aud=_%'
     GROUP BY ALL HAVING 2 * count(*) >= max(user_rows)
-), held(user_id, segments, set_size, last_segment) AS (
-    SELECT user_id, segment, 1, segment FROM usual
-    UNION ALL
-    SELECT user_id, segments || ';' || segment, set_size + 1, segment
-    FROM held JOIN usual USING (user_id) WHERE segment > last_segment AND set_size < 4
-)
-SELECT segments, set_size, count(*) AS users,
+), sets_of_1 AS (
+    SELECT user_id, [segment] AS items FROM usual QUALIFY {_IS_FREQUENT}
+), {_LARGER_SETS}
+SELECT array_to_string(items, ';') AS segments, len(items)::INTEGER AS set_size, count(*) AS users,
        count(*) / (SELECT count(DISTINCT user_id) FROM usual) AS support
-FROM held GROUP BY segments, set_size
-HAVING count(*) >= 5 AND 500 * count(*) >= (SELECT count(DISTINCT user_id) FROM usual)
+FROM (FROM sets_of_1 UNION ALL FROM sets_of_2 UNION ALL FROM sets_of_3 UNION ALL FROM sets_of_4)
+GROUP BY items
 """
 
 RESERVE_PRICE_BY_BUYER = f"""

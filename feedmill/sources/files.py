@@ -29,9 +29,18 @@ def file_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make the folder unless it exists, and return its absolute path."""
+    file_system, folder = _resolve(spark, path)
+    file_system.mkdirs(folder)
+    return file_system.makeQualified(folder).toString()
+
+
 def read_file(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, source = _resolve(spark, path)
+    if not file_system.exists(source):
+        raise FileNotFoundError(f"there is no file {path}")
     with closing(file_system.open(source)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
@@ -39,7 +48,7 @@ def read_file(spark: SparkSession, path: str) -> str:
 def create_file(spark: SparkSession, path: str, content: str) -> None:
     """Make a new file appear with all its content at once. An existing file is an error."""
     if file_exists(spark, path):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} already exists")
     draft_path = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
     file_system, draft = _resolve(spark, draft_path)
     with closing(file_system.create(draft, False)) as stream:
@@ -52,4 +61,4 @@ def reveal(spark: SparkSession, draft_path: str, path: str) -> None:
     file_system, draft = _resolve(spark, draft_path)
     _, target = _resolve(spark, path)
     if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} already exists")

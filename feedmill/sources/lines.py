@@ -99,15 +99,16 @@ def _read_text(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
 
     The files are laid end to end in path order, and that stretch is cut into slots far smaller
     than a split. The slot in which a split starts orders it among the others, and a task reads a
-    split's lines in order. The windows see only the listing, which has one row per file.
+    split's lines in order. The window sees only the listing, which has one row per file.
     """
     listing = spark.read.format("binaryFile").load(path).where(wanted)
-    slot_bytes = F.floor(F.sum("length").over(Window.partitionBy()) / _SLOTS) + 1
+    slot_bytes = F.floor(listing.agg(F.sum("length")).scalar() / _SLOTS) + 1
     slots = F.floor(F.col("length") / F.col("slot_bytes")) + 1
+    end_to_end = Window.partitionBy("slot_bytes").orderBy("file_path")
     files = (
         listing.select("_metadata.file_path", "length", *_origin())
         .withColumn("slot_bytes", slot_bytes)
-        .withColumn("first_slot", F.sum(slots).over(Window.orderBy("file_path")) - slots)
+        .withColumn("first_slot", F.sum(slots).over(end_to_end) - slots)
     )
 
     text = spark.read.text(path).where(wanted)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from feedmill.functions.delimited import join_fields
 from feedmill.functions.values import TIME_FORMAT, format_value
 from feedmill.operators.records import column
+from feedmill.sources.files import make_folder
 
 DESTINATIONS = ("file", "table", "both")
 
@@ -81,6 +82,15 @@ def append_table(records: DataFrame, table: str, location: str | None = None) ->
     _arranged_for_table(records, table, location).write.insertInto(table)
 
 
+def table_folder(spark: SparkSession, table: str, location: str | None) -> str | None:
+    """Where a table goes if it has to be created; None leaves the choice to the catalog."""
+    forgets_tables = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if location is None and forgets_tables and "." not in table:
+        # Left to itself, Spark would refuse this folder if an earlier session has put rows in it.
+        location = f"{spark.conf.get('spark.sql.warehouse.dir')}/{table.lower()}"
+    return location and make_folder(spark, location)
+
+
 def _arranged_for_table(records: DataFrame, table: str, location: str | None) -> DataFrame:
     """The records in the column order of the table, which is created if it is missing.
 
@@ -89,7 +99,8 @@ def _arranged_for_table(records: DataFrame, table: str, location: str | None) ->
     """
     spark = records.sparkSession
     if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, path=location, source="parquet", schema=records.schema)
+        path = table_folder(spark, table, location)
+        spark.catalog.createTable(table, path, source="parquet", schema=records.schema)
     stored = spark.table(table).columns
     if stored == records.columns:
         return records

@@ -12,6 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from feedmill.operators.records import conform_columns
 from feedmill.sources.files import create_file, file_exists, list_names, read_file
 
 _PARTITION = "part"
@@ -120,6 +121,8 @@ class VersionedTable:
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return conform_columns(self.spark.range(0).drop("id"), self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _manifest(self, version: int) -> dict[str, Any]:

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.feeds import FIELDS_UP_TO_KEYS, split_source
-from feedmill.jobs.enrich import INPUT_KINDS, LineEnrichment
+from feedmill.jobs.enrich import INPUT_KINDS, enrich_lines, prefixed_names
 from feedmill.jobs.ingest import windowed_impressions
 from feedmill.jobs.words import count_words
-from feedmill.layouts import SOURCE_FIELDS
 from feedmill.operators.records import accepted, string_schema
 from feedmill.sources.lines import read_lines
 from feedmill.sources.quarantine import rejected_lines
-from feedmill.sources.sinks import JSON_OPTIONS, Outputs
+from feedmill.sources.sinks import JSON_OPTIONS, Outputs, table_folder
 from feedmill.sources.versioned import VersionedTable
 from feedmill.streaming.sinks import Change, KeyedTable, scheduled, start_append, start_changes
 
@@ -38,15 +37,15 @@ def start_ingest(
         queries.append(writer.format("json").options(**JSON_OPTIONS).start(outputs.folder))
     if outputs.to_table:
         writer = scheduled(records, f"{checkpoint}/table", every).format("parquet")
-        location = {"path": outputs.table_location} if outputs.table_location else {}
-        queries.append(writer.toTable(outputs.table, **location))
+        if path := table_folder(lines.sparkSession, outputs.table, outputs.table_location):
+            writer = writer.option("path", path)
+        queries.append(writer.toTable(outputs.table))
     return queries
 
 
 def enriched_line_table(spark: SparkSession, path: str) -> VersionedTable:
     """The 62 text columns of enriched impression lines. The table only ever grows."""
-    names = [f"{kind}_{name}" for kind in INPUT_KINDS for name in SOURCE_FIELDS[kind]]
-    return VersionedTable(spark, path, string_schema(names))
+    return VersionedTable(spark, path, string_schema(prefixed_names(*INPUT_KINDS)))
 
 
 def start_enrich(
@@ -66,7 +65,7 @@ def start_enrich(
     def enrich(batch: DataFrame) -> Change:
         countries = read_lines(batch.sparkSession, country_source)
         advertisers = read_lines(batch.sparkSession, advertiser_source)
-        return LineEnrichment(batch, countries, advertisers).records(), ()
+        return enrich_lines(batch, countries, advertisers), ()
 
     rejects = rejected_lines(split_source(lines, "impression", FIELDS_UP_TO_KEYS))
     return [

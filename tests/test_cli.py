@@ -175,6 +175,20 @@ def test_wrong_options_are_refused(capsys, command, complaint):
     assert complaint in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        (f"restate-day --day 2025-02-05 {TABLE}", "no table has been committed"),
+        ("word-count-text --source {out}/in --folder {out}/words", "Path does not exist"),
+        ("show-schema --schema {out}/schema.json", "there is no file"),
+    ],
+)
+def test_a_wrong_path_ends_with_a_message_and_writes_nothing(spark, tmp_path, command, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        run(command, out=tmp_path)
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_package_runs_as_a_program():
     listing = subprocess.check_output([sys.executable, "-m", "feedmill", "plans"], cwd=ROOT)
     assert [line.split(":")[0] for line in listing.decode().splitlines()] == list(all_plans())

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from feedmill.operators import lookups
+from feedmill.operators import joins, lookups
 from feedmill.operators.joins import JoinSide, broadcast_limit, join_many, join_unique
 from feedmill.operators.lookups import OnMiss, lookup, lookup_as_of, unique_by_key
 from feedmill.operators.skew import find_hot_keys, is_hot
@@ -116,6 +116,16 @@ def test_a_side_is_broadcast_by_its_bytes_and_not_its_rows(spark, skewed):
         assert "Broadcast" not in plan_of(wide)
 
 
+def test_a_side_too_large_to_hash_is_merged(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "_HASHED_BYTES_PER_TASK", 1000)
+    with settings(spark, NO_BROADCASTS):
+        few, many = (JoinSide(spark.range(count).toDF("key")) for count in (10, 5000))
+        assert "ShuffledHashJoin" in plan_of(few.join_to(skewed, ["key"]))
+        merged = many.join_to(skewed, ["key"], "inner")
+        assert "SortMergeJoin" in plan_of(merged)
+        assert merged.count() == skewed.count()
+
+
 def test_only_a_key_with_a_large_share_is_hot(skewed):
     hot_keys = find_hot_keys(skewed, ["key"])
     assert list(hot_keys.values()) == [pytest.approx(30_000, rel=0.2)]

@@ -102,6 +102,19 @@ def test_a_new_catalog_entry_keeps_the_rows_already_at_its_location(spark, tmp_p
     assert spark.table(outputs.table).count() == 2
 
 
+def test_a_table_that_the_catalog_has_forgotten_is_appended_to(spark, tmp_path):
+    table = new_outputs(tmp_path).table
+    sinks.append_table(spark.range(1), table)
+    spark.sql(f"DROP TABLE {table}")
+    sinks.append_table(spark.range(1), table)
+    assert spark.table(table).count() == 2
+
+
+def test_a_relative_table_location_starts_at_the_working_folder(spark, tmp_path):
+    sinks.append_table(spark.range(1), new_outputs(tmp_path).table, os.path.relpath(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 1
+
+
 def test_records_that_do_not_fit_the_table_are_written_nowhere(spark, tmp_path):
     outputs = new_outputs(tmp_path, "both")
     outputs.write(spark.range(1))

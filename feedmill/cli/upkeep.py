@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from feedmill.jobs import advertisers as advertiser_jobs
 from feedmill.jobs import daily_counts, enrich, export
@@ -39,10 +40,16 @@ def merge_feed(spark: SparkSession, source: str, table_folder: str, quarantine:
     impression_jobs.merge_feed(table, read_lines(spark, source), quarantine)
 
 
-def merge_daily_counts(spark: SparkSession, impressions: str, table_folder: str) -> None:
-    """Add the days' loads that the daily counts per advertiser do not include yet."""
+def merge_daily_counts(
+    spark: SparkSession, impressions: str, table_folder: str, before: dt.date | None = None
+) -> None:
+    """Add the days' loads that the daily counts per advertiser do not include yet.
+
+    A day is added only once, so loads from ``before`` on wait; by default that is today, in UTC.
+    """
+    is_over = F.to_date("landed_at") < (before or dt.datetime.now(dt.UTC).date())
     table = daily_counts.daily_count_table(spark, table_folder)
-    daily_counts.merge_loads(table, impressions_at(spark.read, impressions))
+    daily_counts.merge_loads(table, impressions_at(spark.read, impressions).where(is_over))
 
 
 def upsert_advertisers(

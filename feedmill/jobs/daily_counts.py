@@ -26,7 +26,7 @@ def merge_loads(table: VersionedTable, impressions: DataFrame) -> None:
     """Add the loads that the table lacks, oldest first. A load is all rows that landed on a date.
 
     Each load rewrites only the days that it has rows for, and is recorded in the same commit, so
-    a repeated or restarted load counts once.
+    a repeated or restarted load counts once. It must therefore be offered whole.
     """
     applied = table.notes().get("loads", [])
     is_applied = F.to_date("landed_at").isin([dt.date.fromisoformat(load) for load in applied])

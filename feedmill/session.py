@@ -19,7 +19,7 @@ _START_UP_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"
 def build_session(
     app_name: str = "feedmill", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. The library also works on any other session that it is given."""
+    """Start or join a session. The jobs also run on a classic session that was built elsewhere."""
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map={**_START_UP_SETTINGS, **(settings or {})}).getOrCreate()
     set_defaults(spark, SQL_DEFAULTS)

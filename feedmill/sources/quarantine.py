@@ -24,7 +24,10 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Quarantine:
-    """A line table of rejected lines and their reasons, which can be loaded again later."""
+    """A line table of rejected lines and their reasons, which can be loaded again later.
+
+    It is a log: a job that is run again sets its rejected lines aside again.
+    """
 
     folder: str
     strict: bool = False

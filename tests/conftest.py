@@ -7,6 +7,18 @@ from feedmill.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import as_if_large, write_warehouse
 
+# On tiny inputs the time goes into generating code, starting tasks and creating files.
+LESS_OVERHEAD = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:ReservedCodeCacheSize=1g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.leafNodeDefaultParallelism": "3",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,10 +32,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A zone with clock changes, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
+            **LESS_OVERHEAD,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -33,6 +33,28 @@ HELP = {
     "every": "keep running at this interval, such as '1 minute'; by default stop when done",
     "data_dir": "warehouse folder that holds one <name>.parquet per table",
     "plan": "one of the names that the command 'plans' lists",
+    "kind": "what the lines hold",
+    "destination": "append to the folder, the table or both",
+    "stage_folder": "also write each intermediate result here",
+    "landed_before": "leave files that landed at or after this UTC time for a later run",
+    "stem": "what each archive name starts with",
+    "limit": "stop after this many lines",
+    "skip": "leave out this many leading lines",
+    "separator": "what replaces each comma",
+    "row_count": "how many rows to make",
+    "seed": "equal seeds give equal rows",
+    "day": "the event day, as YYYY-MM-DD",
+    "before": "the first landing day to leave out, as YYYY-MM-DD",
+    "checkpoint": "where the stream records its progress",
+    "seconds": "length of a window",
+    "gap_seconds": "a longer pause starts a new visit",
+    "max_lateness": "stop correcting windows after this long, such as '7 days'",
+    "count_folder": "where the counts of closed windows go",
+    "late_folder": "where late rows go",
+    "target": "the field to learn",
+    "model_folder": "folder of the saved model",
+    "count": "how many audiences to form",
+    "names": "the fields' names, separated by commas",
 }
 
 
@@ -73,7 +95,10 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
 
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     def add(name: str, **details: Any) -> None:
-        details.setdefault("help", HELP.get("source" if name.endswith("_source") else name))
+        if "help" not in details:
+            details["help"] = HELP["source" if name.endswith("_source") else name]
+        if details.get("default"):
+            details["help"] += " (default: %(default)s)"
         command.add_argument(f"--{name.replace('_', '-')}", **details)
 
     kind = parameter.annotation

@@ -25,6 +25,7 @@ from feedmill.layouts import (
     SMALL_IMPRESSION_FIELDS,
     SOURCE_FIELDS,
     WINDOW_SECONDS,
+    SourceKind,
 )
 from feedmill.operators.records import (
     accepted,
@@ -60,7 +61,7 @@ def windowed_impressions(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_by_source(
-    spark: SparkSession, kind: str, source: str, outputs: Outputs, quarantine: Quarantine
+    spark: SparkSession, kind: SourceKind, source: str, outputs: Outputs, quarantine: Quarantine
 ) -> None:
     """Load impression, advertiser or country lines as they are, into named text columns."""
     if kind not in SOURCE_FIELDS:

@@ -1,5 +1,7 @@
 """The record layouts of the feeds. Files have no header: fields are bound by position."""
 
+from typing import Literal
+
 # The fields of a full impression line, in file order.
 IMPRESSION_FIELDS = tuple(
     """
@@ -30,6 +32,8 @@ EMPLOYEE_FIELDS = (
     "emp_salary",
 )
 
+SourceKind = Literal["impression", "advertiser", "country"]
+
 SOURCE_FIELDS = {
     "impression": IMPRESSION_FIELDS,
     "advertiser": ADVERTISER_FIELDS,

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,17 +18,34 @@ _START_UP_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"
 
 
 def build_session(
-    app_name: str = "feedmill", settings: Mapping[str, str] | None = None
+    app_name: str = "feedmill", overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. The jobs also run on a classic session that was built elsewhere."""
     builder = SparkSession.builder.appName(app_name)
-    spark = builder.config(map={**_START_UP_SETTINGS, **(settings or {})}).getOrCreate()
-    set_defaults(spark, SQL_DEFAULTS)
+    spark = builder.config(map={**_START_UP_SETTINGS, **(overrides or {})}).getOrCreate()
+    _apply(spark, still_unset(spark, SQL_DEFAULTS))
     return spark
 
 
-def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
-    """Apply the settings for which neither the caller nor the cluster has chosen a value."""
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
+def still_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which neither the caller nor the cluster has chosen a value."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    _apply(spark, values)
+    try:
+        yield
+    finally:
+        _apply(spark, before)
+
+
+def _apply(spark: SparkSession, values: Mapping[str, str | None]) -> None:
+    for key, value in values.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
             spark.conf.set(key, value)

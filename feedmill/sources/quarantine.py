@@ -43,9 +43,12 @@ class Quarantine:
         In strict mode any rejected line then fails the job, before it has written a record.
         """
         rejects = reduce(DataFrame.union, map(rejected_lines, checked))
+        example = rejects.first() if self.strict else None
+        if self.strict and not example:
+            rejects = rejects.limit(0)
         # Otherwise every split of the input would leave a tiny file of its own.
         rejects.hint("rebalance").write.mode("append").parquet(self.folder)
-        if self.strict and (example := rejects.first()):
+        if example:
             raise RejectedLineError(
                 f"{example.reason} in {example.file_name}; all rejected lines are in {self.folder}"
             )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +18,7 @@ from feedmill.operators.skew import shuffle_partitions
 from feedmill.sources.files import reveal
 from feedmill.sources.lines import stream_lines
 from feedmill.sources.sinks import write_text, write_together
-from feedmill.streaming.sinks import await_all
+from feedmill.streaming.sinks import await_all, state_settings
 from feedmill.workspace import new_folder
 
 BATCHES = 3
@@ -37,8 +37,8 @@ def replay_tables(
     def write(rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
-    def follow(spark: SparkSession, globs: Sequence[str]) -> Sequence[StreamingQuery]:
-        readers = (spark.readStream.schema(table.schema) for table in tables)
+    def follow(globs: Sequence[str]) -> Sequence[StreamingQuery]:
+        readers = (table.sparkSession.readStream.schema(table.schema) for table in tables)
         return start(*(reader.parquet(glob) for reader, glob in zip(readers, globs)))
 
     _replay(tables, arrival, batches, write, follow)
@@ -55,8 +55,8 @@ def replay_files(
     The text is cut into files of Spark's own choosing, so that a large one is written in parallel.
     """
 
-    def follow(spark: SparkSession, globs: Sequence[str]) -> Sequence[StreamingQuery]:
-        return start(stream_lines(spark, globs[0]))
+    def follow(globs: Sequence[str]) -> Sequence[StreamingQuery]:
+        return start(stream_lines(lines.sparkSession, globs[0]))
 
     matching = lines.where(matches_glob("file_name", pattern))
     _replay([matching], "landed_at", batches, write_text, follow)
@@ -67,7 +67,7 @@ def _replay(
     arrival: str,
     batches: int,
     write: Callable[[DataFrame, str], None],
-    follow: Callable[[SparkSession, Sequence[str]], Sequence[StreamingQuery]],
+    follow: Callable[[Sequence[str]], Sequence[StreamingQuery]],
 ) -> None:
     """Write all batches as drafts at once, then let them land one by one."""
     spark = tables[0].sparkSession
@@ -81,12 +81,15 @@ def _replay(
     ]
     write_together(spark, drafts)
 
+    # A stream opens one state store per shuffle partition at every start, however few its rows.
     needed = max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_STATE_STORE)
-    session = _stream_session(spark, min(needed, shuffle_partitions(times)))
+    partitions = min(needed, shuffle_partitions(times))
     for number in range(len(conditions)):
         for folder in folders:
             reveal(spark, f"{folder}/draft-{number}", f"{folder}/landed-{number}")
-        await_all(follow(session, [f"{folder}/landed-*" for folder in folders]))
+        with state_settings(spark, partitions):
+            queries = follow([f"{folder}/landed-*" for folder in folders])
+        await_all(queries)
 
 
 def _cut_into_batches(times: DataFrame, batches: int) -> tuple[int, list[Column]]:
@@ -104,15 +107,3 @@ def _cut_into_batches(times: DataFrame, batches: int) -> tuple[int, list[Column]
         conditions.append(not_yet_sent & is_due)
         not_yet_sent = ~is_due
     return row_count, [*conditions, not_yet_sent]
-
-
-def _stream_session(spark: SparkSession, partitions: int) -> SparkSession:
-    """A session like the caller's, but with shuffle partitions that suit the replay.
-
-    A stream opens one state store per partition at every start, however few rows there are.
-    """
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
-    return session

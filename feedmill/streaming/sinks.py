@@ -7,14 +7,16 @@ output, so that the two cannot get out of step.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedmill.operators.lookups import unique_by_key
-from feedmill.session import set_defaults
+from feedmill.session import settings, still_unset
 from feedmill.sources.versioned import VersionedTable, open_table
 from feedmill.workspace import materialize
 
@@ -30,10 +32,22 @@ STATE_DEFAULTS = {
 # What a batch does to a table: the rows to add, and the partitions that they replace.
 Change = tuple[DataFrame, Sequence[str]]
 
+_STARTING = threading.RLock()
+
+
+@contextmanager
+def state_settings(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Choose how the streams started in a block keep state, without changing the session for good.
+
+    A stream copies the session's settings as it starts.
+    """
+    sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    with _STARTING, settings(spark, still_unset(spark, STATE_DEFAULTS) | sizing):
+        yield
+
 
 def scheduled(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """A writer for the stream with its checkpoint, trigger and state store set."""
-    set_defaults(stream.sparkSession, STATE_DEFAULTS)
+    """A writer for the stream with its checkpoint and trigger set."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
@@ -51,7 +65,8 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
 
 def start_append(stream: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append the stream to a Parquet folder; Spark's file log hides what a failed batch left."""
-    return scheduled(stream, f"{folder}/_checkpoint", every).format("parquet").start(folder)
+    with state_settings(stream.sparkSession):
+        return scheduled(stream, f"{folder}/_checkpoint", every).format("parquet").start(folder)
 
 
 def has_batch(table: VersionedTable, batch_id: int) -> bool:
@@ -103,9 +118,18 @@ def start_counted(
         updated = both.where(total.isNotNull()).select(key, "total")
         commit_once(table, batch_id, lambda: (new_rows(batch, updated), ()))
 
-    with_totals = stream.unionByName(totals, allowMissingColumns=True)
-    writer = scheduled(with_totals, f"{table.path}/_checkpoint", every)
-    return writer.outputMode("update").foreachBatch(apply).start()
+    return _start_updates(stream.unionByName(totals, allowMissingColumns=True), table, apply, every)
+
+
+def _start_updates(
+    aggregate: DataFrame,
+    table: VersionedTable,
+    apply: Callable[[DataFrame, int], None],
+    every: str | None,
+) -> StreamingQuery:
+    writer = scheduled(aggregate, f"{table.path}/_checkpoint", every)
+    with state_settings(aggregate.sparkSession):
+        return writer.outputMode("update").foreachBatch(apply).start()
 
 
 class KeyedTable:
@@ -146,8 +170,7 @@ class KeyedTable:
 
     def start(self, aggregate: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep the table equal to the streaming aggregate."""
-        writer = scheduled(aggregate, f"{self.log.path}/_checkpoint", every)
-        return writer.outputMode("update").foreachBatch(self.upsert).start()
+        return _start_updates(aggregate, self.log, self.upsert, every)
 
     def _latest(self, partitions: Iterable[str] | None) -> DataFrame:
         return unique_by_key(self.log.read(partitions), self._keys, latest_by="batch_id")

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedmill.operators import skew
+from feedmill.session import settings
 from feedmill.sources.lines import LINE_SCHEMA
 from feedmill.sources.sinks import Outputs
 from feedmill.sources.versioned import VersionedTable
@@ -151,22 +152,6 @@ def assert_near_expected(counts, expected):
         assert abs(counts.get(value, 0) - mean) <= 7 * math.sqrt(mean) + 7
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def as_if_large(spark):
     """Within the block nothing fits a broadcast, and a key is hot by its share alone."""

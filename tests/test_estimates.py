@@ -14,7 +14,8 @@ from feedmill.plans import estimates, words
 from feedmill.plans.common_sql import FEED_IDS, fields_of
 from feedmill.plans.words_sql import WORD_COUNTS
 from feedmill.reports import reach, vocabulary
-from tests.support import at, query, rows_of, settings
+from feedmill.session import settings
+from tests.support import at, query, rows_of
 
 
 def within(exact, share, users):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmill.functions import delimited, targeting, text, times, values
-from tests.support import all_texts, at, evaluate, settings
+from feedmill.session import settings
+from tests.support import all_texts, at, evaluate
 
 SHORT_LINES = all_texts('é,"', 7)
 

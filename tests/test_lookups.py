@@ -10,7 +10,8 @@ from feedmill.operators import joins, lookups
 from feedmill.operators.joins import JoinSide, broadcast_limit, join_many, join_unique
 from feedmill.operators.lookups import OnMiss, lookup, lookup_as_of, unique_by_key
 from feedmill.operators.skew import find_hot_keys, is_hot
-from tests.support import frame, in_order, largest_task_share, plan_of, rows_of, settings
+from feedmill.session import settings
+from tests.support import frame, in_order, largest_task_share, plan_of, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from feedmill.operators import grouping, ordering
 from feedmill.operators.sequences import in_ordered_groups
 from feedmill.operators.windows import merge_sessions, session_pieces
-from tests.support import at, frame, in_order, largest_task_share, rows_of, settings
+from feedmill.session import settings
+from tests.support import at, frame, in_order, largest_task_share, rows_of
 
 GROUP_SIZES = {"hot": 300, None: 120, "few": 5, "one": 1}
 

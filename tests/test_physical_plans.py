@@ -8,10 +8,11 @@ from feedmill.feeds import split_source
 from feedmill.jobs.ingest import parse_typed, windowed_impressions
 from feedmill.operators.records import accepted
 from feedmill.plans import enrichment, maintenance, reporting
+from feedmill.session import settings
 from feedmill.sources.quarantine import rejected_lines
 from feedmill.sources.schemas import impression_feed_schema
 from feedmill.sources.warehouse import read_raw
-from tests.support import plan_of, settings
+from tests.support import plan_of
 
 
 def final_plan_of(result):

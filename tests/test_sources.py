@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from feedmill.jobs.export import export_csv, read_export
+from feedmill.session import settings
 from feedmill.sources import lines, schemas, sinks
 from feedmill.sources.files import create_file, read_file
 from feedmill.sources.versioned import VersionedTable, open_table
@@ -22,7 +23,6 @@ from tests.support import (
     new_outputs,
     read_text,
     rows_of,
-    settings,
     stopping_at_commit,
     write_lines,
 )

@@ -1,6 +1,7 @@
 """Streaming jobs lose and double nothing when a batch is run again after a crash."""
 
 import threading
+from functools import partial
 from unittest.mock import patch
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill.layouts import IMPRESSION_FIELDS
 from feedmill.plans import scratch, streams
+from feedmill.session import settings
 from feedmill.sources.files import reveal
 from feedmill.sources.lines import stream_lines
 from feedmill.streaming import advertisers, ingest, replay, windows
@@ -66,6 +68,17 @@ def test_a_batch_that_is_run_again_counts_once(runs_with_crashes, plan):
     runs_with_crashes[plan].result()
 
 
+def test_a_replay_sizes_its_state_and_leaves_the_session_as_it_was(spark, tmp_path):
+    table = windows.window_count_table(spark, str(tmp_path))
+    rows = impression_frame(spark, [impression(), impression(at(hours=1))])
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        before = spark.conf.getAll
+        replay.replay_tables([rows], partial(windows.start_window_counts, table=table), batches=2)
+        assert spark.conf.getAll == before
+    stores = list(tmp_path.glob("_checkpoint/state/0/*/1.changelog"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+
+
 def arrive(rows, folder):
     """Land the rows, and return the stream of all that has landed in the folder."""
     rows.write.mode("append").parquet(str(folder))

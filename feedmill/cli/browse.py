@@ -13,6 +13,7 @@ from feedmill.reports.feed_quality import quarantine_report
 from feedmill.sources.lines import read_lines
 from feedmill.sources.quarantine import Quarantine
 from feedmill.sources.schemas import load_schema, schema_to_json
+from feedmill.sources.versioned import open_table
 from feedmill.streaming.sinks import read_stored
 
 
@@ -32,6 +33,12 @@ def read_table(spark: SparkSession, table_folder: str, folder: str | None = None
     _deliver(read_stored(spark, table_folder), folder)
 
 
+def list_unused(spark: SparkSession, table_folder: str) -> None:
+    """Print the folders that a stored table no longer needs. Run it while no job uses the table."""
+    for path in open_table(spark, table_folder).unused_folders():
+        print(path)
+
+
 def show_quarantine(spark: SparkSession, quarantine_folder: str, folder: str | None = None) -> None:
     """Show why lines were rejected, per file and reason, or write all of that to a new folder."""
     _deliver(quarantine_report(Quarantine(quarantine_folder).read(spark)), folder)

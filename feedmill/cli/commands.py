@@ -63,6 +63,7 @@ COMMANDS = {
     "plans": browse.list_plans,
     "run": browse.run_plan,
     "read-table": browse.read_table,
+    "list-unused": browse.list_unused,
     "show-quarantine": browse.show_quarantine,
     "show-schema": browse.show_schema,
     "propose-schema": browse.propose_schema,

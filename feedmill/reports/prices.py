@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from feedmill.feeds import complete_impressions
 from feedmill.functions.text import full_match
 from feedmill.functions.values import parse_price
+from feedmill.operators.skew import merge_group
 
 PRICE_PERCENTILES = (10, 25, 50, 75, 90, 99)
 
-# A percentile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 2_000
+# A KLL sketch of this size takes about 100 KB and misses a rank by less than 0.1%.
+_SKETCH_SIZE = 4_000
 
 
 def reserve_price_by_buyer(impression_lines: DataFrame) -> DataFrame:
@@ -44,12 +45,17 @@ def approx_price_quantiles(
     sizes = (
         complete_impressions(impression_lines)
         .select(F.col("creativesize").alias("creative_size"), price.alias("price"))
+        .dropna(subset=["price"])
+        .withColumn("group", merge_group())
+        .groupBy("creative_size", "group")
+        .agg(F.kll_sketch_agg_double("price", _SKETCH_SIZE).alias("sketch"))
         .groupBy("creative_size")
-        .agg(
-            F.count("price").alias("priced"),
-            F.percentile_approx("price", fractions, _RANK_ACCURACY).alias("prices"),
-        )
+        .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
+    )
+    prices = F.kll_sketch_get_quantile_double("sketch", F.lit(fractions))
+    quantiles = sizes.select(
+        "creative_size",
+        F.kll_sketch_get_n_double("sketch").alias("priced"),
+        F.explode(F.map_from_arrays(F.lit(list(percentiles)), prices)).alias("percentile", "price"),
     )
-    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "prices")
-    quantiles = sizes.select("*", F.explode(by_percentile).alias("percentile", "price"))
     return quantiles.select("creative_size", "percentile", "priced", "price")

@@ -66,9 +66,16 @@ class VersionedTable:
         return self._manifest(self.version)["notes"]
 
     def partitions(self) -> dict[str, list[str]]:
-        """Each partition's name with its live subfolders. Other data folders are superseded."""
+        """Each partition's name with its live subfolders."""
         return self._manifest(self.version)["folders"]
 
+    def unused_folders(self) -> list[str]:
+        """The paths of data that was replaced, or that a stopped or running job has staged."""
+        live = {folder for folders in self.partitions().values() for folder in folders}
+        writes = [name for name in list_names(self.spark, self.path) if name.startswith("data-")]
+        stored = [folder for data in writes for folder in self._split(data).values() or [data]]
+        return [f"{self.path}/{folder}" for folder in stored if folder not in live]
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The present rows of the table or of some partitions. Later commits do not alter them."""
         live = self.partitions()
@@ -94,11 +101,7 @@ class VersionedTable:
         else:
             labelled = records.withColumn(_PARTITION, self._partition_by)
             labelled.write.partitionBy(_PARTITION).parquet(f"{self.path}/{data}")
-            folders = {
-                unquote(name.removeprefix(f"{_PARTITION}=")): f"{data}/{name}"
-                for name in list_names(self.spark, f"{self.path}/{data}")
-                if name.startswith(f"{_PARTITION}=")
-            }
+            folders = self._split(data)
         return Staged(folders, self._read(folders.values()))
 
     def publish(
@@ -119,6 +122,14 @@ class VersionedTable:
         manifest["schema"] = self.schema.jsonValue()
         create_file(self.spark, _manifest_path(self.path, version + 1), json.dumps(manifest))
 
+    def _split(self, data: str) -> dict[str, str]:
+        """The subfolder of each partition that one write has rows for."""
+        return {
+            unquote(name.removeprefix(f"{_PARTITION}=")): f"{data}/{name}"
+            for name in list_names(self.spark, f"{self.path}/{data}")
+            if name.startswith(f"{_PARTITION}=")
+        }
+
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:

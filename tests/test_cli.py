@@ -14,6 +14,7 @@ from feedmill.cli.commands import COMMANDS
 from feedmill.cli.options import build_parser, job_arguments
 from feedmill.plans import enrichment_sql, loading_sql, maintenance_sql, streams_sql, words_sql
 from feedmill.plans.registry import all_plans
+from feedmill.sources.versioned import VersionedTable
 from feedmill.streaming.sinks import read_stored
 from tests.support import (
     assert_matches_sql,
@@ -147,6 +148,14 @@ def test_models_are_trained_and_applied_in_separate_commands(spark, odd_dir, tmp
     assert spark.read.parquet(f"{tmp_path}/users").first().cluster_id in (0, 1)
 
 
+def test_only_replaced_data_is_listed_as_unused(spark, tmp_path, capsys):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for rows in (1, 2):
+        table.replace(spark.range(rows))
+    run(f"list-unused --table-folder {tmp_path}")
+    assert spark.read.parquet(*capsys.readouterr().out.split()).count() == 1
+
+
 def test_a_plan_is_run_by_name(spark, odd_dir, tmp_path):
     run(f"run --plan load_countries --data-dir {odd_dir} --folder {tmp_path}/out")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), odd_dir, loading_sql.LOADED_COUNTRIES)

@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import time_literal
+from feedmill.layouts import IMPRESSION_FIELDS
 from feedmill.operators.bloom import build_filter, probe_filter
+from feedmill.operators.records import conform_columns
 from feedmill.plans import estimates, words
 from feedmill.plans.common_sql import FEED_IDS, fields_of
 from feedmill.plans.words_sql import WORD_COUNTS
-from feedmill.reports import reach, vocabulary
+from feedmill.reports import prices, reach, vocabulary
 from feedmill.session import settings
-from tests.support import at, query, rows_of
+from tests.support import at, delimited, line_frame, query, rows_of
 
 
 def within(exact, share, users):
@@ -118,6 +120,15 @@ def test_price_percentiles_are_prices_of_nearly_the_right_rank(spark, data_dir):
         assert 100 * bisect.bisect_left(prices, price) <= (percentile + 0.5) * count
 
 
+def test_price_percentiles_of_far_more_prices_than_a_sketch_holds(spark):
+    line = F.format_string(delimited(IMPRESSION_FIELDS, sellerreserveprice="%d"), "line_id")
+    lines = spark.range(0, 300_000, numPartitions=20).toDF("line_id").withColumn("line", line)
+    quantiles = prices.approx_price_quantiles(conform_columns(lines, line_frame(spark, []).schema))
+    assert rows_of(quantiles, "percentile", "priced", "price") == [
+        (p, 300_000, pytest.approx(3000 * p, abs=600)) for p in prices.PRICE_PERCENTILES
+    ]
+
+
 def test_frequent_words(spark, data_dir):
     counts = dict(query(data_dir, WORD_COUNTS))
     assert_frequent_words(words.approx_frequent_words(spark, data_dir).collect(), counts)

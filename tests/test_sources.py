@@ -183,6 +183,7 @@ def test_a_versioned_table_changes_all_at_once_or_not_at_all(spark, tmp_path):
     assert (rows_of(reopened.read()), reopened.notes()) == ([("a/b", 3), ("c", 2)], {"load": 2})
     assert rows_of(reopened.read(["c", "absent"])) == [("c", 2)]
     assert rows_of(before) == [("a/b", 1), ("c", 2)]
+    assert rows_of(spark.read.parquet(*table.unused_folders())) == [("a/b", 1), ("a/b", 3)]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -71,6 +71,10 @@ def test_site_rank_matches_the_exact_solution(spark, request, warehouse):
     ]
 
 
+def test_there_are_no_ranks_without_traffic(spark, empty_dir):
+    assert rows_of(site_rank(spark, empty_dir)) == []
+
+
 def test_no_candidate_within_one_edit_is_missed_or_counted_twice(spark):
     names = all_texts("ab😀", 4)[1:]
     candidates = list(enumerate(random.Random(5).choices(names, k=25)))

@@ -17,6 +17,10 @@ from feedmill.plans.common_sql import fields_of
 from feedmill.sources.warehouse import read_impressions
 from tests.support import at, delimited, impression, impression_frame, line_frame, query, rows_of
 
+# The two labels of an impression line, in DuckDB SQL over its field list.
+CATEGORY = "nullif(f[39], '')"
+PRICE = r"nullif(TRY_CAST(regexp_extract(f[49], '^\d{1,9}(\.\d{1,4})?$') AS DOUBLE), 0)"
+
 
 def split_lines(data_dir, feature, label):
     """Training ``(feature, label)`` pairs, and the held-out ones by line id."""
@@ -49,7 +53,7 @@ def raw_impressions(spark, rows):
 
 
 def test_the_device_model_beats_the_commonest_category_of_each_system(spark, large_sample_dir):
-    training, held_out = split_lines(large_sample_dir, "f[25]", "nullif(f[39], '')")
+    training, held_out = split_lines(large_sample_dir, "f[25]", CATEGORY)
     rows = estimates.predict_device_category(spark, large_sample_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted((no, row[1]) for no, row in held_out.items())
     assert {row.predicted for row in rows} <= {label for _, label in training}
@@ -59,9 +63,7 @@ def test_the_device_model_beats_the_commonest_category_of_each_system(spark, lar
 
 
 def test_the_price_model_beats_the_usual_price_of_each_size(spark, large_sample_dir):
-    is_price = r"regexp_full_match(f[49], '\d{1,9}(\.\d{1,4})?')"
-    price = f"nullif(if({is_price}, TRY_CAST(f[49] AS DOUBLE), 0), 0)"
-    training, held_out = split_lines(large_sample_dir, "f[8]", price)
+    training, held_out = split_lines(large_sample_dir, "f[8]", PRICE)
     rows = estimates.predict_reserve_price(spark, large_sample_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted((no, row[1]) for no, row in held_out.items())
     rule = rule_of_thumb(training, geometric_mean)
@@ -70,6 +72,22 @@ def test_the_price_model_beats_the_usual_price_of_each_size(spark, large_sample_
     assert root_mean_square(errors) < 0.95 * root_mean_square(baseline)
 
 
+@pytest.mark.parametrize("warehouse", ["odd_dir", "empty_dir"])
+def test_every_held_out_line_gets_a_prediction_like_those_seen(spark, request, warehouse):
+    data_dir = request.getfixturevalue(warehouse)
+
+    def predicted_and_seen(plan, label):
+        training, held_out = split_lines(data_dir, "NULL", label)
+        rows = plan(spark, data_dir).collect()
+        assert sorted(row[:2] for row in rows) == sorted((no, held_out[no][1]) for no in held_out)
+        return {row.predicted for row in rows}, {value for _, value in training}
+
+    categories, known = predicted_and_seen(estimates.predict_device_category, CATEGORY)
+    assert categories <= known
+    amounts, known = predicted_and_seen(estimates.predict_reserve_price, PRICE)
+    assert all(0.999 * min(known) < amount < 1.001 * max(known) for amount in amounts)
+
+
 @pytest.mark.parametrize(
     ("training", "category", "price"),
     [
@@ -114,8 +132,9 @@ def test_the_forecast_beats_the_mean_of_the_same_hour(spark, request, warehouse)
     assert root_mean_square(row[3] - row[2] for row in rows) < root_mean_square(baseline)
 
 
-def test_the_day_itself_does_not_influence_its_forecast(spark, odd_dir):
-    rows, day = read_impressions(spark, odd_dir), estimates.FORECAST_DAY
+@pytest.mark.parametrize("warehouse", ["odd_dir", "empty_dir"])
+def test_the_day_itself_does_not_influence_its_forecast(spark, request, warehouse):
+    rows, day = read_impressions(spark, request.getfixturevalue(warehouse)), estimates.FORECAST_DAY
     seen, blind = (
         [row[3] for row in rows_of(forecast.forecast_traffic(history, day))]
         for history in (rows, rows.where(F.to_date("event_time") < day))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.joins import JoinSide, join_unique
-from feedmill.operators.skew import shuffle_partitions
+from feedmill.operators.skew import find_hot_keys, shuffle_partitions
 from feedmill.workspace import materialize, materialize_table
 
 # After six steps, loops of two and of three nodes are both back where they started.
@@ -17,34 +17,40 @@ _LINKS_PER_TASK = 50_000
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component``, named by the smallest node in it, and its ``size``.
+    """Each ``node`` with its ``component``, named by the smallest node in it, and its ``size``."""
+    found = join_unique(nodes.select("node"), component_labels(edges), ["node"])
+    labelled = materialize(found.withColumn("label", F.coalesce("label", "node")))
+    groups = labelled.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return join_unique(labelled, groups, ["label"]).select("node", "component", "size")
+
 
-    ``edges`` has the integer columns ``a`` and ``b``. In each pass every node joins the
-    neighbour, or itself, with the smallest hash, and the graph is contracted. Hashing makes even
-    a long chain halve, so the number of passes is logarithmic and each is cheaper than the last.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has an edge to another, with some node of its component as ``label``.
+
+    ``edges`` has the columns ``a`` and ``b``. In each pass every node joins the first among itself
+    and its neighbours, and the graph is contracted. The first pass takes the nodes' own order,
+    which finishes cliques and stars around their least node. Later ones order by hash, which makes
+    even a long chain halve, so their number is logarithmic and each is cheaper than the last.
     """
-    passes: list[JoinSide] = []
+    passes: list[DataFrame] = []
     edges = _simple_graph(edges)
     while not edges.isEmpty():
         leaders = JoinSide(_choose_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
+        passes.append(leaders.rows)
+        ends = edges.select(F.explode(F.array("a", "b")).alias("node"))
+        hubs = () if leaders.fits_broadcast else find_hot_keys(ends, ["node"])
         for _ in range(2):
-            end = edges.select(F.col("a").alias("node"), "b")
-            edges = leaders.join_to(end, ["node"]).select("b", "leader").toDF("a", "b")
+            followed = leaders.join_to(edges.toDF("node", "b"), ["node"], hot_keys=hubs)
+            edges = followed.select("b", "leader").toDF("a", "b")
         edges = _simple_graph(edges)
 
-    labelled = nodes.select(F.col("node").alias("member"), "node")
-    for leaders in passes:
-        followed = leaders.join_to(labelled, ["node"])
-        labelled = followed.select("member", F.coalesce("leader", "node").alias("node"))
-        if not leaders.fits_broadcast:
-            labelled = materialize_table(labelled)
-    labelled = materialize(labelled)
-    groups = labelled.groupBy("node").agg(
-        F.min("member").alias("component"), F.count("*").alias("size")
-    )
-    members = join_unique(labelled, groups, ["node"])
-    return members.select(F.col("member").alias("node"), "component", "size")
+    labels = (passes.pop() if passes else edges).toDF("node", "label")
+    for leaders in reversed(passes):
+        followed = join_unique(leaders, labels.toDF("leader", "label"), ["leader"])
+        labels = followed.select("node", F.coalesce("label", "leader").alias("label"))
+    return labels
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
@@ -55,7 +61,7 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
 
     first = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("leader"))
@@ -68,7 +74,8 @@ def page_rank(
     """The ``score`` of each non-null ``node``, to within a relative error of ``tolerance``.
 
     ``edges`` has one row per ``source`` and ``target``, with a positive ``weight``. A node
-    without outgoing edges spreads its score over all nodes. The scores add up to 1.
+    without outgoing edges spreads its score over all nodes. That raises all scores by the same
+    factor, so it is left to the last step, which makes them add up to 1.
     """
     out_weights = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("out"))
     measured = JoinSide(nodes.select("node").join(out_weights, "node", "left"))
@@ -79,7 +86,7 @@ def page_rank(
         links = links.repartition(tasks, "target")
     try:
         links.persist().count()
-        scores = _settle(links, measured, damping, tolerance).where(F.col("node").isNotNull())
+        scores = _settle(links, measured, damping, tolerance)
     finally:
         links.unpersist()
     return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
@@ -88,22 +95,25 @@ def page_rank(
 def _settle(links: DataFrame, nodes: JoinSide, damping: float, tolerance: float) -> DataFrame:
     """Pass scores along the links until they stop moving."""
     teleport = (1 - damping) / max(nodes.count, 1)
-    base = F.when(F.col("target").isNotNull(), teleport).otherwise(0.0)
-    new_score = (base + damping * F.sum(F.col("share") * F.col("score"))).alias("score")
-    from_node = F.col("source").eqNullSafe(F.col("node"))
+    new_score = teleport + damping * F.sum(F.col("share") * F.col("score"))
+    hubs = () if nodes.fits_broadcast else find_hot_keys(links, ["node"])
 
     def step(scores: DataFrame) -> DataFrame:
-        known = F.broadcast(scores) if nodes.fits_broadcast else scores
-        return links.join(known, from_node).groupBy("target").agg(new_score).toDF("node", "score")
-
-    scores = links.where(F.col("source").isNull()).select("target", "share").toDF("node", "score")
+        # The scores are as large as the nodes, so where those fit they need no measuring.
+        if nodes.fits_broadcast:
+            passed = links.join(F.broadcast(scores), "node")
+        else:
+            passed = JoinSide(scores).join_to(links, ["node"], "inner", hubs)
+        return passed.groupBy("target").agg(new_score).toDF("node", "score")
+
+    scores = nodes.rows.select("node", F.lit(1 / max(nodes.count, 1)).alias("score"))
     slowest_decay, last_change = damping**_STEPS_PER_CHECKPOINT, math.inf
     while True:
         before = scores
         for _ in range(_STEPS_PER_CHECKPOINT):
             scores = step(scores)
         scores = materialize_table(scores)
-        change = _combine(scores, 1, before, -1).agg(F.max(F.abs("score"))).first()[0]
+        change = _combine(scores, 1, before, -1).agg(F.max(F.abs("score"))).first()[0] or 0.0
         # Every score is a positive mix of teleport shares. So once no score moves by more than a
         # fraction of that share, each is within that same fraction of its limit.
         if change <= teleport * tolerance / 2:
@@ -122,17 +132,7 @@ def _combine(a: DataFrame, a_weight: float, b: DataFrame, b_weight: float) -> Da
 
 
 def _links(nodes: JoinSide, edges: DataFrame) -> DataFrame:
-    """Each edge's ``share`` of its source's score, with a null node as the relay for dead ends.
-
-    Dead ends link to the relay and the relay to every node, which takes far fewer links than
-    joining them directly. The relay's own score drops out when the others are normalised.
-    """
-    node, relay = F.col("node"), F.lit(None).cast(nodes.rows.schema["node"].dataType)
+    """Each edge's ``share`` of its ``node``'s score, and an idle loop that keeps each node listed."""
     weighted = nodes.join_to(edges.withColumnRenamed("source", "node"), ["node"])
-    direct = weighted.select(node, "target", F.col("weight") / F.col("out"))
-    into_relay = nodes.rows.where(F.col("out").isNull()).select(node, relay, F.lit(1.0))
-    from_relay = nodes.rows.select(relay, node, F.lit(1 / max(nodes.count, 1)))
-    # Keeps the relay among the scores when there are no dead ends.
-    idle_loop = edges.sparkSession.range(0, 1, numPartitions=1).select(relay, relay, F.lit(0.0))
-    links = direct.union(into_relay).union(from_relay).union(idle_loop)
-    return links.toDF("source", "target", "share")
+    direct = weighted.select("node", "target", (F.col("weight") / F.col("out")).alias("share"))
+    return direct.union(nodes.rows.select("node", "node", F.lit(0.0)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +41,21 @@ class JoinSide:
         self.size = (measured or 0) + self.count * len(rows.columns) * _BYTES_PER_CELL
         self.fits_broadcast = self.size <= broadcast_limit(rows.sparkSession)
 
-    def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-        """``facts`` joined to this side on equally named keys: left, inner, semi or anti."""
+    def join_to(
+        self,
+        facts: DataFrame,
+        keys: Sequence[str],
+        how: str = "left",
+        hot_keys: Iterable[int] | None = None,
+    ) -> DataFrame:
+        """``facts`` joined to this side on equally named keys: left, inner, semi or anti.
+
+        A caller that already has the result of ``find_hot_keys`` saves a scan by passing it.
+        """
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), list(keys), how)
 
-        hot = is_hot(keys, find_hot_keys(facts, keys))
+        hot = is_hot(keys, find_hot_keys(facts, keys) if hot_keys is None else hot_keys)
         copies = min(4 * shuffle_partitions(facts), _MAX_COPIES_OF_HOT_KEY)
         # The partition number spreads even identical rows, and a retried task gets it again.
         salt = F.when(hot, F.spark_partition_id() % copies).otherwise(0)

@@ -45,14 +45,14 @@ def read_file(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def create_file(spark: SparkSession, path: str, content: str) -> None:
+def create_file(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Make a new file appear with all its content at once. An existing file is an error."""
     if file_exists(spark, path):
         raise FileExistsError(f"{path} already exists")
     draft_path = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
     file_system, draft = _resolve(spark, draft_path)
     with closing(file_system.create(draft, False)) as stream:
-        stream.write(content.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     reveal(spark, draft_path, path)
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import string
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,10 @@ ENCODING_CHUNK_BYTES = 2**23
 _CACHED_BYTES = 40 * 2**20
 _SEGMENTS_PER_CALL = 2048
 
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '.,;:!?"()*#$%&'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]{{0,4}})")
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, which every executor must be able to open."""
@@ -77,7 +82,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._words = SegmentCache(self._encode, pa.uint32()) if self._drops_spaces() else None
+        self._words = None
+        if self._drops_spaces():
+            self._words = SegmentCache(self._word_encoder(), pa.uint32())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts with ``end_id`` after each, and the offsets between the texts."""
@@ -95,6 +102,40 @@ class Encoder:
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
+    def _word_encoder(self) -> Callable[[list[bytes]], list[list[int]]]:
+        """Like ``_encode``, but a word of Latin letters goes straight to the vocabulary's model.
+
+        Most of the library's time goes into normalising and splitting. For such a word that is
+        a fixed spelling per letter, provided that the shortcut agrees on a trial of all letters.
+        """
+        tokenizer = self._tokenizer
+        added = tokenizer.get_added_tokens_decoder().values()
+        if not (tokenizer.normalizer and tokenizer.pre_tokenizer) or any(
+            set(token.content) <= set(_LETTERS + _MARKS) for token in added
+        ):
+            return self._encode
+
+        def spelt(letter: str) -> str:
+            normal = tokenizer.normalizer.normalize_str(letter)
+            return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+        spelling, tokenize = {ord(one): spelt(one) for one in _LETTERS}, tokenizer.model.tokenize
+        ending_ids = cache(lambda marks: self._encode([marks.encode()])[0])
+
+        def encode_words(words: list[bytes]) -> list[list[int]]:
+            parts = [_PLAIN_WORD.fullmatch(word.decode(errors="replace")) for word in words]
+            others = iter(self._encode([word for word, plain in zip(words, parts) if not plain]))
+            return [
+                [token.id for token in tokenize(plain[1].translate(spelling))] + ending_ids(plain[2])
+                if plain
+                else next(others)
+                for plain in parts
+            ]
+
+        endings = ["", *_MARKS, *(f".{mark}{mark}" for mark in _MARKS)]
+        trial = [(stem + ending).encode() for stem in (_LETTERS, "The", "s") for ending in endings]
+        return encode_words if encode_words(trial) == self._encode(trial) else self._encode
+
     def _drops_spaces(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
         if any(set(token.content) & set(string.whitespace) for token in added):

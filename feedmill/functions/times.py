@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,5 +52,32 @@ def from_instant(instant: Column) -> Column:
     return time_literal(_EPOCH) + _micros(F.unix_micros(instant))
 
 
+def midnight(day: dt.date) -> Column:
+    """The start of a day as a constant time."""
+    return time_literal(dt.datetime.combine(day, dt.time()))
+
+
+def touches_days(start: Column, end: Column, days: Iterable[dt.date]) -> Column:
+    """Whether a span of time touches one of the days.
+
+    It compares the bare columns with each run of days, so unlike ``to_date`` it reaches the scan.
+    """
+    runs: list[list[dt.date]] = []
+    for day in sorted(days):
+        if runs and (day - runs[-1][1]).days <= 1:
+            runs[-1][1] = day
+        else:
+            runs.append([day, day])
+    ends = (time_literal(dt.datetime.combine(last, dt.time.max)) for _, last in runs)
+    return _any([(end >= midnight(run[0])) & (start <= last) for run, last in zip(runs, ends)])
+
+
+def _any(conditions: Sequence[Column]) -> Column:
+    """The conditions joined in a balanced tree, which stays shallow however many they are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any(conditions[::2]) | _any(conditions[1::2])
+
+
 def _micros(count: Column) -> Column:
     return F.expr("INTERVAL '0.000001' SECOND") * count

@@ -7,6 +7,8 @@ segments nor one user's share of them has to fit in a task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +27,13 @@ def user_segments(impressions: DataFrame) -> DataFrame:
 
 
 def train_audiences(
-    memberships: DataFrame, folder: str, audiences: int = 8, iterations: int = 4
+    memberships: DataFrame, folder: str, audiences: int = 8, tolerance: float = 1e-4
 ) -> None:
     """Find the audiences of ``user_segments`` rows and save their centres.
 
     Users start out grouped by the commonest segment that they have. Unlike random seeds, that is
     repeatable and works on nearly orthogonal vectors, and each iteration can only improve on it.
+    They end when the mean squared distance to the centres falls by no more than ``tolerance``.
     """
     # Every iteration groups and joins by user, which is cheapest for short ids that lie together.
     hashed = memberships.withColumn("user_id", F.xxhash64("user_id"))
@@ -42,15 +45,16 @@ def train_audiences(
         F.count("*").alias("segment_count"),
         F.coalesce(F.min(seed_no), F.lit(audiences - 1)).alias("cluster_id"),
     )
-    centres = _centres(examples, users, audiences)
-    for _ in range(iterations):
-        centres = _centres(examples, _nearest(examples, centres), audiences)
-    centres.write.parquet(folder)
+    centres, last_cost = _Centres(_centres(examples, users, audiences)), math.inf
+    while last_cost - centres.mean_cost > tolerance:
+        last_cost = centres.mean_cost
+        centres = _Centres(_centres(examples, centres.nearest(examples), audiences))
+    centres.side.rows.write.parquet(folder)
 
 
 def assign_audiences(memberships: DataFrame, folder: str) -> DataFrame:
     """Each user's ``segment_count`` and the ``cluster_id`` of the nearest saved audience."""
-    return _nearest(memberships, memberships.sparkSession.read.parquet(folder))
+    return _Centres(memberships.sparkSession.read.parquet(folder)).nearest(memberships)
 
 
 def cluster_audiences(impressions: DataFrame, folder: str, audiences: int = 8) -> DataFrame:
@@ -72,25 +76,32 @@ def _centres(memberships: DataFrame, users: DataFrame, audiences: int) -> DataFr
     return memberships.join(users, "user_id").groupBy("segment").agg(*columns)
 
 
-def _nearest(memberships: DataFrame, centres: DataFrame) -> DataFrame:
-    side = JoinSide(centres)
-    numbers = range(len(centres.columns) // 2)
-    totals = side.rows.agg(
-        *(F.struct(F.sum(f"users_{n}"), F.sum(F.col(f"sum_{n}") ** 2)) for n in numbers)
-    ).first()
-
-    # The squared distance to a centre, less the user's own squared length of 1.
-    choices = [F.struct(F.lit(float("inf")).alias("distance"), F.lit(0).alias("cluster_id"))]
-    for number, (size, squares) in zip(numbers, totals):
-        if size:
+class _Centres:
+    """The result of ``_centres`` with each audience's size and squared length."""
+
+    def __init__(self, centres: DataFrame):
+        self.side = JoinSide(centres)
+        numbers = range(len(centres.columns) // 2)
+        totals = self.side.rows.agg(
+            *(F.struct(F.sum(f"users_{n}"), F.sum(F.col(f"sum_{n}") ** 2)) for n in numbers)
+        ).first()
+        self._totals = {number: total for number, total in zip(numbers, totals) if total[0]}
+        users = sum(size for size, _ in self._totals.values())
+        explained = sum(squares / size for size, squares in self._totals.values())
+        self.mean_cost = 1 - explained / users if users else 0.0
+
+    def nearest(self, memberships: DataFrame) -> DataFrame:
+        # The squared distance to a centre, less the user's own squared length of 1.
+        choices = [F.struct(F.lit(math.inf).alias("distance"), F.lit(0).alias("cluster_id"))]
+        for number, (size, squares) in self._totals.items():
             entries = (F.coalesce(f"sum_{number}", F.lit(0.0)) * (_SCALE / size)).cast("bigint")
             distance = squares / size**2 - 2 * F.sum(entries) / _SCALE / F.sqrt(F.count("*"))
             choices.append(F.struct(distance.alias("distance"), F.lit(number).alias("cluster_id")))
-    return (
-        side.join_to(memberships, ["segment"])
-        .groupBy("user_id")
-        .agg(
-            F.count("*").cast("int").alias("segment_count"),
-            F.array_min(F.array(*choices))["cluster_id"].alias("cluster_id"),
+        return (
+            self.side.join_to(memberships, ["segment"])
+            .groupBy("user_id")
+            .agg(
+                F.count("*").cast("int").alias("segment_count"),
+                F.array_min(F.array(*choices))["cluster_id"].alias("cluster_id"),
+            )
         )
-    )

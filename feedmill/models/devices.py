@@ -1,58 +1,68 @@
-"""Filling in the device category where the feed leaves it empty."""
+"""Filling in the device category where the feed leaves it empty.
 
-from __future__ import annotations
+The model is a table per level of detail: one category for all lines, one per operating system,
+and exceptions for ever finer combinations of fields. So any number of categories can be learnt.
+"""
 
-import json
+from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.models.features import with_features
-from feedmill.sources.files import create_file, read_file
+from feedmill.operators.joins import JoinSide
 from feedmill.workspace import materialize
 
 LABEL = "devicecategory"
 FEATURES = ("os", "mobiledevice", "mobilecapability", "bandwidthgroupid")
 
-_FEATURE_SLOTS = 2**12
-# There are only a handful of real categories; a long tail is fields that slipped out of place.
-_MAX_CATEGORIES = 100
+_LEVELS = (0, 1, 2, len(FEATURES))
+_RULE_SCHEMA = "key bigint, category string"
+# By how many standard deviations an exception must beat the coarser rule, lest it be chance.
+_MIN_EVIDENCE = 2.0
 
 
 def train_device_model(impressions: DataFrame, folder: str) -> None:
-    """Fit a multinomial logistic regression on the labelled impressions and save it.
-
-    Equal rows are merged under a weight first, so the solver's passes read a small table.
-    """
-    examples = materialize(impressions.where(F.col(LABEL) != "").groupBy(*FEATURES, LABEL).count())
-    sizes = examples.groupBy(LABEL).agg(F.sum("count").alias("count"))
-    labels = [row[LABEL] for row in sizes.orderBy(F.desc("count"), LABEL).take(_MAX_CATEGORIES)]
-    if len(labels) > 1:
-        numbered = examples.withColumn("label", F.array_position(F.lit(labels), F.col(LABEL)) - 1)
-        learner = LogisticRegression(
-            family="multinomial", weightCol="count", regParam=1e-3, maxIter=20, tol=1e-3
+    """Learn from all labelled impressions, and save each level's rules in the folder."""
+    labelled = impressions.where(F.col(LABEL) != "").groupBy(*FEATURES, LABEL).count()
+    examples = materialize(_unpredicted(labelled))
+    count, best, right = F.col("count"), F.col("best"), F.col("right")
+    for level in _LEVELS:
+        by_label = _keyed(examples, level).groupBy("key", "predicted", LABEL)
+        votes = by_label.agg(F.sum(count).alias("count"))
+        cells = votes.groupBy("key").agg(
+            F.min(F.struct(-count, LABEL))[LABEL].alias("category"),
+            F.max(count).alias("best"),
+            F.max(F.when(F.col(LABEL) == F.col("predicted"), count).otherwise(0)).alias("right"),
         )
-        known = with_features(numbered.where(F.col("label") >= 0), FEATURES, _FEATURE_SLOTS)
-        learner.fit(known).save(f"{folder}/regression")
-    create_file(impressions.sparkSession, f"{folder}/labels.json", json.dumps(labels))
+        needed = _MIN_EVIDENCE * F.sqrt(best + right) if level > 1 else F.lit(0)
+        rules = cells.where(best - right >= needed).select("key", "category")
+        rules.write.parquet(f"{folder}/level_{level}")
+        examples = _refined(examples, folder, level)
 
 
 def predict_devices(impressions: DataFrame, folder: str) -> DataFrame:
     """Each line's ``actual`` category, null if empty, and what a saved model ``predicted``."""
-    labels = json.loads(read_file(impressions.sparkSession, f"{folder}/labels.json"))
-    rows = impressions.select("line_id", LABEL, *FEATURES)
-    if len(labels) > 1:
-        model = LogisticRegressionModel.load(f"{folder}/regression")
-        scored = model.transform(with_features(rows, FEATURES, model.numFeatures))
-    else:
-        scored = rows.withColumn("prediction", F.lit(0))
-    predicted = F.get(F.lit(labels).cast("array<string>"), F.col("prediction").cast("int"))
-    return scored.select(
-        "line_id", F.nullif(LABEL, F.lit("")).alias("actual"), predicted.alias("predicted")
-    )
+    rows = _unpredicted(impressions.select("line_id", LABEL, *FEATURES))
+    for level in _LEVELS:
+        rows = _refined(rows, folder, level)
+    return rows.select("line_id", F.nullif(LABEL, F.lit("")).alias("actual"), "predicted")
 
 
 def accuracy(predictions: DataFrame) -> float | None:
     """The share of labelled lines that were predicted right; None if there are none."""
     return predictions.agg(F.avg((F.col("actual") == F.col("predicted")).cast("int"))).first()[0]
+
+
+def _unpredicted(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("predicted", F.lit(None).cast("string"))
+
+
+def _keyed(rows: DataFrame, level: int) -> DataFrame:
+    return rows.withColumn("key", F.xxhash64(F.slice(F.array(*FEATURES), 1, level)))
+
+
+def _refined(rows: DataFrame, folder: str, level: int) -> DataFrame:
+    """The rows with their prediction replaced where the level has a rule for them."""
+    rules = rows.sparkSession.read.schema(_RULE_SCHEMA).parquet(f"{folder}/level_{level}")
+    matched = JoinSide(rules, is_stored=True).join_to(_keyed(rows, level), ["key"])
+    return matched.withColumn("predicted", F.coalesce("category", "predicted")).select(rows.columns)

@@ -3,26 +3,31 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections import defaultdict
+from collections.abc import Mapping
+from statistics import fmean, median_high, variance
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.functions.times import HOUR, duration, time_literal
-from feedmill.operators.grouping import sum_by_key
+from feedmill.functions.times import HOUR, duration, midnight
 from feedmill.operators.joins import join_unique
 from feedmill.workspace import materialize
 
 _SATURDAY = 5
-# A day that is further than this factor from the median day had a burst or an outage.
-_MAX_DAY_EFFECT = 1.25
+# What a week counts for in the shares, compared with the week after it.
+_WEEKLY_DECAY = 0.5
+# A day that is further than this factor from its week's median day had a burst or an outage.
+_MAX_DAY_EFFECT = 2
 
 
-def forecast_traffic(impressions: DataFrame, day: dt.date, history_days: int = 6) -> DataFrame:
+def forecast_traffic(impressions: DataFrame, day: dt.date) -> DataFrame:
     """The ``forecast`` and ``actual`` count for each hour of a day and each country seen before.
 
-    A country's forecast is its mean daily volume, spread over the hours and scaled for weekends.
-    A small country's own hourly pattern is mostly noise, so it leans on that of all countries.
-    Only earlier days influence the forecast.
+    The day's expected volume is spread over countries and hours by their shares in all earlier
+    traffic, in which recent weeks weigh more. A small country's own hourly pattern is mostly
+    noise, so it leans on that of all countries. Only earlier days influence the forecast.
     """
     event_day, count = F.col("event_day"), F.col("count")
     cells = materialize(
@@ -34,56 +39,57 @@ def forecast_traffic(impressions: DataFrame, day: dt.date, history_days: int = 6
         )
         .count()
     )
-    is_history = event_day.between(day - dt.timedelta(history_days), day - dt.timedelta(1))
+    history = cells.where(event_day < day)
+    volumes = dict(history.groupBy("event_day").sum("count").collect())
+    weeks_back = F.floor(F.date_diff(F.lit(max(volumes, default=day)), event_day) / 7)
     sums = cells.groupBy("country_id", "hour").agg(
-        F.sum(F.when(is_history, count)).alias("seen"),
+        F.sum(F.when(event_day < day, count * F.pow(_WEEKLY_DECAY, weeks_back))).alias("seen"),
         F.sum(F.when(event_day == day, count)).alias("actual"),
     )
-    hours = _hourly_pattern(cells.where(is_history), day, history_days)
+    all_seen = sums.agg(F.sum("seen")).first()[0] or 1
+    hours = sums.groupBy("hour").agg((F.sum("seen") / all_seen).alias("share"))
     grid = (
-        cells.where(event_day < day)
-        .select("country_id")
+        history.select("country_id")
         .distinct()
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .join(sums, ["country_id", "hour"], "left")
-        .transform(join_unique, hours.select("hour", "share"), ["hour"])
+        .transform(join_unique, hours, ["hour"])
         .fillna(0, ["seen", "actual", "share"])
     )
     expected = F.sum("seen").over(Window.partitionBy("country_id")) * F.col("share")
-    smoothed = _shrink(materialize(grid.withColumn("expected", expected)))
-
-    day_factor = hours.agg(F.coalesce(F.median("day_factor"), F.lit(1.0))).scalar()
-    midnight = time_literal(dt.datetime.combine(day, dt.time()))
-    return smoothed.select(
+    return _shrink(materialize(grid.withColumn("expected", expected))).select(
         "country_id",
-        (midnight + duration(HOUR) * F.col("hour")).alias("event_hour"),
+        (midnight(day) + duration(HOUR) * F.col("hour")).alias("event_hour"),
         "actual",
-        (F.col("smoothed") / history_days * day_factor).alias("forecast"),
+        (F.col("smoothed") / all_seen * expected_volume(volumes, day)).alias("forecast"),
     )
 
 
-def _hourly_pattern(history: DataFrame, day: dt.date, history_days: int) -> DataFrame:
-    """Per hour, its ``share`` of all traffic and how days of the same kind as ``day`` compare."""
-    is_weekend = day.weekday() >= _SATURDAY
-    earlier = (day - dt.timedelta(back) for back in range(1, history_days + 1))
-    alike = [other for other in earlier if (other.weekday() >= _SATURDAY) == is_weekend]
-    count, typical = F.col("count"), F.col("typical")
-    hours = (
-        sum_by_key(history, ["hour", "event_day"], ["count"])
-        .groupBy("hour")
-        .agg(
-            F.sum(count).alias("all_days"),
-            F.median(count).alias("typical"),
-            F.avg(F.when(F.col("event_day").isin(alike), count)).alias("alike"),
-        )
-    )
-    at_least = F.greatest(F.coalesce("alike", typical), typical / _MAX_DAY_EFFECT)
-    believable = F.least(at_least, typical * _MAX_DAY_EFFECT)
-    return hours.select(
-        "hour",
-        (F.col("all_days") / history.agg(F.sum(count)).scalar()).alias("share"),
-        (believable / (F.col("all_days") / history_days)).alias("day_factor"),
-    )
+def expected_volume(volumes: Mapping[dt.date, int], day: dt.date) -> float:
+    """The mean usual day of the latest week, adjusted for whether ``day`` is on a weekend.
+
+    One odd Saturday proves nothing, so the adjustment goes only as far as several weeks agree.
+    """
+    weeks: dict[int, dict[dt.date, int]] = defaultdict(dict)
+    latest = max(volumes, default=day)
+    for earlier in sorted(volumes, reverse=True):
+        weeks[(latest - earlier).days // 7][earlier] = volumes[earlier]
+    levels, effects = [], []
+    for week in weeks.values():
+        typical = median_high(week.values())
+        least, most = typical / _MAX_DAY_EFFECT, typical * _MAX_DAY_EFFECT
+        usual = {key: n for key, n in week.items() if least <= n <= most}
+        levels.append(fmean(usual.values()))
+        if alike := [n for key, n in usual.items() if _is_weekend(key) == _is_weekend(day)]:
+            effects.append(math.log(fmean(alike) / levels[-1]))
+    if len(effects) < 2 or not (effect := fmean(effects)):
+        return levels[0] if levels else 0.0
+    trust = max(0.0, 1 - variance(effects) / len(effects) / effect**2)
+    return levels[0] * math.exp(trust * effect)
+
+
+def _is_weekend(day: dt.date) -> bool:
+    return day.weekday() >= _SATURDAY
 
 
 def _shrink(grid: DataFrame) -> DataFrame:

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.targeting import audience_segments
 from feedmill.operators.joins import join_unique
-from feedmill.operators.ordering import top_per_group
+from feedmill.operators.ordering import row_index
 from feedmill.workspace import materialize
 
 # A trait's reach rate is shrunk as if this many average users had it too.
 _PRIOR_USERS = 10
 
 
-def lookalike_audiences(
-    impressions: DataFrame, advertisers: int = 10, users_per_advertiser: int = 100
-) -> DataFrame:
-    """The most promising unreached users of each of the advertisers with the widest reach.
+def lookalike_audiences(impressions: DataFrame, min_reach: float = 0.05) -> DataFrame:
+    """Every unreached user of each advertiser that has reached ``min_reach`` of all users, ranked.
 
     A user's traits are their segments and sites. A trait's weight for an advertiser is the log
     of how much more often users with it were reached than users in general. A user's ``score``
@@ -26,9 +26,10 @@ def lookalike_audiences(
     """
     known = impressions.dropna(subset=["user_id"])
     reached = materialize(known.select("advertiser_id", "user_id").dropna().distinct())
-    by_reach = reached.groupBy("advertiser_id").count().orderBy(F.desc("count"), "advertiser_id")
-    reach = dict(by_reach.take(advertisers))
     population = known.select("user_id").distinct().count()
+    # There are no more of these than an average user sees advertisers, divided by the share.
+    large = reached.groupBy("advertiser_id").count().where(F.col("count") >= min_reach * population)
+    reach = dict(sorted(large.collect()))
 
     seen_by = (
         reached.where(F.col("advertiser_id").isin(list(reach)))
@@ -53,9 +54,12 @@ def lookalike_audiences(
         .select("user_id", "seen", F.explode("scores").alias("advertiser_id", "score"))
         .where(~F.array_contains("seen", F.col("advertiser_id")).eqNullSafe(True))
     )
-    best_first = [F.desc("score"), "user_id"]
-    ranked = top_per_group(prospects, ["advertiser_id"], best_first, users_per_advertiser)
-    return ranked.select("advertiser_id", "rank_no", "user_id", "score")
+    order = ["advertiser_id", "distance", "user_id"]
+    numbered = row_index(prospects.drop("seen").withColumn("distance", -F.col("score")), order)
+    earlier = list(accumulate((population - users for users in reach.values()), initial=0))
+    firsts = F.map_from_arrays(F.lit(list(reach)), F.lit(earlier[:-1])).cast("map<bigint, bigint>")
+    rank = F.col("row_index") - firsts[F.col("advertiser_id")] + 1
+    return numbered.select("advertiser_id", rank.alias("rank_no"), "user_id", "score")
 
 
 def _user_traits(impressions: DataFrame) -> DataFrame:

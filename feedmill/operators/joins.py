@@ -31,11 +31,12 @@ class JoinSide:
     """The "one" side of many-to-one joins, computed once and measured.
 
     While it fits the session's broadcast limit, the other side is not shuffled at all. Beyond
-    that both sides are, and the rows of each hot key are spread over many tasks.
+    that both sides are, and the rows of each hot key are spread over many tasks. ``is_stored``
+    says that the rows come straight from a checkpoint or table, and need no other.
     """
 
-    def __init__(self, rows: DataFrame):
-        self.rows = materialize(rows)
+    def __init__(self, rows: DataFrame, is_stored: bool = False):
+        self.rows = rows if is_stored else materialize(rows)
         text_bytes = F.sum(F.octet_length(F.struct("*").cast("string")))
         self.count, measured = self.rows.agg(F.count("*"), text_bytes).first()
         self.size = (measured or 0) + self.count * len(rows.columns) * _BYTES_PER_CELL
@@ -78,17 +79,3 @@ def join_unique(
 ) -> DataFrame:
     """Join ``facts`` to a side that has at most one row per key; see ``JoinSide``."""
     return JoinSide(side).join_to(facts, keys, how)
-
-
-def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which keys repeat, and may be hot, on either side.
-
-    A hot key's rows stay spread over tasks, and their partners are copied to them. ``right``
-    should be the smaller side.
-    """
-    hot_keys = find_hot_keys(right, keys)
-    hot = is_hot(keys, hot_keys)
-    pairs = JoinSide(right.where(~hot)).join_to(left.where(~hot), keys, "inner")
-    if not hot_keys:
-        return pairs
-    return pairs.unionByName(JoinSide(left.where(hot)).join_to(right.where(hot), keys, "inner"))

@@ -36,7 +36,7 @@ def sample_from(
     ``pool_id`` is unique but may have gaps: the pool is numbered densely before drawing. An
     empty pool gives nulls. Calls with different labels draw independently.
     """
-    numbered = JoinSide(row_index(pool, [pool_id], "_place"))
+    numbered = JoinSide(row_index(pool, [pool_id], "_place"), is_stored=True)
     place = F.pmod(draw(seed, label, row_id), F.lit(max(numbered.count, 1)))
     return numbered.join_to(rows.withColumn("_place", place), ["_place"]).drop("_place")
 

@@ -93,7 +93,7 @@ def cluster_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookalike_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most promising unreached users of each of the ten largest advertisers."""
+    """All unreached users, ranked, of each advertiser that has reached one user in twenty."""
     return lookalikes.lookalike_audiences(read_impressions(spark, data_dir))
 
 

@@ -45,7 +45,7 @@ def test_components_follow_long_chains_and_hubs(spark):
     )
 
 
-def test_page_rank_handles_dead_ends_cycles_and_isolated_nodes(spark):
+def test_page_rank_handles_dead_ends_cycles_and_isolated_nodes(spark, either_size):
     weights = {("a", "b"): 5, ("b", "a"): 1, ("c", "a"): 1, ("c", "d"): 3, ("e", "c"): 2}
     edges = [(*pair, weight) for pair, weight in weights.items()]
     scores = page_rank(

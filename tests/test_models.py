@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from statistics import fmean, geometric_mean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,16 @@ from feedmill.models import audiences, devices, forecast, lookalikes, prices, ro
 from feedmill.plans import estimates
 from feedmill.plans.common_sql import fields_of
 from feedmill.sources.warehouse import read_impressions
-from tests.support import at, delimited, impression, impression_frame, line_frame, query, rows_of
+from tests.support import (
+    at,
+    delimited,
+    frame,
+    impression,
+    impression_frame,
+    line_frame,
+    query,
+    rows_of,
+)
 
 # The two labels of an impression line, in DuckDB SQL over its field list.
 CATEGORY = "nullif(f[39], '')"
@@ -62,6 +72,13 @@ def test_the_device_model_beats_the_commonest_category_of_each_system(spark, lar
     assert fmean(row.predicted == row.actual for row in rows if row.actual) > baseline + 0.03
 
 
+def test_the_device_model_learns_any_number_of_categories(spark, tmp_path):
+    lines = [{"os": f"os{no}", "devicecategory": f"kind{no}"} for no in range(150)]
+    devices.train_device_model(raw_impressions(spark, lines), str(tmp_path))
+    predictions = devices.predict_devices(raw_impressions(spark, lines * 4), str(tmp_path))
+    assert devices.accuracy(predictions) == 1
+
+
 def test_the_price_model_beats_the_usual_price_of_each_size(spark, large_sample_dir):
     training, held_out = split_lines(large_sample_dir, "f[8]", PRICE)
     rows = estimates.predict_reserve_price(spark, large_sample_dir).collect()
@@ -150,6 +167,24 @@ def test_a_burst_on_saturday_is_not_taken_for_a_weekend_effect(spark):
     assert rows_of(sunday, "forecast") == [(pytest.approx(1, abs=0.3),)] * 24
 
 
+def test_a_weekend_effect_needs_several_weekends():
+    def sunday_after(days):
+        earlier = (estimates.FORECAST_DAY - dt.timedelta(back) for back in range(1, days + 1))
+        volumes = {day: 800 if day.weekday() > 4 else 1000 for day in earlier}
+        return forecast.expected_volume(volumes, estimates.FORECAST_DAY)
+
+    assert sunday_after(6) == pytest.approx(5800 / 6)
+    assert sunday_after(21) == pytest.approx(800)
+
+
+def test_a_country_that_was_last_seen_weeks_ago_still_has_a_forecast(spark):
+    rows = [impression(at(days=day), country_id="busy") for day in range(6)]
+    history = impression_frame(spark, [*rows, impression(at(days=-20), country_id="rare")])
+    sunday = forecast.forecast_traffic(history, estimates.FORECAST_DAY)
+    totals = dict(sunday.groupBy("country_id").sum("forecast").collect())
+    assert 0 < totals["rare"] < 0.1 and sum(totals.values()) == pytest.approx(1)
+
+
 def segments_by_user(data_dir):
     pieces = "SELECT user_id, unnest(string_split(custom_targeting, ';')) AS piece FROM impressions"
     statement = f"""SELECT user_id, list(piece[5:]) FROM ({pieces})
@@ -186,11 +221,24 @@ def test_new_users_are_assigned_to_saved_audiences(spark, tmp_path):
 
     folder = str(tmp_path / "audiences")
     known = {"a": "aud=cats", "b": "aud=cats;aud=dogs", "c": "aud=cars;aud=vans"}
-    audiences.train_audiences(memberships(known), folder, audiences=2, iterations=1)
+    audiences.train_audiences(memberships(known), folder, audiences=2)
     new = memberships({"pets": "aud=cats;aud=unseen", "wheels": "aud=vans;aud=cars"})
     assert rows_of(audiences.assign_audiences(new, folder)) == [("pets", 2, 0), ("wheels", 2, 1)]
 
 
+def test_training_goes_on_until_no_user_has_a_nearer_audience(spark, tmp_path):
+    rng = random.Random(3)
+    segments = {f"u{no}": rng.sample("abcdefghij", rng.randint(1, 5)) for no in range(90)}
+    pairs = [(user, segment) for user, own in segments.items() for segment in own]
+    memberships, folder = frame(spark, pairs, "user_id string, segment string"), str(tmp_path / "a")
+    audiences.train_audiences(memberships, folder, audiences=4, tolerance=1e-12)
+    groups = dict(rows_of(audiences.assign_audiences(memberships, folder), "user_id", "cluster_id"))
+    vectors = np.array([[key in segments[user] for key in "abcdefghij"] for user in groups], float)
+    vectors, chosen = vectors / np.sqrt(vectors.sum(1, keepdims=True)), np.array([*groups.values()])
+    means = np.array([vectors[chosen == number].mean(0) for number in range(4)])
+    assert (((vectors[:, None] - means) ** 2).sum(2).argmin(1) == chosen).all()
+
+
 def test_lookalikes_find_the_part_of_an_audience_that_was_held_out(spark):
     rng, rows = random.Random(8), []
     for no in range(200):
@@ -203,12 +251,12 @@ def test_lookalikes_find_the_part_of_an_audience_that_was_held_out(spark):
                 site_domain=f"site{rng.randrange(9)}",
             )
         )
-    ranked = lookalikes.lookalike_audiences(impression_frame(spark, rows), users_per_advertiser=20)
+    ranked = lookalikes.lookalike_audiences(impression_frame(spark, rows)).where("rank_no <= 20")
     held_out = [(no % 2, rows[no]["user_id"]) for no in range(40)]
     assert rows_of(ranked, "advertiser_id", "user_id") == sorted(held_out)
 
 
-def test_lookalikes_are_unreached_and_ranked_by_score(spark, data_dir):
+def test_all_unreached_users_of_each_large_advertiser_are_ranked_by_score(spark, data_dir):
     reached = set(query(data_dir, "SELECT advertiser_id, user_id FROM impressions"))
     scores = defaultdict(list)
     for advertiser, rank, user, score in rows_of(estimates.lookalike_audiences(spark, data_dir)):
@@ -216,6 +264,10 @@ def test_lookalikes_are_unreached_and_ranked_by_score(spark, data_dir):
         assert rank == len(scores[advertiser]) and (advertiser, user) not in reached
     assert all(ranked == sorted(ranked, reverse=True) for ranked in scores.values())
     assert bool(scores) == bool(reached)
+    users = len({user for _, user in reached} - {None})
+    reach = Counter(pair[0] for pair in reached if None not in pair)
+    unreached = {key: users - n for key, n in reach.items() if 0.05 * users <= n < users}
+    assert {advertiser: len(ranked) for advertiser, ranked in scores.items()} == unreached
 
 
 def test_planted_robots_are_flagged_and_keen_people_are_not(spark):

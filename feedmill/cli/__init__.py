@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 
 from feedmill.cli.commands import COMMANDS
-from feedmill.cli.options import build_parser, job_arguments
+from feedmill.cli.options import HELP, Job, build_parser, job_arguments
 from feedmill.session import build_session
 
 # A wrong path, schema or line needs a message rather than a stack trace.
@@ -16,18 +16,25 @@ _USER_ERRORS = (AnalysisException, FileExistsError, FileNotFoundError, ValueErro
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Wrong options are refused before Spark starts."""
-    parser = build_parser(COMMANDS)
+    """Run one of the feed commands."""
+    run_command("feedmill", COMMANDS, HELP, argv)
+
+
+def run_command(
+    program: str, commands: Mapping[str, Job], texts: Mapping[str, str], argv: Sequence[str] | None
+) -> None:
+    """Run one command, whose options ``texts`` describe. Wrong ones fail before Spark starts."""
+    parser = build_parser(program, commands, texts)
     options = parser.parse_args(argv)
-    job = COMMANDS[options.command]
+    job = commands[options.command]
     try:
         arguments = job_arguments(job, options)
     except ValueError as error:
         parser.error(str(error))
 
     if "spark" in arguments:
-        arguments["spark"] = build_session(f"feedmill {options.command}", dict(options.conf))
+        arguments["spark"] = build_session(f"{program} {options.command}", dict(options.conf))
     try:
         job(**arguments)
     except _USER_ERRORS as error:
-        sys.exit(f"feedmill: {error}")
+        sys.exit(f"{program}: {error}")

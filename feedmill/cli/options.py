@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from types import UnionType
 from typing import Any, Literal, get_args, get_origin
 
@@ -48,7 +48,11 @@ HELP = {
     "checkpoint": "where the stream records its progress",
     "seconds": "length of a window",
     "gap_seconds": "a longer pause starts a new visit",
-    "max_lateness": "stop correcting windows after this long, such as '7 days'",
+    "batch_bytes": "work off a backlog in batches of about this many bytes",
+    "fields": "the impression lines' fields, separated by commas; by default the full feed's 53",
+    "keep_line_id": "put the id of each record's line in front",
+    "name_separator": "what stands between a column's prefix and its name",
+    "max_rows": "the most rows that a file may hold",
     "count_folder": "where the counts of closed windows go",
     "late_folder": "where late rows go",
     "target": "the field to learn",
@@ -58,9 +62,11 @@ HELP = {
 }
 
 
-def build_parser(commands: Mapping[str, Job]) -> argparse.ArgumentParser:
+def build_parser(
+    program: str, commands: Mapping[str, Job], texts: Mapping[str, str]
+) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, and one option per parameter of that job."""
-    parser = argparse.ArgumentParser(prog="feedmill")
+    parser = argparse.ArgumentParser(prog=program)
     parser.add_argument("--version", action="version", version=__version__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in commands.items():
@@ -69,7 +75,7 @@ def build_parser(commands: Mapping[str, Job]) -> argparse.ArgumentParser:
             name, help=description.splitlines()[0], description=description
         )
         for parameter in _parameters(job):
-            _add_options(command, parameter)
+            _add_options(command, parameter, texts)
     return parser
 
 
@@ -93,11 +99,13 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job, eval_str=True).parameters.values())
 
 
-def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_options(
+    command: argparse.ArgumentParser, parameter: inspect.Parameter, texts: Mapping[str, str]
+) -> None:
     def add(name: str, **details: Any) -> None:
         if "help" not in details:
-            details["help"] = HELP["source" if name.endswith("_source") else name]
-        if details.get("default"):
+            details["help"] = texts["source" if name.endswith("_source") else name]
+        if details.get("default") and not isinstance(details["default"], tuple):
             details["help"] += " (default: %(default)s)"
         command.add_argument(f"--{name.replace('_', '-')}", **details)
 
@@ -123,6 +131,8 @@ def _reading(kind: Any) -> dict[str, Any]:
     """How argparse turns text into a value of an annotated type."""
     if get_origin(kind) is Literal:
         return {"choices": get_args(kind)}
+    if get_origin(kind) is Sequence:
+        return {"type": lambda text: tuple(map(str.strip, text.split(",")))}
     if isinstance(kind, UnionType):
         kind, _ = get_args(kind)
     readers = {dt.date: dt.date.fromisoformat, dt.datetime: dt.datetime.fromisoformat, Plan: _plan}

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.delimited import has_fields, pick_field, split_fields
+from feedmill.functions.delimited import has_fields, pick_field, split_fields, split_quoted
 from feedmill.functions.values import parse_digits
 from feedmill.layouts import (
     CATALOGUE_ARRAYS,
@@ -15,16 +18,48 @@ from feedmill.layouts import (
     SOURCE_FIELDS,
 )
 from feedmill.operators.json_records import parse_json_lines
-from feedmill.operators.records import accepted, name_fields, parse_lines, split_lines
+from feedmill.operators.records import accepted, field_at, name_fields, parse_lines, split_lines
 from feedmill.sources.lines import LINE_COLUMNS
 
-# An impression can be looked up only if its line reaches the later of its two keys.
-FIELDS_UP_TO_KEYS = IMPRESSION_FIELDS.index("countryid") + 1
+_LOOKUP_KEYS = ("advertiserid", "countryid")
+
+
+@dataclass(frozen=True)
+class FeedFormat:
+    """The fields of a feed's impression lines, and whether its lines are quoted CSV."""
+
+    fields: Sequence[str] = IMPRESSION_FIELDS
+    quoted: bool = False
+
+    def names(self, kind: str) -> Sequence[str]:
+        """The fields of impression, advertiser or country lines."""
+        return self.fields if kind == "impression" else SOURCE_FIELDS[kind]
+
+    def position(self, name: str) -> int:
+        """The zero-based place of an impression field that a job cannot do without."""
+        if name not in self.fields:
+            raise ValueError(f"the field list lacks {name}")
+        return self.fields.index(name)
+
+    def parse(self, lines: DataFrame, kind: str, at_least: int = 0) -> DataFrame:
+        """The lines with their ``fields``, and the ``reason`` if they do not fit."""
+        if self.quoted:
+            return parse_lines(lines, split_quoted, at_least, len(self.names(kind)))
+        return split_lines(lines, at_least, len(self.names(kind)))
+
+    def parse_keyed(self, lines: DataFrame) -> DataFrame:
+        """Impression lines with their ``advertiserid`` and ``countryid``, which they must reach."""
+        places = {name: self.position(name) for name in _LOOKUP_KEYS}
+        keys = {
+            name: field_at(place) if self.quoted else pick_field("line", place)
+            for name, place in places.items()
+        }
+        return self.parse(lines, "impression", max(places.values()) + 1).withColumns(keys)
 
 
 def split_source(lines: DataFrame, kind: str, at_least: int = 0) -> DataFrame:
     """Impression, advertiser or country lines split at every comma, each with its ``reason``."""
-    return split_lines(lines, at_least, at_most=len(SOURCE_FIELDS[kind]))
+    return FeedFormat().parse(lines, kind, at_least)
 
 
 def raw_records(lines: DataFrame, kind: str, at_least: int = 0) -> DataFrame:
@@ -36,12 +71,7 @@ def raw_records(lines: DataFrame, kind: str, at_least: int = 0) -> DataFrame:
 
 def keyed_impressions(lines: DataFrame) -> DataFrame:
     """The impression lines that hold an ``advertiserid`` and a ``countryid``, with those two."""
-    fitting = accepted(split_source(lines, "impression", FIELDS_UP_TO_KEYS))
-    keys = [
-        pick_field("line", IMPRESSION_FIELDS.index(name)).alias(name)
-        for name in ("advertiserid", "countryid")
-    ]
-    return fitting.select(*LINE_COLUMNS, *keys)
+    return accepted(FeedFormat().parse_keyed(lines)).select(*LINE_COLUMNS, *_LOOKUP_KEYS)
 
 
 def complete_impressions(lines: DataFrame) -> DataFrame:
@@ -59,6 +89,7 @@ def feed_ids(small_lines: DataFrame) -> DataFrame:
     version = pick_field("line", SMALL_IMPRESSION_FIELDS.index("creativeversion"))
     return long_enough.select(
         "line_id",
+        "file_name",
         "landed_at",
         F.substring_index("line", ",", -1).alias("impression_id"),
         parse_digits(version).alias("creative_version"),

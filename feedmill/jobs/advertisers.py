@@ -11,6 +11,7 @@ from feedmill.layouts import ADVERTISER_ATTRIBUTES
 from feedmill.operators.lookups import unique_by_key
 from feedmill.operators.records import field_at, parse_lines, reject, string_schema, type_fields
 from feedmill.operators.sequences import OrderedGroups, in_ordered_groups
+from feedmill.sources.lines import line_order
 from feedmill.sources.quarantine import Quarantine
 from feedmill.sources.versioned import VersionedTable
 
@@ -45,10 +46,11 @@ def upsert_advertisers(table: VersionedTable, lines: DataFrame, quarantine: Quar
     """Merge advertiser files into the current table. An id's last line wins; nothing is deleted."""
     parsed = parse_lines(lines, split_quoted, len(_LINE_SCHEMA), len(_LINE_SCHEMA))
     unsigned = reject(parsed, F.when(field_at(0).startswith("-"), "bad_advertiser_id"))
-    good = quarantine.screen(type_fields(unsigned, _LINE_SCHEMA)).select("line_id", "record.*")
+    typed = quarantine.screen(type_fields(unsigned, _LINE_SCHEMA))
+    good = typed.select(line_order(typed), "record.*")
 
     values = F.struct(*ADVERTISER_ATTRIBUTES)
-    incoming = unique_by_key(good, _KEY, latest_by="line_id").select(*_KEY, values.alias("new"))
+    incoming = unique_by_key(good, _KEY, latest_by="line_order").select(*_KEY, values.alias("new"))
     stored = table.read().select(*_KEY, values.alias("old"))
     action = (
         F.when(F.col("old").isNull(), "inserted")

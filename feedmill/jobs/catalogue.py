@@ -9,8 +9,8 @@ from feedmill.feeds import parse_catalogue
 from feedmill.functions.delimited import join_fields, join_items, quote_field
 from feedmill.functions.text import strip_non_ascii, zero_pad
 from feedmill.layouts import CATALOGUE_ARRAYS, CATALOGUE_VALUES
-from feedmill.operators.ordering import row_index, skip_rows
-from feedmill.sources.lines import read_lines
+from feedmill.operators.ordering import head_rows, row_index, skip_rows
+from feedmill.sources.lines import line_order, read_lines
 from feedmill.sources.quarantine import Quarantine
 from feedmill.sources.sinks import read_jsonl, write_jsonl, write_text
 from feedmill.workspace import materialize
@@ -28,6 +28,8 @@ CSV_COLUMNS = (
     "id",
 )
 
+_ORDER = ["line_order"]
+
 
 def flatten_to_jsonl(
     spark: SparkSession, source: str, folder: str, quarantine: Quarantine, limit: int | None = None
@@ -36,9 +38,8 @@ def flatten_to_jsonl(
 
     A rejected line still uses up its id. ``limit`` stops after that many lines.
     """
-    numbered = row_index(read_lines(spark, source), ["line_id"])
-    if limit is not None:
-        numbered = numbered.where(F.col("row_index") < limit)
+    lines = _read_in_order(spark, source)
+    numbered = row_index(lines, _ORDER) if limit is None else head_rows(lines, _ORDER, limit)
     flat = _flatten(numbered, quarantine)
     write_jsonl(flat, folder)
     return read_jsonl(spark, folder, flat.schema)
@@ -51,7 +52,7 @@ def flatten_to_csv(
 
     The first ``skip`` lines are left out but keep their ids.
     """
-    flat = _flatten(skip_rows(read_lines(spark, source), ["line_id"], skip), quarantine)
+    flat = _flatten(skip_rows(_read_in_order(spark, source), _ORDER, skip), quarantine)
     plain = flat.select(*(strip_non_ascii(name).alias(name) for name in CSV_COLUMNS))
     line = join_fields(quote_field(F.col(name)) for name in CSV_COLUMNS)
     lines = plain.select("id", line.alias("line"))
@@ -59,6 +60,11 @@ def flatten_to_csv(
     return lines
 
 
+def _read_in_order(spark: SparkSession, source: str) -> DataFrame:
+    lines = read_lines(spark, source)
+    return lines.withColumn("line_order", line_order(lines))
+
+
 def _flatten(numbered: DataFrame, quarantine: Quarantine) -> DataFrame:
     # Numbering takes a shuffle, which the quarantine and the output should share.
     entries = quarantine.screen(materialize(parse_catalogue(numbered)))

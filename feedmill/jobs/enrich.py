@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.feeds import FIELDS_UP_TO_KEYS, keyed_impressions, raw_records, split_source
-from feedmill.functions.delimited import split_fields
-from feedmill.layouts import ADVERTISER_ATTRIBUTES, COUNTRY_FIELDS, SOURCE_FIELDS
-from feedmill.operators.lookups import OnMiss, lookup, lookup_as_of, unique_by_key
+from feedmill.feeds import FeedFormat, raw_records
+from feedmill.layouts import ADVERTISER_ATTRIBUTES, COUNTRY_FIELDS, IMPRESSION_FIELDS, SOURCE_FIELDS
+from feedmill.operators.lookups import OnMiss, lookup, lookup_as_of, prepare_lookup, unique_by_key
 from feedmill.operators.records import accepted, key_by, name_fields
-from feedmill.sources.lines import read_lines
+from feedmill.sources.lines import line_order, read_lines
 from feedmill.sources.quarantine import Quarantine
 from feedmill.sources.sinks import Outputs, write_stages
 from feedmill.sources.versioned import VersionedTable
@@ -18,6 +19,9 @@ from feedmill.sources.versioned import VersionedTable
 INPUT_KINDS = ("impression", "country", "advertiser")
 STAGES = ("impressions", "countries", "advertisers", "with_country", "with_advertiser")
 
+Lookup = Callable[[DataFrame], DataFrame]
+
+_ON_MISS = {"country": OnMiss.NULL, "advertiser": OnMiss.BLANK}
 _IMPRESSION_KEYS = ("impression_id", "event_time", "advertiser_id")
 _ENRICHED_SCHEMA = (
     "impression_id string, event_time timestamp_ntz, advertiser_id bigint, "
@@ -33,52 +37,63 @@ def enrich_impressions(
     outputs: Outputs,
     quarantine: Quarantine,
     stage_folder: str | None = None,
+    fields: Sequence[str] = IMPRESSION_FIELDS,
+    quoted: bool = False,
+    keep_line_id: bool = False,
 ) -> None:
-    """Join raw impression lines to their country and advertiser lines, giving 62 text columns.
+    """Join raw impression lines to their country and advertiser lines, giving text columns.
 
-    With a ``stage_folder``, the three keyed inputs and the result of each lookup are written
-    there too, for tracing a record through the job.
+    ``quoted`` applies to all three inputs. With a ``stage_folder``, the three keyed inputs and the
+    result of each lookup are written there too, for tracing a record through the job.
     """
-    impression_lines = read_lines(spark, impression_source)
-    country_lines = read_lines(spark, country_source)
-    advertiser_lines = read_lines(spark, advertiser_source)
-    quarantine.set_aside(
-        split_source(impression_lines, "impression", FIELDS_UP_TO_KEYS),
-        split_source(country_lines, "country"),
-        split_source(advertiser_lines, "advertiser"),
-    )
-    enriched = enrich_lines(impression_lines, country_lines, advertiser_lines)
+    feed = FeedFormat(fields, quoted)
+    sources = {"country": country_source, "advertiser": advertiser_source}
+    impressions = feed.parse_keyed(read_lines(spark, impression_source))
+    parsed = {kind: feed.parse(read_lines(spark, source), kind) for kind, source in sources.items()}
+    quarantine.set_aside(impressions, *parsed.values())
+
+    dimensions = {kind: dimension_records(lines, kind) for kind, lines in parsed.items()}
+    lookups = {kind: dimension_lookup(records, kind) for kind, records in dimensions.items()}
+    enriched = enrich_lines(impressions, lookups, feed, keep_line_id)
     if stage_folder:
-        impressions = keyed_impressions(impression_lines)
-        with_country = _look_up(impressions, country_lines, "country", OnMiss.NULL)
+        with_country = enrich_lines(impressions, {"country": lookups["country"]}, feed)
         stages = (
-            key_by(_named(impressions), "impression_countryid"),
-            key_by(_dimension(country_lines, "country"), "country_countryid"),
-            key_by(_dimension(advertiser_lines, "advertiser"), "advertiser_advertiserid"),
-            key_by(_named(with_country, "country"), "impression_advertiserid"),
+            key_by(enrich_lines(impressions, {}, feed), "impression_countryid"),
+            *(key_by(dimensions[kind].drop("line_order"), f"{kind}_{kind}id") for kind in sources),
+            key_by(with_country, "impression_advertiserid"),
             enriched,
         )
         write_stages(spark, dict(zip(STAGES, stages)), stage_folder)
     outputs.write(enriched)
 
 
+def dimension_records(parsed: DataFrame, kind: str) -> DataFrame:
+    """The good country or advertiser lines, with their ``line_order`` and prefixed fields."""
+    return accepted(parsed).select(line_order(parsed), *name_fields(prefixed_names(kind)))
+
+
+def dimension_lookup(records: DataFrame, kind: str) -> Lookup:
+    """Ids match as raw text, and the last line with an id is used.
+
+    A missing country leaves its fields null, and a missing advertiser makes them ''.
+    """
+    keys = f"{kind}id", f"{kind}_{kind}id"
+    return prepare_lookup(records, *keys, latest_by="line_order", on_miss=_ON_MISS[kind])
+
+
 def enrich_lines(
-    impression_lines: DataFrame, country_lines: DataFrame, advertiser_lines: DataFrame
+    keyed: DataFrame, lookups: Mapping[str, Lookup], feed: FeedFormat, keep_line_id: bool = False
 ) -> DataFrame:
-    """Each good impression line's fields, followed by those of its country and its advertiser.
-
-    Ids match as raw text, and the last line with an id is used. A missing country leaves its
-    fields null, and a missing advertiser makes them ''.
+    """The fields of each good line of ``feed.parse_keyed``, then those that the lookups add.
 
     The advertisers may be too many to broadcast. They are looked up first, while an impression is
     still a single line of text, so that as little as possible would have to be shuffled.
     """
-    found = (
-        keyed_impressions(impression_lines)
-        .transform(_look_up, advertiser_lines, "advertiser", OnMiss.BLANK)
-        .transform(_look_up, country_lines, "country", OnMiss.NULL)
-    )
-    return _named(found, "country", "advertiser")
+    found = accepted(keyed).drop("fields")
+    for look_up in reversed(lookups.values()):
+        found = look_up(found)
+    columns = [*name_fields(feed.fields, "impression_"), *prefixed_names(*lookups)]
+    return feed.parse(found, "impression").select(*["line_id"] * keep_line_id, *columns)
 
 
 def prefixed_names(*kinds: str) -> list[str]:
@@ -86,21 +101,6 @@ def prefixed_names(*kinds: str) -> list[str]:
     return [f"{kind}_{name}" for kind in kinds for name in SOURCE_FIELDS[kind]]
 
 
-def _dimension(lines: DataFrame, kind: str) -> DataFrame:
-    return accepted(split_source(lines, kind)).select("line_id", *name_fields(prefixed_names(kind)))
-
-
-def _look_up(impressions: DataFrame, lines: DataFrame, kind: str, on_miss: OnMiss) -> DataFrame:
-    keys = f"{kind}id", f"{kind}_{kind}id"
-    return lookup(impressions, _dimension(lines, kind), *keys, latest_by="line_id", on_miss=on_miss)
-
-
-def _named(impressions: DataFrame, *looked_up: str) -> DataFrame:
-    """The impression's own fields in place of its line, followed by those that were looked up."""
-    split = impressions.withColumn("fields", split_fields("line"))
-    return split.select(*name_fields(prefixed_names("impression")), *prefixed_names(*looked_up))
-
-
 def with_current_advertiser(facts: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Add ``advertiser_found`` and the advertiser's last loaded attributes, '' on a miss."""
     return lookup(

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.delimited import split_quoted
 from feedmill.functions.text import zero_pad
+from feedmill.functions.times import touches_days
 from feedmill.operators.joins import JoinSide
 from feedmill.operators.lookups import unique_by_key
 from feedmill.operators.ordering import row_index
 from feedmill.operators.records import parse_lines, reject, type_fields
+from feedmill.sources.lines import line_order
 from feedmill.sources.quarantine import Quarantine
 from feedmill.sources.schemas import impression_feed_schema
+from feedmill.sources.sinks import write_together
 from feedmill.sources.versioned import VersionedTable
 from feedmill.sources.warehouse import impression_table_schema
 from feedmill.workspace import materialize
@@ -68,6 +72,18 @@ def impression_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, impression_table_schema(), F.to_date("event_time"))
 
 
+def append_loads(table: VersionedTable, impressions: DataFrame) -> None:
+    """Append the rows of each landing day in files of their own, as daily loads would."""
+    landed_at, staged = F.col("landed_at"), []
+
+    def stage(day: dt.date) -> None:
+        staged.append(table.stage(impressions.where(touches_days(landed_at, landed_at, [day]))))
+
+    days = impressions.select(F.to_date(landed_at)).distinct().collect()
+    write_together(table.spark, [partial(stage, day) for (day,) in days])
+    table.publish(staged)
+
+
 def restate_day(table: VersionedTable, day: dt.date) -> None:
     """Replace one day by the first delivery of each of its records. Other days are not touched."""
     if day.isoformat() not in table.partitions():
@@ -103,5 +119,5 @@ def _last_lines(lines: DataFrame, quarantine: Quarantine) -> DataFrame:
     schema = impression_feed_schema()
     typed = type_fields(parse_lines(lines, split_quoted, len(schema), len(schema)), schema)
     checked = reject(typed, F.when(F.col("record.impression_id").isNull(), "missing_impression_id"))
-    good = quarantine.screen(checked).select("record.*", "landed_at", "line_id")
-    return unique_by_key(good, _ID, latest_by="line_id").drop("line_id")
+    good = quarantine.screen(checked).select("record.*", "landed_at", line_order(lines))
+    return unique_by_key(good, _ID, latest_by="line_order").drop("line_order")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmill.feeds import split_source
+from feedmill.feeds import FeedFormat, split_source
 from feedmill.functions.delimited import WORD_FIELD, extract_fields, split_quoted
 from feedmill.functions.values import parse_time
 from feedmill.layouts import (
@@ -48,15 +48,21 @@ def ingest_impressions(
     outputs: Outputs,
     quarantine: Quarantine,
     pattern: str = IMPRESSION_FILE_PATTERN,
+    fields: Sequence[str] = IMPRESSION_FIELDS,
+    quoted: bool = False,
 ) -> None:
     """Load the impression files whose names match the pattern, each record with its window."""
-    parsed = split_source(read_lines(spark, source, pattern), "impression")
-    outputs.write(windowed_impressions(quarantine.screen(parsed)))
+    parsed = FeedFormat(fields, quoted).parse(read_lines(spark, source, pattern), "impression")
+    records = windowed_impressions(accepted(parsed), fields)
+    quarantine.set_aside(parsed)
+    outputs.write(records)
 
 
-def windowed_impressions(parsed: DataFrame) -> DataFrame:
+def windowed_impressions(parsed: DataFrame, fields: Sequence[str] = IMPRESSION_FIELDS) -> DataFrame:
     """The named fields and the bounds of their 15-second window, null if the time is unusable."""
-    records = parsed.select(*name_fields(IMPRESSION_FIELDS))
+    if "time" not in fields:
+        raise ValueError("the field list lacks time")
+    records = parsed.select(*name_fields(fields))
     return with_window(records, parse_time(F.col("time")), WINDOW_SECONDS)
 
 

@@ -10,6 +10,7 @@ from feedmill.layouts import DEPARTMENT_FIELDS, EMPLOYEE_FIELDS
 from feedmill.operators.lookups import lookup
 from feedmill.operators.records import (
     accepted,
+    column,
     explode_fields,
     field_at,
     key_by,
@@ -17,9 +18,9 @@ from feedmill.operators.records import (
     parse_lines,
     reject,
 )
-from feedmill.sources.lines import from_rows, read_lines
+from feedmill.sources.lines import from_rows, line_order, read_lines
 from feedmill.sources.quarantine import Quarantine
-from feedmill.sources.sinks import write_jsonl, write_stages, write_text
+from feedmill.sources.sinks import read_jsonl, write_jsonl, write_stages, write_text
 
 _DEPARTMENT_POSITION = EMPLOYEE_FIELDS.index("emp_dept")
 
@@ -40,29 +41,31 @@ def enrich_employees(
     department_source: str,
     folder: str,
     quarantine: Quarantine,
+    name_separator: str = "_",
 ) -> DataFrame:
     """Join employees to the last line of their department, and return the joined records.
 
     They are written to ``joined`` in the folder, beside the department header and both keyed
     inputs. An employee without a department is a rejected line like any other.
     """
-    parsed_departments = parse_departments(read_lines(spark, department_source))
-    departments = quarantine.screen(parsed_departments).select(
-        "line_id", *name_fields(DEPARTMENT_FIELDS, "dept_")
+    emp, dept = f"emp{name_separator}", f"dept{name_separator}"
+    department_lines = quarantine.screen(parse_departments(read_lines(spark, department_source)))
+    departments = department_lines.select(
+        line_order(department_lines), *name_fields(DEPARTMENT_FIELDS, dept)
     )
     employees = parse_employees(read_lines(spark, employee_source))
-    employee_columns = name_fields(EMPLOYEE_FIELDS, "emp_")
-    joined = quarantine.screen(_find_department(employees, departments, "dept_dept_id")).select(
-        *employee_columns, *(f"dept_{name}" for name in DEPARTMENT_FIELDS)
+    employee_columns = name_fields(EMPLOYEE_FIELDS, emp)
+    joined = quarantine.screen(_find_department(employees, departments, f"{dept}dept_id")).select(
+        *employee_columns, *(column(dept + name) for name in DEPARTMENT_FIELDS)
     )
     stages = {
         "department_header": from_rows(spark, [DEPARTMENT_FIELDS]),
-        "departments": key_by(departments.drop("line_id"), "dept_dept_id"),
-        "employees": key_by(accepted(employees).select(*employee_columns), "emp_emp_dept"),
+        "departments": key_by(departments.drop("line_order"), f"{dept}dept_id"),
+        "employees": key_by(accepted(employees).select(*employee_columns), f"{emp}emp_dept"),
         "joined": joined,
     }
     write_stages(spark, stages, folder)
-    return joined
+    return read_jsonl(spark, f"{folder}/joined", joined.schema)
 
 
 def lookup_positional(
@@ -75,7 +78,9 @@ def lookup_positional(
     """Append the department's fields to each employee's, however many either of them has."""
     departments = accepted(parse_lines(read_lines(spark, department_source), extract_fields, 1))
     keyed = departments.select(
-        "line_id", field_at(0).alias("dept_key"), F.col("fields").alias("department_fields")
+        line_order(departments),
+        field_at(0).alias("dept_key"),
+        F.col("fields").alias("department_fields"),
     )
     employees = parse_lines(
         read_lines(spark, employee_source), extract_fields, at_least=_DEPARTMENT_POSITION + 1
@@ -108,7 +113,7 @@ def employee_fields(lines: DataFrame) -> DataFrame:
 
 def _find_department(employees: DataFrame, departments: DataFrame, key: str) -> DataFrame:
     keyed = employees.withColumn("dept_key", field_at(_DEPARTMENT_POSITION))
-    joined = lookup(keyed, departments, "dept_key", key, latest_by="line_id", found="found")
+    joined = lookup(keyed, departments, "dept_key", key, latest_by="line_order", found="found")
     return reject(joined, F.when(~F.col("found"), "unknown_department"))
 
 

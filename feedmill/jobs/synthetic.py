@@ -20,7 +20,7 @@ from feedmill.layouts import ADVERTISER_ATTRIBUTES
 from feedmill.operators.json_records import parse_json_lines
 from feedmill.operators.records import accepted
 from feedmill.operators.sampling import generate_table, sample_from
-from feedmill.sources.lines import read_lines
+from feedmill.sources.lines import line_order, read_lines
 from feedmill.sources.schemas import impression_feed_schema
 from feedmill.sources.sinks import write_csv
 
@@ -134,8 +134,8 @@ def _draw_line(
     rows: DataFrame, lines: DataFrame, columns: Mapping[str, Column], seed: int, label: str
 ) -> DataFrame:
     """Give each row the columns computed from one drawn line, so that they belong together."""
-    pool = lines.select("line_id", *(value.alias(name) for name, value in columns.items()))
-    return sample_from(rows, "row_id", pool, "line_id", seed, label).drop("line_id")
+    pool = lines.select(line_order(lines), *(value.alias(name) for name, value in columns.items()))
+    return sample_from(rows, "row_id", pool, "line_order", seed, label).drop("line_order")
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from feedmill.workspace import materialize
 
 VERSIONS_PER_PAGE = 64
 
-_ONLY_PAGE = -1
+_KEY_BUCKETS = 2**16
 
 
 class OnMiss(Enum):
@@ -42,8 +42,12 @@ def unique_by_key(rows: DataFrame, keys: Sequence[str], latest_by: str | None =
     return rows.groupBy(*map(column, keys)).agg(*values).select(*map(column, rows.columns))
 
 
-def lookup(
-    facts: DataFrame,
+def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, **options: object) -> DataFrame:
+    """Add a dimension's columns to each fact. The arguments are those of ``prepare_lookup``."""
+    return prepare_lookup(dimension, *keys, **options)(facts)
+
+
+def prepare_lookup(
     dimension: DataFrame,
     fact_key: str,
     dimension_key: str | None = None,
@@ -52,8 +56,8 @@ def lookup(
     on_miss: OnMiss = OnMiss.NULL,
     found: str | None = None,
     aggregated: bool = False,
-) -> DataFrame:
-    """Add a dimension's columns to each fact.
+) -> Callable[[DataFrame], DataFrame]:
+    """A transform that adds a dimension's columns to facts, and can serve many batches of them.
 
     Keys compare exactly, and a null key always misses. Where the dimension repeats a key, the
     greatest ``latest_by`` wins; that column is not passed on. The dimension's key is passed on
@@ -72,24 +76,28 @@ def lookup(
     side = unique_by_key(keyed, [dimension_key], latest_by).select(
         column(dimension_key).alias("_key"), F.lit(True).alias("_hit"), *map(column, added)
     )
-    probes = facts.withColumn("_key", column(fact_key)).drop(*added)
-    if aggregated:
-        joined = probes.join(side, "_key", "left")
-    else:
-        joined = join_unique(probes, side, ["_key"])
-
+    measured = None if aggregated else JoinSide(side)
     hit = F.col("_hit").isNotNull()
-    if on_miss is OnMiss.BLANK:
-        joined = joined.withColumns(
-            {name: F.when(hit, column(name)).otherwise("") for name in added}
-        )
-    elif on_miss is OnMiss.FAIL:
-        # A check in a filter runs even when no column of the result is read.
-        message = F.concat_ws(" ", F.lit(f"no match for {fact_key}"), F.col("_key").cast("string"))
-        joined = joined.where(F.assert_true(hit, message).isNull())
-    if found:
-        joined = joined.withColumn(found, hit)
-    return joined.drop("_key", "_hit")
+
+    def look_up(facts: DataFrame) -> DataFrame:
+        probes = facts.withColumn("_key", column(fact_key)).drop(*added)
+        if aggregated:
+            joined = probes.join(side, "_key", "left")
+        else:
+            joined = measured.join_to(probes, ["_key"])
+        if on_miss is OnMiss.BLANK:
+            joined = joined.withColumns(
+                {name: F.when(hit, column(name)).otherwise("") for name in added}
+            )
+        elif on_miss is OnMiss.FAIL:
+            # A check in a filter runs even when no column of the result is read.
+            message = F.concat_ws(" ", F.lit(f"no match for {fact_key}"), F.expr("string(_key)"))
+            joined = joined.where(F.assert_true(hit, message).isNull())
+        if found:
+            joined = joined.withColumn(found, hit)
+        return joined.drop("_key", "_hit")
+
+    return look_up
 
 
 def lookup_as_of(
@@ -100,27 +108,29 @@ def lookup_as_of(
     ``versions`` has one row per key and ``valid_from``. A short history travels as one sorted
     array, which makes this a many-to-one join in which facts are never sorted or multiplied.
     A long history is cut into pages, and the same lookup first finds each fact's page among the
-    far fewer page starts.
+    far fewer page starts. Only facts whose key hashes like that of a long history take that way.
     """
     versions = materialize(versions)
+    typed_keys = (F.col(key).try_cast(versions.schema[key].dataType) for key in keys)
+    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(_KEY_BUCKETS))
     long_histories = versions.groupBy(*keys).count().where(F.col("count") > VERSIONS_PER_PAGE)
-    longest = long_histories.agg(F.max("count")).first()[0]
-    if longest is None:
+    longest_in = dict(long_histories.groupBy(bucket).max("count").collect())
+    if not longest_in:
         return _search_page(facts, versions, keys, time, valid_from)
 
-    page, long_keys = f"_page_of_{longest}", JoinSide(long_histories.select(*keys))
-    numbered = row_index(long_keys.join_to(versions, keys, "semi"), [*keys, valid_from], page)
+    page, is_long = f"_page_of_{max(longest_in.values())}", bucket.isin(sorted(longest_in))
+    numbered = row_index(versions.where(is_long), [*keys, valid_from], page)
     paged = numbered.withColumn(page, F.floor(F.col(page) / VERSIONS_PER_PAGE))
-    whole = long_keys.join_to(versions, keys, "anti").withColumn(page, F.lit(_ONLY_PAGE))
-
     page_starts = paged.groupBy(*keys, page).agg(F.min(valid_from).alias(valid_from))
     located = (
-        lookup_as_of(facts, page_starts, keys, time, valid_from)
-        .withColumn(page, F.coalesce(F.col("version")[page], F.lit(_ONLY_PAGE)))
+        lookup_as_of(facts.where(is_long), page_starts, keys, time, valid_from)
+        .withColumn(page, F.col("version")[page])
         .drop("version")
     )
-    pages = paged.unionByName(whole)
-    return _search_page(located, pages, [*keys, page], time, valid_from).drop(page)
+    direct = _search_page(facts.where(~is_long), versions.where(~is_long), keys, time, valid_from)
+    return direct.unionByName(
+        _search_page(located, paged, [*keys, page], time, valid_from).drop(page)
+    )
 
 
 def _search_page(

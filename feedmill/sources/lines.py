@@ -1,29 +1,26 @@
 """Raw text as rows of ``(line_id, file_name, landed_at, line)``.
 
-``line_id`` is unique and orders the lines by file and then by their place in it, with gaps.
 Text files and *line tables*, which hold the same four columns in Parquet, are interchangeable: a
 ``source`` is a line table if it ends in ``.parquet``, and otherwise a text file, a folder of them
-or a glob.
+or a glob. ``line_id`` names a line, and ``line_order`` sorts lines by file and place in the file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from feedmill.functions.text import matches_glob
 from feedmill.functions.times import from_instant
-from feedmill.operators.joins import JoinSide, join_unique
-from feedmill.operators.ordering import TASK_ROW_BITS, row_in_task
+from feedmill.operators.joins import JoinSide
+from feedmill.operators.ordering import row_in_task
 
 LINE_SCHEMA = "line_id bigint, file_name string, landed_at timestamp_ntz, line string"
 LINE_COLUMNS = ("line_id", "file_name", "landed_at", "line")
 
-# A text line's id has the slot of its split in the high bits and its row in the task below.
-_SLOTS = 2**29
-
 _NameFilter = Callable[[Column], Column]
 
 
@@ -41,7 +38,7 @@ def read_listed_files(spark: SparkSession, source: str, files: DataFrame) -> Dat
     listed = JoinSide(files.select("file_name"))
     first, last = listed.rows.agg(F.min("file_name"), F.max("file_name")).first()
     nearby = _read(spark, source, lambda name: name.between(first, last))
-    return listed.join_to(nearby, ["file_name"], "semi").select(*LINE_COLUMNS)
+    return listed.join_to(nearby, ["file_name"], "semi").select(*nearby.columns)
 
 
 def list_files(spark: SparkSession, source: str, pattern: str = "*") -> DataFrame:
@@ -59,14 +56,30 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
-def stream_lines(spark: SparkSession, source: str, pattern: str = "*") -> DataFrame:
-    """The lines of the matching files as they land, each file once. Streamed text has no ids."""
+def line_order(lines: DataFrame) -> Column:
+    """The column ``line_order``. A line table's ids are in order; lines of text carry their own."""
+    return F.col("line_order" if "line_order" in lines.columns else "line_id").alias("line_order")
+
+
+def stream_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader of landing files that works off a backlog in batches of about ``batch_bytes``."""
+    return spark.readStream.options(**({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}))
+
+
+def stream_lines(
+    spark: SparkSession, source: str, pattern: str = "*", batch_bytes: int | None = None
+) -> DataFrame:
+    """The lines of the matching files as they land, each file once.
+
+    A stream cannot number its rows, so the id of a line of text is ``xxhash64(file_name, line)``.
+    """
+    reader = stream_reader(spark, batch_bytes)
     if _is_line_table(source):
-        lines = spark.readStream.schema(LINE_SCHEMA).parquet(source)
+        lines = reader.schema(LINE_SCHEMA).parquet(source)
     else:
-        line_id = F.lit(None).cast("bigint")
-        lines = spark.readStream.text(source).select(line_id, *_origin(), "value")
-    return lines.toDF(*LINE_COLUMNS).where(matches_glob("file_name", pattern))
+        named = reader.text(source).select(*_origin(), F.col("value").alias("line"))
+        lines = named.select(F.xxhash64("file_name", "line").alias("line_id"), "*")
+    return lines.where(matches_glob("file_name", pattern))
 
 
 def from_rows(spark: SparkSession, rows: Sequence[Sequence[str]]) -> DataFrame:
@@ -95,30 +108,18 @@ def _read(spark: SparkSession, source: str, is_wanted: _NameFilter) -> DataFrame
 
 
 def _read_text(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
-    """Read text files in parallel splits and give the lines ordered ids without a shuffle.
+    """Read text files in parallel splits, each of which needs to know nothing of the others.
 
-    The files are laid end to end in path order, and that stretch is cut into slots far smaller
-    than a split. The slot in which a split starts orders it among the others, and a task reads a
-    split's lines in order. The window sees only the listing, which has one row per file.
+    A split's ids count up from a 62-bit hash of where it starts.
     """
-    listing = spark.read.format("binaryFile").load(path).where(wanted)
-    slot_bytes = F.floor(listing.agg(F.sum("length")).scalar() / _SLOTS) + 1
-    slots = F.floor(F.col("length") / F.col("slot_bytes")) + 1
-    end_to_end = Window.partitionBy("slot_bytes").orderBy("file_path")
-    files = (
-        listing.select("_metadata.file_path", "length", *_origin())
-        .withColumn("slot_bytes", slot_bytes)
-        .withColumn("first_slot", F.sum(slots).over(end_to_end) - slots)
-    )
-
-    text = spark.read.text(path).where(wanted)
-    lines = text.select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        row_in_task().alias("row"),
-        F.col("value").alias("line"),
+    split = "_metadata.file_path", "_metadata.file_block_start"
+    return (
+        spark.read.text(path)
+        .where(wanted)
+        .select(
+            (F.shiftrightunsigned(F.xxhash64(*split), 2) + row_in_task()).alias("line_id"),
+            *_origin(),
+            F.col("value").alias("line"),
+            F.struct(*split, row_in_task().alias("row")).alias("line_order"),
+        )
     )
-    slot = F.col("first_slot") + F.floor(F.col("file_block_start") / F.col("slot_bytes"))
-    line_id = F.shiftleft(slot, TASK_ROW_BITS) + F.col("row")
-    placed = join_unique(lines, files, ["file_path"], "inner")
-    return placed.withColumn("line_id", line_id).select(*LINE_COLUMNS)

@@ -83,11 +83,18 @@ def append_table(records: DataFrame, table: str, location: str | None = None) ->
 
 
 def table_folder(spark: SparkSession, table: str, location: str | None) -> str | None:
-    """Where a table goes if it has to be created; None leaves the choice to the catalog."""
+    """Where a table goes if it has to be created; None leaves the choice to the catalog.
+
+    Spark's default warehouse is a folder of one machine, so a cluster may not rely on it.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    is_private = warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse")
+    if location is None and is_private and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("give the table a location, or set spark.sql.warehouse.dir")
     forgets_tables = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
     if location is None and forgets_tables and "." not in table:
         # Left to itself, Spark would refuse this folder if an earlier session has put rows in it.
-        location = f"{spark.conf.get('spark.sql.warehouse.dir')}/{table.lower()}"
+        location = f"{warehouse}/{table.lower()}"
     return location and make_folder(spark, location)
 
 

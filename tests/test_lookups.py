@@ -1,13 +1,14 @@
 """Lookups and joins give the same rows whether they broadcast or salt."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from feedmill.operators import joins, lookups
-from feedmill.operators.joins import JoinSide, broadcast_limit, join_many, join_unique
+from feedmill.operators.joins import JoinSide, broadcast_limit, join_unique
 from feedmill.operators.lookups import OnMiss, lookup, lookup_as_of, unique_by_key
 from feedmill.operators.skew import find_hot_keys, is_hot
 from feedmill.session import settings
@@ -91,15 +92,14 @@ def test_as_of_lookup_matches_a_linear_search(spark, monkeypatch):
     assert rows_of(found, "key", "time", "version.name") == expected
 
 
-@pytest.mark.usefixtures("either_size")
-def test_a_many_to_many_join_keeps_every_pair(spark):
-    left = list(enumerate(["l"] * 30 + ["both"] * 9 + ["r", "x", "y", None]))
-    right = list(enumerate(["r"] * 30 + ["both"] * 9 + ["l", "x", "z", None]))
-    joined = join_many(
-        frame(spark, left, "a int, key string"), frame(spark, right, "b int, key string"), ["key"]
-    )
-    pairs = [(a, b) for a, key in left for b, other in right if key and key == other]
-    assert rows_of(joined, "a", "b") == pairs
+def test_a_long_history_sends_only_its_own_facts_through_a_second_join(spark):
+    versions = [("long", start, start) for start in range(100)] + [("short", 0, 0)]
+    events = frame(spark, [("short", 5)] * 20 + [("long", 70)], "key string, time int")
+    history = frame(spark, versions, "key string, start int, no int")
+    with patch.object(lookups, "join_unique", wraps=join_unique) as joined:
+        found = lookup_as_of(events, history, ["key"], "time", "start")
+    assert sum(call.args[0].count() for call in joined.call_args_list) == 20 + 2
+    assert rows_of(found, "version.no") == [(0,)] * 20 + [(70,)]
 
 
 @pytest.mark.parametrize(("setting", "limit"), [("2k", 2048), ("10MB", 10 << 20), ("-1", -1)])

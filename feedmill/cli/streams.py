@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
-from feedmill.layouts import IMPRESSION_FILE_PATTERN, SESSION_GAP_SECONDS, WINDOW_SECONDS
-from feedmill.sources.lines import stream_lines
+from feedmill.feeds import FeedFormat
+from feedmill.layouts import (
+    IMPRESSION_FIELDS,
+    IMPRESSION_FILE_PATTERN,
+    SESSION_GAP_SECONDS,
+    WINDOW_SECONDS,
+)
+from feedmill.sources.lines import stream_lines, stream_reader
 from feedmill.sources.sinks import Outputs
 from feedmill.sources.warehouse import advertisers_at, impressions_at
 from feedmill.streaming import deliveries, ingest, windows
 from feedmill.streaming.advertisers import advertiser_table, start_upsert_advertisers
-from feedmill.streaming.matching import FeedMatcher
+from feedmill.streaming.matching import start_matching
 from feedmill.streaming.sinks import await_all
 
 
@@ -21,11 +29,14 @@ def stream_ingest(
     quarantine_folder: str,
     checkpoint: str,
     pattern: str = IMPRESSION_FILE_PATTERN,
+    fields: Sequence[str] = IMPRESSION_FIELDS,
+    quoted: bool = False,
     every: str | None = None,
+    batch_bytes: int | None = None,
 ) -> None:
     """Load impression files as they land, each line exactly once into each output."""
-    lines = stream_lines(spark, source, pattern)
-    await_all(ingest.start_ingest(lines, outputs, quarantine_folder, checkpoint, every))
+    lines, feed = stream_lines(spark, source, pattern, batch_bytes), FeedFormat(fields, quoted)
+    await_all(ingest.start_ingest(lines, outputs, quarantine_folder, checkpoint, every, feed))
 
 
 def stream_enrich(
@@ -36,12 +47,16 @@ def stream_enrich(
     table_folder: str,
     quarantine_folder: str,
     pattern: str = IMPRESSION_FILE_PATTERN,
+    fields: Sequence[str] = IMPRESSION_FIELDS,
+    quoted: bool = False,
     every: str | None = None,
+    batch_bytes: int | None = None,
 ) -> None:
     """Enrich impression files as they land, with the countries and advertisers known by then."""
-    lines, dimensions = stream_lines(spark, source, pattern), (country_source, advertiser_source)
-    table = ingest.enriched_line_table(spark, table_folder)
-    await_all(ingest.start_enrich(lines, *dimensions, table, quarantine_folder, every))
+    lines, feed = stream_lines(spark, source, pattern, batch_bytes), FeedFormat(fields, quoted)
+    dimensions = country_source, advertiser_source
+    table = ingest.enriched_line_table(spark, table_folder, feed)
+    await_all(ingest.start_enrich(lines, *dimensions, table, quarantine_folder, every, feed))
 
 
 def stream_word_count(
@@ -50,10 +65,11 @@ def stream_word_count(
     table_folder: str,
     pattern: str = "*",
     every: str | None = None,
+    batch_bytes: int | None = None,
 ) -> None:
     """Keep one running count per word as text files land."""
-    table = ingest.word_table(spark, table_folder)
-    await_all(ingest.start_word_count(stream_lines(spark, source, pattern), table, every))
+    lines = stream_lines(spark, source, pattern, batch_bytes)
+    await_all(ingest.start_word_count(lines, ingest.word_table(spark, table_folder), every))
 
 
 def stream_window_counts(
@@ -61,13 +77,13 @@ def stream_window_counts(
     impressions: str,
     table_folder: str,
     seconds: int = WINDOW_SECONDS,
-    max_lateness: str | None = None,
     every: str | None = None,
+    batch_bytes: int | None = None,
 ) -> None:
     """Keep impression counts per advertiser and event-time window, corrected by late rows."""
-    stream = impressions_at(spark.readStream, impressions)
+    stream = impressions_at(stream_reader(spark, batch_bytes), impressions)
     table = windows.window_count_table(spark, table_folder)
-    await_all(windows.start_window_counts(stream, table, seconds, max_lateness, every))
+    await_all(windows.start_window_counts(stream, table, seconds, every))
 
 
 def stream_late_split(
@@ -76,9 +92,10 @@ def stream_late_split(
     count_folder: str,
     late_folder: str,
     every: str | None = None,
+    batch_bytes: int | None = None,
 ) -> None:
     """Write each closed sliding window's counts per country once, and set late rows aside."""
-    stream = impressions_at(spark.readStream, impressions)
+    stream = impressions_at(stream_reader(spark, batch_bytes), impressions)
     await_all(windows.start_late_split(stream, count_folder, late_folder, every=every))
 
 
@@ -88,37 +105,52 @@ def stream_sessions(
     table_folder: str,
     gap_seconds: int = SESSION_GAP_SECONDS,
     every: str | None = None,
+    batch_bytes: int | None = None,
 ) -> None:
     """Keep users' visits up to date, extending and joining them when late rows arrive."""
-    stream = impressions_at(spark.readStream, impressions)
+    stream = impressions_at(stream_reader(spark, batch_bytes), impressions)
     table = windows.session_table(spark, table_folder)
     await_all(windows.start_sessions(stream, table, gap_seconds, every))
 
 
 def stream_dedupe(
-    spark: SparkSession, impressions: str, table_folder: str, every: str | None = None
+    spark: SparkSession,
+    impressions: str,
+    table_folder: str,
+    every: str | None = None,
+    batch_bytes: int | None = None,
 ) -> None:
     """Pass on only the first delivery of each impression."""
-    stream = impressions_at(spark.readStream, impressions)
+    stream = impressions_at(stream_reader(spark, batch_bytes), impressions)
     table = deliveries.first_delivery_table(spark, table_folder)
     await_all(deliveries.start_dedupe(stream, table, every))
 
 
 def stream_delivery_alerts(
-    spark: SparkSession, impressions: str, table_folder: str, every: str | None = None
+    spark: SparkSession,
+    impressions: str,
+    table_folder: str,
+    every: str | None = None,
+    batch_bytes: int | None = None,
 ) -> None:
     """Raise an alert as each order's delivered impressions reach a power of ten."""
-    stream = impressions_at(spark.readStream, impressions)
+    stream = impressions_at(stream_reader(spark, batch_bytes), impressions)
     table = deliveries.alert_table(spark, table_folder)
     await_all(deliveries.start_delivery_alerts(stream, table, every))
 
 
 def stream_match_feeds(
-    spark: SparkSession, source: str, impressions: str, folder: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    impressions: str,
+    folder: str,
+    every: str | None = None,
+    batch_bytes: int | None = None,
 ) -> None:
     """Match 29-field feed lines with the loaded rows of the same impression, within six hours."""
-    streams = stream_lines(spark, source), impressions_at(spark.readStream, impressions)
-    await_all(FeedMatcher(spark, folder).start(*streams, every))
+    lines = stream_lines(spark, source, batch_bytes=batch_bytes)
+    loaded = impressions_at(stream_reader(spark, batch_bytes), impressions)
+    await_all(start_matching(lines, loaded, folder, every=every))
 
 
 def stream_upsert_advertisers(
@@ -127,8 +159,9 @@ def stream_upsert_advertisers(
     table_folder: str,
     quarantine_folder: str,
     every: str | None = None,
+    batch_bytes: int | None = None,
 ) -> None:
     """Keep each advertiser's last loaded row, in whatever order the loads arrive."""
-    loads = advertisers_at(spark.readStream, advertisers)
+    loads = advertisers_at(stream_reader(spark, batch_bytes), advertisers)
     table = advertiser_table(spark, table_folder)
     await_all(start_upsert_advertisers(loads, table, quarantine_folder, every))

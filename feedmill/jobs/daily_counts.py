@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.functions.times import touches_days
 from feedmill.sources.versioned import VersionedTable
 from feedmill.workspace import materialize
 
@@ -29,7 +30,8 @@ def merge_loads(table: VersionedTable, impressions: DataFrame) -> None:
     a repeated or restarted load counts once. It must therefore be offered whole.
     """
     applied = table.notes().get("loads", [])
-    is_applied = F.to_date("landed_at").isin([dt.date.fromisoformat(load) for load in applied])
+    landed_at = F.col("landed_at")
+    is_applied = touches_days(landed_at, landed_at, map(dt.date.fromisoformat, applied))
     counts = materialize(_counts_per_load(impressions.where(~is_applied)))
     days_per_load = counts.groupBy(F.col("last_load").cast("string")).agg(
         F.collect_set(F.col("event_day").cast("string"))

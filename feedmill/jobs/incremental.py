@@ -11,9 +11,9 @@ from feedmill.feeds import split_source
 from feedmill.functions.times import time_literal
 from feedmill.layouts import IMPRESSION_FIELDS, IMPRESSION_FILE_PATTERN
 from feedmill.operators.records import accepted, name_fields, string_schema
+from feedmill.sources.appended import AppendTable, last_batch
 from feedmill.sources.lines import list_files, read_listed_files
 from feedmill.sources.quarantine import QUARANTINE_SCHEMA, rejected_lines
-from feedmill.sources.versioned import VersionedTable
 
 
 class FileLoader:
@@ -29,11 +29,9 @@ class FileLoader:
     ):
         self._spark, self._source, self._pattern = spark, source, pattern
         record_schema = string_schema([*IMPRESSION_FIELDS, "file_name"])
-        self.records = VersionedTable(spark, f"{folder}/records", record_schema)
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
-        self.ledger = VersionedTable(
-            spark, f"{folder}/ledger", "file_name string, run_no int", partition_by=F.col("run_no")
-        )
+        self.records = AppendTable(spark, f"{folder}/records", record_schema)
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+        self.ledger = AppendTable(spark, f"{folder}/ledger", "file_name string, run_no int")
 
     def run(self, landed_before: dt.datetime | None = None) -> None:
         """Finish the stopped run if there is one; otherwise load the files that are new."""
@@ -56,11 +54,11 @@ class FileLoader:
             files = files.where(F.col("landed_at") < time_literal(landed_before))
         run_no = _last_run(self.ledger) + 1
         new_files = files.join(self.ledger.read(), "file_name", "anti")
-        self.ledger.commit(new_files.withColumn("run_no", F.lit(run_no)), notes={"run_no": run_no})
+        self.ledger.append_once(run_no, lambda: new_files.withColumn("run_no", F.lit(run_no)))
 
     def parse_claimed(self) -> DataFrame:
         """The split lines of the files that the latest run has claimed."""
-        files = self.ledger.read([str(_last_run(self.ledger))])
+        files = self.ledger.read(_last_run(self.ledger))
         return split_source(read_listed_files(self._spark, self._source, files), "impression")
 
     def load_records(self, parsed: DataFrame) -> None:
@@ -80,14 +78,12 @@ class FileLoader:
             report = report.join(counts, "file_name", "left").fillna(0, [name])
         return report
 
-    def _commit_once(self, table: VersionedTable, rows: DataFrame) -> None:
-        run_no = _last_run(self.ledger)
-        if _last_run(table) < run_no:
-            table.commit(rows, notes={"run_no": run_no})
+    def _commit_once(self, table: AppendTable, rows: DataFrame) -> None:
+        table.append_once(_last_run(self.ledger), lambda: rows)
 
 
-def _last_run(table: VersionedTable) -> int:
-    return table.notes().get("run_no", 0)
+def _last_run(table: AppendTable) -> int:
+    return last_batch(table.spark, table.path) or 0
 
 
 def load_new_files(

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill.layouts import ADVERTISER_ATTRIBUTES, IMPRESSION_FILE_PATTERN
 from feedmill.plans.scratch import Scratch
 from feedmill.sources.warehouse import read_advertisers, read_impressions, read_raw, table_path
-from feedmill.streaming import advertisers, deliveries, ingest, windows
-from feedmill.streaming.matching import FeedMatcher
+from feedmill.streaming import advertisers, deliveries, ingest, matching, windows
 from feedmill.streaming.replay import replay_files, replay_tables
 
 
@@ -88,11 +87,11 @@ def stream_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_match_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed lines and loaded rows that share an impression id and landed within six hours."""
-    matcher = FeedMatcher(spark, Scratch(spark, "stream_match_feeds").folder)
+    folder = Scratch(spark, "stream_match_feeds").path("matches")
     lines = read_raw(spark, data_dir, "small_impression_lines")
     rows = read_impressions(spark, data_dir).select("impression_id", "advertiser_id", "landed_at")
-    replay_tables([lines, rows], matcher.start)
-    return matcher.matches.read()
+    replay_tables([lines, rows], lambda *streams: matching.start_matching(*streams, folder))
+    return matching.read_matches(spark, folder).drop("file_name")
 
 
 def stream_upsert_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedmill.jobs.impressions import one_delivery
 from feedmill.operators.joins import JoinSide
 from feedmill.operators.sequences import OrderedGroups, in_ordered_groups
-from feedmill.sources.versioned import VersionedTable
+from feedmill.sources.appended import AppendTable
 from feedmill.sources.warehouse import impression_table_schema
 from feedmill.streaming.sinks import start_counted
 
@@ -18,13 +18,13 @@ MILESTONES = tuple(10**power for power in range(1, 19))
 _ID = "impression_id"
 
 
-def first_delivery_table(spark: SparkSession, path: str) -> VersionedTable:
+def first_delivery_table(spark: SparkSession, path: str) -> AppendTable:
     """The impressions passed on by ``start_dedupe``. It only ever grows."""
-    return VersionedTable(spark, path, impression_table_schema())
+    return AppendTable(spark, path, impression_table_schema())
 
 
 def start_dedupe(
-    impressions: DataFrame, table: VersionedTable, every: str | None = None
+    impressions: DataFrame, table: AppendTable, every: str | None = None
 ) -> list[StreamingQuery]:
     """Pass on only the first delivery of each impression id, and every row without an id.
 
@@ -41,14 +41,14 @@ def start_dedupe(
     return [start_counted(impressions, _ID, table, first_deliveries, every)]
 
 
-def alert_table(spark: SparkSession, path: str) -> VersionedTable:
+def alert_table(spark: SparkSession, path: str) -> AppendTable:
     """The alerts raised by ``start_delivery_alerts``. It only ever grows."""
     schema = "order_id bigint, milestone bigint, reached_at timestamp_ntz, delivered bigint"
-    return VersionedTable(spark, path, schema)
+    return AppendTable(spark, path, schema)
 
 
 def start_delivery_alerts(
-    impressions: DataFrame, table: VersionedTable, every: str | None = None
+    impressions: DataFrame, table: AppendTable, every: str | None = None
 ) -> list[StreamingQuery]:
     """Raise an alert as each order reaches 10, 100, 1000, ... delivered impressions.
 

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmill.feeds import FIELDS_UP_TO_KEYS, split_source
-from feedmill.jobs.enrich import INPUT_KINDS, enrich_lines, prefixed_names
+from feedmill.feeds import FeedFormat
+from feedmill.jobs.enrich import enrich_lines, prefixed_names
 from feedmill.jobs.ingest import windowed_impressions
 from feedmill.jobs.words import count_words
 from feedmill.operators.records import accepted, string_schema
-from feedmill.sources.lines import read_lines
+from feedmill.sources.appended import AppendTable
 from feedmill.sources.quarantine import rejected_lines
 from feedmill.sources.sinks import JSON_OPTIONS, Outputs, table_folder
-from feedmill.sources.versioned import VersionedTable
-from feedmill.streaming.sinks import Change, KeyedTable, scheduled, start_append, start_changes
+from feedmill.streaming.dimensions import LiveDimension
+from feedmill.streaming.sinks import KeyedTable, scheduled, start_append, start_batches
 
 
 def start_ingest(
@@ -23,14 +23,15 @@ def start_ingest(
     quarantine_folder: str,
     checkpoint: str,
     every: str | None = None,
+    feed: FeedFormat = FeedFormat(),
 ) -> list[StreamingQuery]:
     """Run the impression ingest on a stream of lines. No line is ever too late.
 
     Each output is a file sink with its own checkpoint, so each gets every line exactly once even
     if the job stops when only some of them have a batch. They must have no other writer.
     """
-    parsed = split_source(lines, "impression")
-    records = windowed_impressions(accepted(parsed))
+    parsed = feed.parse(lines, "impression")
+    records = windowed_impressions(accepted(parsed), feed.fields)
     queries = [start_append(rejected_lines(parsed), quarantine_folder, every)]
     if outputs.to_files:
         writer = scheduled(records, f"{checkpoint}/files", every)
@@ -43,34 +44,46 @@ def start_ingest(
     return queries
 
 
-def enriched_line_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The 62 text columns of enriched impression lines. The table only ever grows."""
-    return VersionedTable(spark, path, string_schema(prefixed_names(*INPUT_KINDS)))
+def enriched_line_table(
+    spark: SparkSession, path: str, feed: FeedFormat = FeedFormat()
+) -> AppendTable:
+    """The text columns of enriched impression lines."""
+    own = [f"impression_{name}" for name in feed.fields]
+    return AppendTable(spark, path, string_schema(own + prefixed_names("country", "advertiser")))
 
 
 def start_enrich(
     lines: DataFrame,
     country_source: str,
     advertiser_source: str,
-    table: VersionedTable,
+    table: AppendTable,
     quarantine_folder: str,
     every: str | None = None,
+    feed: FeedFormat = FeedFormat(),
 ) -> list[StreamingQuery]:
     """Run the impression enrichment on a stream of lines.
 
-    The dimension sources are listed anew for each batch, so a country or advertiser file that
-    lands applies from the next batch on. Only rejected impression lines are quarantined.
+    A country or advertiser file that lands applies from the next batch on. Rejected lines go to
+    the subfolders ``impression``, ``country`` and ``advertiser`` of the quarantine folder.
     """
+    dimensions = {
+        kind: LiveDimension(
+            table.spark, source, kind, feed, f"{table.path}/_{kind}", f"{quarantine_folder}/{kind}"
+        )
+        for kind, source in {"country": country_source, "advertiser": advertiser_source}.items()
+    }
 
-    def enrich(batch: DataFrame) -> Change:
-        countries = read_lines(batch.sparkSession, country_source)
-        advertisers = read_lines(batch.sparkSession, advertiser_source)
-        return enrich_lines(batch, countries, advertisers), ()
+    def enriched(batch: DataFrame) -> DataFrame:
+        lookups = {kind: dimension.lookup() for kind, dimension in dimensions.items()}
+        return enrich_lines(feed.parse_keyed(batch), lookups, feed)
 
-    rejects = rejected_lines(split_source(lines, "impression", FIELDS_UP_TO_KEYS))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.append_once(batch_id, lambda: enriched(batch))
+
+    rejects = rejected_lines(feed.parse_keyed(lines))
     return [
-        start_changes(lines, table, enrich, every),
-        start_append(rejects, quarantine_folder, every),
+        start_batches(lines, table.path, append, every),
+        start_append(rejects, f"{quarantine_folder}/impression", every),
     ]
 
 

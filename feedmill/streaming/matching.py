@@ -2,77 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.feeds import feed_ids
-from feedmill.functions.times import HOUR, MICROS_PER_SECOND, duration, epoch_micros
-from feedmill.operators.joins import join_many
-from feedmill.sources.versioned import VersionedTable
-from feedmill.streaming.sinks import commit_once, has_batch, scheduled
+from feedmill.functions.times import HOUR, duration, floor_time, to_instant
+from feedmill.streaming.sinks import start_append
 
-_ARRIVAL_SCHEMA = (
-    "in_feed boolean, impression_id string, landed_at timestamp_ntz, "
-    "line_id bigint, advertiser_id bigint"
-)
 _MATCH_SCHEMA = (
     "line_id bigint, impression_id string, advertiser_id bigint, "
-    "feed_landed_at timestamp_ntz, table_landed_at timestamp_ntz"
+    "feed_landed_at timestamp_ntz, table_landed_at timestamp_ntz, file_name string"
 )
 
 
-class FeedMatcher:
-    """The ``matches`` of feed lines and loaded rows that share an id and landed close together.
+def start_matching(
+    small_lines: DataFrame,
+    impressions: DataFrame,
+    folder: str,
+    within_seconds: int = 6 * HOUR,
+    salts: int = 4,
+    every: str | None = None,
+) -> list[StreamingQuery]:
+    """Append each pair of a feed line and a loaded row that share an id and landed close together.
 
-    Rows that may still find a partner wait in a table of ``recent`` arrivals, stored in slots as
-    long as the allowed distance, and each batch is one batch join against the slots around it.
-    Spark's stream-stream join would keep all rows of a hot id in a single task's state.
+    Besides the id, the join's key has a slot of time, so that rows which lie far apart never meet,
+    and one of ``salts`` values, which spreads the loaded rows of a hot id. A feed line is copied to
+    both slots that it can reach and to every salt. Spark forgets a row once both streams are past
+    its reach. So one stream may lag behind the other, but each must arrive in the order of
+    ``landed_at``, give or take ``within_seconds``.
     """
+    landed_at, reach = F.col("landed_at"), duration(within_seconds)
 
-    def __init__(self, spark: SparkSession, folder: str, within_seconds: int = 6 * HOUR):
-        self._checkpoint = f"{folder}/_checkpoint"
-        self._reach = duration(within_seconds)
-        slot_micros = within_seconds * MICROS_PER_SECOND
-        self._slot = F.floor(epoch_micros(F.col("landed_at")) / slot_micros)
-        self.recent = VersionedTable(spark, f"{folder}/recent", _ARRIVAL_SCHEMA, self._slot)
-        self.matches = VersionedTable(spark, f"{folder}/matches", _MATCH_SCHEMA)
-
-    def start(
-        self, small_lines: DataFrame, impressions: DataFrame, every: str | None = None
-    ) -> list[StreamingQuery]:
-        """Follow two streams that each arrive in the order of ``landed_at``. One may lag behind."""
-        feed = feed_ids(small_lines).withColumn("in_feed", F.lit(True))
-        loaded = impressions.withColumn("in_feed", F.lit(False))
-        both = feed.unionByName(loaded, allowMissingColumns=True)
-        arrivals = both.select(*self.recent.schema.names).dropna(subset=["impression_id"])
-        return [scheduled(arrivals, self._checkpoint, every).foreachBatch(self.apply).start()]
+    def slot(time: Column) -> Column:
+        return floor_time(time, 2 * within_seconds)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Commit a batch's matches before its rows, so that a retry does not meet them twice."""
-        if has_batch(self.recent, batch_id):
-            return
-        arrived = self.recent.stage(batch)
-        nearby = [str(int(slot) + step) for slot in arrived.folders for step in (-1, 0, 1)]
-        commit_once(self.matches, batch_id, lambda: (self._new_pairs(arrived.rows, nearby), ()))
-        self.recent.publish([arrived], self._expired(arrived.rows), notes={"batch_id": batch_id})
+    def timed(rows: DataFrame) -> DataFrame:
+        instants = rows.withColumn("time", to_instant(landed_at))
+        return instants.withWatermark("time", f"{within_seconds} seconds")
 
-    def _expired(self, batch: DataFrame) -> list[str]:
-        """The slots that are out of reach for good, because both streams are two slots further."""
-        reached = dict(batch.groupBy("in_feed").agg(F.max(self._slot)).collect())
-        if len(reached) < 2:
-            return []
-        return [slot for slot in self.recent.partitions() if int(slot) < min(reached.values()) - 1]
+    feed = (
+        timed(feed_ids(small_lines).drop("creative_version"))
+        .withColumn("slot", F.explode(F.array(slot(landed_at - reach), slot(landed_at + reach))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .alias("feed")
+    )
+    rows = impressions.select("impression_id", "advertiser_id", "landed_at")
+    salt = F.pmod(F.hash("advertiser_id", "landed_at"), F.lit(salts))
+    loaded = timed(rows).withColumns({"slot": slot(landed_at), "salt": salt}).alias("loaded")
 
-    def _new_pairs(self, batch: DataFrame, slots: list[str]) -> DataFrame:
-        waiting = self.recent.read(slots).withColumn("is_new", F.lit(False))
-        rows = batch.withColumn("is_new", F.lit(True)).unionByName(waiting)
+    keys = "impression_id", "slot", "salt"
+    is_close = F.col("loaded.time").between(F.col("feed.time") - reach, F.col("feed.time") + reach)
+    pairs = feed.join(loaded, [*(feed[key] == loaded[key] for key in keys), is_close])
+    matches = pairs.select(
+        "line_id",
+        "feed.impression_id",
+        "advertiser_id",
+        F.col("feed.landed_at").alias("feed_landed_at"),
+        F.col("loaded.landed_at").alias("table_landed_at"),
+        "file_name",
+    )
+    return [start_append(matches, folder, every)]
 
-        def side(name: str, in_feed: bool, detail: str) -> DataFrame:
-            own = [F.col(column).alias(f"{name}_{column}") for column in ("landed_at", "is_new")]
-            return rows.where(F.col("in_feed") == in_feed).select("impression_id", detail, *own)
 
-        loaded, feed = side("table", False, "advertiser_id"), side("feed", True, "line_id")
-        is_new = F.col("feed_is_new") | F.col("table_is_new")
-        is_close = F.abs(F.col("feed_landed_at") - F.col("table_landed_at")) <= self._reach
-        return join_many(loaded, feed, ["impression_id"]).where(is_new & is_close)
+def read_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs that ``start_matching`` has written, each with the name of its line's file."""
+    return spark.read.schema(_MATCH_SCHEMA).parquet(folder)

@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmill.functions.text import matches_glob
 from feedmill.operators.skew import shuffle_partitions
 from feedmill.sources.files import reveal
 from feedmill.sources.lines import stream_lines
-from feedmill.sources.sinks import write_text, write_together
+from feedmill.sources.sinks import write_together
 from feedmill.streaming.sinks import await_all, state_settings
 from feedmill.workspace import new_folder
 
@@ -34,14 +33,11 @@ def replay_tables(
 ) -> None:
     """Feed the tables to the job that ``start`` begins when given one stream for each."""
 
-    def write(rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
-
     def follow(globs: Sequence[str]) -> Sequence[StreamingQuery]:
         readers = (table.sparkSession.readStream.schema(table.schema) for table in tables)
         return start(*(reader.parquet(glob) for reader, glob in zip(readers, globs)))
 
-    _replay(tables, arrival, batches, write, follow)
+    _replay(tables, arrival, batches, follow)
 
 
 def replay_files(
@@ -50,23 +46,21 @@ def replay_files(
     pattern: str = "*",
     batches: int = BATCHES,
 ) -> None:
-    """Land the matching files of a line table as text again, for the job that ``start`` begins.
+    """Land all files of a line table again, for a job that picks up those matching ``pattern``.
 
-    The text is cut into files of Spark's own choosing, so that a large one is written in parallel.
+    They land as line tables, so every line keeps its file's name, its id and its exact text.
     """
 
     def follow(globs: Sequence[str]) -> Sequence[StreamingQuery]:
-        return start(stream_lines(lines.sparkSession, globs[0]))
+        return start(stream_lines(lines.sparkSession, f"{globs[0]}/*.parquet", pattern))
 
-    matching = lines.where(matches_glob("file_name", pattern))
-    _replay([matching], "landed_at", batches, write_text, follow)
+    _replay([lines], "landed_at", batches, follow)
 
 
 def _replay(
     tables: Sequence[DataFrame],
     arrival: str,
     batches: int,
-    write: Callable[[DataFrame, str], None],
     follow: Callable[[Sequence[str]], Sequence[StreamingQuery]],
 ) -> None:
     """Write all batches as drafts at once, then let them land one by one."""
@@ -75,7 +69,7 @@ def _replay(
     row_count, conditions = _cut_into_batches(times, batches)
     folders = [new_folder(spark, "landing") for _ in tables]
     drafts = [
-        partial(write, table.where(in_batch), f"{folder}/draft-{number}")
+        partial(table.where(in_batch).write.parquet, f"{folder}/draft-{number}")
         for table, folder in zip(tables, folders)
         for number, in_batch in enumerate(conditions)
     ]

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedmill.operators.lookups import unique_by_key
 from feedmill.session import settings, still_unset
+from feedmill.sources.appended import BATCH_COLUMN, AppendTable, last_batch
 from feedmill.sources.versioned import VersionedTable, open_table
 from feedmill.workspace import materialize
 
@@ -29,8 +30,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# What a batch does to a table: the rows to add, and the partitions that they replace.
-Change = tuple[DataFrame, Sequence[str]]
+# A keyed table may have a boolean column of this name, which says that a key is gone.
+RETRACTED = "retracted"
 
 _STARTING = threading.RLock()
 
@@ -69,36 +70,19 @@ def start_append(stream: DataFrame, folder: str, every: str | None = None) -> St
         return scheduled(stream, f"{folder}/_checkpoint", every).format("parquet").start(folder)
 
 
-def has_batch(table: VersionedTable, batch_id: int) -> bool:
-    """Whether the table's notes say that the batch has been applied to it."""
-    return batch_id <= table.notes().get("batch_id", -1)
-
-
-def commit_once(table: VersionedTable, batch_id: int, change: Callable[[], Change]) -> None:
-    """Apply a batch's change together with its id, unless the table already has that batch."""
-    if not has_batch(table, batch_id):
-        rows, replacing = change()
-        table.commit(rows, replacing, notes={"batch_id": batch_id})
-
-
-def start_changes(
-    stream: DataFrame,
-    table: VersionedTable,
-    change: Callable[[DataFrame], Change],
-    every: str | None = None,
+def start_batches(
+    stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
-    """Apply ``change`` of each batch to a table, which is the stream's only state."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        commit_once(table, batch_id, lambda: change(batch))
-
-    return scheduled(stream, f"{table.path}/_checkpoint", every).foreachBatch(apply).start()
+    """Call ``apply`` with each batch's new or changed rows and its number."""
+    writer = scheduled(stream, f"{folder}/_checkpoint", every)
+    with state_settings(stream.sparkSession):
+        return writer.outputMode("update").foreachBatch(apply).start()
 
 
 def start_counted(
     stream: DataFrame,
     key: str,
-    table: VersionedTable,
+    table: AppendTable,
     new_rows: Callable[[DataFrame, DataFrame], DataFrame],
     every: str | None = None,
 ) -> StreamingQuery:
@@ -116,20 +100,10 @@ def start_counted(
         both = materialize(rows_and_totals)
         batch = both.where(total.isNull()).drop("total")
         updated = both.where(total.isNotNull()).select(key, "total")
-        commit_once(table, batch_id, lambda: (new_rows(batch, updated), ()))
+        table.append_once(batch_id, lambda: new_rows(batch, updated))
 
-    return _start_updates(stream.unionByName(totals, allowMissingColumns=True), table, apply, every)
-
-
-def _start_updates(
-    aggregate: DataFrame,
-    table: VersionedTable,
-    apply: Callable[[DataFrame, int], None],
-    every: str | None,
-) -> StreamingQuery:
-    writer = scheduled(aggregate, f"{table.path}/_checkpoint", every)
-    with state_settings(aggregate.sparkSession):
-        return writer.outputMode("update").foreachBatch(apply).start()
+    with_totals = stream.unionByName(totals, allowMissingColumns=True)
+    return start_batches(with_totals, table.path, apply, every)
 
 
 class KeyedTable:
@@ -155,7 +129,15 @@ class KeyedTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The latest row of each key, in the whole table or in some partitions."""
-        return self._latest(partitions).drop("batch_id")
+        return self.resolve(self.log.read(partitions))
+
+    def resolve(self, logged: DataFrame) -> DataFrame:
+        """The present rows in a part of the ``log``, which must include its keys' latest."""
+        return _latest(logged, self._keys).drop("batch_id", RETRACTED)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the batch's changes have been stored."""
+        return batch_id <= self.log.notes().get("batch_id", -1)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Store a batch's changed rows. A replayed batch stores the same rows again, harmlessly.
@@ -163,22 +145,26 @@ class KeyedTable:
         It must not be skipped: running the batch is what saves the aggregate's state.
         """
         stamped = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self.log.commit(stamped, notes={"keys": list(self._keys)})
+        self.log.commit(stamped, notes={"keys": list(self._keys), "batch_id": batch_id})
         appends = self.log.partitions()
         if crowded := [name for name in appends if len(appends[name]) >= self._compact_after]:
-            self.log.commit(self._latest(crowded), replacing=crowded)
+            self.log.commit(_latest(self.log.read(crowded), self._keys), replacing=crowded)
 
     def start(self, aggregate: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep the table equal to the streaming aggregate."""
-        return _start_updates(aggregate, self.log, self.upsert, every)
-
-    def _latest(self, partitions: Iterable[str] | None) -> DataFrame:
-        return unique_by_key(self.log.read(partitions), self._keys, latest_by="batch_id")
+        return start_batches(aggregate, self.log.path, self.upsert, every)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The present rows of any versioned or keyed table, whichever job keeps it."""
+    """The present rows of any appended, versioned or keyed table, whichever job keeps it."""
+    if last_batch(spark, path) is not None:
+        return spark.read.parquet(path).drop(BATCH_COLUMN)
     table = open_table(spark, path)
     if keys := table.notes().get("keys"):
-        return unique_by_key(table.read(), keys, latest_by="batch_id").drop("batch_id")
+        return _latest(table.read(), keys).drop("batch_id", RETRACTED)
     return table.read()
+
+
+def _latest(logged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    latest = unique_by_key(logged, keys, latest_by="batch_id")
+    return latest.where(~F.col(RETRACTED)) if RETRACTED in logged.columns else latest

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmill.functions.times import HOUR, MINUTE, duration, from_instant, to_instant
+from feedmill.functions.times import HOUR, MINUTE, duration, from_instant, to_instant, touches_days
 from feedmill.layouts import SESSION_GAP_SECONDS, WINDOW_SECONDS
+from feedmill.operators.joins import join_unique
 from feedmill.operators.windows import merge_sessions, session_pieces
-from feedmill.sources.versioned import VersionedTable
-from feedmill.streaming.sinks import Change, KeyedTable, start_append, start_changes
+from feedmill.streaming.sinks import RETRACTED, KeyedTable, start_append, start_batches
+from feedmill.workspace import materialize
 
 _BOUNDS = "window_start timestamp_ntz, window_end timestamp_ntz"
 
@@ -30,52 +31,65 @@ def start_window_counts(
     impressions: DataFrame,
     table: KeyedTable,
     seconds: int = WINDOW_SECONDS,
-    max_lateness: str | None = None,
     every: str | None = None,
 ) -> list[StreamingQuery]:
     """Keep the counts of tumbling windows, correcting them when late rows arrive.
 
-    By default no row is too late, so every window stays in the state store. With a
-    ``max_lateness`` such as ``"7 days"``, older windows leave it and later rows are not counted.
+    No row is too late, so every window stays in the state store. ``start_late_split`` closes them.
     """
     events = impressions.select(to_instant(F.col("event_time")).alias("time"), "advertiser_id")
-    if max_lateness:
-        events = events.withWatermark("time", max_lateness)
     counts = events.groupBy(F.window("time", f"{seconds} seconds"), "advertiser_id").count()
     return [table.start(_window_rows(counts, "advertiser_id"), every)]
 
 
-def session_table(spark: SparkSession, path: str) -> VersionedTable:
+def session_table(spark: SparkSession, path: str) -> KeyedTable:
     """Users' visits, stored by the day on which they end."""
     schema = (
-        "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, impressions bigint"
+        "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
+        f"impressions bigint, {RETRACTED} boolean"
     )
-    return VersionedTable(spark, path, schema, partition_by=F.to_date("session_end"))
+    return KeyedTable(spark, path, schema, ["user_id", "session_end"], F.to_date("session_end"))
 
 
 def start_sessions(
     impressions: DataFrame,
-    table: VersionedTable,
+    table: KeyedTable,
     gap_seconds: int = SESSION_GAP_SECONDS,
     every: str | None = None,
 ) -> list[StreamingQuery]:
     """Keep the visits up to date. A late row may extend a stored visit or join two of them.
 
-    A batch can touch only visits that end within the gap before its earliest row or later, so
-    the days before that are neither read nor rewritten.
+    A batch takes from the table only its own users' visits near its own times. It writes those
+    that have changed, and retracts those that have become part of a longer one.
     """
 
-    def extend_sessions(batch: DataFrame) -> Change:
-        rows = batch.dropna(subset=["user_id"])
-        reach_back = F.to_date(F.min("event_time") - duration(gap_seconds)).cast("string")
-        first_day = rows.agg(reach_back).first()[0]
-        days = [day for day in table.partitions() if first_day and day >= first_day]
-
-        pieces = session_pieces(rows, "user_id", "event_time", gap_seconds, size="impressions")
-        together = pieces.unionByName(table.read(days))
-        return merge_sessions(together, "user_id", gap_seconds, size="impressions"), days
-
-    return [start_changes(impressions, table, extend_sessions, every)]
+    def extend_sessions(batch: DataFrame, batch_id: int) -> None:
+        if not table.has_batch(batch_id):
+            table.upsert(_session_changes(batch, table, gap_seconds), batch_id)
+
+    return [start_batches(impressions, table.log.path, extend_sessions, every)]
+
+
+def _session_changes(batch: DataFrame, table: KeyedTable, gap_seconds: int) -> DataFrame:
+    start, end, gap = F.col("session_start"), F.col("session_end"), duration(gap_seconds)
+    rows = batch.dropna(subset=["user_id"])
+    pieces = materialize(session_pieces(rows, "user_id", "event_time", gap_seconds, "impressions"))
+    reached = F.explode(F.sequence(F.to_date(start - gap), F.to_date(end + gap)))
+    days = sorted(day for (day,) in pieces.select(reached).distinct().collect())
+    ends_late_enough = [name for name in table.log.partitions() if days and name >= str(days[0])]
+    nearby = table.log.read(ends_late_enough).where(touches_days(start, end, days))
+    users = pieces.select("user_id").distinct()
+    stored = materialize(table.resolve(join_unique(nearby, users, ["user_id"], "semi")))
+
+    merged = merge_sessions(pieces.unionByName(stored), "user_id", gap_seconds, "impressions")
+    both = merged.withColumn(RETRACTED, F.lit(False)).union(stored.select("*", F.lit(True)))
+    visits = both.groupBy("user_id", "session_end").agg(
+        F.min(start).alias("session_start"),
+        F.max("impressions").alias("impressions"),
+        F.bool_and(RETRACTED).alias(RETRACTED),
+        ((F.count("*") == 1) | (F.min("impressions") < F.max("impressions"))).alias("has_changed"),
+    )
+    return visits.where("has_changed")
 
 
 def start_late_split(

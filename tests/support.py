@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedmill.operators import skew
 from feedmill.session import settings
+from feedmill.sources.appended import AppendTable
 from feedmill.sources.lines import LINE_SCHEMA
 from feedmill.sources.sinks import Outputs
 from feedmill.sources.versioned import VersionedTable
@@ -165,14 +166,19 @@ def as_if_large(spark):
 @contextmanager
 def stopping_at_commit(number=1):
     """Within the block, a job is killed when its data is written but that commit is not made."""
-    publish, calls = VersionedTable.publish, itertools.count(1)
+    calls = itertools.count(1)
 
-    def stop_or_publish(table, *arguments, **options):
-        if next(calls) == number:
-            raise Stopped
-        publish(table, *arguments, **options)
+    def interrupting(kind):
+        publish = kind.publish
 
-    with patch.object(VersionedTable, "publish", stop_or_publish), pytest.raises(Stopped):
+        def stop_or_publish(table, *arguments, **options):
+            if next(calls) == number:
+                raise Stopped
+            publish(table, *arguments, **options)
+
+        return patch.object(kind, "publish", stop_or_publish)
+
+    with interrupting(VersionedTable), interrupting(AppendTable), pytest.raises(Stopped):
         yield
 
 

@@ -101,13 +101,16 @@ def test_the_streaming_ingest_takes_only_finished_text_files_and_each_once(spark
 def test_streams_with_several_outputs_write_them_to_their_folders(spark, odd_dir, tmp_path):
     for command in (
         f"stream-late-split {IMPRESSIONS} --count-folder {{out}}/counts --late-folder {{out}}/late",
-        f"stream-match-feeds --source {{data}}/small_*.parquet {IMPRESSIONS} --folder {{out}}",
-        "read-table --table-folder {out}/matches --folder {out}/copy",
+        f"stream-match-feeds --source {{data}}/small_*.parquet {IMPRESSIONS} --folder {{out}}/m",
+        f"stream-dedupe {IMPRESSIONS} {TABLE}",
+        f"read-table {TABLE} --folder {{out}}/copy",
     ):
         run(command, data=odd_dir, out=tmp_path)
     late = "SELECT * FROM impressions WHERE landed_at > event_time + INTERVAL 1 HOUR"
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/late"), odd_dir, late)
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/copy"), odd_dir, streams_sql.FEED_MATCHES)
+    stated = {"late": late, "m": streams_sql.FEED_MATCHES, "copy": streams_sql.FIRST_DELIVERIES}
+    for folder, statement in stated.items():
+        written = spark.read.parquet(f"{tmp_path}/{folder}").drop("file_name")
+        assert_matches_sql(written, odd_dir, statement)
 
 
 def test_an_exported_feed_loads_with_the_schema_file_beside_it(spark, sample_dir, tmp_path):

@@ -1,18 +1,22 @@
 """What Spark is asked to do: how often it reads and shuffles, and which columns it needs."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from feedmill.feeds import split_source
+from feedmill.jobs import daily_counts
 from feedmill.jobs.ingest import parse_typed, windowed_impressions
+from feedmill.jobs.words import count_words
 from feedmill.operators.records import accepted
 from feedmill.plans import enrichment, maintenance, reporting
 from feedmill.session import settings
+from feedmill.sources.lines import read_lines
 from feedmill.sources.quarantine import rejected_lines
 from feedmill.sources.schemas import impression_feed_schema
-from feedmill.sources.warehouse import read_raw
-from tests.support import plan_of
+from feedmill.sources.warehouse import read_impressions, read_raw
+from tests.support import Stopped, as_if_large, plan_of, write_lines
 
 
 def final_plan_of(result):
@@ -27,6 +31,28 @@ def test_ingest_splits_each_line_once_and_never_shuffles(spark, sample_dir):
     assert "split(" not in plan_of(rejected_lines(parsed))
 
 
+def test_text_files_are_read_without_a_join_or_a_shuffle(spark, tmp_path):
+    with as_if_large(spark):
+        lines = read_lines(spark, write_lines(tmp_path / "feed.csv", ["a,b"]), "*.csv")
+        parsed = split_source(lines, "impression")
+        for result in windowed_impressions(accepted(parsed)), rejected_lines(parsed):
+            assert not re.search("Join|Exchange", plan_of(result))
+        assert re.findall(r"Join|Exchange \w+\(\w+", plan_of(count_words(lines))) == [
+            "Exchange hashpartitioning(word"
+        ]
+
+
+def test_a_daily_merge_asks_the_scan_for_the_loads_that_it_lacks(spark, sample_dir, tmp_path):
+    table = daily_counts.daily_count_table(spark, str(tmp_path))
+    table.publish([], notes={"loads": ["2025-02-03", "2025-02-04", "2025-02-06"]})
+    with patch.object(daily_counts, "materialize", side_effect=Stopped) as counted:
+        with pytest.raises(Stopped):
+            daily_counts.merge_loads(table, read_impressions(spark, sample_dir))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        [pushed] = re.findall(r"PushedFilters: \[(.*?)\]", plan_of(counted.call_args.args[0]))
+    assert len(re.findall(r"Than\(landed_at", pushed)) == 4
+
+
 def test_filters_do_not_repeat_the_parsing_of_quoted_lines(spark, sample_dir):
     lines = read_raw(spark, sample_dir, "small_impression_lines")
     records = accepted(parse_typed(lines, impression_feed_schema())).select("record.*")

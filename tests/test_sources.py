@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedmill.jobs.export import export_csv, read_export
 from feedmill.session import settings
 from feedmill.sources import lines, schemas, sinks
+from feedmill.sources.appended import AppendTable
 from feedmill.sources.files import create_file, read_file
 from feedmill.sources.versioned import VersionedTable, open_table
 from feedmill.sources.warehouse import read_impressions
@@ -28,16 +29,16 @@ from tests.support import (
 )
 
 
-def test_line_ids_follow_the_files_however_they_are_split(spark, tmp_path):
+def test_lines_have_unique_ids_and_keep_their_order_however_they_are_split(spark, tmp_path):
     texts = {name: [f"{name} {no}" * (no % 3) for no in range(2000)] for name in "abc"}
     write_lines(tmp_path / "a.txt", texts["a"])
     write_lines(tmp_path / "a2.txt", [])
     (tmp_path / "b.txt.gz").write_bytes(gzip.compress("\r\n".join(texts["b"]).encode()))
     write_lines(tmp_path / "c.txt", texts["c"])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        found = rows_of(lines.read_lines(spark, str(tmp_path)), "line_id", "line")
-    assert [line for _, line in found] == [*texts["a"], *texts["b"], *texts["c"]]
-    assert len(dict(found)) == len(found)
+        found = lines.read_lines(spark, str(tmp_path)).orderBy("line_order").collect()
+    assert [row.line for row in found] == [*texts["a"], *texts["b"], *texts["c"]]
+    assert len({row.line_id for row in found}) == len(found)
 
 
 def test_files_are_picked_by_their_whole_plain_name(spark, tmp_path):
@@ -186,6 +187,19 @@ def test_a_versioned_table_changes_all_at_once_or_not_at_all(spark, tmp_path):
     assert rows_of(spark.read.parquet(*table.unused_folders())) == [("a/b", 1), ("a/b", 3)]
 
 
+def test_an_appended_table_keeps_nothing_but_its_batches(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path / "table"), "id bigint")
+    assert rows_of(table.read()) == []
+    with stopping_at_commit():
+        table.append_once(0, lambda: spark.range(5))
+    assert rows_of(table.read()) == []
+    for number in (0, 1, 1):
+        table.append_once(number, lambda: spark.range(1))
+    assert (rows_of(table.read()), rows_of(table.read(1))) == ([(0,), (0,)], [(0,)])
+    visible = [name for name in os.listdir(table.path) if not name.startswith("_draft")]
+    assert sorted(visible) == ["batch_no=0", "batch_no=1"]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize_table(spark.range(3)).inputFiles())
@@ -199,3 +213,11 @@ def test_a_cluster_must_name_its_shared_folder():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_a_cluster_may_not_put_tables_in_the_default_warehouse():
+    session = Mock()
+    session.conf.get.return_value = "file:/home/someone/spark-warehouse"
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.sql.warehouse.dir"):
+        sinks.table_folder(session, "served", None)

@@ -2,19 +2,22 @@
 
 import threading
 from functools import partial
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedmill.layouts import IMPRESSION_FIELDS
+from feedmill.feeds import FeedFormat
+from feedmill.layouts import IMPRESSION_FIELDS, IMPRESSION_FILE_PATTERN
 from feedmill.plans import scratch, streams
 from feedmill.session import settings
 from feedmill.sources.files import reveal
-from feedmill.sources.lines import stream_lines
-from feedmill.streaming import advertisers, ingest, replay, windows
-from feedmill.streaming.matching import FeedMatcher
-from feedmill.streaming.sinks import KeyedTable, await_all, read_stored
+from feedmill.sources.lines import LINE_SCHEMA, stream_lines
+from feedmill.sources.quarantine import Quarantine
+from feedmill.streaming import advertisers, ingest, matching, replay, windows
+from feedmill.streaming.dimensions import LiveDimension
+from feedmill.streaming.sinks import KeyedTable, await_all, read_stored, start_append
 from tests.stated_plans import STATEMENTS
 from tests.support import (
     assert_matches_sql,
@@ -23,6 +26,7 @@ from tests.support import (
     frame,
     impression,
     impression_frame,
+    new_outputs,
     rows_of,
     started_together,
     stopping_at_commit,
@@ -111,13 +115,44 @@ def test_a_future_event_time_closes_no_window_early(spark, tmp_path):
     assert rows_of(spark.read.parquet(late), "landed_at") == [(at(hours=3),)]
 
 
-def test_a_limit_on_lateness_freezes_old_windows(spark, tmp_path):
-    table = windows.window_count_table(spark, str(tmp_path / "counts"))
-    rows = impression_frame(spark, [impression(), impression(at(days=3))])
-    for _ in range(2):
-        stream = arrive(rows, tmp_path / "in")
-        await_all(windows.start_window_counts(stream, table, max_lateness="1 day"))
-    assert rows_of(table.read(), "window_start", "impressions") == [(at(), 1), (at(days=3), 2)]
+def test_a_late_row_rewrites_no_other_session(spark, tmp_path):
+    table = windows.session_table(spark, str(tmp_path / "sessions"))
+    month = [impression(at(days=day), user_id=user) for day in range(30) for user in "ab"]
+    for rows in month, [impression(user_id="new"), impression(at(minutes=5), user_id="a")]:
+        stream = arrive(impression_frame(spark, rows), tmp_path / "in")
+        await_all(windows.start_sessions(stream, table))
+    assert rows_of(table.log.read().where("batch_id = 1").drop("batch_id")) == [
+        ("a", at(), at(), 1, True),
+        ("a", at(), at(minutes=5), 2, False),
+        ("new", at(), at(), 1, False),
+    ]
+    assert read_stored(spark, table.log.path).count() == 61
+
+
+def test_a_replayed_ingest_sees_the_files_as_they_landed(spark, tmp_path):
+    lines = [
+        (1, "impressions_data_1.csv", at(), "\ufeff2025-02-03T00:00:01.000000"),
+        (2, "impressions_data_1.csv", at(), "," * 53),
+        (3, "impressions_data_2.csv.tmp", at(hours=1), "unfinished"),
+    ]
+    outputs, rejects = new_outputs(tmp_path), str(tmp_path / "bad")
+    replay.replay_files(
+        frame(spark, lines, LINE_SCHEMA),
+        lambda stream: ingest.start_ingest(stream, outputs, rejects, str(tmp_path / "checkpoint")),
+        IMPRESSION_FILE_PATTERN,
+        batches=2,
+    )
+    assert rows_of(spark.table(outputs.table), "time", "window_start") == [(lines[0][3], None)]
+    assert rows_of(spark.read.parquet(rejects)) == [(*lines[1], "too_long")]
+
+
+def test_a_backlog_of_text_is_read_in_bounded_batches_and_with_ids(spark, tmp_path):
+    for no in range(3):
+        write_lines(tmp_path / "in" / f"{no}.txt", ["a line", "another line"])
+    lines = stream_lines(spark, str(tmp_path / "in"), batch_bytes=25)
+    await_all([query := start_append(lines, str(tmp_path / "out"))])
+    assert [progress.numInputRows for progress in query.recentProgress] == [2, 2, 2]
+    assert spark.read.parquet(str(tmp_path / "out")).select("line_id").distinct().count() == 6
 
 
 def test_an_older_advertiser_row_never_overwrites_a_newer_one(spark, tmp_path):
@@ -143,21 +178,48 @@ def test_a_new_advertiser_file_applies_from_the_next_batch(spark, tmp_path):
     assert found == [("0", "Before"), ("1", "After")]
 
 
+def test_a_live_dimension_reads_each_file_once_and_quarantines_its_bad_lines(spark, tmp_path):
+    folders = str(tmp_path / "stored"), str(tmp_path / "bad")
+    first = write_lines(tmp_path / "in" / "2.csv", ["7,Seven", "8,Eight", "9,a,b,c,overlong"])
+    dimension = LiveDimension(spark, str(tmp_path / "in"), "advertiser", FeedFormat(), *folders)
+    with stopping_at_commit(3):
+        dimension.lookup()
+    assert dimension.lookup() is dimension.lookup()
+
+    write_lines(tmp_path / "in" / "1.csv", ["7,Earlier", "6,Six"])
+    write_lines(tmp_path / "in" / "3.csv", ["8,Later"])
+    write_lines(Path(first), ["7,Read again"])
+    facts = frame(spark, [(key,) for key in "6789"], "advertiserid string")
+    names = dict(rows_of(dimension.lookup()(facts), "advertiserid", "advertiser_advertisername"))
+    assert names == {"6": "Six", "7": "Seven", "8": "Later", "9": ""}
+    rejects = Quarantine(folders[1]).read(spark)
+    assert rows_of(rejects, "file_name", "reason") == [("2.csv", "too_long")]
+
+
+def match_arrivals(spark, folder, feed_hours, loaded_hours):
+    """Land lines and rows of one id at those hours, and return the matching query when it ends."""
+    lines = [(hour, "feed.data", at(hours=hour), "," * 28 + "id") for hour in feed_hours]
+    rows = [impression(at(hours=h), impression_id="id", advertiser_id=h) for h in loaded_hours]
+    feed = arrive(frame(spark, lines, LINE_SCHEMA), folder / "feed")
+    loaded = arrive(impression_frame(spark, rows), folder / "loaded")
+    await_all(queries := matching.start_matching(feed, loaded, str(folder / "matches")))
+    return queries[0]
+
+
 def test_matching_waits_for_the_slower_stream_and_then_forgets(spark, tmp_path):
-    matcher = FeedMatcher(spark, str(tmp_path))
-
-    def batch(*arrivals):
-        rows = [(in_feed, "id", at(hours=hour), hour, hour) for in_feed, hour in arrivals]
-        return frame(spark, rows, matcher.recent.schema)
-
-    matcher.apply(batch((True, 0), (True, 48)), 0)
-    matcher.apply(batch((True, 49)), 1)
-    with stopping_at_commit(2):
-        matcher.apply(batch((False, 6), (False, 7)), 2)
-    matcher.apply(batch((False, 6), (False, 7)), 2)
-    matcher.apply(batch((False, 55), (True, 70)), 3)
-    assert rows_of(matcher.matches.read(), "line_id", "advertiser_id") == [(0, 6), (49, 55)]
-    assert rows_of(matcher.recent.read(), "line_id") == [(48,), (49,), (55,), (70,)]
+    for hours in ([0, 48], []), ([49], [6, 7]), ([170], [55, 180]):
+        query = match_arrivals(spark, tmp_path, *hours)
+    matches = matching.read_matches(spark, str(tmp_path / "matches"))
+    assert rows_of(matches, "line_id", "advertiser_id") == [(0, 6), (49, 55)]
+    copies_per_line = 8
+    assert query.lastProgress.stateOperators[0].numRowsRemoved == 3 * copies_per_line + 3
+
+
+def test_rows_of_a_hot_id_that_lie_days_apart_share_no_join_key(spark, tmp_path):
+    match_arrivals(spark, tmp_path, [0, 1, 2] * 50, list(range(48, 58)) * 20)
+    state = spark.read.format("statestore").option("path", str(tmp_path / "matches/_checkpoint"))
+    feed, loaded = (set(rows_of(state.load(joinSide=side), "key")) for side in ("left", "right"))
+    assert len(loaded) > 1 and feed and not feed & loaded
 
 
 def test_only_crowded_partitions_of_a_keyed_table_are_compacted(spark, tmp_path):

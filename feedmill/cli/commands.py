@@ -10,6 +10,7 @@ from feedmill.jobs import (
     export,
     incremental,
     ingest,
+    mart,
     staff,
     synthetic,
     words,
@@ -26,6 +27,7 @@ COMMANDS = {
     "load-new-files": incremental.load_new_files,
     "archive-batch": archive.archive_batch,
     "enrich-impressions": enrich.enrich_impressions,
+    "load-reporting-mart": mart.load_reporting_mart,
     "enrich-employees": staff.enrich_employees,
     "lookup-positional": staff.lookup_positional,
     "add-header": staff.add_header,
@@ -40,6 +42,8 @@ COMMANDS = {
     "export-impressions": upkeep.export_impressions,
     "store-impressions": upkeep.store_impressions,
     "restate-day": upkeep.restate_day,
+    "compact-impressions": upkeep.compact_impressions,
+    "extract-dimensions": upkeep.extract_dimensions,
     "merge-feed": upkeep.merge_feed,
     "merge-daily-counts": upkeep.merge_daily_counts,
     "upsert-advertisers": upkeep.upsert_advertisers,

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.functions.times import midnight
 from feedmill.jobs import advertisers as advertiser_jobs
-from feedmill.jobs import daily_counts, enrich, export
+from feedmill.jobs import compaction, daily_counts, enrich, export, star_schema
 from feedmill.jobs import impressions as impression_jobs
 from feedmill.sources.lines import read_lines
 from feedmill.sources.quarantine import Quarantine
@@ -34,6 +35,18 @@ def restate_day(spark: SparkSession, table_folder: str, day: dt.date) -> None:
     impression_jobs.restate_day(table, day)
 
 
+def compact_impressions(
+    spark: SparkSession, table_folder: str, max_rows: int = compaction.MAX_ROWS_PER_FILE
+) -> None:
+    """Rewrite the days of a stored impression table that have too many or too large files."""
+    compaction.compact(_existing(impression_jobs.impression_table(spark, table_folder)), max_rows)
+
+
+def extract_dimensions(spark: SparkSession, impressions: str, folder: str) -> None:
+    """Store typed impressions as a slim fact table and lookup tables, without losing anything."""
+    star_schema.extract_dimensions(impressions_at(spark.read, impressions), folder)
+
+
 def merge_feed(spark: SparkSession, source: str, table_folder: str, quarantine: Quarantine) -> None:
     """Merge a corrected 29-field feed into a stored impression table by impression id."""
     table = impression_jobs.impression_table(spark, table_folder)
@@ -47,7 +60,7 @@ def merge_daily_counts(
 
     A day is added only once, so loads from ``before`` on wait; by default that is today, in UTC.
     """
-    is_over = F.to_date("landed_at") < (before or dt.datetime.now(dt.UTC).date())
+    is_over = F.col("landed_at") < midnight(before or dt.datetime.now(dt.UTC).date())
     table = daily_counts.daily_count_table(spark, table_folder)
     daily_counts.merge_loads(table, impressions_at(spark.read, impressions).where(is_over))
 

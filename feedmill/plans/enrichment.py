@@ -8,23 +8,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import time_literal
-from feedmill.jobs import enrich, staff
+from feedmill.jobs import enrich, mart, staff
+from feedmill.layouts import SMALL_IMPRESSION_FIELDS
 from feedmill.plans.scratch import Scratch
 from feedmill.sources.warehouse import read_advertisers, read_impressions, read_raw, table_path
 
 # When the first pass of the backfill takes place.
 FIRST_PASS = dt.datetime(2025, 2, 5)
 
+_DIMENSIONS = ("country", "advertiser")
+_STAFF = ("employee", "department")
+
 
 def enrich_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the raw impression, country and advertiser files into a table of 62 text columns."""
     run = Scratch(spark, "enrich_impressions")
-    sources = [table_path(data_dir, f"{kind}_lines") for kind in enrich.INPUT_KINDS]
+    sources = _line_tables(data_dir, *enrich.INPUT_KINDS)
     outputs = run.outputs()
     enrich.enrich_impressions(spark, *sources, outputs, run.quarantine)
     return spark.table(outputs.table)
 
 
+def enrich_quoted_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the 29-field feed, whose values may be quoted, into a table with each line's id."""
+    run = Scratch(spark, "enrich_quoted_feed")
+    outputs, sources = run.outputs(), _line_tables(data_dir, "small_impression", *_DIMENSIONS)
+    feed = {"fields": SMALL_IMPRESSION_FIELDS, "quoted": True}
+    enrich.enrich_impressions(spark, *sources, outputs, run.quarantine, keep_line_id=True, **feed)
+    return spark.table(outputs.table)
+
+
+def load_reporting_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions per day, country and advertiser from both raw feeds, each counted once."""
+    sources = _line_tables(data_dir, "impression", "small_impression", *_DIMENSIONS)
+    return mart.load_reporting_mart(spark, *sources, Scratch(spark, "load_reporting_mart").folder)
+
+
 def enrich_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed impressions with their advertiser, the country served and the billing currency."""
     return enrich.enrich_star(
@@ -51,15 +70,15 @@ def backfill_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees with their departments; orphans are quarantined."""
-    run, sources = Scratch(spark, "enrich_employees"), _staff_sources(data_dir)
+    run, sources = Scratch(spark, "enrich_employees"), _line_tables(data_dir, *_STAFF)
     return staff.enrich_employees(spark, *sources, run.path("out"), run.quarantine)
 
 
 def lookup_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's fields followed by those of the department; orphans are quarantined."""
-    run, sources = Scratch(spark, "lookup_positional"), _staff_sources(data_dir)
+    run, sources = Scratch(spark, "lookup_positional"), _line_tables(data_dir, *_STAFF)
     return staff.lookup_positional(spark, *sources, run.path("out"), run.quarantine)
 
 
-def _staff_sources(data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "employee_lines"), table_path(data_dir, "department_lines")
+def _line_tables(data_dir: str, *kinds: str) -> list[str]:
+    return [table_path(data_dir, f"{kind}_lines") for kind in kinds]

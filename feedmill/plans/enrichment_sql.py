@@ -7,13 +7,16 @@ from feedmill.layouts import (
     DEPARTMENT_FIELDS,
     EMPLOYEE_FIELDS,
     IMPRESSION_FIELDS,
+    SMALL_IMPRESSION_FIELDS,
 )
 from feedmill.plans.common_sql import (
     CURRENT_ADVERTISERS,
     PHRASE_FIELDS,
+    QUOTED_FIELDS,
     fields_of,
     last_lines,
     named,
+    time_of,
 )
 
 _ATTRIBUTES_OR_BLANK = ", ".join(
@@ -29,6 +32,39 @@ LEFT JOIN {last_lines(fields_of("country_lines", "len(f) <= 5"))} c ON c.f[1] =
 LEFT JOIN {last_lines(fields_of("advertiser_lines", "len(f) <= 4"))} a ON a.f[1] = i.f[3]
 """
 
+_QUOTED_DIMENSIONS = f"""
+LEFT JOIN {last_lines(fields_of("country_lines", "len(f) <= 5", QUOTED_FIELDS))} c
+  ON c.f[1] = i.f[12]
+LEFT JOIN {last_lines(fields_of("advertiser_lines", "len(f) <= 4", QUOTED_FIELDS))} a
+  ON a.f[1] = i.f[3]"""
+
+ENRICHED_QUOTED_FEED = f"""
+SELECT i.line_id, {named(SMALL_IMPRESSION_FIELDS, "impression_", "i.f")},
+       {named(COUNTRY_FIELDS, "country_", "c.f")},
+       {named(ADVERTISER_FIELDS, "advertiser_", "coalesce(a.f, ['', '', '', ''])")}
+FROM {fields_of("small_impression_lines", "len(f) BETWEEN 12 AND 29", QUOTED_FIELDS)} i
+{_QUOTED_DIMENSIONS}
+"""
+
+DAILY_REPORT = f"""
+WITH delivered AS (
+    SELECT *, 1 AS precedence FROM {fields_of("impression_lines", "len(f) = 53", QUOTED_FIELDS)}
+    UNION ALL
+    SELECT *, 0 FROM {fields_of("small_impression_lines", "len(f) = 29", QUOTED_FIELDS)}
+), kept AS (
+    SELECT f, count(*) OVER (PARTITION BY f[-1]) AS copies FROM delivered
+    WHERE {time_of("f[1]")} IS NOT NULL AND f[-1] <> ''
+    QUALIFY row_number() OVER (
+        PARTITION BY f[-1] ORDER BY landed_at DESC, precedence DESC, line_id DESC) = 1
+)
+SELECT i.f[1][:10]::DATE AS event_day, i.f[12] AS country_id, i.f[3] AS advertiser_id,
+       c.f[3] AS country_name, if(a.f IS NULL, '', a.f[2]) AS advertiser_name,
+       count(*) AS impressions, sum(copies)::BIGINT AS deliveries,
+       count(DISTINCT nullif(i.f[2], '')) AS users
+FROM kept i {_QUOTED_DIMENSIONS}
+GROUP BY ALL
+"""
+
 STAR_ENRICHED_IMPRESSIONS = f"""
 WITH countries AS {fields_of("country_lines", "len(f) = 5")}
 SELECT impression_id, event_time, i.advertiser_id, country_id, {_ATTRIBUTES_OR_BLANK},

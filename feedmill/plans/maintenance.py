@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.jobs import advertisers, daily_counts, impressions
+from feedmill.functions.times import midnight
+from feedmill.jobs import advertisers, compaction, daily_counts, impressions, star_schema
 from feedmill.operators import grouping
 from feedmill.plans.scratch import Scratch
 from feedmill.sources.warehouse import read_advertisers, read_impressions, read_raw
@@ -41,6 +42,21 @@ def restate_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(table.read().groupBy(day).agg(*totals), "event_day")
 
 
+def compact_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the impressions load by load, compact each day, and give every row with its file."""
+    table = impressions.impression_table(spark, Scratch(spark, "compact_impressions").folder)
+    impressions.append_loads(table, read_impressions(spark, data_dir))
+    compaction.compact(table)
+    return table.read().withColumn("data_file", F.input_file_name())
+
+
+def extract_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the impressions as slim facts and eight lookup tables, and list their members."""
+    folder = Scratch(spark, "extract_dimensions").folder
+    star_schema.extract_dimensions(read_impressions(spark, data_dir), folder)
+    return star_schema.read_members(spark, folder)
+
+
 def merge_impression_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the impressions with the small feed merged in, and each row's action."""
     run = Scratch(spark, "merge_impression_feed")
@@ -55,8 +71,9 @@ def merge_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_impressions(spark, data_dir)
     table = daily_counts.daily_count_table(spark, Scratch(spark, "merge_daily_counts").folder)
     daily_counts.merge_loads(table, rows)
-    load = F.to_date("landed_at")
-    daily_counts.merge_loads(table, rows.where(load == rows.agg(F.max(load)).scalar()))
+    if loads := table.notes().get("loads"):
+        is_last = F.col("landed_at") >= midnight(dt.date.fromisoformat(loads[-1]))
+        daily_counts.merge_loads(table, rows.where(is_last))
     return table.read()
 
 

@@ -1,5 +1,6 @@
 """The results of the maintenance plans, in DuckDB SQL."""
 
+from feedmill.jobs.star_schema import NAME_COLUMNS
 from feedmill.plans.common_sql import (
     CURRENT_ADVERTISERS,
     FEED_COLUMNS,
@@ -96,3 +97,21 @@ SELECT advertiser_id, count(*) AS row_count, count(advertiser_name) AS name_coun
        coalesce(string_agg(advertiser_name, '|' ORDER BY row_id), '') AS names
 FROM advertisers WHERE advertiser_id IS NOT NULL GROUP BY advertiser_id
 """
+
+_NAMED_IDS = " UNION ALL ".join(
+    f"SELECT '{dimension}' AS dimension, {dimension}_id::VARCHAR AS member_id, {name} AS name,"
+    f" event_time FROM impressions WHERE {dimension}_id IS NOT NULL"
+    for dimension, name in NAME_COLUMNS.items()
+)
+
+DIMENSION_MEMBERS = f"""
+WITH pairs AS ({_NAMED_IDS}), usual AS (
+    SELECT dimension, member_id, name AS member_name FROM pairs WHERE name IS NOT NULL
+    GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY dimension, member_id ORDER BY count(*) DESC, name) = 1
+)
+SELECT dimension, member_id, member_name, count(*) AS impressions,
+       count(*) FILTER (name IS DISTINCT FROM member_name) AS deviating_rows,
+       min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM pairs LEFT JOIN usual USING (dimension, member_id) GROUP BY 1, 2, 3
+"""

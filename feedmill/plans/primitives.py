@@ -12,20 +12,19 @@ from feedmill.functions import delimited, text
 from feedmill.functions.values import parse_digits
 from feedmill.jobs import enrich, ingest, staff
 from feedmill.jobs.advertisers import current_advertisers
-from feedmill.jobs.synthetic import IMPRESSION_RULES
 from feedmill.layouts import (
     ADVERTISER_ATTRIBUTES,
     ADVERTISER_FIELDS,
     CATALOGUE_ARRAYS,
     CATALOGUE_VALUES,
+    DEPARTMENT_FIELDS,
     EMPLOYEE_FIELDS,
     IMPRESSION_FIELDS,
     SOURCE_FIELDS,
 )
-from feedmill.operators import grouping, ordering, records, sampling
+from feedmill.operators import grouping, ordering, records
 from feedmill.operators.lookups import OnMiss, lookup
 from feedmill.plans.scratch import Scratch
-from feedmill.plans.synthetic import SEED
 from feedmill.sources import lines, sinks
 from feedmill.sources.schemas import parse_schema
 from feedmill.sources.warehouse import read_advertisers, read_impressions, read_raw, table_path
@@ -211,11 +210,16 @@ def _look_up(spark: SparkSession, data_dir: str, kind: str, on_miss: OnMiss) ->
 
 
 def lookup_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loaded advertiser row with its id's current name; a miss would be an error."""
-    loads = read_advertisers(spark, data_dir).dropna(subset=["advertiser_id"])
-    names = loads.select("row_id", "advertiser_id", "advertiser_name")
-    current = names.withColumnRenamed("advertiser_name", "current_name")
-    return lookup(names, current, "advertiser_id", latest_by="row_id", on_miss=OnMiss.FAIL)
+    """Each employee's department; orphans are set aside first, because a miss is an error."""
+    listed = staff.parse_departments(read_raw(spark, data_dir, "department_lines"))
+    named = records.accepted(listed).select("line_id", *records.name_fields(DEPARTMENT_FIELDS[:2]))
+    parsed = staff.parse_employees(read_raw(spark, data_dir, "employee_lines"))
+    keyed = parsed.withColumn("dept_id", records.field_at(EMPLOYEE_FIELDS.index("emp_dept")))
+    checked = lookup(keyed, named.select("dept_id"), "dept_id", found="is_listed")
+    marked = records.reject(checked, F.when(~F.col("is_listed"), "unknown_department"))
+    employees = Scratch(spark, "lookup_strict").quarantine.screen(marked)
+    facts = employees.select("line_id", "dept_id")
+    return lookup(facts, named, "dept_id", latest_by="line_id", on_miss=OnMiss.FAIL)
 
 
 def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,9 +254,3 @@ def join_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advertiser row as an unquoted comma-separated line."""
     line = delimited.join_fields(map(F.col, ("advertiser_id", *ADVERTISER_ATTRIBUTES)))
     return read_advertisers(spark, data_dir).select("row_id", line.alias("line"))
-
-
-def generate_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rule-made impression columns, which need no pools, for as many rows as the real table."""
-    count = read_impressions(spark, data_dir).count()
-    return sampling.generate_table(spark, count, IMPRESSION_RULES, SEED)

@@ -131,9 +131,11 @@ SELECT i.line_id, i.f[3] AS raw_key,
 FROM {_IMPRESSIONS} i LEFT JOIN {last_lines(_ADVERTISERS)} a ON a.f[1] = i.f[3]
 """
 
-LOADS_WITH_CURRENT_NAME = f"""
-SELECT a.row_id, advertiser_id, a.advertiser_name, c.advertiser_name AS current_name
-FROM advertisers a JOIN {CURRENT_ADVERTISERS} c USING (advertiser_id)
+EMPLOYEE_DEPARTMENT_NAMES = f"""
+SELECT e.line_id, e.f[3] AS dept_id, d.f[2] AS dept_name
+FROM {fields_of("employee_lines", "len(f) BETWEEN 3 AND 7", PHRASE_FIELDS)} e
+JOIN {last_lines(fields_of("department_lines", "len(f) BETWEEN 1 AND 3", PHRASE_FIELDS))} d
+  ON d.f[1] = e.f[3]
 """
 
 SALARIES_PER_COUNTRY = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.jobs.ingest import parse_typed
 from feedmill.plans.scratch import Scratch
-from feedmill.reports import dimensions, feed_quality, schemas
+from feedmill.reports import dimensions, drift, feed_quality, schemas
 from feedmill.sources.schemas import impression_feed_schema
 from feedmill.sources.warehouse import read_advertisers, read_impressions, read_raw
 
@@ -24,6 +24,11 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.quarantine_report(quarantine.read(spark))
 
 
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each field's values in each day's load are from those of the load before."""
+    return drift.feed_drift_report(read_impressions(spark, data_dir))
+
+
 def propose_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and mode that the small feed's own lines suggest for each of its fields."""
     feed = read_raw(spark, data_dir, "small_impression_lines")

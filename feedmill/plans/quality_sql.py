@@ -53,19 +53,21 @@ WHERE reason IS NOT NULL GROUP BY ALL
 
 PROPOSED_SCHEMA = f"""
 WITH cells AS (
-    SELECT generate_subscripts(f, 1)::INTEGER AS field_no, unnest(f) AS v
-    FROM {fields_of("small_impression_lines", "len(f) = 29", QUOTED_FIELDS)}
+    SELECT field_no::INTEGER AS field_no, f[field_no] AS v
+    FROM {fields_of("small_impression_lines", "len(f) <= 29", QUOTED_FIELDS)},
+         range(1, 30) places(field_no)
 ), counts AS (
-    SELECT field_no, count(*) AS n, count(*) FILTER (v <> '') AS filled, [
-        count({integer_of("v", "-?(0|[1-9][0-9]*)")}),
-        count(*) FILTER (regexp_full_match(v, '-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][-+]?[0-9]+)?')),
+    SELECT field_no, count(*) AS n, count(*) FILTER (v <> '') AS filled,
+        count(*) FILTER (regexp_full_match(v, '-?0[0-9]+([.][0-9]+)?')) AS codes, [
+        count({integer_of("v", "-?[0-9]+")}),
+        count(*) FILTER (regexp_full_match(v, '-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?')),
         count(*) FILTER (lower(v) IN ('true', 'false')),
         count({time_of("(v || 'T00:00:00.000000')")}),
         count({time_of("v")})] AS fits
     FROM cells GROUP BY field_no
 ), chosen AS (
-    SELECT *, list_position(
-        list_transform(fits, lambda x: filled > 0 AND 50 * (filled - x) <= filled), true) AS best
+    SELECT *, list_position(list_transform(
+        fits, lambda x: filled > 0 AND codes = 0 AND 50 * (filled - x) <= filled), true) AS best
     FROM counts
 )
 SELECT field_no, {impression_feed_schema().names}[field_no] AS name,
@@ -75,6 +77,32 @@ SELECT field_no, {impression_feed_schema().names}[field_no] AS name,
 FROM chosen
 """
 
+_DRIFT_CELLS = " UNION ALL ".join(
+    f"SELECT landed_at::DATE AS load_day, '{name}' AS column_name, {name}::VARCHAR AS v"
+    " FROM impressions"
+    for name in impression_feed_schema().names[1:]
+)
+
+LOAD_DRIFT = f"""
+WITH counts AS (SELECT *, count(*) AS n FROM ({_DRIFT_CELLS}) GROUP BY ALL), loads AS (
+    SELECT landed_at::DATE AS load_day, count(*) AS load_rows,
+           lag(landed_at::DATE) OVER (ORDER BY landed_at::DATE) AS previous_day,
+           lag(count(*)) OVER (ORDER BY landed_at::DATE) AS previous_rows
+    FROM impressions GROUP BY 1 QUALIFY previous_day IS NOT NULL
+), compared AS (
+    SELECT l.load_day, column_name, load_rows, previous_rows, v,
+           sum(if(c.load_day = l.load_day, n, 0)) AS now_rows,
+           sum(if(c.load_day = previous_day, n, 0)) AS earlier_rows,
+           min(c.load_day) AS first_day
+    FROM loads l JOIN counts c ON c.load_day <= l.load_day GROUP BY ALL
+)
+SELECT load_day, column_name, load_rows, previous_rows,
+       sum(abs(now_rows / load_rows - earlier_rows / previous_rows)) / 2 AS distance,
+       count(*) FILTER (first_day = load_day) AS new_values,
+       sum(if(first_day = load_day, now_rows, 0))::BIGINT AS new_value_rows
+FROM compared GROUP BY 1, 2, 3, 4
+"""
+
 FEED_DIFFERENCES = f"""
 SELECT impression_id,
        CASE WHEN t.n IS NULL THEN 'feed_only' WHEN f.n IS NULL THEN 'table_only'

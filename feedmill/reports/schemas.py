@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.delimited import split_quoted
 from feedmill.functions.values import parse_value
-from feedmill.operators.records import accepted, parse_lines
+from feedmill.operators.records import accepted, field_at, parse_lines
 from feedmill.sources.schemas import TYPES
 
 # The types that are tried, narrowest first. A field that fits none of them is text.
@@ -17,25 +17,27 @@ CANDIDATE_TYPES = ("INTEGER", "FLOAT", "BOOLEAN", "DATE", "TIMESTAMP")
 
 
 def propose_schema(lines: DataFrame, names: Sequence[str], one_in: int = 50) -> DataFrame:
-    """The ``type`` and ``mode`` that suit each field of the quoted CSV lines that have all fields.
+    """The ``type`` and ``mode`` that suit each field of quoted CSV lines, short ones included.
 
     A field gets the narrowest type that all but one in ``one_in`` of its values fit; ``misfits``
-    counts the rest, which a load would quarantine. Numbers with leading zeros are codes, and fit
-    only text. A field is required if it is never empty.
+    counts the rest, for which a load would reject their lines. A number with leading zeros shows
+    that the field holds codes, so it stays text. A field is required if every line has a value.
+    Malformed and overlong lines are left out, because a load rejects them under any schema.
     """
     value, filled = F.col("value"), F.col("filled")
-    complete = accepted(parse_lines(lines, split_quoted, len(names), len(names)))
-    cells = complete.select(F.posexplode("fields").alias("place", "value"))
-    uncoded = cells.withColumn("text", F.when(~value.rlike("^-?0[0-9]"), value))
-    counts = uncoded.groupBy("place").agg(
+    loadable = accepted(parse_lines(lines, split_quoted, at_most=len(names)))
+    padded = F.array(*map(field_at, range(len(names))))
+    cells = loadable.select(F.posexplode(padded).alias("place", "value"))
+    counts = cells.groupBy("place").agg(
         F.count("*").alias("lines"),
         F.count_if(value != "").alias("filled"),
-        *(F.count(parse_value(F.col("text"), TYPES[kind])).alias(kind) for kind in CANDIDATE_TYPES),
+        F.bool_or(value.rlike(r"^-?0[0-9]+(\.[0-9]+)?\z")).alias("holds_codes"),
+        *(F.count(parse_value(value, TYPES[kind])).alias(kind) for kind in CANDIDATE_TYPES),
     )
 
     options = [
         F.when(
-            (filled > 0) & ((filled - F.col(kind)) * one_in <= filled),
+            (filled > 0) & ~F.col("holds_codes") & ((filled - F.col(kind)) * one_in <= filled),
             F.struct(F.lit(kind).alias("type"), (filled - F.col(kind)).alias("misfits")),
         )
         for kind in CANDIDATE_TYPES

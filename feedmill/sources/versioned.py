@@ -49,7 +49,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._partition_by = partition_by
+        self.partition_by = partition_by
         self._version: int | None = None
 
     @property
@@ -92,15 +92,16 @@ class VersionedTable:
         """Make the rows the whole content of the table."""
         self.commit(rows, self.partitions())
 
-    def stage(self, rows: DataFrame) -> Staged:
+    def stage(self, rows: DataFrame, max_rows_per_file: int | None = None) -> Staged:
         """The first half of a commit: write the rows where no reader of the table looks yet."""
         data, records = f"data-{uuid.uuid4().hex}", rows.select(*self.schema.names)
-        if self._partition_by is None:
-            records.write.parquet(f"{self.path}/{data}")
+        limit = {"maxRecordsPerFile": max_rows_per_file} if max_rows_per_file else {}
+        if self.partition_by is None:
+            records.write.options(**limit).parquet(f"{self.path}/{data}")
             folders = {_WHOLE_TABLE: data}
         else:
-            labelled = records.withColumn(_PARTITION, self._partition_by)
-            labelled.write.partitionBy(_PARTITION).parquet(f"{self.path}/{data}")
+            labelled = records.withColumn(_PARTITION, self.partition_by)
+            labelled.write.options(**limit).partitionBy(_PARTITION).parquet(f"{self.path}/{data}")
             folders = self._split(data)
         return Staged(folders, self._read(folders.values()))
 

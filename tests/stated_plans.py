@@ -32,6 +32,8 @@ STATEMENTS = {
     loading.load_new_files: loading_sql.FILE_LEDGER,
     loading.archive_batch: loading_sql.ARCHIVED_LINES,
     enrichment.enrich_impressions: enrichment_sql.ENRICHED_IMPRESSIONS,
+    enrichment.enrich_quoted_feed: enrichment_sql.ENRICHED_QUOTED_FEED,
+    enrichment.load_reporting_mart: enrichment_sql.DAILY_REPORT,
     enrichment.enrich_star: enrichment_sql.STAR_ENRICHED_IMPRESSIONS,
     enrichment.enrich_as_of: enrichment_sql.ADVERTISER_AS_OF_IMPRESSION,
     enrichment.backfill_advertisers: enrichment_sql.BACKFILLED_IMPRESSIONS,
@@ -52,6 +54,7 @@ STATEMENTS = {
     maintenance.dedupe_impressions: maintenance_sql.LATEST_DELIVERIES,
     maintenance.assign_user_keys: maintenance_sql.USER_KEYS,
     maintenance.restate_day: maintenance_sql.RESTATED_DAYS,
+    maintenance.extract_dimensions: maintenance_sql.DIMENSION_MEMBERS,
     maintenance.merge_impression_feed: maintenance_sql.MERGED_IMPRESSIONS,
     maintenance.merge_daily_counts: maintenance_sql.DAILY_COUNTS,
     maintenance.upsert_advertisers: maintenance_sql.UPSERTED_ADVERTISERS,
@@ -59,6 +62,7 @@ STATEMENTS = {
     maintenance.group_values: maintenance_sql.NAMES_PER_ADVERTISER,
     quality.feed_quality_report: quality_sql.FILE_QUALITY,
     quality.quarantine_report: quality_sql.REJECTION_REASONS,
+    quality.feed_drift_report: quality_sql.LOAD_DRIFT,
     quality.propose_schema: quality_sql.PROPOSED_SCHEMA,
     quality.reconcile_feed: quality_sql.FEED_DIFFERENCES,
     quality.column_profile: quality_sql.COLUMN_PROFILES,
@@ -116,7 +120,7 @@ STATEMENTS = {
     primitives.unique_by_key: primitives_sql.LAST_ADVERTISER_ROWS,
     primitives.lookup_left: primitives_sql.IMPRESSION_COUNTRIES,
     primitives.lookup_default: primitives_sql.IMPRESSION_ADVERTISERS,
-    primitives.lookup_strict: primitives_sql.LOADS_WITH_CURRENT_NAME,
+    primitives.lookup_strict: primitives_sql.EMPLOYEE_DEPARTMENT_NAMES,
     primitives.sum_by_key: primitives_sql.SALARIES_PER_COUNTRY,
     primitives.explode_words: primitives_sql.WORDS_PER_LINE,
     primitives.format_pair: primitives_sql.SITE_COUNT_LINES,

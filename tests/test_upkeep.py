@@ -1,12 +1,19 @@
 """Jobs that change stored tables can be stopped halfway and run again."""
 
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import functions as F
 
-from feedmill.jobs import advertisers, daily_counts, enrich, impressions
+from feedmill.jobs import advertisers, daily_counts, enrich, impressions, mart, star_schema
+from feedmill.jobs.compaction import compact
 from feedmill.jobs.incremental import FileLoader, load_new_files
+from feedmill.layouts import IMPRESSION_FIELDS, SMALL_IMPRESSION_FIELDS
+from feedmill.operators.checksums import RowsDifferError, require_same_rows
+from feedmill.plans import maintenance
 from feedmill.sources.quarantine import Quarantine
 from feedmill.sources.schemas import impression_feed_schema
-from feedmill.sources.warehouse import ADVERTISER_TABLE_SCHEMA
+from feedmill.sources.warehouse import ADVERTISER_TABLE_SCHEMA, read_impressions
 from tests.support import (
     START,
     at,
@@ -127,3 +134,78 @@ def test_a_backfill_rewrites_only_the_misses(spark, tmp_path):
         (2, "Late", "backfilled"),
     ]
     assert files_of(table, "matched") == matched
+
+
+def test_compaction_rewrites_only_the_days_that_break_the_limits(spark, tmp_path):
+    table = impressions.impression_table(spark, str(tmp_path))
+    scattered = [impression(landed_at=at(days=day), city="") for day in range(4)]
+    rows = [*scattered, impression(at(days=1)), *[impression(at(days=2))] * 35]
+    impressions.append_loads(table, impression_frame(spark, rows).coalesce(1))
+    before, tidy = rows_of(table.read()), files_of(table, "2025-02-04")
+    assert len(files_of(table, "2025-02-03")) == 4
+
+    stage = table.stage
+    with patch.object(table, "stage", lambda rows, limit: stage(rows.limit(5), limit)):
+        with pytest.raises(RowsDifferError):
+            compact(table, max_rows=10)
+    with stopping_at_commit():
+        compact(table, max_rows=10)
+    assert [compact(table, max_rows=10) for _ in range(2)] == [["2025-02-03", "2025-02-05"], []]
+    assert (rows_of(table.read()), files_of(table, "2025-02-04")) == (before, tidy)
+    sizes = table.read().groupBy(F.input_file_name()).count()
+    assert rows_of(sizes, "count") == [(1,), (4,), (5,), (10,), (10,), (10,)]
+
+
+def test_a_compacted_warehouse_has_its_rows_in_one_file_per_day(spark, data_dir):
+    compacted = maintenance.compact_impressions(spark, data_dir)
+    assert rows_of(compacted.drop("data_file")) == rows_of(read_impressions(spark, data_dir))
+    files = set(rows_of(compacted, F.to_date("event_time"), "data_file"))
+    assert len(files) == len(dict(files)) == len({name for _, name in files if name})
+
+
+def test_a_value_that_moves_into_an_empty_column_changes_the_checksum(spark):
+    first, second = (frame(spark, [row], "a int, b int") for row in ((1, None), (None, 1)))
+    with pytest.raises(RowsDifferError):
+        require_same_rows(first, second, "the copy")
+
+
+def test_slim_facts_keep_only_deviating_names_and_give_back_every_row(spark, odd_dir, tmp_path):
+    rows, folder = read_impressions(spark, odd_dir), str(tmp_path)
+    star_schema.extract_dimensions(rows, folder)
+    assert rows_of(star_schema.restore_impressions(spark, folder)) == rows_of(rows)
+    facts, members = spark.read.parquet(f"{folder}/facts"), star_schema.read_members(spark, folder)
+    assert not set(facts.columns) & set(star_schema.NAME_COLUMNS.values())
+    kept = sum(F.expr(f"count({name}_id, {name}_deviation)") for name in star_schema.NAME_COLUMNS)
+    assert rows_of(facts.agg(kept)) == rows_of(members.agg(F.sum("deviating_rows")))
+
+
+def test_the_mart_accounts_for_every_line_however_often_it_is_loaded(spark, tmp_path):
+    def line(fields, key, time="2025-02-03T00:00:00.000000"):
+        return delimited(fields, time=time, impressionid=key, advertiserid=7, browser='"A, B"')
+
+    full, small = IMPRESSION_FIELDS, SMALL_IMPRESSION_FIELDS
+    texts = {
+        "small": [line(small, "both"), line(small, "own"), line(small, "")],
+        "full": [line(full, "both"), line(full, "both"), line(full, "x", "never"), '"open'],
+        "country": ["1,2,3,4,5,6"],
+        "advertiser": ['7,"Seven, Ltd"'],
+    }
+    sources = {name: write_lines(tmp_path / f"{name}.csv", texts[name]) for name in texts}
+    tables = mart.ReportingMart(spark, str(tmp_path / "mart"))
+    with stopping_at_commit(3):
+        tables.load(sources)
+    tables.load(sources)
+    assert rows_of(tables.totals.read()) == [("full", 4, 2, 1, 1), ("small", 3, 1, 1, 1)]
+    assert rows_of(tables.report.read()) == [(START.date(), "", "7", None, "Seven, Ltd", 2, 4, 0)]
+    day = tables.impressions.read(["2025-02-03"])
+    assert rows_of(day, "impressionid", "browser", "timeusec", "advertiser_name") == [
+        ("both", "A, B", "", "Seven, Ltd"),
+        ("own", "A, B", None, "Seven, Ltd"),
+    ]
+    reasons = [reason for (reason,) in rows_of(tables.quarantine.read(), "reason")]
+    assert reasons == ["bad_time", "malformed", "missing_id", "too_long"]
+
+    with patch.object(mart, "accepted", lambda parsed: parsed.drop("reason").limit(0)):
+        with pytest.raises(RowsDifferError, match="unaccounted"):
+            tables.load(sources)
+    assert tables.impressions.read().count() == 2

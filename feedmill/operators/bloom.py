@@ -17,6 +17,8 @@ from feedmill.operators.joins import join_unique
 # Four values to a word, with six bits each, let through about 0.4% of other values.
 _VALUES_PER_WORD = 4
 _BITS_PER_VALUE = 6
+# With their numbers these take 64 MB.
+_MAX_BROADCAST_WORDS = 2**22
 
 
 def build_filter(rows: DataFrame, name: str) -> DataFrame:
@@ -24,11 +26,7 @@ def build_filter(rows: DataFrame, name: str) -> DataFrame:
     values = rows.select(name).dropna()
     distinct = values.agg(F.approx_count_distinct(name)).first()[0]
     word_count = math.ceil(distinct / _VALUES_PER_WORD) + 1
-    return (
-        values.groupBy(_word_no(name, word_count).alias("word_no"))
-        .agg(F.bit_or(_bits(name)).alias("bits"))
-        .withColumn("word_count", F.lit(word_count).cast("bigint"))
-    )
+    return _words(values, name, word_count).withColumn("word_count", F.lit(word_count).cast("long"))
 
 
 def probe_filter(rows: DataFrame, name: str, words: DataFrame, answer: str) -> DataFrame:
@@ -36,8 +34,30 @@ def probe_filter(rows: DataFrame, name: str, words: DataFrame, answer: str) -> D
     any_word = words.select("word_count").first()
     placed = rows.withColumn("word_no", _word_no(name, any_word.word_count if any_word else 1))
     found = join_unique(placed, words.select("word_no", "bits"), ["word_no"])
-    missing_bits = _bits(name).bitwiseAND(F.bitwise_not("bits"))
-    return found.select(*rows.columns, missing_bits.eqNullSafe(0).alias(answer))
+    return found.select(*rows.columns, _has_bits(name).alias(answer))
+
+
+def screen(rows: DataFrame, name: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose value may be among those of a stored table, and the rows whose value is not.
+
+    Only the former need to be shuffled for a join with it. The filter is broadcast, so its size is
+    capped; past some tens of millions of values it lets more and more other rows through.
+    """
+    word_count = min(wanted.count() // _VALUES_PER_WORD + 1, _MAX_BROADCAST_WORDS)
+    word_no = _word_no(name, word_count).alias("word_no")
+    packed = rows.select(name, word_no, F.struct("*").alias("row"))
+    found = packed.join(F.broadcast(_words(wanted, name, word_count)), "word_no", "left")
+    maybe = _has_bits(name)
+    return found.where(maybe).select("row.*"), found.where(~maybe).select("row.*")
+
+
+def _words(values: DataFrame, name: str, word_count: int) -> DataFrame:
+    by_word = values.groupBy(_word_no(name, word_count).alias("word_no"))
+    return by_word.agg(F.bit_or(_bits(name)).alias("bits"))
+
+
+def _has_bits(name: str) -> Column:
+    return _bits(name).bitwiseAND(F.bitwise_not("bits")).eqNullSafe(0)
 
 
 def _word_no(name: str, word_count: int) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,17 +27,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return join_unique(labelled, groups, ["label"]).select("node", "component", "size")
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
+def component_labels(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Each ``node`` that has an edge to another, with some node of its component as ``label``.
 
     ``edges`` has the columns ``a`` and ``b``. In each pass every node joins the first among itself
     and its neighbours, and the graph is contracted. The first pass takes the nodes' own order,
     which finishes cliques and stars around their least node. Later ones order by hash, which makes
     even a long chain halve, so their number is logarithmic and each is cheaper than the last.
+    ``finish`` may label what is left once that is no more than a task's share of edges.
     """
     passes: list[DataFrame] = []
     edges = _simple_graph(edges)
-    while not edges.isEmpty():
+    while edges.count() > (_LINKS_PER_TASK if finish else 0):
         leaders = JoinSide(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders.rows)
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"))
@@ -46,7 +50,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
             edges = followed.select("b", "leader").toDF("a", "b")
         edges = _simple_graph(edges)
 
-    labels = (passes.pop() if passes else edges).toDF("node", "label")
+    labels = finish(edges) if finish else (passes.pop() if passes else edges).toDF("node", "label")
     for leaders in reversed(passes):
         followed = join_unique(leaders, labels.toDF("leader", "label"), ["leader"])
         labels = followed.select("node", F.coalesce("label", "leader").alias("label"))
@@ -132,7 +136,7 @@ def _combine(a: DataFrame, a_weight: float, b: DataFrame, b_weight: float) -> Da
 
 
 def _links(nodes: JoinSide, edges: DataFrame) -> DataFrame:
-    """Each edge's ``share`` of its ``node``'s score, and an idle loop that keeps each node listed."""
+    """Each edge's ``share`` of its ``node``'s score, and idle loops that keep all nodes listed."""
     weighted = nodes.join_to(edges.withColumnRenamed("source", "node"), ["node"])
     direct = weighted.select("node", "target", (F.col("weight") / F.col("out")).alias("share"))
     return direct.union(nodes.rows.select("node", "node", F.lit(0.0)))

@@ -11,7 +11,7 @@ import pytest
 
 from feedmill.cli import main
 from feedmill.cli.commands import COMMANDS
-from feedmill.cli.options import build_parser, job_arguments
+from feedmill.cli.options import HELP, build_parser, job_arguments
 from feedmill.plans import enrichment_sql, loading_sql, maintenance_sql, streams_sql, words_sql
 from feedmill.plans.registry import all_plans
 from feedmill.sources.versioned import VersionedTable
@@ -212,5 +212,6 @@ def test_the_readme_names_every_plan_and_shows_only_valid_commands():
     examples = re.findall(r"^python -m feedmill ([a-z].*)", readme.replace("\\\n", ""), re.M)
     assert examples
     for example in examples:
-        options = build_parser(COMMANDS).parse_args(shlex.split(example, comments=True))
+        parser = build_parser("feedmill", COMMANDS, HELP)
+        options = parser.parse_args(shlex.split(example, comments=True))
         job_arguments(COMMANDS[options.command], options)

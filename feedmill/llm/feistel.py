@@ -17,7 +17,8 @@ class Feistel:
 
     def __init__(self, key: bytes, tweak: str, size: int):
         self._size, self._side = size, math.isqrt(size - 1) + 1
-        self._keyed = hashlib.blake2b(f"{tweak}:{size}:".encode(), key=hashlib.blake2b(key).digest())
+        short_key = hashlib.blake2b(key).digest()
+        self._keyed = hashlib.blake2b(f"{tweak}:{size}:".encode(), key=short_key)
 
     def neighbour(self, number: int, step: int = 1) -> int:
         """The number ``step`` places on in the secret cyclic order of all numbers.

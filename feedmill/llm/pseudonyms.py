@@ -54,13 +54,15 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     It finds card numbers, IBANs, phone and social security numbers, IPv4 and email addresses, and
     numeric dates from 1900 to 2099. Whatever fails validation stays, and so does a null text. A
     text keeps its length in characters. Other columns pass through, and nothing is shuffled.
-    Whoever has the key can ``restore`` the values.
     """
     return _rewrite(documents, _Cipher(key, step=1))
 
 
 def restore(documents: DataFrame, key: bytes) -> DataFrame:
-    """Undo ``pseudonymize``."""
+    """Undo ``pseudonymize``, which takes the same key.
+
+    It is exact unless a pseudonym happens to form another valid value with the digits beside it.
+    """
     return _rewrite(documents, _Cipher(key, step=-1))
 
 
@@ -123,7 +125,10 @@ def _iban(value: str, cipher: _Cipher) -> str | None:
     bare = _bare(value)
     country, check, account = bare[:2], bare[2:4], bare[4:]
     if len(account) < 11 or _iban_check(country, account) != check:
-        return None
+        # A word or number that follows looks like one more group.
+        shorter, space, rest = value.rpartition(" ")
+        pseudonym = _iban(shorter, cipher) if space else None
+        return pseudonym and f"{pseudonym} {rest}"
     account = cipher.text(f"iban {country}", account)
     return _punctuated_like(value, country + _iban_check(country, account) + account)
 
@@ -183,7 +188,7 @@ _FORMATS: tuple[tuple[str, Callable[[str, _Cipher], str | None]], ...] = (
         _email,
     ),
     (_standing_alone(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"), _iban),
-    (_standing_alone(r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"), _phone),
+    (_standing_alone(r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"), _phone),
     (_standing_alone(r"\+[1-9]\d{0,2}(?:[ -]?\(\d{1,4}\))?(?:[ -]?\d){6,12}"), _phone),
     (_standing_alone(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"), _card),
     (_standing_alone(r"\d{3}-\d\d-\d{4}"), _ssn),
@@ -211,17 +216,23 @@ def _rewrite_text(text: bytes, cipher: _Cipher) -> tuple[bytes | None, int]:
     """The new text, or None if nothing changes, and the number of values replaced."""
     if not text.translate(None, _NO_CLUE):
         return None, 0
-    replaced = 0
-
-    def replace(found: re.Match) -> str:
-        nonlocal replaced
-        pseudonym = _FORMATS[found.lastindex - 1][1](found[0], cipher)
-        replaced += pseudonym is not None
-        return pseudonym or found[0]
+    lines, replaced = text.split(b"\n"), 0
+    for number, line in enumerate(lines):
+        if _CLUE.search(line):
+            pieces = _rewrite_line(line.decode(errors="surrogateescape"), cipher)
+            lines[number] = "".join(pieces).encode(errors="surrogateescape")
+            replaced += len(pieces) // 2
+    return b"\n".join(lines) if replaced else None, replaced
 
-    def rewrite_line(line: bytes) -> bytes:
-        decoded = line.decode(errors="surrogateescape")
-        return _ANY_FORMAT.sub(replace, decoded).encode(errors="surrogateescape")
 
-    lines = [rewrite_line(line) if _CLUE.search(line) else line for line in text.split(b"\n")]
-    return b"\n".join(lines) if replaced else None, replaced
+def _rewrite_line(line: str, cipher: _Cipher) -> list[str]:
+    """Unchanged stretches and pseudonyms in turn."""
+    pieces, copied, searched = [], 0, 0
+    while found := _ANY_FORMAT.search(line, searched):
+        if pseudonym := _FORMATS[found.lastindex - 1][1](found[0], cipher):
+            pieces += line[copied : found.start()], pseudonym
+            copied = searched = found.end()
+        else:
+            # A valid value may begin inside what only looked like one.
+            searched = found.start() + 1
+    return [*pieces, line[copied:]]

@@ -74,13 +74,21 @@ def test_pseudonyms_are_other_valid_values_of_the_same_format(spark):
 
 
 def test_a_value_stays_linked_however_it_is_written(spark):
-    replaced = pseudonyms(spark, [*VALID, "jo.doé+7@MAIL3.example.com", "2024-02-29T10:30:00"])
+    addresses = "Jo.Doé+7@mail3.example.com", "jo.doé+7@MAIL3.example.com"
+    replaced = pseudonyms(spark, [*VALID, addresses[1], "2024-02-29T10:30:00"])
     digits = {value: re.sub(r"\D", "", pseudonym) for value, pseudonym in replaced.items()}
     assert digits["4111111111111111"] == digits["4111 1111 1111 1111"]
     assert digits["+1 (202) 555-0143"] == "1" + digits["202.555.0143"]
     assert replaced["2024-02-29"].split("-") == replaced["29.02.2024"].split(".")[::-1]
     assert replaced["2024-02-29T10:30:00"] == replaced["2024-02-29"] + "T10:30:00"
-    assert replaced["Jo.Doé+7@mail3.example.com"].lower() == replaced["jo.doé+7@MAIL3.example.com"].lower()
+    assert len({replaced[address].lower() for address in addresses}) == 1
+
+
+def test_a_value_is_found_beside_what_looks_like_more_of_it(spark):
+    card, iban = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    replaced = pseudonyms(spark, [card, iban, f"2024 {card}", f"{iban} PAID 12"])
+    assert replaced[f"2024 {card}"] == f"2024 {replaced[card]}"
+    assert replaced[f"{iban} PAID 12"] == f"{replaced[iban]} PAID 12" != f"{iban} PAID 12"
 
 
 def test_what_fails_validation_and_all_other_columns_stay(spark):
@@ -93,10 +101,10 @@ def test_what_fails_validation_and_all_other_columns_stay(spark):
 
 
 def test_the_key_restores_values_in_any_surroundings(spark):
-    rng, gaps = random.Random(2), [" ", ", ", "\n", ".\n", "### ", " (née ", "; ", " " + "word " * 400]
-    rows = [
-        (no, "".join(rng.choice(list(VALID)) + rng.choice(gaps) for _ in range(6))) for no in range(300)
-    ]
+    rng, values = random.Random(2), list(VALID)
+    gaps = [" ", ", ", "\n", ".\n", "### ", " (née ", "; ", " " + "word " * 400]
+    texts = ("".join(rng.choice(values) + rng.choice(gaps) for _ in range(6)) for _ in range(300))
+    rows = list(enumerate(texts))
     hidden = pseudonymize(documents(spark, rows), KEY)
     for text, count in rows_of(hidden, "text", "n_pseudonyms"):
         assert count == 6 and not any(value in text for value in VALID)
@@ -108,8 +116,8 @@ def test_no_personal_value_of_the_sample_corpus_survives(spark, sample_dir):
         hidden = plans.pseudonymized_documents(spark, sample_dir)
     rows = in_order(stored_rows(sample_dir, "documents", "doc_id", "text"))
     personal = re.compile(r"\S+@[\w.]+|\(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+\b|\b\d{16}\b")
-    total = 0
-    for (_, before), (_, after, count) in zip(rows, rows_of(hidden, "doc_id", "text", "n_pseudonyms")):
+    total, rewritten = 0, rows_of(hidden, "doc_id", "text", "n_pseudonyms")
+    for (_, before), (_, after, count) in zip(rows, rewritten):
         values = [v for v in personal.findall(before) if not v.isdigit() or passes_luhn(v)]
         assert count == len(values) and not any(value in after for value in values)
         total += count

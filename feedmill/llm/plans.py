@@ -17,7 +17,7 @@ from feedmill.llm.encoding import tokenizer_path
 from feedmill.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
 from feedmill.llm.packing import cut_documents, pack_pieces
 from feedmill.llm.pseudonyms import pseudonymize
-from feedmill.llm.quality_classifier import fit_quality_model, score_quality
+from feedmill.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from feedmill.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from feedmill.llm.sharding import assign_shards
 from feedmill.llm.shingles import Similarity
@@ -55,8 +55,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, from a model that has not seen the labels of the held-out ones."""
-    documents = _read(spark, data_dir, "documents")
-    model = fit_quality_model(documents, _training_labels(spark, data_dir))
+    documents, model = _read(spark, data_dir, "documents"), _quality_model(spark, data_dir)
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
     return score_quality(documents, model).select(
         "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
@@ -81,7 +80,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and list each document as it is read back from them."""
     documents, folder = _read(spark, data_dir, "documents"), new_folder(spark, "tokens")
     write_token_files(documents, folder, tokenizer_path(TRAINING_TOKENIZER), STORED_END_ID)
-    return _with_checksum(read_token_files(spark, folder))
+    return _with_checksum(read_token_files(spark, folder)).drop("ids")
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +106,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, which share 90% of their three-word shingles."""
+    """Each document's group of near copies, by a similarity of 0.9 on three-word shingles."""
     documents = _read(spark, data_dir, "documents")
     return near_duplicate_components(documents, Similarity(words=3, percent=90)).drop("row_key")
 
@@ -127,7 +126,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack_documents(spark, _read(spark, data_dir, "documents"), data_dir)
+    return pack_pieces(_pieces(_read(spark, data_dir, "documents")).drop("ids"), CONTEXT_TOKENS)
 
 
 def keep_good_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -135,8 +134,7 @@ def keep_good_quality(spark: SparkSession, documents: DataFrame, data_dir: str)
 
     A text without words scores like any other of which nothing is known.
     """
-    model = fit_quality_model(_read(spark, data_dir, "documents"), _training_labels(spark, data_dir))
-    scored = score_quality(_wrapped(documents), model)
+    scored = score_quality(_wrapped(documents), _quality_model(spark, data_dir))
     return scored.where(F.col("score") >= MIN_QUALITY_SCORE).select("document.*")
 
 
@@ -159,11 +157,12 @@ def hide_personal_data(spark: SparkSession, documents: DataFrame, data_dir: str)
 
 
 def pack_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Stage: the place of each piece in the training sequences, with a checksum of its ids."""
-    tokenizer = tokenizer_path(TRAINING_TOKENIZER)
-    pieces = _with_checksum(cut_documents(documents, tokenizer, PACKED_END_ID, CONTEXT_TOKENS))
-    listed = pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens")
-    return pack_pieces(listed, CONTEXT_TOKENS)
+    """Stage: each piece with its place in the training sequences and its token ids.
+
+    Every row gives at least one piece; that of a null or empty text is the end id alone.
+    """
+    placed = pack_pieces(_pieces(documents), CONTEXT_TOKENS)
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
@@ -183,8 +182,18 @@ def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.select("doc_id", F.col("quality").alias("label"))
 
 
+def _quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    return fit_quality_model(_read(spark, data_dir, "documents"), _training_labels(spark, data_dir))
+
+
+def _pieces(documents: DataFrame) -> DataFrame:
+    tokenizer = tokenizer_path(TRAINING_TOKENIZER)
+    pieces = _with_checksum(cut_documents(documents, tokenizer, PACKED_END_ID, CONTEXT_TOKENS))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids")
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return rows.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _wrapped(documents: DataFrame) -> DataFrame:

@@ -6,7 +6,16 @@ import corpus_pipeline
 from feedmill.llm import plans
 from feedmill.session import settings
 from feedmill.workspace import materialize_table
-from tests.llm.corpus import ODD_ROWS, checksum, documents, edited, junk, library_ids, prose, write_corpus
+from tests.llm.corpus import (
+    ODD_ROWS,
+    as_bytes,
+    documents,
+    edited,
+    junk,
+    library_ids,
+    prose,
+    write_corpus,
+)
 from tests.support import rows_of
 
 # Made up for the test.
@@ -74,8 +83,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, planted_dir):
     assert changed == [set(range(0, 150, 5)), {200, 201}, {202}, {204}]
     assert ADDRESS not in texts[-1][204]
 
-    packed = rows_of(corpus_pipeline.run(spark, planted_dir), "doc_id", "ids_crc32")
-    assert packed == [(no, checksum(library_ids(text, 2))) for no, text in texts[-1].items()]
+    packed = rows_of(corpus_pipeline.run(spark, planted_dir), "doc_id", "ids")
+    assert packed == [(no, as_bytes(library_ids(text, 2))) for no, text in texts[-1].items()]
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
@@ -83,7 +92,8 @@ def test_a_stage_passes_odd_rows_on_with_all_their_columns(spark, planted_dir, n
     odd = documents(spark, ODD_ROWS)
     result = stage(spark, odd, planted_dir)
     assert result.dtypes == odd.dtypes, name
-    assert set(rows_of(odd.where("doc_id IN (14, 100, 101)"))) <= set(rows_of(result)) <= set(rows_of(odd))
+    clean = odd.where("doc_id IN (14, 100, 101)")
+    assert set(rows_of(clean)) <= set(rows_of(result)) <= set(rows_of(odd))
 
 
 def test_the_last_stage_packs_odd_rows(spark, planted_dir):

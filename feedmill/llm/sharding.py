@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from feedmill.functions.values import constant_array
 from feedmill.llm.batches import ship_library, text_bytes
-from feedmill.operators.joins import join_unique
+from feedmill.operators.joins import JoinSide
 from feedmill.operators.ordering import row_index
 from feedmill.workspace import materialize_table
 
@@ -69,7 +69,7 @@ def assign_shards(
 
     rows_in = dict(places.groupBy("shard").sum("rows").collect())
     earlier_rows = np.cumsum([0, *(rows_in.get(shard, 0) for shard in range(shards))]).tolist()
-    placed = join_unique(items, places.drop("rows"), ["group"]).drop("group")
+    placed = JoinSide(places.drop("rows"), is_stored=True).join_to(items, ["group"]).drop("group")
     numbered = row_index(placed, ["shard", "doc_id", "text_crc32"], "slot")
     first_slot = F.get(constant_array(earlier_rows, T.LongType()), "shard")
     return numbered.withColumn("slot", F.col("slot") - first_slot)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.graphs import component_labels
-from feedmill.operators.joins import join_unique
+from feedmill.operators.joins import JoinSide, join_unique
 from feedmill.workspace import materialize_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -22,11 +22,14 @@ _URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _TRACKING_PARAMETER = r"(?:^|(?<=&))(?:utm_[a-z]+|fbclid|gclid)=[^&]*(?:&|\z)"
 # Comments and scripts are matched too, so that tags inside them are passed over.
 _HEAD_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*))"
-_CANONICAL_TARGET = r"""(?is)^link(?=.*\srel\s*=\s*["']?canonical\b).*?\shref\s*=\s*["']?\s*([^\s"']+)"""
-_REFRESH_TARGET = r"""(?is)^meta(?=.*\shttp-equiv\s*=\s*["']?refresh\b).*?\burl\s*=\s*["']?([^\s"']+)"""
+_VALUE = r"""\s*=\s*["']?\s*"""
+_CANONICAL_TARGET = rf"""(?is)^link(?=.*\srel{_VALUE}canonical\b).*?\shref{_VALUE}([^\s"']+)"""
+_REFRESH_TARGET = rf"""(?is)^meta(?=.*\shttp-equiv{_VALUE}refresh\b).*?\burl{_VALUE}([^\s"']+)"""
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``, from which canonical links and refresh
@@ -50,13 +53,12 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         addresses = addresses.union(redirects.select(*_locate(F.col("source"))))
     addresses = addresses.union(links.select(*_locate(F.col("target"))))
 
-    decisions = materialize_table(_longest_rules(addresses, rules))
-    blocks = decisions.where(F.col("verdict") == BLOCK)
-    blocked = join_unique(addresses, blocks, _ADDRESS, "inner").select("node").dropna()
+    decisions = JoinSide(_longest_rules(addresses, rules))
+    blocked = decisions.join_to(addresses, _ADDRESS, "inner").where(F.col("verdict") == BLOCK)
     edges = links.select("source", _node(F.col("target"))).toDF("a", "b").dropna()
+    aliases = _spread_blocks(blocked.select("node").dropna().distinct(), edges)
 
-    ruled = join_unique(located.drop("targets"), decisions, _ADDRESS)
-    judged = join_unique(ruled, _spread_blocks(blocked, edges), ["node"])
+    judged = join_unique(decisions.join_to(located.drop("targets"), _ADDRESS), aliases, ["node"])
     alias = F.when(F.col("rule").isNull(), F.col("blocked_alias"))
     verdict = F.coalesce("verdict", F.when(alias.isNull(), ALLOW).otherwise(BLOCK))
     return judged.select(
@@ -122,9 +124,9 @@ def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     An address is looked up under its domains and under its path's prefixes of the lengths that
     rules have. That is a plain equi-join, however many rules there are for one host.
     """
-    usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
-        _host(F.concat(F.lit("://"), "host")).alias("domain"), F.col("path").alias("prefix"), "verdict"
-    )
+    domain = _host(F.concat(F.lit("://"), "host")).alias("domain")
+    named = rules.select(domain, F.col("path").alias("prefix"), "verdict")
+    usable = named.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("domain") != ""))
     known = usable.dropna().groupBy("domain", "prefix").agg(F.min("verdict").alias("verdict"))
     depth, lengths = known.agg(
         F.max(F.size(F.split("domain", r"\."))), F.collect_set(F.length("prefix"))
@@ -146,8 +148,8 @@ def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _spread_blocks(blocked: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` that is blocked or linked to a blocked one, with the least of those."""
-    members = component_labels(edges)
-    culprits = members.join(blocked.distinct(), "node").groupBy("label").agg(F.min("node"))
+    blocked, members = materialize_table(blocked), component_labels(edges)
+    culprits = members.join(blocked, "node").groupBy("label").agg(F.min("node"))
     reached = join_unique(members, culprits.toDF("label", "alias"), ["label"], "inner")
     both = reached.select("node", "alias").union(blocked.select("node", "node"))
     return both.groupBy("node").agg(F.min("alias").alias("blocked_alias"))

@@ -114,13 +114,14 @@ def _best_cut(
     above, best = np.unravel_index(gains.argmax(), gains.shape)
     low, high = values[cuts[best]], values[cuts[best] + 1]
     rating = gains[above, best], (high - low) / values.std()
-    return rating, Condition(name, bool(above), float(min((low + high) / 2, np.nextafter(high, low))))
+    threshold = min((low + high) / 2, np.nextafter(high, low))
+    return rating, Condition(name, bool(above), float(threshold))
 
 
 def _prune(
     conditions: tuple[Condition, ...], features: Mapping[str, np.ndarray], wanted: np.ndarray
 ) -> Rule:
-    """The shortest beginning of the conditions that does best on examples they were not grown on."""
+    """The shortest beginning of the conditions that does best on examples that are new to it."""
 
     def worth(rule: Rule) -> int:
         covered = rule.holds(features)

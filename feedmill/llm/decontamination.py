@@ -66,9 +66,8 @@ def find_benchmark_passages(
         hits = documents.select(digest, _hits(documents, items, window).alias("hits"))
         passes.append(materialize_table(hits.where(F.size("hits.hit_words") > 0).distinct()))
     others = reduce(DataFrame.union, passes).groupBy("_digest").agg(F.collect_list("hits"))
-    joined = join_unique(
-        found.withColumn("_digest", digest).drop("_more"), others.toDF("_digest", "_more"), ["_digest"]
-    )
+    keyed = found.withColumn("_digest", digest).drop("_more")
+    joined = join_unique(keyed, others.toDF("_digest", "_more"), ["_digest"])
 
     def merged(name: str) -> Column:
         return F.coalesce(F.sort_array(F.array_union(name, F.flatten(F.col("_more")[name]))), name)
@@ -206,7 +205,7 @@ class _WindowIndex:
         return words.counts, hit_words, item_ids
 
     def _candidates(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Where windows would begin that fit around their prefix, one window per prefix at a time."""
+        """Where windows begin that fit around their prefix, one window per prefix at a time."""
         places, numbers = self._shingles.find(words)
         slots, ends = self._prefix_bounds[numbers], self._prefix_bounds[numbers + 1]
         while (more := slots < ends).any():
@@ -229,6 +228,6 @@ class _WindowIndex:
         return begins, windows
 
     def _ids_of(self, windows: Sequence[int]) -> list[str]:
-        bounds = self._item_bounds
-        items = {item for at in windows for item in self._items[bounds[at] : bounds[at + 1]].tolist()}
+        lists = (self._items[self._item_bounds[at] : self._item_bounds[at + 1]] for at in windows)
+        items = {item for listed in lists for item in listed.tolist()}
         return sorted({self._item_ids[item] for item in items} - {None})

@@ -122,15 +122,13 @@ class Encoder:
         spelling, tokenize = {ord(one): spelt(one) for one in _LETTERS}, tokenizer.model.tokenize
         ending_ids = cache(lambda marks: self._encode([marks.encode()])[0])
 
+        def encode_plain(letters: str, marks: str) -> list[int]:
+            return [token.id for token in tokenize(letters.translate(spelling))] + ending_ids(marks)
+
         def encode_words(words: list[bytes]) -> list[list[int]]:
             parts = [_PLAIN_WORD.fullmatch(word.decode(errors="replace")) for word in words]
             others = iter(self._encode([word for word, plain in zip(words, parts) if not plain]))
-            return [
-                [token.id for token in tokenize(plain[1].translate(spelling))] + ending_ids(plain[2])
-                if plain
-                else next(others)
-                for plain in parts
-            ]
+            return [encode_plain(*plain.groups()) if plain else next(others) for plain in parts]
 
         endings = ["", *_MARKS, *(f".{mark}{mark}" for mark in _MARKS)]
         trial = [(stem + ending).encode() for stem in (_LETTERS, "The", "s") for ending in endings]

@@ -77,7 +77,8 @@ def pack_pieces(
         placed = ordered.drop_columns("_block").append_column("sequence_id", [first_id + sequences])
         return placed.append_column("offset", [offsets])
 
-    schema = T.StructType([*unplaced.schema, *T.StructType.fromDDL("sequence_id long, offset long")])
+    place = T.StructType.fromDDL("sequence_id long, offset long")
+    schema = T.StructType([*unplaced.schema, *place])
     return dealt.groupBy("_block").applyInArrow(pack_block, schema)
 
 

@@ -149,7 +149,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct pairs of a text's number and a feature that it has."""
     words = Words(texts)
     shapes = _word_shapes(words)
-    ngrams = [words.hashes, words.ngrams(2), shapes, words.ngrams(2, shapes), words.ngrams(3, shapes)]
+    ngrams = [words.hashes, words.ngrams(2), shapes, *(words.ngrams(n, shapes) for n in (2, 3))]
     owners = words.owners << FEATURE_BITS
     pairs = [owners | (hashes >> (64 - FEATURE_BITS)).view(np.int64) for hashes in ngrams]
     distinct = sorted_set(np.concatenate(pairs))

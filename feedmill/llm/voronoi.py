@@ -32,8 +32,9 @@ def voronoi_cells(
     nearest, pivots = distances.min(axis=1), distances.shape[1]
     home = np.where(nearest <= _CELL_RADIUS, distances.argmin(axis=1), pivots)
     reach = np.minimum(nearest + 2 * radius, _CELL_RADIUS + radius)
+    near_the_rest = nearest > _CELL_RADIUS - radius
     for cell in range(pivots + 1):
-        in_window = distances[:, cell] <= reach if cell < pivots else nearest > _CELL_RADIUS - radius
+        in_window = distances[:, cell] <= reach if cell < pivots else near_the_rest
         members = np.flatnonzero(in_window & (~is_host | (home >= cell)))
         yield members, (is_host & (home == cell))[members]
 
@@ -114,7 +115,8 @@ class Region:
         for host in np.flatnonzero(is_host):
             waiting[host] = False
             apart = self._components[members] != self._components[members[host]]
-            alike = self._similarity.links(np.minimum(sizes, sizes[host]), np.maximum(sizes, sizes[host]))
+            smaller, larger = np.minimum(sizes, sizes[host]), np.maximum(sizes, sizes[host])
+            alike = self._similarity.links(smaller, larger)
             near = np.abs(by_pivot - by_pivot[:, [host]]).max(axis=0) <= self._similarity.radius
             if (possible := waiting & apart & alike & near).any():
                 self._compare(members[host], members[possible])

@@ -68,8 +68,8 @@ ODD_TEXTS = [
     "a",
     "Two words",
     "TWO  WORDS\n",
-    "  spaces   around and inside \x1c\x85 ▁marks▁▁ ",
-    "É é é ́ ΟΔΟΣ İ ß ﬁ 日本語のテキスト 😀\U0001f9ff \x00 �",
+    "  spaces   around and\u00a0inside\u2003\x1c\x85 ▁marks▁▁ ",
+    "É é e\u0301 \u0301 ΟΔΟΣ İ ß ﬁ 日本語のテキスト 😀\U0001f9ff \x00 \ufffd",
     "it's <s> </s> <unk> <|endoftext|> x<|startoftext|>y <|ENDOFTEXT|> 'll 12345",
     "line\nline\n\n \nline\r\nline\r\n#*$%&|<>",
     "again and " * 40,
@@ -137,7 +137,8 @@ def folded_words(text, pattern=r"[^\x20\x09-\x0D]+"):
 
 def shingle_set(text, size):
     words = folded_words(text)
-    return frozenset(tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1)) if words)
+    starts = range(max(len(words) - size + 1, 1)) if words else []
+    return frozenset(tuple(words[at : at + size]) for at in starts)
 
 
 def linked_pairs(sets, percent):

@@ -62,7 +62,7 @@ def test_texts_of_few_different_words_match_as_in_a_full_search(spark, window, b
 def test_a_window_must_be_whole_and_inside_one_document(spark):
     words = [f"w{no}" for no in range(13)]
     parts = [words[:6], words[6:], words[:12], words[1:], [*words[:6], "x", *words[6:]], words]
-    rows = frame(spark, [(no, " ".join(p)) for no, p in enumerate(parts)], "doc_id long, text string")
+    rows = frame(spark, list(enumerate(map(" ".join, parts))), "doc_id long, text string")
     benchmark = frame(spark, [(7, "-".join(words).upper())], SCHEMAS["benchmark"])
     found = find_benchmark_passages(rows.coalesce(1), benchmark).where(is_contaminated())
     assert "Exchange" not in plan_of(found) and plan_of(found).count("ArrowEvalPython") == 1
@@ -78,7 +78,8 @@ def test_one_word_in_twenty_is_contamination(spark):
 @pytest.mark.parametrize("items", [ODD_ITEMS, ODD_ITEMS[:2], []])
 def test_odd_tables_equal_their_sql(spark, tmp_path, items):
     data_dir = write_corpus(tmp_path, documents=ODD_ROWS, benchmark=items)
-    assert_matches_sql(plans.benchmark_overlap(spark, data_dir), data_dir, plans_sql.BENCHMARK_OVERLAP)
+    overlap = plans.benchmark_overlap(spark, data_dir)
+    assert_matches_sql(overlap, data_dir, plans_sql.BENCHMARK_OVERLAP)
 
 
 def test_the_sample_corpus_equals_its_sql(spark, sample_dir):

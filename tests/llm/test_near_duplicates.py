@@ -9,7 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.llm import metric_join, plans
-from feedmill.llm.near_duplicates import drop_near_duplicates, near_duplicate_components, similar_pairs
+from feedmill.llm.near_duplicates import (
+    drop_near_duplicates,
+    near_duplicate_components,
+    similar_pairs,
+)
 from feedmill.llm.shingles import Similarity
 from feedmill.llm.voronoi import Region
 from tests.llm.corpus import (
@@ -32,8 +36,8 @@ def families(seed, count):
     while len(texts) < count:
         parent = rng.choice(texts[-30:])
         words, draw = parent.split(), rng.randrange(10**9)
-        changes = edited(parent, 1, draw), " ".join(words[1:] or words), f"{parent} {prose(draw, 2)}"
-        texts.append(rng.choice(changes))
+        shorter, longer = " ".join(words[1:] or words), f"{parent} {prose(draw, 2)}"
+        texts.append(rng.choice([edited(parent, 1, draw), shorter, longer]))
     return rng.sample(texts, count)
 
 
@@ -56,7 +60,8 @@ def test_a_region_finds_all_links_of_its_hosts_and_linked_sets_share_a_signature
     assert found == {(a, b) for a, b in pairs if is_host[a] or is_host[b]} != set()
 
     roots = dict(Region(sets, similarity, spanning=True).join(is_host | True)[:, ::-1].tolist())
-    assert [roots.get(no, no) for no in range(400)] == component_ids(list(enumerate(texts)), words, percent)
+    expected = component_ids(list(enumerate(texts)), words, percent)
+    assert [roots.get(no, no) for no in range(400)] == expected
 
     signatures = [set(similarity.signatures(shingles)) for shingles in sets]
     assert all(signatures[a] & signatures[b] for a, b in pairs if plain[a] != plain[b])
@@ -115,7 +120,8 @@ def test_hot_groups_of_copies_are_neither_gathered_nor_paired(spark):
 def test_one_whole_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     kept = [(3, text), (3, other), (None, prose(3, 50)), (8, None), (9, "")]
-    rows = [*kept, (3, text), (4, text.upper()[:3] + text[3:]), (7, edited(text, 2, 0)), (None, other)]
+    copies = [text, text.replace("a", "A"), edited(text, 2, 0)]
+    rows = [*kept, *enumerate(copies, 3), (None, other)]
     assert rows_of(drop_near_duplicates(documents(spark, rows))) == rows_of(documents(spark, kept))
 
 

@@ -55,9 +55,9 @@ def test_odd_rows_can_be_read_back_out_of_the_sequences(spark):
     pieces = cut_documents(documents(spark, ODD_ROWS), TOKENIZER, 2, window)
     placed = pack_pieces(pieces, window, pieces_per_block=100)
     lengths = sequence_lengths(placed, window)
-    sequences = dict(assemble_sequences(placed, window, pad_id).select("sequence_id", "ids").collect())
+    sequences = dict(rows_of(assemble_sequences(placed, window, pad_id), "sequence_id", "ids"))
     unpacked = (
-        (p.doc_id, p.start, bytes(sequences[p.sequence_id])[4 * p.offset :][: 4 * p.length], p.doc_tokens)
+        (p.doc_id, p.start, sequences[p.sequence_id][4 * p.offset :][: 4 * p.length], p.doc_tokens)
         for p in placed.collect()
     )
     expected = ((d, start, as_bytes(ids), n) for d, start, ids, n in cut_by_hand(ODD_ROWS, window))

@@ -32,12 +32,13 @@ def labelled(spark, ids):
 def held_out_recalls(predictions, data_dir):
     """The share of the held-out bad and of the held-out good documents that is told right."""
     truth = dict(stored_rows(data_dir, "labels", "doc_id", "quality"))
-    tested = [(truth[no], said) for no, said in rows_of(predictions.where(is_held_out())) if no in truth]
+    held_out = rows_of(predictions.where(is_held_out()))
+    tested = [(truth[no], said) for no, said in held_out if no in truth]
     return [np.mean([said == kind for label, said in tested if label == kind]) for kind in (0, 1)]
 
 
 def test_the_sample_skips_doubtful_labels_and_keeps_its_bound(spark):
-    texts = documents(spark, [(1, "b"), (1, "a"), (2, None), (3, "c"), (4, "d"), (5, "e"), (None, "f")])
+    texts = documents(spark, [(1, "b"), (1, "a"), (2, None), *enumerate("cde", 3), (None, "f")])
     marks = [(1, 1), (1, 1), (2, 0), (3, 0), (3, 1), (4, None), (5, 7), (None, 1)]
     labels = frame(spark, marks, LABEL_SCHEMA)
     assert rows_of(labelled_sample(texts, labels, 10), "text", "label") == [(None, 0), ("a", 1)]
@@ -75,7 +76,9 @@ def test_the_classifier_tells_unseen_junk_from_unseen_prose(spark):
     assert len(set(odd)) == len(dict(odd)) and dict(odd)[None] == dict(odd)[""]
 
 
-@pytest.mark.parametrize("marks, low, high", [([], 0.5, 0.5), ([(4, 1)], 0.9, 1), ([(4, 0)], 0, 0.1)])
+@pytest.mark.parametrize(
+    "marks, low, high", [([], 0.5, 0.5), ([(4, 1)], 0.9, 1), ([(4, 0)], 0, 0.1)]
+)
 def test_without_both_classes_all_texts_score_alike(spark, marks, low, high):
     odd, labels = documents(spark, ODD_ROWS), frame(spark, marks, LABEL_SCHEMA)
     ((score,),) = set(rows_of(score_quality(odd, fit_quality_model(odd, labels)), "score"))
@@ -109,7 +112,8 @@ def test_covering_recovers_a_short_list_of_conjunctions(noise):
 
     def draw():
         x, y, z, idle = rng.random((4, 4000))
-        return {"x": x, "y": y, "z": z, "idle": idle, "flat": 0 * x}, (x > 0.6) & (y <= 0.3) | (z > 0.9)
+        features = {"x": x, "y": y, "z": z, "idle": idle, "flat": 0 * x}
+        return features, (x > 0.6) & (y <= 0.3) | (z > 0.9)
 
     features, wanted = draw()
     rules = learn_rules(features, wanted ^ (rng.random(4000) < noise))
@@ -119,7 +123,8 @@ def test_covering_recovers_a_short_list_of_conjunctions(noise):
 
 
 def test_the_first_rule_that_holds_is_named(spark):
-    rules = [Rule((Condition("x", True, 1), Condition("x", False, 2))), Rule((Condition("x", True, 0),))]
+    narrow = Rule((Condition("x", True, 1), Condition("x", False, 2)))
+    rules = [narrow, Rule((Condition("x", True, 0),))]
     named = spark.range(4).select("id", first_match(rules, {"x": F.col("id")}))
     assert rows_of(named) == [(0, None), (1, "x > 0"), (2, "x > 1 and x <= 2"), (3, "x > 0")]
 
@@ -127,7 +132,8 @@ def test_the_first_rule_that_holds_is_named(spark):
 def test_learnt_rules_reject_unseen_junk(spark):
     rules = learn_quality_rules(*labelled(spark, range(300)))
     unseen, labels = labelled(spark, range(1000, 1200))
-    assert rows_of(apply_quality_rules(unseen, rules), "doc_id", F.col("kept").cast("int")) == rows_of(labels)
+    verdicts = apply_quality_rules(unseen, rules)
+    assert rows_of(verdicts, "doc_id", F.col("kept").cast("int")) == rows_of(labels)
     odd = rows_of(apply_quality_rules(documents(spark, ODD_ROWS), rules), "base_failed", "kept")
     assert len(odd) == len(ODD_ROWS) and (True, True) not in odd
 
@@ -138,10 +144,10 @@ def test_held_out_sample_documents_are_ruled_on_well(spark, large_sample_dir):
 
 
 def test_the_statistics_equal_their_sql(spark, sample_dir, tmp_path):
-    twice, rest = prose(1, 15), prose(2, 70)
-    borderline = [prose(3, 19), prose(3, 20), f"{twice} {rest} {twice}", f"{twice} {rest[9:]} {twice}"]
-    overlapping = ["a " * 8, "a " * 9, "a b " * 5]
-    rows = [*ODD_ROWS, *enumerate(borderline + overlapping, 200)]
+    twice = prose(1, 15)
+    borderline = [prose(3, 19), prose(3, 20), "a " * 8, "a " * 9, "a b " * 5]
+    borderline += [f"{twice} {prose(2, words)} {twice}" for words in (69, 70)]
+    rows = [*ODD_ROWS, *enumerate(borderline, 200)]
     for data_dir in sample_dir, write_corpus(tmp_path, documents=rows):
         statistics = plans.quality_verdicts(spark, data_dir).select(BASE_COLUMNS)
         assert_matches_sql(statistics, data_dir, plans_sql.BASE_TEXT_STATISTICS)

@@ -32,8 +32,8 @@ def shards_per_text(sharded, rows):
 
 def mixed_rows(count):
     """Texts of few long words and of many short ones, so that bytes do not settle tokens."""
-    rng = random.Random(1)
-    return [(no, f"{no} " + rng.choice(["a ", "a" * 19 + " "]) * rng.randint(1, 60)) for no in range(count)]
+    rng, words = random.Random(1), ["a ", "a" * 19 + " "]
+    return [(no, f"{no} " + rng.choice(words) * rng.randint(1, 60)) for no in range(count)]
 
 
 def test_a_vector_goes_where_its_kind_of_room_is():

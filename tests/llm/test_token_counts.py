@@ -15,7 +15,7 @@ from tests.support import in_order, plan_of, rows_of
 
 MODEL_PATH = tokenizer_path("piece_bpe_32k.model")
 MODEL = SentencePieceProcessor(model_file=MODEL_PATH)
-FRAGMENTS = [" ", "    ", "▁", "a", "in", "ter", "nation", "al", "the", "=", "--", ".", "\r", "\n", "é", "語"]
+FRAGMENTS = [*" ▁a=.\r\né語", "    ", "in", "ter", "nation", "al", "the", "--"]
 
 
 @pytest.fixture(scope="module")

@@ -14,11 +14,19 @@ from feedmill.llm import encoding, plans
 from feedmill.llm.encoding import Encoder, load_encoder, tokenizer_path
 from feedmill.llm.token_files import read_token_files, write_token_files
 from feedmill.session import settings as session_settings
-from tests.llm.corpus import ODD_ROWS, as_bytes, checksum, documents, library_ids, prose, stored_rows
+from tests.llm.corpus import (
+    ODD_ROWS,
+    as_bytes,
+    checksum,
+    documents,
+    library_ids,
+    prose,
+    stored_rows,
+)
 from tests.support import in_order, rows_of
 
 TOKENIZER = tokenizer_path("word_bpe_49k.json")
-FRAGMENTS = [*" \n\x1c\x85 .,!'1aJΣÉßµ×̌", "'s", "ll", "The", "<|endoftext|>"]
+FRAGMENTS = [*" \n\x1c\x85\u00a0.,!'1aJΣÉßµ×\u030c", "'s", "ll", "The", "<|endoftext|>"]
 
 
 def encode(encoder, texts):
@@ -68,7 +76,8 @@ def test_the_files_can_be_mapped_without_spark(spark, folder):
     for part in parts:
         ids = np.memmap(folder / f"{part['name']}.ids", "<u2", "r")
         offsets = np.memmap(folder / f"{part['name']}.offsets", "<u8", "r").tolist()
-        assert (part["id_bytes"], part["tokens"], part["documents"]) == (2, len(ids), len(offsets) - 1)
+        assert (part["id_bytes"], part["tokens"]) == (2, len(ids))
+        assert part["documents"] == len(offsets) - 1
         mapped |= {part["base"] + a: as_bytes(ids[a:b]) for a, b in zip(offsets, offsets[1:])}
     assert mapped == dict(read_token_files(spark, str(folder)).select("start", "ids").collect())
 

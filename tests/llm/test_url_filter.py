@@ -9,7 +9,11 @@ from feedmill.llm.url_filter import RULE_SCHEMA, filter_urls
 from tests.llm.corpus import SCHEMAS, with_clashing_columns, write_corpus
 from tests.support import assert_matches_sql, frame, plan_of, rows_of
 
-RULES = [("block", "bad.test", "/"), ("allow", "bad.test", "/fine"), ("block", "site.test", "/a/bad")]
+RULES = [
+    ("block", "bad.test", "/"),
+    ("allow", "bad.test", "/fine"),
+    ("block", "site.test", "/a/bad"),
+]
 ODD_URLS = [
     None,
     "",
@@ -96,7 +100,8 @@ def test_long_redirect_chains_loops_and_hubs_are_followed(spark):
     chain = [f"http://hop.test/{no * 37 % 101}" for no in range(40)]
     spokes = [f"http://spoke.test/{no}" for no in range(60)]
     loop = ["http://loop.test/a", "http://loop.test/b"]
-    redirects = [*itertools.pairwise(["http://bad.test/", *chain]), *((s, chain[-1]) for s in spokes)]
+    redirects = list(itertools.pairwise(["http://bad.test/", *chain]))
+    redirects += [(spoke, chain[-1]) for spoke in spokes]
     redirects += [tuple(loop), tuple(loop[::-1]), (None, loop[0]), ("http://bad.test/", None)]
     found = verdicts(spark, [(url, "") for url in chain + spokes + loop], redirects=redirects)
     assert found == [("block", "bad.test")] * 100 + [("allow", None)] * 2

@@ -1,9 +1,9 @@
 """The distributed part of the Jaccard join: dividing regions by pivots until they fit a task.
 
-Members have a ``region``, a ``node`` that names them, their ``text``, and how ``typical`` they are
-of their surroundings. A region that is too large is divided into Voronoi cells with windows (see
-``voronoi``), level after level. One that pivots do not shrink is cut into blocks, and each block of
-hosts meets every other block. Both ways are exact.
+Members have a ``region``, a ``node`` of any type that names them, their ``text``, and how
+``typical`` they are of their surroundings. A region that is too large is divided into Voronoi cells
+with windows (see ``voronoi``), level after level. One that pivots do not shrink is cut into blocks,
+and each block of hosts meets every other block. Both ways are exact.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from feedmill.llm.voronoi import PIVOTS, Region, voronoi_cells
 from feedmill.llm.words import run_starts
 from feedmill.operators.joins import join_unique
 from feedmill.operators.ordering import top_per_group
-from feedmill.operators.skew import shuffle_partitions
 from feedmill.workspace import materialize_table
 
 _BYTES_PER_MEMBER = 256
@@ -38,15 +37,18 @@ def member_weight() -> Column:
 def join_small_regions(members: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     """The links ``a``, ``b`` between nodes within regions that each fit a task.
 
-    Members also say whether they are a ``host``. A link may be found in several regions.
+    Members also say whether they are a ``host``. A link may be found in several regions. With
+    ``spanning``, ``a`` is instead the least node that ``b`` is connected to within the region.
     """
 
     def join(region: pa.Table) -> Sequence:
         sets = similarity.sets(region["text"].combine_chunks())
         pairs = Region(sets, similarity, spanning).join(region["host"].to_numpy())
-        return region["node"].to_numpy()[pairs.T]
+        return [region["node"].combine_chunks().take(ends) for ends in pairs.T]
 
-    return _map_regions(members.select("region", "node", "host", "text"), join, "a long, b long")
+    node = _node_type(members)
+    needed = members.select("region", "node", "host", "text")
+    return _map_regions(needed, join, f"a {node}, b {node}")
 
 
 def join_large_regions(
@@ -54,9 +56,9 @@ def join_large_regions(
 ) -> DataFrame:
     """The links ``a``, ``b`` between nodes within regions of any size."""
     is_host, weight = F.col("host"), F.col("weight")
-    members = members.withColumns(
-        {"host": F.lit(True), "linked_pivot": F.lit(None).cast("long"), "before": F.lit(float("inf"))}
-    )
+    no_pivot, unlimited = F.lit(None).cast(_node_type(members)), F.lit(float("inf"))
+    start = {"host": F.lit(True), "linked_pivot": no_pivot, "before": unlimited}
+    members = members.withColumns(start)
     work = weight * F.col("host_weight").cast("double")
     divisible = (F.col("host_weight") > task_bytes) & (work < _WORTHWHILE_SHARE * F.col("before"))
     tiles, links = [], []
@@ -74,6 +76,10 @@ def join_large_regions(
     return reduce(DataFrame.union, links, found)
 
 
+def _node_type(members: DataFrame) -> str:
+    return members.schema["node"].dataType.simpleString()
+
+
 def _measure(members: DataFrame) -> DataFrame:
     """Add each region's ``weight``, that of its hosts, and its most typical node as ``centre``.
 
@@ -107,25 +113,25 @@ def _divide(
     rows = dealt.unionByName(copied).withColumnRenamed("region", "parent")
 
     def assign(block: pa.Table) -> Sequence:
-        ranks, nodes = block["rank_no"].to_numpy(), block["node"].to_numpy()
+        ranks = block["rank_no"].to_numpy()
         own, pivot_rows = np.split(np.argsort(ranks), [np.count_nonzero(ranks == 0)])
         if not len(own):
             return [[]] * (len(carried) + 3)
         region = Region(similarity.sets(block["text"].combine_chunks()), similarity, spanning)
         distances, linked = zip(*(region.measure(pivot, own) for pivot in pivot_rows))
         is_host = block["host"].to_numpy()[own]
-        insides, hostings = zip(*voronoi_cells(np.column_stack(distances), is_host, similarity.radius))
+        insides, hostings = zip(*voronoi_cells(np.transpose(distances), is_host, similarity.radius))
         cells = np.repeat(np.arange(len(insides)), [len(inside) for inside in insides])
         chosen = np.concatenate(insides)
         # The last cell, that of the members far from all pivots, has no pivot to be linked to.
         is_linked = np.array([*linked, np.zeros(len(own), bool)])[cells, chosen] & spanning
-        pivot_nodes = pa.array(np.append(nodes[pivot_rows], 0)[cells], mask=~is_linked)
-        kept = block.select(carried).take(own[chosen]).columns
-        return *(column.combine_chunks() for column in kept), cells, np.concatenate(hostings), pivot_nodes
+        anchors = block["node"].take(pa.array(np.append(pivot_rows, 0)[cells], mask=~is_linked))
+        taken = [*block.select(carried).take(own[chosen]).columns, anchors]
+        return *(column.combine_chunks() for column in taken), cells, np.concatenate(hostings)
 
     schema = (
-        "parent long, node long, text binary, typical double, before double, "
-        "cell long, host boolean, linked_pivot long"
+        f"parent long, node {_node_type(members)}, text binary, typical double, before double, "
+        f"linked_pivot {_node_type(members)}, cell long, host boolean"
     )
     keyed = rows.select(F.xxhash64("parent", "block").alias("region"), *carried, "host", "rank_no")
     cells = _map_regions(keyed, assign, schema)
@@ -138,14 +144,17 @@ def _tile(members: DataFrame, task_bytes: int) -> DataFrame:
     host_blocks = _blocks(host_weight, task_bytes)
     guest_blocks = _blocks(F.col("weight") - host_weight, task_bytes)
     draw = F.xxhash64("node")
-    own = F.when(is_host, F.pmod(draw, host_blocks)).otherwise(host_blocks + F.pmod(draw, guest_blocks))
+    guest_block = host_blocks + F.pmod(draw, guest_blocks)
+    own = F.when(is_host, F.pmod(draw, host_blocks)).otherwise(guest_block)
     met = F.sequence(F.lit(0), host_blocks + F.when(is_host, guest_blocks).otherwise(0) - 1)
     copies = members.select("region", "node", "text", own.alias("own"), F.explode(met).alias("met"))
     tile = F.xxhash64("region", F.least("own", "met"), F.greatest("own", "met"))
     return copies.withColumns({"region": tile, "host": F.col("own") <= F.col("met")})
 
 
-def _map_regions(members: DataFrame, work: Callable[[pa.Table], Sequence], schema: str) -> DataFrame:
+def _map_regions(
+    members: DataFrame, work: Callable[[pa.Table], Sequence], schema: str
+) -> DataFrame:
     """The columns that ``work`` makes of each region.
 
     Most regions are a pair of texts, so they are sent to Python in batches, not one by one.
@@ -162,5 +171,5 @@ def _map_regions(members: DataFrame, work: Callable[[pa.Table], Sequence], schem
         for _, region in groupby(pieces(batches), key=lambda piece: piece[0]):
             yield work(pa.Table.from_batches(batch for _, batch in region))
 
-    together = members.repartition(shuffle_partitions(members), "region")
-    return map_batches(together.sortWithinPartitions("region", "node"), each_region, schema)
+    together = members.repartition("region").sortWithinPartitions("region", "node")
+    return map_batches(together, each_region, schema)

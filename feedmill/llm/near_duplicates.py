@@ -1,32 +1,26 @@
 """Near duplicates by an exact join in the metric space of Jaccard distance.
 
-Pivots can only tell apart texts that overlap with them, and nearly all pairs in a corpus share
-nothing. So the corpus first falls into regions that no link can leave:
-
-1. Documents with the same set of shingles are represented by one of them.
-2. Sets that share no signature (``Similarity.signatures``) with another have no link.
-3. The others form a region with all that they are connected to through signatures.
-4. A region that is too large for a task, as when boilerplate holds it together, is formed again
-   through the rarest shingles of each set.
-
-All links are then found by the pivot join of ``metric_join`` and ``voronoi``.
+Documents with the same set of shingles are represented by one of them, and sets that share no
+signature (``Similarity.signatures``) with another are known to have no link. The others fall into
+``regions``, and all links are found there by the pivot join of ``metric_join`` and ``voronoi``.
+Only the texts of those sets are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.batches import map_texts, text_bytes
-from feedmill.llm.metric_join import join_large_regions, join_small_regions, member_weight
+from feedmill.llm.metric_join import join_large_regions, join_small_regions
+from feedmill.llm.regions import form_regions
 from feedmill.llm.shingles import Similarity
-from feedmill.operators.graphs import component_labels
-from feedmill.operators.joins import join_unique
+from feedmill.operators.bloom import screen
+from feedmill.operators.graphs import connected_components
 from feedmill.workspace import materialize_table
 
 TASK_BYTES = 2**22
@@ -43,15 +37,13 @@ def near_duplicate_components(
     of them are null. A text without words is linked to nothing, not even to another one.
     ``row_key`` is ``document_key``. No task holds much more than twice ``task_bytes`` of text.
     """
-    profiles, candidates, links = _join(documents, similarity, task_bytes, spanning=True)
-    linked = candidates.select("node", "fingerprint", "first_id").join(component_labels(links), "node")
-    least = linked.groupBy("label").agg(F.min("first_id").alias("doc_id"))
-    reached = linked.join(least, "label").select("fingerprint", "doc_id")
+    profiles, links = _join(documents, similarity, task_bytes, spanning=True)
     has_words = F.col("n_shingles") > 0
-    offers = profiles.where(has_words).select("fingerprint", "doc_id").union(reached)
-    components = offers.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
-    component_id = F.when(has_words, F.col("least_id")).otherwise(F.col("doc_id"))
-    labelled = join_unique(profiles.drop("signatures"), components, ["fingerprint"])
+    own = profiles.where(has_words).select("fingerprint", "doc_id")
+    offers = own.union(links.select("b.fingerprint", "a.id")).groupBy("fingerprint")
+    least = offers.agg(F.min("doc_id").alias("least_id"), F.count("*").alias("offers"))
+    labelled = profiles.join(materialize_table(least.where("offers > 1")), "fingerprint", "left")
+    component_id = F.coalesce("least_id", "doc_id")
     return labelled.select("doc_id", "n_shingles", component_id.alias("component_id"), "row_key")
 
 
@@ -62,13 +54,9 @@ def similar_pairs(
 
     A set goes by the smallest id among the documents that have it.
     """
-    _, candidates, links = _join(documents, similarity, task_bytes, spanning=False)
-    pairs = links.select(F.least("a", "b"), F.greatest("a", "b")).toDF("node", "other").distinct()
-    for _ in range(2):
-        named = pairs.join(candidates.select("node", "first_id"), "node")
-        pairs = named.select("other", "first_id").toDF("node", "other")
-    ids = F.least("node", "other"), F.greatest("node", "other")
-    return pairs.select(*ids).toDF("first_id", "second_id")
+    _, links = _join(documents, similarity, task_bytes, spanning=False)
+    pairs = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs.select("a.id", "b.id").toDF("first_id", "second_id")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -79,27 +67,30 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
     components = near_duplicate_components(documents, similarity)
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    verdicts = components.groupBy(F.col("row_key").alias("_key")).agg(
-        F.bool_and(is_first).alias("_is_first"), F.count("*").alias("_rows")
+    verdicts = components.groupBy("row_key").agg(
+        F.bool_and(is_first).alias("is_first"), F.count("*").alias("rows")
     )
-    affected = materialize_table(verdicts.where(~F.col("_is_first") | (F.col("_rows") > 1)))
-    packed = documents.select(document_key().alias("_key"), F.struct("*").alias("document"))
-    kept = join_unique(packed, affected.select("_key"), ["_key"], "anti")
-    repeated = affected.where("_is_first").select("_key")
-    if not repeated.isEmpty():
-        kept = kept.union(join_unique(packed, repeated, ["_key"], "semi").dropDuplicates(["_key"]))
-    return kept.select("document.*")
+    affected = materialize_table(verdicts.where("NOT is_first OR rows > 1"))
+    packed = documents.select(document_key().alias("row_key"), F.struct("*").alias("document"))
+    doubtful, unaffected = screen(packed, "row_key", affected)
+    judged = doubtful.dropDuplicates(["row_key"]).join(affected, "row_key", "left")
+    firsts = judged.where(~F.col("is_first").eqNullSafe(False))
+    return unaffected.select("document.*").union(firsts.select("document.*"))
 
 
-def document_key() -> F.Column:
+def document_key() -> Column:
     """What tells rows apart even where ids are null or repeated: the id and a hash of the text."""
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64(text_bytes())))
 
 
 def _join(
     documents: DataFrame, similarity: Similarity, task_bytes: int, spanning: bool
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The profiles of all documents, the sets that may have links, and the links between those."""
+) -> tuple[DataFrame, DataFrame]:
+    """The profiles of all documents, and the links ``a``, ``b`` between sets.
+
+    Each end has a set's ``fingerprint`` and smallest ``id``. With ``spanning``, the links instead
+    lead from the set with a component's smallest id to its other sets.
+    """
 
     def profile(texts: pa.Array) -> Sequence:
         sets = similarity.sets(texts)
@@ -108,79 +99,39 @@ def _join(
 
     keyed = documents.select("doc_id", document_key().alias("row_key"), text_bytes())
     profiles = materialize_table(map_texts(keyed, profile, _PROFILE_SCHEMA, ["doc_id", "row_key"]))
-    texts = keyed.join(_sets_with_shared_signature(profiles), "row_key").dropDuplicates(["row_key"])
-    numbered = texts.withColumn("node", F.monotonically_increasing_id())
-    candidates = materialize_table(
-        map_texts(numbered, profile, _PROFILE_SCHEMA, ["node", "first_id", "text"])
-    )
+    wanted = materialize_table(_sets_with_shared_signature(profiles))
+    likely, _ = screen(keyed.drop("doc_id"), "row_key", wanted)
+    texts = likely.dropDuplicates(["row_key"]).join(wanted, "row_key")
+    numbered = texts.withColumn("set_no", F.monotonically_increasing_id())
+    sets = map_texts(numbered, profile, _PROFILE_SCHEMA, ["set_no", "node", "text"])
 
-    regions = _connect(candidates.select("node", F.explode("signatures").alias("key")))
-    members = candidates.select("node", "text").join(regions, "node")
-    weights = members.groupBy("region").agg(F.sum(member_weight()).alias("weight"))
-    crowded = materialize_table(weights.where(F.col("weight") > task_bytes).select("region"))
-    if crowded.isEmpty():
-        small, large = members, None
-    else:
-        small = join_unique(members, crowded, ["region"], "anti")
-        large = _regroup(materialize_table(join_unique(members, crowded, ["region"], "semi")), similarity)
+    small, large = form_regions(materialize_table(sets), similarity, task_bytes)
     links = join_small_regions(small.withColumn("host", F.lit(True)), similarity, spanning)
-    if large is not None:
-        links = links.union(join_large_regions(large, similarity, spanning, task_bytes))
-    return profiles, candidates, links
+    if large is None:
+        return profiles, links
+    more = materialize_table(join_large_regions(large, similarity, spanning, task_bytes))
+    if spanning:
+        nodes = more.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        more = connected_components(nodes, more).select("component", "node")
+    return profiles, links.union(more)
 
 
 def _sets_with_shared_signature(profiles: DataFrame) -> DataFrame:
-    """The smallest id, as ``first_id``, and one ``row_key`` of each set that may have a link.
+    """One ``row_key`` of each set that may have a link, and a ``node`` that sorts by smallest id.
 
     Counting the signatures that a set has to itself takes one shuffle of them, in which a frequent
     signature is one row per task. Joining the shared ones back to their sets would take two.
     """
     owner = F.xxhash64("fingerprint").alias("owner")
     offers = profiles.select(owner, F.explode("signatures").alias("signature"))
-    owners = offers.groupBy("signature").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
-    unshared = owners.where(F.col("owner") == F.col("last")).groupBy("owner").count()
+    owners = offers.groupBy("signature").agg(F.min("owner"), F.max("owner"))
+    alone = owners.toDF("signature", "owner", "last").where("owner = last")
+    first_id = F.min("doc_id")
+    node = F.struct(first_id.isNull().alias("no_id"), first_id.alias("id"), "fingerprint")
     sets = profiles.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("first_id"),
+        node.alias("node"),
         F.min("row_key").alias("row_key"),
         F.min(F.size("signatures")).alias("offered"),
     )
-    counted = sets.withColumn("owner", owner).join(unshared, "owner", "left")
-    return counted.where(F.zeroifnull("count") != F.col("offered")).select("row_key", "first_id")
-
-
-def _connect(keys: DataFrame) -> DataFrame:
-    """The ``region`` of each ``node`` that shares a ``key``: all that shared keys lead to."""
-    holders = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last"))
-    edges = keys.join(holders.where(F.col("a") != F.col("last")), "key")
-    return component_labels(edges.select("a", F.col("node").alias("b"))).toDF("node", "region")
-
-
-def _regroup(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that may still have a link, in the regions that their rarest shingles form.
-
-    A linked set lacks at most ``100 - percent`` of a set's shingles. So if both offer one more than
-    that, rarest first, the rarest shingle that they share is offered by both.
-    """
-
-    def list_shingles(texts: pa.Array) -> Sequence:
-        return [[shingles.view(np.int64) for shingles in similarity.sets(texts)]]
-
-    sets = map_texts(members, list_shingles, "shingles array<long>", ["region", "node"])
-    listed = sets.select("region", "node", F.explode("shingles").alias("shingle"))
-    keys = listed.select("node", F.xxhash64("region", "shingle").alias("key"))
-    by_rarity = Window.partitionBy("node").orderBy("count", "key")
-    whole_set = by_rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = keys.join(keys.groupBy("key").count(), "key").select(
-        "node",
-        "key",
-        "count",
-        (F.row_number().over(by_rarity) - 1).cast("long").alias("rarer"),
-        F.count("*").over(whole_set).alias("size"),
-        F.avg("count").over(whole_set).alias("typical"),
-    )
-    is_offered = 100 * F.col("rarer") <= (100 - similarity.percent) * F.col("size")
-    offered = materialize_table(
-        ranked.where(is_offered & (F.col("count") > 1)).select("node", "key", "typical")
-    )
-    regions = _connect(offered.drop("typical")).join(offered.drop("key").distinct(), "node")
-    return members.drop("region").join(regions, "node")
+    counted = sets.withColumn("owner", owner).join(alone.groupBy("owner").count(), "owner", "left")
+    return counted.where(F.zeroifnull("count") != F.col("offered")).select("row_key", "node")

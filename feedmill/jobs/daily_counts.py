@@ -27,11 +27,12 @@ def merge_loads(table: VersionedTable, impressions: DataFrame) -> None:
     """Add the loads that the table lacks, oldest first. A load is all rows that landed on a date.
 
     Each load rewrites only the days that it has rows for, and is recorded in the same commit, so
-    a repeated or restarted load counts once. It must therefore be offered whole.
+    a repeated or restarted load counts once. It must therefore be offered whole. If the impressions
+    are partitioned by that date, as ``load_day``, the files of earlier loads are not even opened.
     """
     applied = table.notes().get("loads", [])
-    landed_at = F.col("landed_at")
-    is_applied = touches_days(landed_at, landed_at, map(dt.date.fromisoformat, applied))
+    landing = F.col("load_day" if "load_day" in impressions.columns else "landed_at")
+    is_applied = touches_days(landing, landing, map(dt.date.fromisoformat, applied))
     counts = materialize(_counts_per_load(impressions.where(~is_applied)))
     days_per_load = counts.groupBy(F.col("last_load").cast("string")).agg(
         F.collect_set(F.col("event_day").cast("string"))

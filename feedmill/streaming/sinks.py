@@ -111,7 +111,7 @@ class KeyedTable:
 
     A batch appends the rows that it changed and readers take each key's latest. A partition that
     has gathered ``compact_after`` appends is rewritten with just those. ``partition_by`` must
-    depend on the keys only.
+    depend on the keys only. Columns whose names begin with an underscore stay in the log.
     """
 
     def __init__(
@@ -133,7 +133,7 @@ class KeyedTable:
 
     def resolve(self, logged: DataFrame) -> DataFrame:
         """The present rows in a part of the ``log``, which must include its keys' latest."""
-        return _latest(logged, self._keys).drop("batch_id", RETRACTED)
+        return _visible(_latest(logged, self._keys))
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch's changes have been stored."""
@@ -161,10 +161,14 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path).drop(BATCH_COLUMN)
     table = open_table(spark, path)
     if keys := table.notes().get("keys"):
-        return _latest(table.read(), keys).drop("batch_id", RETRACTED)
+        return _visible(_latest(table.read(), keys))
     return table.read()
 
 
 def _latest(logged: DataFrame, keys: Sequence[str]) -> DataFrame:
     latest = unique_by_key(logged, keys, latest_by="batch_id")
     return latest.where(~F.col(RETRACTED)) if RETRACTED in logged.columns else latest
+
+
+def _visible(logged: DataFrame) -> DataFrame:
+    return logged.drop("batch_id", RETRACTED, *(name for name in logged.columns if name[0] == "_"))

@@ -43,10 +43,13 @@ def start_window_counts(
 
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Users' visits, stored by the day on which they end."""
+    """Users' visits, stored by the day on which they end.
+
+    The log also has their days as dates, because Spark skips no Parquet by times without a zone.
+    """
     schema = (
         "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
-        f"impressions bigint, {RETRACTED} boolean"
+        f"impressions bigint, {RETRACTED} boolean, _first_day date, _last_day date"
     )
     return KeyedTable(spark, path, schema, ["user_id", "session_end"], F.to_date("session_end"))
 
@@ -77,7 +80,8 @@ def _session_changes(batch: DataFrame, table: KeyedTable, gap_seconds: int) -> D
     reached = F.explode(F.sequence(F.to_date(start - gap), F.to_date(end + gap)))
     days = sorted(day for (day,) in pieces.select(reached).distinct().collect())
     ends_late_enough = [name for name in table.log.partitions() if days and name >= str(days[0])]
-    nearby = table.log.read(ends_late_enough).where(touches_days(start, end, days))
+    is_near = touches_days(F.col("_first_day"), F.col("_last_day"), days)
+    nearby = table.log.read(ends_late_enough).where(is_near)
     users = pieces.select("user_id").distinct()
     stored = materialize(table.resolve(join_unique(nearby, users, ["user_id"], "semi")))
 
@@ -89,7 +93,8 @@ def _session_changes(batch: DataFrame, table: KeyedTable, gap_seconds: int) -> D
         F.bool_and(RETRACTED).alias(RETRACTED),
         ((F.count("*") == 1) | (F.min("impressions") < F.max("impressions"))).alias("has_changed"),
     )
-    return visits.where("has_changed")
+    dates = {"_first_day": F.to_date(start), "_last_day": F.to_date(end)}
+    return visits.where("has_changed").withColumns(dates)
 
 
 def start_late_split(

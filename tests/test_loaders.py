@@ -163,3 +163,18 @@ def test_batches_archived_in_the_same_second_are_both_kept(spark, tmp_path):
     batch = archive.read_archive(spark, folder).where(stamp)
     assert rows_of(batch, "line") == [("",), ("",), ("a.data",), ("b.data",)]
     assert "PartitionFilters: [isnotnull(archive_name" in plan_of(batch)
+
+
+def test_employee_columns_can_have_dotted_names(spark, tmp_path, quarantine):
+    employees = write_lines(tmp_path / "employees.csv", ["1,Ann,10"])
+    departments = write_lines(tmp_path / "departments.csv", ["10,Sales"])
+    folder = str(tmp_path / "out")
+    joined = staff.enrich_employees(spark, employees, departments, folder, quarantine, ".")
+    assert rows_of(joined, "`emp.emp_name`", "`dept.dept_name`") == [("Ann", "Sales")]
+
+
+def test_a_field_list_without_the_lookup_keys_is_refused(spark, tmp_path, quarantine):
+    sources = [write_lines(tmp_path / "lines.csv", ["a,b"])] * 3
+    outputs = new_outputs(tmp_path)
+    with pytest.raises(ValueError, match="lacks advertiserid"):
+        enrich.enrich_impressions(spark, *sources, outputs, quarantine, fields=["time", "userid"])

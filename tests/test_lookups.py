@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from feedmill.operators import joins, lookups
+from feedmill.operators import bloom, joins, lookups
+from feedmill.operators.bloom import screen
 from feedmill.operators.joins import JoinSide, broadcast_limit, join_unique
 from feedmill.operators.lookups import OnMiss, lookup, lookup_as_of, unique_by_key
 from feedmill.operators.skew import find_hot_keys, is_hot
@@ -137,3 +138,11 @@ def test_a_shuffled_join_spreads_a_hot_key_over_tasks(spark, skewed):
     with settings(spark, NO_BROADCASTS):
         names = spark.range(5000).select(F.col("id").alias("key"), F.lit("x").alias("name"))
         assert largest_task_share(spark, lambda: join_unique(skewed, names, ["key"])) < 0.15
+
+
+@pytest.mark.parametrize(("max_words", "most_let_through"), [(10_000, 550), (2, 5000)])
+def test_a_screen_never_holds_back_a_wanted_row(spark, monkeypatch, max_words, most_let_through):
+    monkeypatch.setattr(bloom, "_MAX_BROADCAST_WORDS", max_words)
+    maybe, surely_not = map(rows_of, screen(spark.range(5000), "id", spark.range(500)))
+    assert maybe[:500] == rows_of(spark.range(500)) and len(maybe) <= most_let_through
+    assert sorted(maybe + surely_not) == rows_of(spark.range(5000))

@@ -121,7 +121,8 @@ def test_a_late_row_rewrites_no_other_session(spark, tmp_path):
     for rows in month, [impression(user_id="new"), impression(at(minutes=5), user_id="a")]:
         stream = arrive(impression_frame(spark, rows), tmp_path / "in")
         await_all(windows.start_sessions(stream, table))
-    assert rows_of(table.log.read().where("batch_id = 1").drop("batch_id")) == [
+    written = table.log.read().where("batch_id = 1")
+    assert rows_of(written, *table.read().columns, "retracted") == [
         ("a", at(), at(), 1, True),
         ("a", at(), at(minutes=5), 2, False),
         ("new", at(), at(), 1, False),

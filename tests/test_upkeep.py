@@ -13,7 +13,7 @@ from feedmill.operators.checksums import RowsDifferError, require_same_rows
 from feedmill.plans import maintenance
 from feedmill.sources.quarantine import Quarantine
 from feedmill.sources.schemas import impression_feed_schema
-from feedmill.sources.warehouse import ADVERTISER_TABLE_SCHEMA, read_impressions
+from feedmill.sources.warehouse import ADVERTISER_TABLE_SCHEMA, impressions_at, read_impressions
 from tests.support import (
     START,
     at,
@@ -107,6 +107,17 @@ def test_a_load_counts_once_however_often_it_is_offered(spark, tmp_path):
     assert table.version == 3
 
 
+def test_the_files_of_applied_loads_are_not_opened(spark, tmp_path):
+    table, source = daily_counts.daily_count_table(spark, str(tmp_path / "counts")), tmp_path / "in"
+    for day in (0, 1):
+        load = source / f"load_day={at(days=day).date()}"
+        impression_frame(spark, [impression(landed_at=at(days=day))]).write.parquet(str(load))
+        daily_counts.merge_loads(table, impressions_at(spark.read, str(source)))
+        # Deliberately not Parquet, so opening it would fail.
+        write_lines(load / "corrupt.parquet", ["corrupt"])
+    assert rows_of(table.read(), "impressions", "loads") == [(2, 2)]
+
+
 def test_upserting_the_same_files_again_changes_no_value(spark, tmp_path, quarantine):
     table = advertisers.current_table(spark, str(tmp_path / "table"))
     advertisers.start_current_table(table, advertiser_frame(spark, [(1, "Old"), (2, "Same")]))

@@ -31,20 +31,25 @@ _PROFILE_SCHEMA = "n_shingles long, fingerprint binary, signatures array<long>"
 def near_duplicate_components(
     documents: DataFrame, similarity: Similarity = Similarity(), task_bytes: int = TASK_BYTES
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``row_key``.
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id``, ``set_id`` and ``row_key``.
 
     ``component_id`` is the smallest id that links lead to, its own included, and null only if all
-    of them are null. A text without words is linked to nothing, not even to another one.
-    ``row_key`` is ``document_key``. No task holds much more than twice ``task_bytes`` of text.
+    of them are null. ``set_id`` is the smallest id with the very same shingles. A text without
+    words is linked to nothing, not even to another one. ``row_key`` is ``document_key``. No task
+    holds much more than twice ``task_bytes`` of text.
     """
     profiles, links = _join(documents, similarity, task_bytes, spanning=True)
-    has_words = F.col("n_shingles") > 0
-    own = profiles.where(has_words).select("fingerprint", "doc_id")
-    offers = own.union(links.select("b.fingerprint", "a.id")).groupBy("fingerprint")
-    least = offers.agg(F.min("doc_id").alias("least_id"), F.count("*").alias("offers"))
-    labelled = profiles.join(materialize_table(least.where("offers > 1")), "fingerprint", "left")
-    component_id = F.coalesce("least_id", "doc_id")
-    return labelled.select("doc_id", "n_shingles", component_id.alias("component_id"), "row_key")
+    own = profiles.where(F.col("n_shingles") > 0).select("fingerprint", "doc_id")
+    offers = own.unionByName(links.select("b.fingerprint", "a.id"), allowMissingColumns=True)
+    least = offers.groupBy("fingerprint").agg(F.min("doc_id"), F.min("id"), F.count("*"))
+    shared = least.toDF("fingerprint", "copy_id", "linked_id", "offers").where("offers > 1")
+    return profiles.join(materialize_table(shared), "fingerprint", "left").select(
+        "doc_id",
+        "n_shingles",
+        F.least("doc_id", "copy_id", "linked_id").alias("component_id"),
+        F.least("doc_id", "copy_id").alias("set_id"),
+        "row_key",
+    )
 
 
 def similar_pairs(
@@ -52,7 +57,7 @@ def similar_pairs(
 ) -> DataFrame:
     """Every link between different sets once, as ``first_id`` and the greater ``second_id``.
 
-    A set goes by the smallest id among the documents that have it.
+    Both are a ``set_id`` of ``near_duplicate_components``, so copies are not paired one by one.
     """
     _, links = _join(documents, similarity, task_bytes, spanning=False)
     pairs = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

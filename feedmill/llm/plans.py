@@ -108,7 +108,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by a similarity of 0.9 on three-word shingles."""
     documents = _read(spark, data_dir, "documents")
-    return near_duplicate_components(documents, Similarity(words=3, percent=90)).drop("row_key")
+    components = near_duplicate_components(documents, Similarity(words=3, percent=90))
+    return components.select("doc_id", "n_shingles", "component_id")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ from tests.llm.corpus import (
 )
 from tests.support import as_if_large, in_order, rows_of
 
+COLUMNS = ("doc_id", "n_shingles", "component_id")
+
 
 def families(seed, count):
     """Texts that descend from each other by small edits, cuts and additions, in random order."""
@@ -86,7 +88,7 @@ def test_odd_rows_and_pairs_right_on_the_threshold(spark, either_size):
     rows = [*ODD_ROWS, *((300 - n, " ".join(words[:n])) for n in (22, 20, 17, 12, 11, 9))]
     rows += [(None, edited(ODD_ROWS[14][1], 300, 1)), (-5, edited(ODD_ROWS[14][1], 900, 2))]
     found = near_duplicate_components(documents(spark, rows), Similarity(3, 90))
-    assert rows_of(found.drop("row_key")) == expected_components(rows, Similarity(3, 90))
+    assert rows_of(found, *COLUMNS) == expected_components(rows, Similarity(3, 90))
 
 
 @pytest.mark.parametrize("task_bytes", [10**7, 8000])
@@ -96,9 +98,10 @@ def test_no_link_is_lost_however_small_the_tasks(spark, task_bytes):
     rows, similarity = list(enumerate(texts)), Similarity(2, 80)
     with as_if_large(spark):
         components = near_duplicate_components(documents(spark, rows), similarity, task_bytes)
-        assert rows_of(components.drop("row_key")) == expected_components(rows, similarity)
+        assert rows_of(components, *COLUMNS) == expected_components(rows, similarity)
     sets = [shingle_set(text, 2) for text in texts]
-    firsts = {sets.index(shingles) for shingles in sets}
+    assert rows_of(components, "doc_id", "set_id") == list(enumerate(map(sets.index, sets)))
+    firsts = set(map(sets.index, sets))
     expected = sorted(pair for pair in linked_pairs(sets, 80) if firsts.issuperset(pair))
     assert rows_of(similar_pairs(documents(spark, rows), similarity, task_bytes)) == expected
 

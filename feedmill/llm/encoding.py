@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Large chunks repeat more of their words, and the cache is searched once per chunk.
-ENCODING_CHUNK_BYTES = 2**23
+ENCODING_CHUNK_BYTES = 2**22
 
 _CACHED_BYTES = 40 * 2**20
 _SEGMENTS_PER_CALL = 2048
@@ -45,6 +45,8 @@ class SegmentCache:
         """All segments' values end to end, and where those of the segments at ``bounds`` begin."""
         coded = segments.dictionary_encode()
         values = self._values_of(coded.dictionary).take(coded.indices)
+        # Otherwise the allocator holds on to the earlier copies of the cache.
+        pa.default_memory_pool().release_unused()
         return values.values.to_numpy(), values.offsets.to_numpy()[bounds].astype(np.int64)
 
     def _values_of(self, distinct: pa.Array) -> pa.Array:

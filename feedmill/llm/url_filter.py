@@ -94,11 +94,11 @@ def _link_targets(url: Column, html: Column) -> Column:
         return F.replace(named, F.lit("&amp;"), F.lit("&"))
 
     named = F.array_remove(F.transform(F.regexp_extract_all(html, F.lit(_HEAD_TAG)), target), "")
-    return F.array_distinct(F.transform(named, lambda reference: _resolve(url, reference)))
+    return F.array_distinct(F.transform(named, lambda link: _resolve(url, link)))
 
 
-def _resolve(base: Column, reference: Column) -> Column:
-    """The URL that a possibly relative reference on the page at ``base`` means."""
+def _resolve(base: Column, link: Column) -> Column:
+    """The URL that a possibly relative link on the page at ``base`` means."""
 
     def walk(segments: Column, segment: Column) -> Column:
         parent = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(1)))
@@ -106,14 +106,14 @@ def _resolve(base: Column, reference: Column) -> Column:
         return F.when(segment == "..", parent).otherwise(further)
 
     site, path = F.concat(F.lit("://"), _part(base, 1)), _part(base, 2)
-    steps = F.split(F.concat(F.lit("../"), reference), "/")
+    steps = F.split(F.concat(F.lit("../"), link), "/")
     beside = F.array_join(F.aggregate(steps, F.split(path, "/"), walk), "/")
     return (
-        F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), F.concat(F.lit(":"), reference))
-        .when(reference.startswith("/"), F.concat(site, reference))
-        .when(reference.startswith("?"), F.concat(site, path, reference))
-        .when(reference.startswith("#"), base)
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(F.lit(":"), link))
+        .when(link.startswith("/"), F.concat(site, link))
+        .when(link.startswith("?"), F.concat(site, path, link))
+        .when(link.startswith("#"), base)
         .otherwise(F.concat(site, beside))
     )
 

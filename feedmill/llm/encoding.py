@@ -50,7 +50,7 @@ class SegmentCache:
         return values.values.to_numpy(), values.offsets.to_numpy()[bounds].astype(np.int64)
 
     def _values_of(self, distinct: pa.Array) -> pa.Array:
-        # Hashing the batch and scanning the cache is cheaper than the other way round.
+        # Hashing the batch and scanning the cache is cheaper than the reverse.
         matches = pc.index_in(self._segments, value_set=distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)

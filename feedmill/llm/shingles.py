@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,3 +69,38 @@ class Similarity:
     def _part_bits(self, size: int) -> int:
         """At least one and a half parts for each that is offered."""
         return (3 * self._most_differences(size) // 2 + 1).bit_length()
+
+
+class Overlaps:
+    """The exact intersection sizes among some shingle sets, which are numbered from 0.
+
+    A set is kept as its deviations from what most of the sets have. Near copies deviate in few
+    shingles however long they are, and two sets differ in the deviations that only one of them has.
+    """
+
+    def __init__(self, sets: Sequence[np.ndarray]):
+        self.sizes, count = np.array([len(shingles) for shingles in sets]), len(sets)
+        owners = np.repeat(np.arange(count), self.sizes)
+        _, codes, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.with_any_other = np.bincount(owners[holders[codes] > 1], minlength=count)
+
+        is_usual = 2 * holders > count
+        usual, lacks = is_usual[codes], np.ones((count, is_usual.sum()), bool)
+        lacks[owners[usual], np.cumsum(is_usual)[codes[usual]] - 1] = False
+        lacking, lacked = lacks.nonzero()
+        owners = np.concatenate([owners[~usual], lacking])
+        codes = np.concatenate([codes[~usual], np.flatnonzero(is_usual)[lacked]])
+
+        self._counts = np.bincount(owners, minlength=count)
+        self._deviations = np.split(codes[np.argsort(owners)], np.cumsum(self._counts[:-1]))
+        self._deviators, self._list_sizes = owners[np.argsort(codes)], np.bincount(codes)
+        self._list_ends = np.cumsum(self._list_sizes)
+
+    def between(self, one: int, others: np.ndarray) -> np.ndarray:
+        """How many shingles one set shares with each of some others."""
+        codes = self._deviations[one]
+        sizes = self._list_sizes[codes]
+        places = np.arange(sizes.sum()) + np.repeat(self._list_ends[codes] - sizes.cumsum(), sizes)
+        in_both = np.bincount(self._deviators[places], minlength=len(self.sizes))[others]
+        differences = self._counts[one] + self._counts[others] - 2 * in_both
+        return (self.sizes[one] + self.sizes[others] - differences) // 2

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from feedmill.llm.shingles import Similarity
+from feedmill.llm.shingles import Overlaps, Similarity
 
 PIVOTS = 4
 
@@ -43,24 +43,20 @@ class Region:
     """Some non-empty shingle sets, numbered from 0, and the links found between them.
 
     With ``spanning``, two sets that are already connected are not compared. The links then give
-    the same components, and a tight group of copies takes linear time.
+    the same components, and a tight group of copies needs few comparisons.
     """
 
     def __init__(self, sets: Sequence[np.ndarray], similarity: Similarity, spanning: bool):
         self._similarity, self._spanning = similarity, spanning
-        self._sizes = np.array([len(shingles) for shingles in sets])
-        _, codes, self._holders = np.unique(
-            np.concatenate(sets), return_inverse=True, return_counts=True
-        )
-        self._sets = np.split(codes, np.cumsum(self._sizes[:-1]))
-        self._marks = np.zeros(len(self._holders), bool)
+        self._overlaps = Overlaps(sets)
+        self._sizes = self._overlaps.sizes
         self._components = np.arange(len(sets))
         self._links: set[tuple[int, int]] = set()
 
     def join(self, is_host: np.ndarray) -> np.ndarray:
         """The links that the region answers for, as rows of two set numbers."""
-        everyone = np.arange(len(self._sets))
-        can_link = self._similarity.links(self._count(self._holders > 1, everyone), self._sizes)
+        everyone = np.arange(len(self._sizes))
+        can_link = self._similarity.links(self._overlaps.with_any_other, self._sizes)
         pending = [(everyone[can_link], is_host[can_link])]
         while pending:
             pending += self._divide(*pending.pop())
@@ -70,17 +66,10 @@ class Region:
 
     def measure(self, one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distances from one set to others, and whether it is linked to them."""
-        self._marks[self._sets[one]] = True
-        shared = self._count(self._marks, others)
-        self._marks[self._sets[one]] = False
+        shared = self._overlaps.between(one, others)
         combined = self._sizes[one] + self._sizes[others] - shared
         return 1 - shared / combined, self._similarity.links(shared, combined)
 
-    def _count(self, is_marked: np.ndarray, members: np.ndarray) -> np.ndarray:
-        codes = np.concatenate([self._sets[member] for member in members.tolist()])
-        starts = np.cumsum(self._sizes[members]) - self._sizes[members]
-        return np.add.reduceat(is_marked[codes], starts, dtype=np.int64)
-
     def _divide(self, members: np.ndarray, is_host: np.ndarray) -> list[tuple[np.ndarray, ...]]:
         """Measure from some hosts, which settles their links, and give the cells still to join.
 
@@ -109,16 +98,13 @@ class Region:
         return is_host.any() and (components != components[0]).any()
 
     def _scan(self, members: np.ndarray, is_host: np.ndarray, distances: np.ndarray) -> None:
-        """Compare each host with the members that its size and pivot distances do not rule out."""
-        sizes, waiting = self._sizes[members], np.ones(len(members), bool)
-        by_pivot = np.ascontiguousarray(distances.T)
+        """Compare each host with the members that the distances to the pivots do not rule out."""
+        by_pivot, waiting = np.ascontiguousarray(distances.T), np.ones(len(members), bool)
         for host in np.flatnonzero(is_host):
             waiting[host] = False
             apart = self._components[members] != self._components[members[host]]
-            smaller, larger = np.minimum(sizes, sizes[host]), np.maximum(sizes, sizes[host])
-            alike = self._similarity.links(smaller, larger)
             near = np.abs(by_pivot - by_pivot[:, [host]]).max(axis=0) <= self._similarity.radius
-            if (possible := waiting & apart & alike & near).any():
+            if (possible := waiting & apart & near).any():
                 self._compare(members[host], members[possible])
 
     def _compare(self, one: int, others: np.ndarray) -> np.ndarray:

@@ -3,7 +3,8 @@
 Documents with the same set of shingles are represented by one of them, and sets that share no
 signature (``Similarity.signatures``) with another are known to have no link. The others fall into
 ``regions``, and all links are found there by the pivot join of ``metric_join`` and ``voronoi``.
-Only the texts of those sets are shuffled.
+Only the texts of those sets are shuffled. Joins on keys that can be hot are against stored tables,
+so that adaptive execution can split them.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.batches import map_texts, text_bytes
-from feedmill.llm.metric_join import join_large_regions, join_small_regions
-from feedmill.llm.regions import form_regions
+from feedmill.llm.metric_join import join_large_regions, join_small_regions, member_weight
+from feedmill.llm.regions import connect, regroup
 from feedmill.llm.shingles import Similarity
 from feedmill.operators.bloom import screen
 from feedmill.operators.graphs import connected_components
@@ -102,41 +103,41 @@ def _join(
         fingerprints = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
         return list(map(len, sets)), fingerprints, list(map(similarity.signatures, sets))
 
-    keyed = documents.select("doc_id", document_key().alias("row_key"), text_bytes())
-    profiles = materialize_table(map_texts(keyed, profile, _PROFILE_SCHEMA, ["doc_id", "row_key"]))
-    wanted = materialize_table(_sets_with_shared_signature(profiles))
-    likely, _ = screen(keyed.drop("doc_id"), "row_key", wanted)
-    texts = likely.dropDuplicates(["row_key"]).join(wanted, "row_key")
-    numbered = texts.withColumn("set_no", F.monotonically_increasing_id())
-    sets = map_texts(numbered, profile, _PROFILE_SCHEMA, ["set_no", "node", "text"])
-
-    small, large = form_regions(materialize_table(sets), similarity, task_bytes)
-    links = join_small_regions(small.withColumn("host", F.lit(True)), similarity, spanning)
-    if large is None:
-        return profiles, links
-    more = materialize_table(join_large_regions(large, similarity, spanning, task_bytes))
+    texts = documents.select("doc_id", document_key().alias("row_key"), text_bytes())
+    weighed, kept = texts.withColumn("weight", member_weight()), ["doc_id", "row_key", "weight"]
+    profiles = materialize_table(map_texts(weighed, profile, _PROFILE_SCHEMA, kept))
+    placed = materialize_table(_sets_in_regions(profiles))
+    weights = placed.groupBy("region").agg(F.sum("weight").alias("weight"))
+    crowded = materialize_table(weights.where(F.col("weight") > task_bytes).select("region"))
+
+    def with_texts(sets: DataFrame) -> DataFrame:
+        likely, _ = screen(texts.drop("doc_id"), "row_key", sets)
+        return likely.dropDuplicates(["row_key"]).join(sets, "row_key")
+
+    def join_small(sets: DataFrame) -> DataFrame:
+        hosts = with_texts(sets).withColumn("host", F.lit(True))
+        return join_small_regions(hosts, similarity, spanning)
+
+    if not crowded.count():
+        return profiles, join_small(placed)
+    small, large = (placed.join(crowded, "region", how) for how in ("anti", "semi"))
+    members = regroup(with_texts(large), similarity)
+    more = materialize_table(join_large_regions(members, similarity, spanning, task_bytes))
     if spanning:
         nodes = more.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         more = connected_components(nodes, more).select("component", "node")
-    return profiles, links.union(more)
+    return profiles, join_small(small).union(more)
 
 
-def _sets_with_shared_signature(profiles: DataFrame) -> DataFrame:
-    """One ``row_key`` of each set that may have a link, and a ``node`` that sorts by smallest id.
+def _sets_in_regions(profiles: DataFrame) -> DataFrame:
+    """Each set that may have a link, as a ``node`` that sorts by smallest id, with its ``region``.
 
-    Counting the signatures that a set has to itself takes one shuffle of them, in which a frequent
-    signature is one row per task. Joining the shared ones back to their sets would take two.
+    ``row_key`` and ``weight`` are those of one of its documents.
     """
-    owner = F.xxhash64("fingerprint").alias("owner")
-    offers = profiles.select(owner, F.explode("signatures").alias("signature"))
-    owners = offers.groupBy("signature").agg(F.min("owner"), F.max("owner"))
-    alone = owners.toDF("signature", "owner", "last").where("owner = last")
-    first_id = F.min("doc_id")
+    # Two sets that get the same number merely share a region.
+    set_no, first_id = F.xxhash64("fingerprint").alias("set_no"), F.min("doc_id")
+    regions = connect(profiles.select(set_no, F.explode("signatures").alias("key")))
     node = F.struct(first_id.isNull().alias("no_id"), first_id.alias("id"), "fingerprint")
-    sets = profiles.groupBy("fingerprint").agg(
-        node.alias("node"),
-        F.min("row_key").alias("row_key"),
-        F.min(F.size("signatures")).alias("offered"),
-    )
-    counted = sets.withColumn("owner", owner).join(alone.groupBy("owner").count(), "owner", "left")
-    return counted.where(F.zeroifnull("count") != F.col("offered")).select("row_key", "node")
+    lightest = F.min(F.struct("weight", "row_key"))
+    sets = profiles.groupBy("fingerprint").agg(node.alias("node"), lightest.alias("document"))
+    return sets.select(set_no, "node", "document.*").join(regions, "set_no").drop("set_no")

@@ -4,8 +4,6 @@ Pivots can only tell apart texts that overlap with them, and nearly all pairs in
 nothing. So sets are first connected through the signatures that linked sets must share. A region
 that is too large for a task, as when boilerplate holds it together, is formed again through the
 rarest shingles of each set.
-
-A set has a ``set_no``, a ``node`` for the join, and the ``text`` of one of its documents.
 """
 
 from __future__ import annotations
@@ -18,64 +16,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.llm.batches import map_batches, map_texts
-from feedmill.llm.metric_join import member_weight
 from feedmill.llm.shingles import Similarity
 from feedmill.operators.graphs import component_labels
+from feedmill.operators.skew import find_hot_keys, is_hot
 from feedmill.workspace import materialize_table
 
 
-def form_regions(
-    sets: DataFrame, similarity: Similarity, task_bytes: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """Of sets with ``signatures``, those in regions that fit a task, and the others if any."""
-    key = F.explode("signatures").alias("key")
-    regions = _connect(sets.select("set_no", member_weight().alias("weight"), key), "weight")
-    weights = regions.groupBy("region").agg(F.sum("weight").alias("weight"))
-    crowded = materialize_table(weights.where(F.col("weight") > task_bytes).select("region"))
-    texts = sets.select("set_no", "node", "text")
-    if not crowded.count():
-        return texts.join(regions, "set_no"), None
-    small = texts.join(regions.join(crowded, "region", "anti"), "set_no")
-    large = texts.join(regions.join(crowded, "region", "semi"), "set_no")
-    return small, _regroup(materialize_table(large), similarity)
-
-
-def _connect(keys: DataFrame, carried: str) -> DataFrame:
+def connect(keys: DataFrame) -> DataFrame:
     """The ``region`` of each ``set_no`` that shares a ``key``: all that shared keys lead to.
 
     Each key elects its least set, and each set follows the least of those. That settles most
-    regions, and only leaders with a follower in common remain to be connected. Joins are against
-    stored tables, so that adaptive execution can split a frequent key.
+    regions, and only leaders with a follower in common remain to be connected. A hot key is its
+    own leader, so its sets are never gathered. Other columns describe the set and are passed on.
     """
-    votes = keys.groupBy("key").agg(F.min("set_no").alias("leader"), F.max("set_no").alias("last"))
-    shared = materialize_table(votes.where(F.col("leader") != F.col("last")).drop("last"))
-    leaders = F.sort_array(F.collect_set("leader")).alias("leaders")
-    followers = materialize_table(keys.join(shared, "key").groupBy("set_no", carried).agg(leaders))
+    hot, holders = is_hot(["key"], find_hot_keys(keys, ["key"])), Window.partitionBy("key")
+    extremes = {"leader": F.min("set_no").over(holders), "last": F.max("set_no").over(holders)}
+    elected = keys.where(~hot).withColumns(extremes).where("leader != last").drop("last")
+    votes = elected.union(keys.where(hot).withColumn("leader", F.col("key")))
+    own, leaders = keys.drop("key").columns, F.sort_array(F.collect_set("leader"))
+    followers = materialize_table(votes.groupBy(*own).agg(leaders.alias("leaders")))
     first = F.col("leaders")[0]
     bridges = followers.select(first.alias("a"), F.explode("leaders").alias("b"))
     labels = materialize_table(component_labels(bridges, finish=_union_find))
     labelled = followers.join(labels, first == F.col("node"), "left")
-    return labelled.select("set_no", carried, F.coalesce("label", first).alias("region"))
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        parents: dict[int, int] = {}
+    return labelled.select(*own, F.coalesce("label", first).alias("region"))
 
-        def root(node: int) -> int:
-            while parents.setdefault(node, node) != node:
-                parents[node] = node = parents[parents[node]]
-            return node
-
-        for batch in batches:
-            for a, b in zip(*batch.to_pydict().values()):
-                parents[root(a)] = root(b)
-        yield list(parents), [root(node) for node in parents]
-
-    return map_batches(edges.coalesce(1), label, "node long, label long")
 
-
-def _regroup(members: DataFrame, similarity: Similarity) -> DataFrame:
+def regroup(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that may still have a link, in the regions that their rarest shingles form.
 
     A linked set lacks at most ``100 - percent`` of a set's shingles. So if both offer one more than
@@ -85,6 +52,7 @@ def _regroup(members: DataFrame, similarity: Similarity) -> DataFrame:
     def list_shingles(texts: pa.Array) -> Sequence:
         return [[shingles.view(np.int64) for shingles in similarity.sets(texts)]]
 
+    members = materialize_table(members.withColumn("set_no", F.monotonically_increasing_id()))
     sets = map_texts(members, list_shingles, "shingles array<long>", ["region", "set_no"])
     listed = sets.select("region", "set_no", F.explode("shingles").alias("shingle"))
     keys = listed.select("set_no", F.xxhash64("region", "shingle").alias("key"))
@@ -100,5 +68,22 @@ def _regroup(members: DataFrame, similarity: Similarity) -> DataFrame:
     )
     is_offered = 100 * F.col("rarer") <= (100 - similarity.percent) * F.col("size")
     offered = ranked.where(is_offered & (F.col("count") > 1)).select("set_no", "key", "typical")
-    regions = _connect(materialize_table(offered), "typical")
+    regions = connect(materialize_table(offered))
     return members.select("set_no", "node", "text").join(regions, "set_no").drop("set_no")
+
+
+def _union_find(edges: DataFrame) -> DataFrame:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        parents: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while parents.setdefault(node, node) != node:
+                parents[node] = node = parents[parents[node]]
+            return node
+
+        for batch in batches:
+            for a, b in zip(*batch.to_pydict().values()):
+                parents[root(a)] = root(b)
+        yield list(parents), [root(node) for node in parents]
+
+    return map_batches(edges.coalesce(1), label, "node long, label long")

@@ -19,7 +19,7 @@ from feedmill.functions.times import time_literal
 from feedmill.layouts import ADVERTISER_ATTRIBUTES
 from feedmill.operators.json_records import parse_json_lines
 from feedmill.operators.records import accepted
-from feedmill.operators.sampling import generate_table, sample_from
+from feedmill.operators.sampling import generate_table, sample_from, sample_from_each
 from feedmill.sources.lines import line_order, read_lines
 from feedmill.sources.schemas import impression_feed_schema
 from feedmill.sources.sinks import write_csv
@@ -87,9 +87,17 @@ def generate_impressions(
         "systems.txt": {"os": _pool_field(1), "os_version": _pool_field(2)},
         "agents.txt": {"browser": F.col("line")},
     }
+    pool = F.col("file_name")
+    lines = read_lines(spark, pool_source).where(pool.isin(*pools))
+    values = [
+        F.when(pool == file_name, value).alias(name)
+        for file_name, columns in pools.items()
+        for name, value in columns.items()
+    ]
+    pooled = lines.select(pool.alias("pool"), line_order(lines), *values)
+    taken = {file_name: list(columns) for file_name, columns in pools.items()}
     rows = generate_table(spark, row_count, IMPRESSION_RULES, seed)
-    for name, columns in pools.items():
-        rows = _draw_line(rows, read_lines(spark, pool_source, name), columns, seed, name)
+    rows = sample_from_each(rows, "row_id", pooled, "line_order", taken, seed)
 
     elapsed = F.make_dt_interval(secs=F.lit(1)) * F.col("row_id") / EVENTS_PER_SECOND
     impressions = rows.withColumn("event_time", time_literal(FIRST_EVENT) + elapsed).select(

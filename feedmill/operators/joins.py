@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import copy
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.operators.skew import find_hot_keys, is_hot, shuffle_partitions
@@ -36,12 +37,24 @@ class JoinSide:
     """
 
     def __init__(self, rows: DataFrame, is_stored: bool = False):
-        self.rows = rows if is_stored else materialize(rows)
         text_bytes = F.sum(F.octet_length(F.struct("*").cast("string")))
-        self.count, measured = self.rows.agg(F.count("*"), text_bytes).first()
-        self.size = (measured or 0) + self.count * len(rows.columns) * _BYTES_PER_CELL
+        measures = F.count(F.lit(1)).alias("rows"), text_bytes.alias("bytes")
+        if is_stored:
+            self.rows, measured = rows, rows.agg(*measures).first()
+        else:
+            in_passing = Observation()
+            self.rows = materialize(rows.observe(in_passing, *measures))
+            measured = in_passing.get
+        self.count = measured["rows"]
+        self.size = (measured["bytes"] or 0) + self.count * len(rows.columns) * _BYTES_PER_CELL
         self.fits_broadcast = self.size <= broadcast_limit(rows.sparkSession)
 
+    def select(self, *names: str) -> JoinSide:
+        """This side with fewer columns. The size of all of them bounds it without measuring."""
+        narrower = copy.copy(self)
+        narrower.rows = self.rows.select(*names)
+        return narrower
+
     def join_to(
         self,
         facts: DataFrame,

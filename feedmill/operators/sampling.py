@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +41,29 @@ def sample_from(
     return numbered.join_to(rows.withColumn("_place", place), ["_place"]).drop("_place")
 
 
+def sample_from_each(
+    rows: DataFrame,
+    row_id: str,
+    pools: DataFrame,
+    pool_id: str,
+    columns: Mapping[str, Sequence[str]],
+    seed: int,
+) -> DataFrame:
+    """Like ``sample_from`` for each of several pools, which are sorted and stored only once.
+
+    The column ``pool`` says which of them a row of ``pools`` is in, and serves as its label.
+    ``columns`` lists what to take from each.
+    """
+    numbered = JoinSide(row_index(pools, ["pool", pool_id], "_place"), is_stored=True)
+    wanted = numbered.rows.where(F.col("pool").isin(*columns))
+    spans = wanted.groupBy("pool").agg(F.min("_place"), F.count("*")).collect()
+    places = {pool: first + F.pmod(draw(seed, pool, row_id), size) for pool, first, size in spans}
+    for pool, names in columns.items():
+        placed = rows.withColumn("_place", places.get(pool, F.lit(None).cast("long")))
+        rows = numbered.select("_place", *names).join_to(placed, ["_place"]).drop("_place")
+    return rows
+
+
 def stratified_sample(
     rows: DataFrame, row_id: str, stratum: str, per_stratum: int, seed: int
 ) -> DataFrame:

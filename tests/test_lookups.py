@@ -146,3 +146,15 @@ def test_a_screen_never_holds_back_a_wanted_row(spark, monkeypatch, max_words, m
     maybe, surely_not = map(rows_of, screen(spark.range(5000), "id", spark.range(500)))
     assert maybe[:500] == rows_of(spark.range(500)) and len(maybe) <= most_let_through
     assert sorted(maybe + surely_not) == rows_of(spark.range(5000))
+
+
+@pytest.mark.parametrize("condition, count", [("true", 6), ("no > 9", 0), ("false", 0)])
+def test_a_side_is_measured_by_the_job_that_stores_it(spark, facts, condition, count):
+    context, group = spark.sparkContext, f"measuring where {condition}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        side = JoinSide(facts.where(condition))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(group)) <= 1
+    assert (side.count, side.size) == (count, JoinSide(side.rows, is_stored=True).size)

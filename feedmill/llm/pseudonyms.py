@@ -9,6 +9,7 @@ however they are punctuated, and different ones never merge. No table of values
 from __future__ import annotations
 
 import datetime as dt
+import ipaddress
 import math
 import re
 import string
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.batches import from_text
+from feedmill.llm.dates import ANY_DATE, date_shape, read_date
 from feedmill.llm.feistel import Feistel
 
 _FIRST_DAY, _LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
@@ -51,9 +53,10 @@ _NO_CLUE = bytes(value for value in range(256) if not _CLUE.match(bytes([value])
 def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     """The documents with pseudonyms in ``text``, and their number in ``n_pseudonyms``.
 
-    It finds card numbers, IBANs, phone and social security numbers, IPv4 and email addresses, and
-    numeric dates from 1900 to 2099. Whatever fails validation stays, and so does a null text. A
-    text keeps its length in characters. Other columns pass through, and nothing is shuffled.
+    It finds card numbers, IBANs, phone and social security numbers, IP and email addresses, and
+    dates from 1900 to 2099, in numbers or with English, German, French or Spanish months. Whatever
+    fails validation stays, and so does a null text. Only the name of a month can change a text's
+    length in characters. Other columns pass through, and nothing is shuffled.
     """
     return _rewrite(documents, _Cipher(key, step=1))
 
@@ -62,6 +65,7 @@ def restore(documents: DataFrame, key: bytes) -> DataFrame:
     """Undo ``pseudonymize``, which takes the same key.
 
     It is exact unless a pseudonym happens to form another valid value with the digits beside it.
+    An abbreviated month whose pseudonym is May can come back spelt in full.
     """
     return _rewrite(documents, _Cipher(key, step=-1))
 
@@ -157,6 +161,22 @@ def _ipv4(value: str, cipher: _Cipher) -> str | None:
     return ".".join(cipher.symbols("ipv4", octets, alphabets))
 
 
+def _ipv6(value: str, cipher: _Cipher) -> str | None:
+    """The first group and all zeros that may be left out stay, so short and long forms agree."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    groups = [found.span(1) for found in re.finditer(r":0*([^0:][^:]*)", value)]
+    if len(groups) < 2:
+        return None
+    alphabets, firsts = list(value), {start for start, _ in groups}
+    for place in (place for span in groups for place in range(*span)):
+        kinds = "123456789" if place in firsts else string.digits, "abcdef", "ABCDEF"
+        alphabets[place] = next(kind for kind in kinds if value[place] in kind)
+    return "".join(cipher.symbols("ipv6", value, alphabets))
+
+
 def _email(value: str, cipher: _Cipher) -> str:
     """The top-level domain stays."""
     address, dot, top_level = value.rpartition(".")
@@ -164,15 +184,15 @@ def _email(value: str, cipher: _Cipher) -> str:
 
 
 def _date(value: str, cipher: _Cipher) -> str | None:
-    layout = "%Y-%m-%d" if "-" in value else "%d.%m.%Y" if "." in value else "%m/%d/%Y"
-    try:
-        day = dt.datetime.strptime(value, layout).date()
-    except ValueError:
-        return None
-    if not _FIRST_DAY <= day <= _LAST_DAY:
+    """The permutation is followed to the next date that suits all the same layouts."""
+    written = read_date(value)
+    if not written or not _FIRST_DAY <= written.date <= _LAST_DAY:
         return None
-    days = cipher.number("date", (day - _FIRST_DAY).days, (_LAST_DAY - _FIRST_DAY).days + 1)
-    return (_FIRST_DAY + dt.timedelta(days)).strftime(layout)
+    days = (written.date - _FIRST_DAY).days
+    while True:
+        days = cipher.number("date", days, (_LAST_DAY - _FIRST_DAY).days + 1)
+        if date_shape(other := _FIRST_DAY + dt.timedelta(days)) == date_shape(written.date):
+            return written.spell(other)
 
 
 def _standing_alone(pattern: str) -> str:
@@ -190,10 +210,11 @@ _FORMATS: tuple[tuple[str, Callable[[str, _Cipher], str | None]], ...] = (
     (_standing_alone(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"), _iban),
     (_standing_alone(r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"), _phone),
     (_standing_alone(r"\+[1-9]\d{0,2}(?:[ -]?\(\d{1,4}\))?(?:[ -]?\d){6,12}"), _phone),
-    (_standing_alone(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"), _card),
+    (_standing_alone(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"), _card),
     (_standing_alone(r"\d{3}-\d\d-\d{4}"), _ssn),
     (_standing_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
-    (_standing_alone(r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"), _date),
+    (_standing_alone(r"(?i:(?:[23][0-9a-f]{3}|fe80)(?:::?[0-9a-f]{1,4}){2,7})"), _ipv6),
+    (_standing_alone(ANY_DATE), _date),
     (r"(?<![0-9A-Za-z])\d{4}-\d\d-\d\d(?=T\d\d:)", _date),
 )
 _ANY_FORMAT = re.compile("|".join(f"({pattern})" for pattern, _ in _FORMATS), re.ASCII)

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from feedmill.llm import plans
+from feedmill.llm.dates import read_date
 from feedmill.llm.feistel import Feistel
 from feedmill.llm.pseudonyms import pseudonymize, restore
 from feedmill.session import settings
@@ -31,6 +32,7 @@ VALID = {
     "4111111111111111": passes_luhn,
     "4111 1111 1111 1111": passes_luhn,
     "3782-822463-10005": passes_luhn,
+    "3056 930902 5904": passes_luhn,
     "DE89370400440532013000": passes_mod_97,
     "GB82 WEST 1234 5698 7654 32": passes_mod_97,
     "+1 (202) 555-0143": lambda value: value.startswith("+1 "),
@@ -38,14 +40,20 @@ VALID = {
     "+44 20 7946 0958": lambda value: value.startswith("+44 "),
     "123-45-6789": re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}").fullmatch,
     "192.0.2.17": ipaddress.ip_address,
+    "2001:db8::8a2e:370:7334": ipaddress.ip_address,
+    "2001:0DB8:0000:0000:0000:8A2E:0370:7334": ipaddress.ip_address,
     "Jo.Doé+7@mail3.example.com": lambda value: value.endswith(".com"),
     "2024-02-29": dt.date.fromisoformat,
     "29.02.2024": lambda value: dt.datetime.strptime(value, "%d.%m.%Y"),
     "02/29/2024": lambda value: dt.datetime.strptime(value, "%m/%d/%Y"),
+    "29/02/2024": lambda value: dt.datetime.strptime(value, "%d/%m/%Y"),
+    "3/7/2021": lambda value: dt.datetime.strptime(value, "%m/%d/%Y"),
+    "2021/03/07": lambda value: dt.datetime.strptime(value, "%Y/%m/%d"),
 }
 INVALID = (
     "4111111111111112, DE88370400440532013000, 000-12-3456, 666-12-3456, 300.1.2.3, 1.2.3.4.5, "
-    "2023-02-29, 1850-01-01, version 2.0, 12345, x4111111111111111, a@b, @handle, +1 2, ٤١١١"
+    "2023-02-29, 1850-01-01, version 2.0, 12345, x4111111111111111, a@b, @handle, +1 2, ٤١١١, "
+    "13/13/2020, February 30, 2021, 31. April 2021, May 2021, 12:30:45, x[2000::2], 2001:db8:1:2"
 )
 
 
@@ -84,6 +92,44 @@ def test_a_value_stays_linked_however_it_is_written(spark):
     assert len({replaced[address].lower() for address in addresses}) == 1
 
 
+def test_short_and_long_forms_of_a_network_address_stay_linked(spark):
+    forms = [value for value in VALID if value.startswith("2001:")]
+    assert len(set(map(ipaddress.ip_address, pseudonyms(spark, forms).values()))) == 1
+
+
+def test_every_day_of_a_year_has_one_pseudonym_in_all_its_spellings(spark):
+    def layouts(day):
+        day_decides = ["%d/%m/%Y", "%m-%d-%Y"] if day.day > 12 else []
+        return ["%Y-%m-%d", "%m/%d/%Y", "%d-%m-%Y", "%B %d, %Y", "%d-%b-%Y", *day_decides]
+
+    days = [dt.datetime(2024, 1, 1) + dt.timedelta(number) for number in range(366)]
+    rows = list(enumerate("; ".join(map(day.strftime, layouts(day))) for day in days))
+    hidden, others = pseudonymize(documents(spark, rows), KEY), set()
+    for day, (_, text) in zip(days, rows_of(hidden, "doc_id", "text"), strict=True):
+        [other] = set(map(dt.datetime.strptime, text.split("; "), layouts(day)))
+        assert other != day
+        others.add(other)
+    assert len(others) == len(days)
+    assert rows_of(restore(hidden, KEY), "doc_id", "text") == rows
+
+
+@pytest.mark.parametrize(
+    "written, respelt",
+    [
+        ("March 3rd, 2021", "August 1st, 1950"),
+        ("Mar. 3 2021", "Aug. 1 1950"),
+        ("3rd of March 2021", "1st of August 1950"),
+        ("03. März 2021", "01. August 1950"),
+        ("3 mars 2021", "1 août 1950"),
+        ("3 de marzo de 2021", "1 de agosto de 1950"),
+    ],
+)
+def test_a_spelt_out_date_keeps_its_language_and_style(spark, written, respelt):
+    assert read_date(written).spell(dt.date(1950, 8, 1)) == respelt
+    replaced = pseudonyms(spark, [written, "2021-03-03"])
+    assert read_date(replaced[written]).date.isoformat() == replaced["2021-03-03"]
+
+
 def test_a_value_is_found_beside_what_looks_like_more_of_it(spark):
     card, iban = "4111 1111 1111 1111", "BE68 5390 0754 7034"
     replaced = pseudonyms(spark, [card, iban, f"2024 {card}", f"{iban} PAID 12"])

@@ -7,6 +7,7 @@ shingle's place in the window says where in the document the window would begin
 that would stick out of the document are dropped, and the others are verified word by word.
 
 The benchmark's side of the join is broadcast in blocks of a bounded size, so texts stay in place.
+One block meets the whole corpus, and any others only the texts that ``window_filter`` lets through.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.llm.batches import from_text, map_batches, text_bytes, text_chunks
+from feedmill.llm.window_filter import may_quote, window_starts
 from feedmill.llm.words import ALPHANUMERIC, Words, run_starts, sorted_set
 from feedmill.operators.joins import join_unique
 from feedmill.workspace import materialize_table
@@ -49,7 +51,8 @@ def find_benchmark_passages(
     distinct and sorted as text. A null text has no words, in documents as in ``benchmark``
     (``item_id``, ``text``). An item without an id hits words but is not listed.
 
-    The corpus is read twice for each ``block_bytes`` of benchmark text.
+    The corpus is read twice for a benchmark of up to ``block_bytes``. A larger one takes a fixed
+    number of further scans, however many blocks it has.
     """
     if window < 1:
         raise ValueError("a window must have at least one word")
@@ -60,19 +63,20 @@ def find_benchmark_passages(
     if not earlier:
         return found
 
-    digest = F.unhex(F.sha2(text_bytes(), 256)).alias("_digest")
-    passes = []
+    digest = F.unhex(F.sha2(text_bytes(), 256)).alias("digest")
+    screened = documents.select("text", may_quote(benchmark, window).alias("is_suspect"))
+    suspects, passes = materialize_table(screened.where("is_suspect").select("text")), []
     for items in earlier:
-        hits = documents.select(digest, _hits(documents, items, window).alias("hits"))
+        hits = suspects.select(digest, _hits(suspects, items, window).alias("hits"))
         passes.append(materialize_table(hits.where(F.size("hits.hit_words") > 0).distinct()))
-    others = reduce(DataFrame.union, passes).groupBy("_digest").agg(F.collect_list("hits"))
-    keyed = found.withColumn("_digest", digest).drop("_more")
-    joined = join_unique(keyed, others.toDF("_digest", "_more"), ["_digest"])
-
-    def merged(name: str) -> Column:
-        return F.coalesce(F.sort_array(F.array_union(name, F.flatten(F.col("_more")[name]))), name)
-
-    return joined.withColumns({name: merged(name) for name in fields[1:]}).drop("_digest", "_more")
+    others = reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_list("hits"))
+    keyed = found.select(digest, F.struct("*").alias("row"))
+    joined = join_unique(keyed, others.toDF("digest", "more"), ["digest"])
+    row = F.col("row")
+    for name in fields[1:]:
+        own, more = F.col("row")[name], F.flatten(F.col("more")[name])
+        row = row.withField(name, F.coalesce(F.sort_array(F.array_union(own, more)), own))
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def is_contaminated(min_percent: int = 5) -> Column:
@@ -165,8 +169,7 @@ class _WindowIndex:
         self._shingles, self._item_ids = shingles, item_ids
         self._item_words = items.spelled(np.arange(len(items.starts)))
 
-        is_first = items.remaining == items.counts[items.owners]
-        starts = np.flatnonzero((items.remaining >= window) | is_first)
+        starts = window_starts(items, window)
         contents = items.ngrams(window)[starts]
         by_content = np.argsort(contents)
         distinct = run_starts(contents[by_content])

@@ -1,11 +1,13 @@
 """The benchmark join, against trying every window at every place."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
-from feedmill.llm import plans, plans_sql
+from feedmill.llm import decontamination, plans, plans_sql
 from feedmill.llm.decontamination import find_benchmark_passages, is_contaminated
+from feedmill.llm.window_filter import may_quote
 from tests.llm.corpus import ODD_ROWS, SCHEMAS, documents, folded_words, prose, write_corpus
 from tests.support import assert_matches_sql, frame, in_order, plan_of, rows_of
 
@@ -59,6 +61,33 @@ def test_texts_of_few_different_words_match_as_in_a_full_search(spark, window, b
     assert rows_of(found, "doc_id", "n_words", "hit_words", "item_ids") == expected
 
 
+def test_further_blocks_of_the_benchmark_meet_only_texts_that_may_quote_it(spark):
+    items = [(no, prose(500 + no, 30)) for no in range(12)]
+    quoting = [(200 + no, f"{prose(no, 9)} {text}") for no, text in items]
+    rows = [*((no, prose(no, 40)) for no in range(200)), *quoting]
+    with patch.object(decontamination, "_hits", wraps=decontamination._hits) as joined:
+        found = search(spark, rows, items, block_bytes=600)
+    whole, *further = (call.args[0].count() for call in joined.call_args_list)
+    assert whole == len(rows) and len(further) > 1 and set(further) == {len(quoting)}
+    expected = in_order(search_everywhere(rows, items, 13))
+    assert rows_of(found, "doc_id", "n_words", "hit_words", "item_ids") == expected
+
+
+@pytest.mark.parametrize("rows", [ODD_ROWS, [(1, "nothing of the kind")], []])
+def test_odd_tables_give_the_same_in_blocks(spark, rows):
+    in_blocks = search(spark, rows, ODD_ITEMS, block_bytes=300)
+    assert rows_of(in_blocks) == rows_of(search(spark, rows, ODD_ITEMS))
+
+
+@pytest.mark.parametrize("max_bytes", [0, 64, 10**6])
+def test_the_filter_lets_every_quoting_text_through_however_small_it_is(spark, max_bytes):
+    benchmark = frame(spark, ODD_ITEMS, SCHEMAS["benchmark"])
+    found = search(spark, ODD_ROWS, ODD_ITEMS)
+    judged = found.withColumn("passes", may_quote(benchmark, 13, max_bytes))
+    assert {passes for hit, passes in rows_of(judged, "hit_words", "passes") if hit} == {True}
+    assert {passes for n, passes in rows_of(judged, "n_words", "passes") if not n} == {False}
+
+
 def test_a_window_must_be_whole_and_inside_one_document(spark):
     words = [f"w{no}" for no in range(13)]
     parts = [words[:6], words[6:], words[:12], words[1:], [*words[:6], "x", *words[6:]], words]

@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedmill.llm.batches import binary_array, map_batches, ship_library, text_bytes, text_chunks
 from feedmill.llm.encoding import ENCODING_CHUNK_BYTES, load_encoder
+from feedmill.operators.joins import JoinSide
 from feedmill.operators.skew import find_hot_keys, is_hot
 from feedmill.workspace import materialize_table
 
@@ -25,6 +25,7 @@ from feedmill.workspace import materialize_table
 PIECES_PER_BLOCK = 8192
 
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_PLACE_SCHEMA = "row long, sequence_id long, offset long"
 _SEQUENCE_BITS = 32
 
 
@@ -60,26 +61,28 @@ def pack_pieces(
     carried along, and an earlier placement is replaced. They are dealt by hash into blocks of
     about ``pieces_per_block``, so each block has the whole corpus's mix of lengths, and the blocks
     are packed side by side. Pieces of equal length go in the order of ``doc_id`` and ``start``.
-    Sequence ids are unique but not consecutive.
+    Sequence ids are unique but not consecutive. A block holds only those three numbers per piece;
+    the places are joined back afterwards, so no task gathers a block's token ids.
     """
     ship_library(pieces.sparkSession)
-    unplaced = pieces.drop("sequence_id", "offset", "_row", "_block")
-    stored = materialize_table(unplaced.withColumn("_row", F.monotonically_increasing_id()))
+    whole = F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row")
+    stored = materialize_table(pieces.drop("sequence_id", "offset").select(*whole))
+    sizes = stored.select("piece.doc_id", "piece.start", "piece.length", "row")
     blocks = max(1, math.ceil(stored.count() / pieces_per_block))
     key = ["doc_id", "start"]
-    salt = F.when(is_hot(key, find_hot_keys(stored, key) if blocks > 1 else []), F.col("_row"))
-    dealt = stored.withColumn("_block", F.pmod(F.xxhash64(*key, salt), F.lit(blocks))).drop("_row")
+    salt = F.when(is_hot(key, find_hot_keys(sizes, key) if blocks > 1 else []), F.col("row"))
+    dealt = sizes.withColumn("block", F.pmod(F.xxhash64(*key, salt), F.lit(blocks)))
+    order = [("length", "descending"), *((name, "ascending") for name in (*key, "row"))]
 
     def pack_block(block: pa.Table) -> pa.Table:
-        ordered = block.sort_by([("length", "descending"), *((name, "ascending") for name in key)])
+        ordered = block.sort_by(order)
         sequences, offsets = best_fit(ordered["length"].to_pylist(), window)
-        first_id = block["_block"][0].as_py() << _SEQUENCE_BITS
-        placed = ordered.drop_columns("_block").append_column("sequence_id", [first_id + sequences])
-        return placed.append_column("offset", [offsets])
+        sequences += block["block"][0].as_py() << _SEQUENCE_BITS
+        return pa.table({"row": ordered["row"], "sequence_id": sequences, "offset": offsets})
 
-    place = T.StructType.fromDDL("sequence_id long, offset long")
-    schema = T.StructType([*unplaced.schema, *place])
-    return dealt.groupBy("_block").applyInArrow(pack_block, schema)
+    places = JoinSide(dealt.groupBy("block").applyInArrow(pack_block, _PLACE_SCHEMA))
+    placed = places.join_to(stored, ["row"], hot_keys=())
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, window: int, pad_id: int) -> DataFrame:

@@ -10,7 +10,15 @@ import pytest
 from feedmill.llm import plans
 from feedmill.llm.encoding import tokenizer_path
 from feedmill.llm.packing import assemble_sequences, best_fit, cut_documents, pack_pieces
-from tests.llm.corpus import ODD_ROWS, as_bytes, checksum, documents, library_ids, stored_rows
+from tests.llm.corpus import (
+    ODD_ROWS,
+    as_bytes,
+    checksum,
+    documents,
+    library_ids,
+    stored_rows,
+    with_clashing_columns,
+)
 from tests.support import as_if_large, frame, in_order, rows_of
 
 TOKENIZER = tokenizer_path("word_bpe_49k.json")
@@ -50,7 +58,7 @@ def test_a_piece_that_cannot_be_placed_is_an_error(length):
         best_fit([length], 8)
 
 
-def test_odd_rows_can_be_read_back_out_of_the_sequences(spark):
+def test_odd_rows_can_be_read_back_out_of_the_sequences(spark, either_size):
     window, pad_id = 200, 77_777
     pieces = cut_documents(documents(spark, ODD_ROWS), TOKENIZER, 2, window)
     placed = pack_pieces(pieces, window, pieces_per_block=100)
@@ -79,6 +87,15 @@ def test_ties_fall_the_same_way_however_the_input_is_split(spark):
     assert rows_of(first) == rows_of(second) == rows_of(pack_pieces(first, 8, pieces_per_block=90))
 
 
+def test_every_other_column_stays_with_its_piece(spark, either_size):
+    rows = [(no % 7 or None, 0, 1 + no % 5, as_bytes([no])) for no in range(100)] * 2
+    pieces = with_clashing_columns(frame(spark, rows, f"{PIECE_SCHEMA}, ids binary"))
+    pieces = pieces.selectExpr("*", "ids AS piece", "length AS row", "doc_id AS block")
+    placed, place = pack_pieces(pieces, 8, pieces_per_block=60), ("sequence_id", "offset")
+    assert rows_of(placed.drop(*place)) == rows_of(pieces.drop(*place))
+    assert sum(sequence_lengths(placed, 8).values()) == sum(row[2] for row in rows)
+
+
 def test_a_much_repeated_row_does_not_swell_one_block(spark):
     with as_if_large(spark):
         placed = pack_pieces(frame(spark, [(None, 0, 3)] * 1000, PIECE_SCHEMA), 8, 100)

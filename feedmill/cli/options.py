@@ -35,7 +35,7 @@ HELP = {
     "plan": "one of the names that the command 'plans' lists",
     "kind": "what the lines hold",
     "destination": "append to the folder, the table or both",
-    "stage_folder": "also write each intermediate result here",
+    "stage_folder": "also write each intermediate result here, as gzipped JSON lines",
     "landed_before": "leave files that landed at or after this UTC time for a later run",
     "stem": "what each archive name starts with",
     "limit": "stop after this many lines",

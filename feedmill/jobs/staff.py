@@ -46,7 +46,7 @@ def enrich_employees(
     """Join employees to the last line of their department, and return the joined records.
 
     They are written to ``joined`` in the folder, beside the department header and both keyed
-    inputs. An employee without a department is a rejected line like any other.
+    inputs, which are gzipped. An employee without a department is a rejected line like any other.
     """
     emp, dept = f"emp{name_separator}", f"dept{name_separator}"
     department_lines = quarantine.screen(parse_departments(read_lines(spark, department_source)))
@@ -62,9 +62,9 @@ def enrich_employees(
         "department_header": from_rows(spark, [DEPARTMENT_FIELDS]),
         "departments": key_by(departments.drop("line_order"), f"{dept}dept_id"),
         "employees": key_by(accepted(employees).select(*employee_columns), f"{emp}emp_dept"),
-        "joined": joined,
     }
     write_stages(spark, stages, folder)
+    write_jsonl(joined, f"{folder}/joined")
     return read_jsonl(spark, f"{folder}/joined", joined.schema)
 
 

@@ -22,6 +22,10 @@ DESTINATIONS = ("file", "table", "both")
 # Null values are left out and '' is written, so the two stay apart.
 JSON_OPTIONS = {"timestampNTZFormat": TIME_FORMAT, "ignoreNullFields": "true"}
 
+# Every stage repeats the job's records, and every record its field names. A gzipped file is read
+# by a single task, so none may grow with the input.
+STAGE_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "250000"}
+
 # Quotes are doubled rather than escaped with a backslash, and nothing is trimmed.
 CSV_OPTIONS = {
     "timestampNTZFormat": TIME_FORMAT,
@@ -36,9 +40,13 @@ def write_text(lines: DataFrame, folder: str) -> None:
     lines.select("line").write.text(folder)
 
 
-def write_jsonl(records: DataFrame, folder: str, append: bool = False) -> None:
-    """Write one JSON object per line, to a new folder unless ``append`` is set."""
-    records.write.mode("append" if append else "errorifexists").options(**JSON_OPTIONS).json(folder)
+def write_jsonl(records: DataFrame, folder: str, append: bool = False, **options: str) -> None:
+    """Write one JSON object per line, to a new folder unless ``append`` is set.
+
+    Further ``options`` go to Spark's writer.
+    """
+    writer = records.write.mode("append" if append else "errorifexists")
+    writer.options(**JSON_OPTIONS, **options).json(folder)
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -64,8 +72,11 @@ def write_csv(records: DataFrame, folder: str, quoted: bool = True) -> None:
 
 
 def write_stages(spark: SparkSession, stages: Mapping[str, DataFrame], folder: str) -> None:
-    """Write a job's intermediate results as JSON lines, each to a subfolder of its name."""
-    writes = [partial(write_jsonl, rows, f"{folder}/{name}") for name, rows in stages.items()]
+    """Write a job's intermediate results as gzipped JSON lines, each to a subfolder of its name."""
+    writes = [
+        partial(write_jsonl, rows, f"{folder}/{name}", **STAGE_OPTIONS)
+        for name, rows in stages.items()
+    ]
     write_together(spark, writes)
 
 

@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import datetime as dt
+import gzip
 import itertools
 import math
 import uuid
@@ -86,6 +87,12 @@ def read_text(folder):
     return sorted(line for part in parts for line in part.read_text("utf-8").split("\n")[:-1])
 
 
+def read_gzipped(folder):
+    """Like ``read_text``, for a folder in which every part file must be gzipped."""
+    texts = (gzip.decompress(part.read_bytes()) for part in Path(folder).glob("part-*"))
+    return sorted(line for text in texts for line in text.decode("utf-8").split("\n")[:-1])
+
+
 def write_warehouse(folder, tables):
     schemas = {"impressions": impression_table_schema(), "advertisers": ADVERTISER_TABLE_SCHEMA}
     for name, rows in tables.items():

@@ -9,7 +9,16 @@ from feedmill.jobs import archive, catalogue, enrich, ingest, staff, words
 from feedmill.layouts import IMPRESSION_FIELDS
 from feedmill.sources.quarantine import Quarantine, RejectedLineError
 from feedmill.sources.sinks import read_jsonl
-from tests.support import at, delimited, new_outputs, plan_of, read_text, rows_of, write_lines
+from tests.support import (
+    at,
+    delimited,
+    new_outputs,
+    plan_of,
+    read_gzipped,
+    read_text,
+    rows_of,
+    write_lines,
+)
 
 
 @pytest.fixture
@@ -109,7 +118,7 @@ def test_enrichment_has_its_own_miss_rule_for_each_dimension(spark, tmp_path, qu
     assert len(table.columns) == 62
     assert rows_of(table, *names) == [(None, "", ""), ("Oz", "New", None)]
     assert rows_of(quarantine.read(spark), "line", "reason") == [("", "too_short")]
-    sizes = [len(read_text(tmp_path / "stages" / stage)) for stage in enrich.STAGES]
+    sizes = [len(read_gzipped(tmp_path / "stages" / stage)) for stage in enrich.STAGES]
     assert sizes == [2, 1, 3, 2, 2]
 
 
@@ -173,6 +182,18 @@ def test_employee_columns_can_have_dotted_names(spark, tmp_path, quarantine):
     assert rows_of(joined, "`emp.emp_name`", "`dept.dept_name`") == [("Ann", "Sales")]
 
 
+def test_joined_employees_are_plain_text_beside_gzipped_stages(spark, tmp_path, quarantine):
+    employees = write_lines(tmp_path / "employees.csv", ["1,Ann,10"])
+    departments = write_lines(tmp_path / "departments.csv", ["10,Sales"])
+    folder = tmp_path / "out"
+    staff.enrich_employees(spark, employees, departments, str(folder), quarantine)
+    ann = '"emp_emp_id":"1","emp_emp_name":"Ann","emp_emp_dept":"10"'
+    sales = '"dept_dept_id":"10","dept_dept_name":"Sales"'
+    assert read_gzipped(folder / "employees") == [f'{{"key":"10",{ann}}}']
+    assert read_gzipped(folder / "departments") == [f'{{"key":"10",{sales}}}']
+    assert read_text(folder / "joined") == [f"{{{ann},{sales}}}"]
+
+
 def test_a_field_list_without_the_lookup_keys_is_refused(spark, tmp_path, quarantine):
     sources = [write_lines(tmp_path / "lines.csv", ["a,b"])] * 3
     outputs = new_outputs(tmp_path)

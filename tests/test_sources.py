@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from feedmill.jobs.export import export_csv, read_export
+from feedmill.layouts import IMPRESSION_FIELDS
 from feedmill.session import settings
 from feedmill.sources import lines, schemas, sinks
 from feedmill.sources.appended import AppendTable
@@ -22,6 +23,7 @@ from tests.support import (
     all_texts,
     frame,
     new_outputs,
+    read_gzipped,
     read_text,
     rows_of,
     stopping_at_commit,
@@ -138,6 +140,29 @@ def test_json_lines_leave_nulls_out_and_never_overwrite(spark, tmp_path):
     assert read_text(folder) == ['{"a":""}']
 
 
+def test_a_stage_holds_every_json_line_in_a_fraction_of_the_space(spark, tmp_path):
+    values = (F.hash("id", F.lit(name)) % 1000 for name in IMPRESSION_FIELDS)
+    wide = spark.range(1000).select(*values).toDF(*IMPRESSION_FIELDS)
+    records = wide.selectExpr("*", "'Åland' AS name", "'' AS blank", "string(null) AS missing")
+    sinks.write_jsonl(records, str(tmp_path / "plain"))
+    sinks.write_stages(spark, {"stage": records}, str(tmp_path))
+
+    def size(name):
+        return sum(part.stat().st_size for part in (tmp_path / name).glob("part-*"))
+
+    assert size("stage") < size("plain") / 4
+    assert read_gzipped(tmp_path / "stage") == read_text(tmp_path / "plain")
+
+
+def test_a_long_stage_is_cut_into_files_that_tasks_can_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(sinks.STAGE_OPTIONS, "maxRecordsPerFile", "4")
+    records = spark.range(10, numPartitions=1)
+    sinks.write_stages(spark, {"stage": records}, str(tmp_path))
+    written = sinks.read_jsonl(spark, str(tmp_path / "stage"), records.schema)
+    assert len(written.inputFiles()) == 3
+    assert rows_of(written) == rows_of(records)
+
+
 def test_csv_quotes_exactly_the_values_that_need_it(spark):
     values = all_texts('a ,"\\\n\r\t#\0\ufeff\u2028', 3)
 

@@ -33,7 +33,7 @@ from feedmill.plans.common_sql import (
 from feedmill.sources.schemas import parse_schema
 from feedmill.sources.sinks import csv_lines, read_jsonl
 from feedmill.sources.warehouse import read_raw
-from tests.support import query, read_text, rows_of, started_together
+from tests.support import query, read_gzipped, read_text, rows_of, started_together
 
 
 def has_lines(lines_of):
@@ -47,7 +47,7 @@ def has_records(subfolder, *beside):
     def check(spark, result, folder, data_dir):
         written = read_jsonl(spark, str(folder / subfolder), result.schema)
         assert rows_of(written) == rows_of(result) != []
-        assert all(read_text(folder / "out" / name) for name in beside)
+        assert all(read_gzipped(folder / "out" / name) for name in beside)
 
     return check
 

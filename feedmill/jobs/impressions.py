Write the daily loads of compact_impressions in one pass

Symptom: compact_impressions scanned all impressions once per landing day, so the cost of appending grew with rows times days.
Evidence: On 700,000 impressions in 10 loads, ten write stages each read all 700,000 rows: 7,000,000 of the 11,200,000 rows read.
Fix: append_loads puts up to a year of loads into one write, which splits them by event day and then by landing day, so each load still has files of its own.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 722 -> 670 s, shuffle 2.06 -> 2.06 GB, spill 0.42 -> 0.00 GB, read 8.23 -> 5.97 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 906 -> 940 MB; at 6 GB of input CPU 2848 -> 2274 s, shuffle 13.21 -> 13.21 GB, spill 2.25 -> 2.25 GB, read 53.54 -> 24.57 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 621 -> 554 s, shuffle 2.06 -> 2.06 GB, spill 0.00 -> 0.42 GB, read 8.18 -> 5.93 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 940 -> 906 MB.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from feedmill.workspace import materialize
 
 _ID = ["impression_id"]
 
+# A write commits its folders one after another, so a backlog of years is written side by side.
+_LOADS_PER_WRITE = 366
+
 
 def distinct_impressions(impressions: DataFrame) -> DataFrame:
     """Each record once, however often and whenever it was loaded."""
@@ -73,14 +77,18 @@ def impression_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def append_loads(table: VersionedTable, impressions: DataFrame) -> None:
-    """Append the rows of each landing day in files of their own, as daily loads would."""
+    """Append the rows of each landing day in files of their own, as daily loads would.
+
+    Loads share a write, because picking out even one of them scans all the impressions.
+    """
     landed_at, staged = F.col("landed_at"), []
 
-    def stage(day: dt.date) -> None:
-        staged.append(table.stage(impressions.where(touches_days(landed_at, landed_at, [day]))))
+    def stage(days: Sequence[dt.date]) -> None:
+        loads = impressions.where(touches_days(landed_at, landed_at, days))
+        staged.append(table.stage(loads, files_by=F.to_date(landed_at)))
 
-    days = impressions.select(F.to_date(landed_at)).distinct().collect()
-    write_together(table.spark, [partial(stage, day) for (day,) in days])
+    days = sorted(day for (day,) in impressions.select(F.to_date(landed_at)).distinct().collect())
+    write_together(table.spark, [partial(stage, some) for some in batched(days, _LOADS_PER_WRITE)])
     table.publish(staged)
 
 

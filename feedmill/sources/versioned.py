@@ -16,6 +16,7 @@ from feedmill.operators.records import conform_columns
 from feedmill.sources.files import create_file, file_exists, list_names, read_file
 
 _PARTITION = "part"
+_FILE_GROUP = "file_group"
 _WHOLE_TABLE = "all"
 
 
@@ -92,17 +93,20 @@ class VersionedTable:
         """Make the rows the whole content of the table."""
         self.commit(rows, self.partitions())
 
-    def stage(self, rows: DataFrame, max_rows_per_file: int | None = None) -> Staged:
-        """The first half of a commit: write the rows where no reader of the table looks yet."""
+    def stage(
+        self, rows: DataFrame, max_rows_per_file: int | None = None, files_by: Column | None = None
+    ) -> Staged:
+        """The first half of a commit: write the rows where no reader of the table looks yet.
+
+        Rows that differ in ``files_by`` share no file: each value gets a folder in its partition's.
+        """
         data, records = f"data-{uuid.uuid4().hex}", rows.select(*self.schema.names)
         limit = {"maxRecordsPerFile": max_rows_per_file} if max_rows_per_file else {}
-        if self.partition_by is None:
-            records.write.options(**limit).parquet(f"{self.path}/{data}")
-            folders = {_WHOLE_TABLE: data}
-        else:
-            labelled = records.withColumn(_PARTITION, self.partition_by)
-            labelled.write.options(**limit).partitionBy(_PARTITION).parquet(f"{self.path}/{data}")
-            folders = self._split(data)
+        levels = {_PARTITION: self.partition_by, _FILE_GROUP: files_by}
+        labels = {name: label for name, label in levels.items() if label is not None}
+        writer = records.withColumns(labels).write.options(**limit).partitionBy(*labels)
+        writer.parquet(f"{self.path}/{data}")
+        folders = {_WHOLE_TABLE: data} if self.partition_by is None else self._split(data)
         return Staged(folders, self._read(folders.values()))
 
     def publish(
@@ -135,7 +139,7 @@ class VersionedTable:
         paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
             return conform_columns(self.spark.range(0).drop("id"), self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _manifest(self, version: int) -> dict[str, Any]:
         if version == 0:

@@ -209,6 +209,12 @@ def started_together(request, parameter, check):
         pool.shutdown(cancel_futures=True)
 
 
+def counting_reads(rows, reads):
+    """The same rows, each of which adds one to the accumulator whenever it is read."""
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    return rows.where(counted())
+
+
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 

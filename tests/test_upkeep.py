@@ -17,6 +17,7 @@ from feedmill.sources.warehouse import ADVERTISER_TABLE_SCHEMA, impressions_at,
 from tests.support import (
     START,
     at,
+    counting_reads,
     delimited,
     frame,
     impression,
@@ -147,6 +148,55 @@ def test_a_backfill_rewrites_only_the_misses(spark, tmp_path):
     assert files_of(table, "matched") == matched
 
 
+def test_appending_loads_does_not_read_the_impressions_once_per_load(spark, tmp_path):
+    table = impressions.impression_table(spark, str(tmp_path))
+    reads = spark.sparkContext.accumulator(0)
+    rows = impression_frame(spark, [impression(landed_at=at(days=day)) for day in range(6)])
+    impressions.append_loads(table, counting_reads(rows, reads))
+    assert (table.read().count(), reads.value) == (6, 2 * 6)
+
+
+@pytest.mark.parametrize("loads_per_write", [2, 366])
+def test_each_load_keeps_its_odd_rows_in_files_of_its_own(spark, tmp_path, loads_per_write):
+    table = impressions.impression_table(spark, str(tmp_path))
+    landings = at(), at(days=1, microseconds=-1), at(days=1), at(days=900)
+    served = [
+        impression(event_time, landed_at=landed_at, impression_id=text, city=text)
+        for event_time in (at(), at(days=-1), None)
+        for landed_at in landings
+        for text in ("twice", "twice", "", None)
+    ]
+    rows = frame(spark, served, table.schema.toNullable()).coalesce(1)
+    with patch.object(impressions, "_LOADS_PER_WRITE", loads_per_write):
+        impressions.append_loads(table, rows.limit(0))
+        impressions.append_loads(table, rows)
+    assert rows_of(table.read()) == rows_of(rows)
+    assert table.read(["2025-02-02"]).count() == 16
+    days = F.struct(F.to_date("event_time"), F.to_date("landed_at")).cast("string")
+    files = set(rows_of(table.read(), F.input_file_name(), days))
+    assert len(files) == len(dict(files)) == 3 * 3
+
+
+def test_loads_and_plain_commits_are_read_together_and_none_is_listed_as_unused(spark, tmp_path):
+    table = impressions.impression_table(spark, str(tmp_path))
+    rows = impression_frame(spark, [impression(), impression(landed_at=at(days=1))])
+    impressions.append_loads(table, rows)
+    table.commit(rows)
+    assert (rows_of(table.read()), table.unused_folders()) == (rows_of(rows.union(rows)), [])
+
+    replaced = [f"{table.path}/{folder}" for folder in table.partitions()["2025-02-03"]]
+    compact(table)
+    assert table.unused_folders() == sorted(replaced)
+
+
+def test_no_load_is_appended_if_a_row_lacks_its_landing_time(spark, tmp_path):
+    table = impressions.impression_table(spark, str(tmp_path))
+    rows = frame(spark, [impression(), impression(landed_at=None)], table.schema.toNullable())
+    with pytest.raises(TypeError):
+        impressions.append_loads(table, rows)
+    assert table.version == 0
+
+
 def test_compaction_rewrites_only_the_days_that_break_the_limits(spark, tmp_path):
     table = impressions.impression_table(spark, str(tmp_path))
     scattered = [impression(landed_at=at(days=day), city="") for day in range(4)]

Checksum a day's old files while compaction rewrites them

Symptom: compact_impressions decoded and hashed the old files twice, once to rewrite them and once to compare them with the new ones.
Evidence: On 700,000 impressions, the checksum of the old files was a further scan of all 30 columns, 3.9 CPU s beside 7.7 s for the scan that feeds the rewrite.
Fix: Each old row is hashed once, to pick its writer and to take the checksum in passing; the new files are still read back, and the old ones again only if the sums disagree.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 722 -> 670 s, shuffle 2.06 -> 2.06 GB, spill 0.42 -> 0.00 GB, read 8.23 -> 5.97 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 906 -> 940 MB; at 6 GB of input CPU 2848 -> 2274 s, shuffle 13.21 -> 13.21 GB, spill 2.25 -> 2.25 GB, read 53.54 -> 24.57 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 621 -> 554 s, shuffle 2.06 -> 2.06 GB, spill 0.00 -> 0.42 GB, read 8.18 -> 5.93 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 940 -> 906 MB.

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from feedmill.operators.checksums import require_same_rows
+from feedmill.operators.checksums import ROW_HASH, observe_checksum, require_same_rows
 from feedmill.sources.versioned import VersionedTable
 
 MAX_ROWS_PER_FILE = 500_000
@@ -32,10 +32,11 @@ def compact(table: VersionedTable, max_rows: int = MAX_ROWS_PER_FILE) -> list[st
     }
     if writers:
         old = table.read(writers)
+        hashed, checksum = observe_checksum(old)
         own_writers = F.map_from_arrays(F.lit(list(writers)), F.lit(list(writers.values())))
-        writer = F.pmod(F.xxhash64(F.spark_partition_id(), *old.columns), own_writers[partition])
-        dealt = old.withColumn("_writer", writer)
+        writer = F.pmod(F.xxhash64(F.spark_partition_id(), ROW_HASH), own_writers[partition])
+        dealt = hashed.withColumn("_writer", writer)
         new = table.stage(dealt.repartition(sum(writers.values()), partition, "_writer"), max_rows)
-        require_same_rows(old, new.rows, "the compacted files")
+        require_same_rows(old, new.rows, "the compacted files", checksum)
         table.publish([new], replacing=writers)
     return sorted(writers)

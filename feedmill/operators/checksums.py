@@ -2,25 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from feedmill.operators.records import column
 
+ROW_HASH = "_row_hash"
+
 
 class RowsDifferError(RuntimeError):
     """What a job has written does not account for what it has read."""
 
 
-def require_same_rows(expected: DataFrame, actual: DataFrame, what: str) -> None:
-    """Fail unless both have the same rows equally often, going by a sum of 64-bit hashes."""
-    wanted, found = _checksum(expected), _checksum(actual.select(*map(column, expected.columns)))
+def observe_checksum(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows with their ``ROW_HASH``, and the checksum that the first job on them will take."""
+    in_passing = Observation()
+    return _hashed(rows).observe(in_passing, *_sums()), in_passing
+
+
+def require_same_rows(
+    expected: DataFrame, actual: DataFrame, what: str, observed: Observation | None = None
+) -> None:
+    """Fail unless both have the same rows equally often, going by a sum of 64-bit hashes.
+
+    A checksum ``observed`` by a job that read all of ``expected`` saves a scan if it matches. If
+    it does not, the scan decides, because a stage that is retried can observe rows twice.
+    """
+    found = _checksum(actual.select(*map(column, expected.columns)))
+    if observed and observed.get == found.asDict():
+        return
+    wanted = _checksum(expected)
     if wanted != found:
         raise RowsDifferError(f"the {found[0]} rows of {what} differ from the {wanted[0]} read")
 
 
 def _checksum(rows: DataFrame) -> Row:
+    return _hashed(rows).agg(*_sums()).first()
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
     values = [column(name) for name in rows.columns]
     # A hash skips nulls, so on its own it would not notice a value that moved into an empty column.
-    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
-    return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first()
+    return rows.withColumn(ROW_HASH, F.xxhash64(*values, *(value.isNull() for value in values)))
+
+
+def _sums() -> list[Column]:
+    hashes = F.sum(F.col(ROW_HASH).cast("decimal(28,0)"))
+    return [F.count(F.lit(1)).alias("rows"), hashes.alias("hashes")]

@@ -9,7 +9,7 @@ from feedmill.jobs import advertisers, daily_counts, enrich, impressions, mart,
 from feedmill.jobs.compaction import compact
 from feedmill.jobs.incremental import FileLoader, load_new_files
 from feedmill.layouts import IMPRESSION_FIELDS, SMALL_IMPRESSION_FIELDS
-from feedmill.operators.checksums import RowsDifferError, require_same_rows
+from feedmill.operators.checksums import RowsDifferError, observe_checksum, require_same_rows
 from feedmill.plans import maintenance
 from feedmill.sources.quarantine import Quarantine
 from feedmill.sources.schemas import impression_feed_schema
@@ -217,6 +217,46 @@ def test_compaction_rewrites_only_the_days_that_break_the_limits(spark, tmp_path
     assert rows_of(sizes, "count") == [(1,), (4,), (5,), (10,), (10,), (10,)]
 
 
+@pytest.fixture
+def scattered_table(spark, tmp_path):
+    """One day in two loads, each with a repeated row, an empty text and a null."""
+    table = impressions.impression_table(spark, str(tmp_path))
+    rows = [
+        impression(landed_at=at(days=day), impression_id=text, city=text)
+        for day in range(2)
+        for text in ("twice", "twice", "", None)
+    ]
+    impressions.append_loads(table, impression_frame(spark, rows))
+    return table
+
+
+def test_compaction_rewrites_and_sums_the_old_rows_in_one_read(spark, scattered_table):
+    read, reads = scattered_table.read, spark.sparkContext.accumulator(0)
+    before = rows_of(read())
+
+    def read_counting(partitions=None):
+        return counting_reads(read(partitions), reads) if partitions else read()
+
+    with patch.object(scattered_table, "read", read_counting):
+        assert compact(scattered_table) == ["2025-02-03"]
+    assert (rows_of(read()), reads.value) == (before, len(before))
+
+
+def test_compaction_keeps_the_old_files_if_a_value_was_changed(scattered_table):
+    stage, before = scattered_table.stage, scattered_table.partitions()
+    with patch.object(scattered_table, "stage", lambda rows, limit: stage(rows.fillna(""), limit)):
+        with pytest.raises(RowsDifferError):
+            compact(scattered_table)
+    assert scattered_table.partitions() == before
+
+
+def test_rows_that_were_observed_twice_do_not_fail_a_true_copy(spark):
+    rows = frame(spark, [(1,), (None,)], "a int")
+    twice, checksum = observe_checksum(rows.union(rows))
+    twice.collect()
+    require_same_rows(rows, rows, "the copy", checksum)
+
+
 def test_a_compacted_warehouse_has_its_rows_in_one_file_per_day(spark, data_dir):
     compacted = maintenance.compact_impressions(spark, data_dir)
     assert rows_of(compacted.drop("data_file")) == rows_of(read_impressions(spark, data_dir))

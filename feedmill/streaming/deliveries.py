@@ -33,10 +33,13 @@ def start_dedupe(
     """
 
     def first_deliveries(batch: DataFrame, totals: DataFrame) -> DataFrame:
-        repeated = JoinSide(totals.where(F.col("total") > 1))
-        earliest = one_delivery(repeated.join_to(batch, [_ID], "inner"), F.min)
-        unseen = earliest.where(F.col("deliveries") == F.col("total")).drop("deliveries", "total")
-        return repeated.join_to(batch, [_ID], "anti").unionByName(unseen)
+        total = F.col("total")
+        joined = JoinSide(totals.where(total > 1)).join_to(batch, [_ID])
+        # Only repeats need a choice, and ``one_delivery`` skips rows without an id. Filtering the
+        # others out instead would make this a second, inner join that shuffles the batch again.
+        repeats = joined.withColumn(_ID, F.when(total.isNotNull(), F.col(_ID)))
+        unseen = one_delivery(repeats, F.min).where(F.col("deliveries") == total).drop("deliveries")
+        return joined.where(total.isNull()).unionByName(unseen).drop("total")
 
     return [start_counted(impressions, _ID, table, first_deliveries, every)]
 

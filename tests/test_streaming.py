@@ -1,5 +1,6 @@
 """Streaming jobs lose and double nothing when a batch is run again after a crash."""
 
+import re
 import threading
 from functools import partial
 from pathlib import Path
@@ -10,16 +11,18 @@ from pyspark.sql import functions as F
 
 from feedmill.feeds import FeedFormat
 from feedmill.layouts import IMPRESSION_FIELDS, IMPRESSION_FILE_PATTERN
+from feedmill.operators import joins
 from feedmill.plans import scratch, streams
 from feedmill.session import settings
 from feedmill.sources.files import reveal
 from feedmill.sources.lines import LINE_SCHEMA, stream_lines
 from feedmill.sources.quarantine import Quarantine
-from feedmill.streaming import advertisers, ingest, matching, replay, windows
+from feedmill.streaming import advertisers, deliveries, ingest, matching, replay, windows
 from feedmill.streaming.dimensions import LiveDimension
 from feedmill.streaming.sinks import KeyedTable, await_all, read_stored, start_append
 from tests.stated_plans import STATEMENTS
 from tests.support import (
+    as_if_large,
     assert_matches_sql,
     at,
     delimited,
@@ -27,6 +30,7 @@ from tests.support import (
     impression,
     impression_frame,
     new_outputs,
+    plan_of,
     rows_of,
     started_together,
     stopping_at_commit,
@@ -89,6 +93,50 @@ def arrive(rows, folder):
     return rows.sparkSession.readStream.schema(rows.schema).parquet(str(folder))
 
 
+@pytest.mark.parametrize("hot_ids", [[], ["hot", None]], ids=["even", "skewed"])
+def test_a_dedupe_samples_and_shuffles_each_batch_once(spark, tmp_path, hot_ids):
+    table, runs = deliveries.first_delivery_table(spark, str(tmp_path / "passed")), []
+    ids = [*map(str, range(100)), "0", *hot_ids * 50]
+    rows = impression_frame(spark, [impression(impression_id=key) for key in ids])
+
+    def run(batch_id, new_rows):
+        passed = new_rows()
+        runs.append((len(passed.collect()), plan_of(passed).split("== Initial Plan ==")[0]))
+
+    with (
+        as_if_large(spark),
+        patch.object(table, "append_once", run),
+        patch.object(joins, "find_hot_keys", wraps=joins.find_hot_keys) as sampled,
+    ):
+        await_all(deliveries.start_dedupe(arrive(rows, tmp_path / "in"), table))
+    [(passed_count, physical)] = runs
+    assert passed_count == len(set(ids) - {None}) + ids.count(None)
+    assert (sampled.call_count, len(re.findall(r"Scan .*event_time", physical))) == (1, 1)
+
+
+def test_a_dedupe_passes_first_deliveries_and_all_rows_without_an_id(spark, tmp_path, either_size):
+    table = deliveries.first_delivery_table(spark, str(tmp_path / "passed"))
+    tied = [("tied", 1, "b"), ("tied", 1, ""), ("tied", 1, None)]
+    batches = [
+        [*tied, ("once", 0, "b"), ("", 1, "a"), ("", 0, "b"), (None, 0, "a"), (None, 0, "a")],
+        [],
+        [("once", 2, "a"), *[("tied", 2, None), ("twice", 2, "")] * 2, (None, 2, None)],
+    ]
+    for batch in batches:
+        rows = [impression(at(hours=h), impression_id=key, city=city) for key, h, city in batch]
+        stream = arrive(impression_frame(spark, rows), tmp_path / "in")
+        await_all(deliveries.start_dedupe(stream, table))
+    assert rows_of(table.read(), "impression_id", F.hour("landed_at"), "city") == [
+        (None, 0, "a"),
+        (None, 0, "a"),
+        (None, 2, None),
+        ("", 0, "b"),
+        ("once", 0, "b"),
+        ("tied", 1, None),
+        ("twice", 2, ""),
+    ]
+
+
 def test_a_late_row_joins_two_stored_sessions(spark, tmp_path):
     table = windows.session_table(spark, str(tmp_path / "sessions"))
     for minutes, sessions in (([-30, 30], 2), ([0], 1)):

@@ -32,16 +32,16 @@ def start_dedupe(
     ``dropDuplicates`` would keep an arbitrary row of those in a batch, not the first.
     """
 
-    def first_deliveries(batch: DataFrame, totals: DataFrame) -> DataFrame:
+    def first_deliveries(batch: DataFrame, repeated: DataFrame) -> DataFrame:
         total = F.col("total")
-        joined = JoinSide(totals.where(total > 1)).join_to(batch, [_ID])
+        joined = JoinSide(repeated).join_to(batch, [_ID])
         # Only repeats need a choice, and ``one_delivery`` skips rows without an id. Filtering the
         # others out instead would make this a second, inner join that shuffles the batch again.
         repeats = joined.withColumn(_ID, F.when(total.isNotNull(), F.col(_ID)))
         unseen = one_delivery(repeats, F.min).where(F.col("deliveries") == total).drop("deliveries")
         return joined.where(total.isNull()).unionByName(unseen).drop("total")
 
-    return [start_counted(impressions, _ID, table, first_deliveries, every)]
+    return [start_counted(impressions, _ID, table, first_deliveries, every, min_total=2)]
 
 
 def alert_table(spark: SparkSession, path: str) -> AppendTable:

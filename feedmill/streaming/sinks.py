@@ -85,12 +85,14 @@ def start_counted(
     table: AppendTable,
     new_rows: Callable[[DataFrame, DataFrame], DataFrame],
     every: str | None = None,
+    min_total: int = 1,
 ) -> StreamingQuery:
     """Append ``new_rows(batch, totals)`` of each batch to a table.
 
     ``totals`` has each non-null key of the batch with its ``total`` of rows in the stream so far.
     It is a streaming aggregate whose updates travel along with the batch, so a batch costs the
-    same however long the history is, and a hot key is reduced before the shuffle.
+    same however long the history is, and a hot key is reduced before the shuffle. A key that is
+    still below ``min_total`` is counted, but left out of ``totals``.
     """
     total = F.col("total")
     totals = stream.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("total"))
@@ -102,7 +104,7 @@ def start_counted(
         updated = both.where(total.isNotNull()).select(key, "total")
         table.append_once(batch_id, lambda: new_rows(batch, updated))
 
-    with_totals = stream.unionByName(totals, allowMissingColumns=True)
+    with_totals = stream.unionByName(totals.where(total >= min_total), allowMissingColumns=True)
     return start_batches(with_totals, table.path, apply, every)
 
 

@@ -17,7 +17,7 @@ from feedmill.session import settings
 from feedmill.sources.files import reveal
 from feedmill.sources.lines import LINE_SCHEMA, stream_lines
 from feedmill.sources.quarantine import Quarantine
-from feedmill.streaming import advertisers, deliveries, ingest, matching, replay, windows
+from feedmill.streaming import advertisers, deliveries, ingest, matching, replay, sinks, windows
 from feedmill.streaming.dimensions import LiveDimension
 from feedmill.streaming.sinks import KeyedTable, await_all, read_stored, start_append
 from tests.stated_plans import STATEMENTS
@@ -114,6 +114,23 @@ def test_a_dedupe_samples_and_shuffles_each_batch_once(spark, tmp_path, hot_ids)
     assert (sampled.call_count, len(re.findall(r"Scan .*event_time", physical))) == (1, 1)
 
 
+def test_a_dedupe_stores_only_the_totals_of_repeated_ids_with_a_batch(spark, tmp_path):
+    table = deliveries.first_delivery_table(spark, str(tmp_path / "passed"))
+    materialize, totals = sinks.materialize, []
+
+    def store(rows_and_totals):
+        stored = materialize(rows_and_totals)
+        totals.append(rows_of(stored.dropna(subset=["total"]), "impression_id", "total"))
+        return stored
+
+    with patch.object(sinks, "materialize", store):
+        for ids in "abb", "ac":
+            rows = impression_frame(spark, [impression(impression_id=key) for key in ids])
+            await_all(deliveries.start_dedupe(arrive(rows, tmp_path / "in"), table))
+    assert totals == [[("b", 2)], [("a", 2)]]
+    assert rows_of(table.read(), "impression_id") == [("a",), ("b",), ("c",)]
+
+
 def test_a_dedupe_passes_first_deliveries_and_all_rows_without_an_id(spark, tmp_path, either_size):
     table = deliveries.first_delivery_table(spark, str(tmp_path / "passed"))
     tied = [("tied", 1, "b"), ("tied", 1, ""), ("tied", 1, None)]

Let loads share a write only while no task sorts more rows

Symptom: Where one input split held several loads, the shared write of compact_impressions sorted them all in one task and needed more memory than separate writes.
Evidence: On 70,000 impressions in a single file, peak task memory had gone from 35 to 52 MB.
Fix: The pass that lists the landing days also counts their rows per split, and days share a write only up to the most rows that one day has in one split.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 722 -> 670 s, shuffle 2.06 -> 2.06 GB, spill 0.42 -> 0.00 GB, read 8.23 -> 5.97 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 906 -> 940 MB; at 6 GB of input CPU 2848 -> 2274 s, shuffle 13.21 -> 13.21 GB, spill 2.25 -> 2.25 GB, read 53.54 -> 24.57 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 621 -> 554 s, shuffle 2.06 -> 2.06 GB, spill 0.00 -> 0.42 GB, read 8.18 -> 5.93 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 940 -> 906 MB.

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +27,6 @@ from feedmill.workspace import materialize
 
 _ID = ["impression_id"]
 
-# A write commits its folders one after another, so a backlog of years is written side by side.
-_LOADS_PER_WRITE = 366
-
 
 def distinct_impressions(impressions: DataFrame) -> DataFrame:
     """Each record once, however often and whenever it was loaded."""
@@ -87,11 +84,33 @@ def append_loads(table: VersionedTable, impressions: DataFrame) -> None:
         loads = impressions.where(touches_days(landed_at, landed_at, days))
         staged.append(table.stage(loads, files_by=F.to_date(landed_at)))
 
-    days = sorted(day for (day,) in impressions.select(F.to_date(landed_at)).distinct().collect())
-    write_together(table.spark, [partial(stage, some) for some in batched(days, _LOADS_PER_WRITE)])
+    write_together(table.spark, [partial(stage, days) for days in _days_per_write(impressions)])
     table.publish(staged)
 
 
+def _days_per_write(impressions: DataFrame) -> list[list[dt.date]]:
+    """The landing days in groups that need no more memory together than the worst does alone.
+
+    A task sorts the rows that it writes, so a group may take from a split only as many rows as the
+    most that one day has in one split. Loads that fill whole splits need very few groups.
+    """
+    places = impressions.select(F.to_date("landed_at"), F.spark_partition_id()).toDF("day", "split")
+    loads: dict[dt.date, dict[int, int]] = defaultdict(dict)
+    for day, split, rows in places.groupBy("day", "split").count().collect():
+        loads[day][split] = rows
+    most = max((max(load.values()) for load in loads.values()), default=0)
+
+    groups = []
+    while loads:
+        days, held = [], Counter()
+        for day in sorted(loads):
+            if all(held[split] + rows <= most for split, rows in loads[day].items()):
+                days.append(day)
+                held.update(loads.pop(day))
+        groups.append(days)
+    return groups
+
+
 def restate_day(table: VersionedTable, day: dt.date) -> None:
     """Replace one day by the first delivery of each of its records. Other days are not touched."""
     if day.isoformat() not in table.partitions():

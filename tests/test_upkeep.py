@@ -13,7 +13,12 @@ from feedmill.operators.checksums import RowsDifferError, observe_checksum, requ
 from feedmill.plans import maintenance
 from feedmill.sources.quarantine import Quarantine
 from feedmill.sources.schemas import impression_feed_schema
-from feedmill.sources.warehouse import ADVERTISER_TABLE_SCHEMA, impressions_at, read_impressions
+from feedmill.sources.warehouse import (
+    ADVERTISER_TABLE_SCHEMA,
+    impression_table_schema,
+    impressions_at,
+    read_impressions,
+)
 from tests.support import (
     START,
     at,
@@ -148,16 +153,32 @@ def test_a_backfill_rewrites_only_the_misses(spark, tmp_path):
     assert files_of(table, "matched") == matched
 
 
+def landed_in_splits(spark, splits):
+    """Impressions with one partition for each list of landing days."""
+    rows = ([impression(landed_at=at(days=day)) for day in days] for days in splits)
+    parts = [impression_frame(spark, some).coalesce(1).rdd for some in rows]
+    return spark.createDataFrame(spark.sparkContext.union(parts), impression_table_schema())
+
+
+def test_loads_share_a_write_only_if_no_task_gets_more_rows_to_sort(spark, tmp_path):
+    table = impressions.impression_table(spark, str(tmp_path))
+    rows = landed_in_splits(spark, [[0, 0, 0], [0, 0, 1, 1], [1, 2, 3]])
+    with patch.object(table, "stage", wraps=table.stage) as staged:
+        impressions.append_loads(table, rows)
+    tasks = [call.args[0].rdd.glom().map(len).collect() for call in staged.call_args_list]
+    assert sorted(tasks) == [[0, 2, 1], [3, 2, 2]]
+
+
 def test_appending_loads_does_not_read_the_impressions_once_per_load(spark, tmp_path):
     table = impressions.impression_table(spark, str(tmp_path))
     reads = spark.sparkContext.accumulator(0)
-    rows = impression_frame(spark, [impression(landed_at=at(days=day)) for day in range(6)])
+    rows = landed_in_splits(spark, [[day] for day in range(6)])
     impressions.append_loads(table, counting_reads(rows, reads))
     assert (table.read().count(), reads.value) == (6, 2 * 6)
 
 
-@pytest.mark.parametrize("loads_per_write", [2, 366])
-def test_each_load_keeps_its_odd_rows_in_files_of_its_own(spark, tmp_path, loads_per_write):
+@pytest.mark.parametrize("full_split", [0, 48])
+def test_each_load_keeps_its_odd_rows_in_files_of_its_own(spark, tmp_path, full_split):
     table = impressions.impression_table(spark, str(tmp_path))
     landings = at(), at(days=1, microseconds=-1), at(days=1), at(days=900)
     served = [
@@ -167,14 +188,15 @@ def test_each_load_keeps_its_odd_rows_in_files_of_its_own(spark, tmp_path, loads
         for text in ("twice", "twice", "", None)
     ]
     rows = frame(spark, served, table.schema.toNullable()).coalesce(1)
-    with patch.object(impressions, "_LOADS_PER_WRITE", loads_per_write):
-        impressions.append_loads(table, rows.limit(0))
-        impressions.append_loads(table, rows)
+    # With a load that fills a split of its own, all the others fit into the same write.
+    rows = rows.union(landed_in_splits(spark, [[5] * full_split]))
+    impressions.append_loads(table, rows.limit(0))
+    impressions.append_loads(table, rows)
     assert rows_of(table.read()) == rows_of(rows)
     assert table.read(["2025-02-02"]).count() == 16
     days = F.struct(F.to_date("event_time"), F.to_date("landed_at")).cast("string")
     files = set(rows_of(table.read(), F.input_file_name(), days))
-    assert len(files) == len(dict(files)) == 3 * 3
+    assert len(files) == len(dict(files)) == 3 * 3 + bool(full_split)
 
 
 def test_loads_and_plain_commits_are_read_together_and_none_is_listed_as_unused(spark, tmp_path):
